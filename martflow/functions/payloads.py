@@ -1,7 +1,7 @@
 """Strict reading and writing of JSON text columns.
 
-Reading goes through Spark's variant type: keys are case-sensitive, and a value of the wrong shape
-becomes null on its own, without taking the rest of the document with it.
+Keys are case-sensitive, and a value of the wrong shape becomes null on its own, without taking the
+rest of the document with it.
 """
 
 from __future__ import annotations
@@ -11,19 +11,26 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "martflow:end-of-payload"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit')"""
 
 
-def _if_valid(column: str, value: str) -> Column:
-    """Evaluate ``value`` over ``doc``, whose element 0 is the payload; null for invalid text.
+def _parsed(column: str, data_type: str) -> str:
+    """SQL for an array that holds the one typed value of ``column``; null if it is not valid JSON.
 
-    Spark's parser stops after the first value and ignores what follows. Parsed as the array
-    ``[<text>, <end mark>]``, the mark is the second element only if the text is exactly one value.
-    The lambda binds the parsed array, so that the text is parsed once.
+    Spark's parsers stop after the first value and ignore what follows, so the text is parsed inside
+    an envelope that only comes out intact around exactly one value. ``from_json`` reads a document
+    that fits the type, which nearly all do, in a third of the time that the variant functions need.
+    Those take over for the rest, because they alone can null a single misfit value.
     """
-    parsed = f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""
-    is_whole = f"try_variant_get(doc, '$[1]', 'string') = '{_END_MARK}'"
-    return F.expr(f"transform(array({parsed}), doc -> if({is_whole}, {value}, null))[0]")
+    text = f"""concat('{{"values":[', {column}, '],"intact":true}}')"""
+    envelope = f"struct<values:array<{data_type}>, intact:boolean, misfit:string>"
+    quick = f"from_json({text}, '{envelope}', {_STRICT_JSON})"
+    careful = f"try_variant_get(try_parse_json(doc.misfit), '$', '{envelope}')"
+    return f"""transform(
+        transform(array({quick}), doc -> if(doc.misfit IS NULL, doc, {careful})),
+        doc -> if(doc.intact AND array_size(doc.values) = 1, doc.values, null))[0]"""
 
 
 def read_json(column: str, data_type: str, key: str | None = None) -> Column:
@@ -31,35 +38,58 @@ def read_json(column: str, data_type: str, key: str | None = None) -> Column:
 
     Invalid text, JSON null, a missing key and a value that cannot be converted all give null.
     """
-    path = f"$[0].{key}" if key else "$[0]"
-    return _if_valid(column, f"try_variant_get(doc, '{path}', '{data_type}')")
+    if key:
+        return read_json(column, f"struct<`{key}`:{data_type}>")[key]
+    return F.expr(f"{_parsed(column, data_type)}[0]")
 
 
-def inspect_json(column: str, data_type: str) -> Column:
+def inspect_json(column: str, data_type: str = "string") -> Column:
     """A struct of the text's ``shape`` and its ``value`` as :func:`read_json` reads it.
 
     The shapes are ``missing``, ``invalid``, ``json_null``, ``object``, ``array`` and ``scalar``.
     """
-    valid = f"""struct(
-        CASE regexp_extract({column}, r'\\S', 0)
+    shape = rf"""CASE
+        WHEN {column} IS NULL THEN 'missing'
+        WHEN parsed IS NULL THEN 'invalid'
+        ELSE CASE regexp_extract({column}, r'\S', 0)
             WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'json_null' ELSE 'scalar'
-        END AS shape,
-        try_variant_get(doc, '$[0]', '{data_type}') AS value)"""
-    unreadable = f"""struct(
-        if({column} IS NULL, 'missing', 'invalid') AS shape, cast(null AS {data_type}) AS value)"""
-    return F.coalesce(_if_valid(column, valid), F.expr(unreadable))
+        END END"""
+    described = f"parsed -> struct({shape} AS shape, parsed[0] AS value)"
+    return F.expr(f"transform(array({_parsed(column, data_type)}), {described})[0]")
 
 
 def rewrite_json(column: str, data_type: str, rewrite: Callable[[Column], Column]) -> Column:
-    """Apply ``rewrite`` to the value read from ``column``, parsing once however often it is used."""
+    """Apply ``rewrite`` to the value read from ``column``, parsing once however it is used."""
     return F.transform(F.array(read_json(column, data_type)), rewrite)[0]
 
 
 def record(**fields: Column | str) -> Column:
     """A struct with the given field names. A string value names a column."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    pairs = ((F.lit(name), value) for name, value in fields.items())
+    return F.named_struct(*(part for pair in pairs for part in pair))
 
 
 def json_object(**fields: Column | str) -> Column:
     """JSON text of an object with the given fields, leaving out those that are null."""
     return F.to_json(record(**fields), {"ignoreNullFields": "true"})
+
+
+def json_array(item: Column) -> Column:
+    """JSON text of an array whose only element is the JSON text ``item``."""
+    return F.concat(F.lit("["), item, F.lit("]"))
+
+
+def json_append(array: Column, item: Column) -> Column:
+    """Add the JSON text ``item`` to the text of a non-empty array, without parsing either."""
+    return F.concat(_unclosed(array), F.lit(","), item, F.lit("]"))
+
+
+def json_put(text: Column, **members: Column) -> Column:
+    """Add JSON texts to the text of a non-empty object under new keys; nulls are left out."""
+    added = (F.concat(F.lit(f'"{key}":'), value) for key, value in members.items())
+    return F.concat(F.concat_ws(",", _unclosed(text), *added), F.lit("}"))
+
+
+def _unclosed(text: Column) -> Column:
+    """``text`` without its closing bracket; the lambda keeps it from being evaluated twice."""
+    return F.transform(F.array(text), lambda whole: F.left(whole, F.length(whole) - 1))[0]

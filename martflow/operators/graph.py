@@ -2,25 +2,26 @@
 
 Both searches join the paths found so far with themselves, which doubles the depth covered at each
 step. Before every such step they count the rows that the join would produce. Once hubs make that
-too many, they stop doubling and advance by the stride reached so far. Either way the result is
-exact. Each step is checkpointed, which keeps plans short and limits what a lost executor costs.
+too many, they advance by a shorter stride instead. Either way the result is exact.
+Each step is checkpointed, which keeps plans short and limits what a lost executor costs.
 
 ``scope`` names columns that split the input into independent graphs, such as one per run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.session import checkpoint
 
-# A doubling step may produce this many rows, or this many per input edge if that is more.
-DOUBLING_ROWS = 5_000_000
-DOUBLING_ROWS_PER_EDGE = 16
+# A step may join this many rows per path that it has to rewrite anyway, and at least the minimum.
+STEP_ROWS_PER_PATH = 4
+MIN_STEP_ROWS = 1_000_000
 
 
 def shortest_paths(
@@ -34,30 +35,28 @@ def shortest_paths(
 
     A node is never its own target.
     """
-
-    def wanted(paths: DataFrame) -> DataFrame:
-        if origins is None:
-            return paths
-        return skew_join(paths, origins, [*scope, "origin"], "left_semi")
-
-    def extended(paths: DataFrame, depth: int, strides: DataFrame) -> DataFrame:
-        # Any longer shortest path begins with a shortest path of exactly ``depth`` edges.
-        longer = _chain(paths.where(f"length = {depth}"), strides, scope).where("origin != target")
-        pairs = paths.unionByName(longer).groupBy(*scope, "origin", "target")
-        return checkpoint(pairs.agg(F.min("length").alias("length")))
-
     direct = edges.where("origin != target").select(*scope, "origin", "target").distinct()
-    paths, depth = checkpoint(direct.selectExpr("*", "1L AS length")), 1
-    size = _measure(paths, f"length = {depth}", scope)
-    budget = _doubling_budget(size.paths)
-    while 0 < size.chained <= budget:
-        paths, depth = extended(paths, depth, paths), depth * 2
-        size = _measure(paths, f"length = {depth}", scope)
-
-    strides, stride, paths = paths, depth, wanted(paths)
-    while size.chained and not paths.where(f"length = {depth}").isEmpty():
-        paths, depth = extended(paths, depth, strides), depth + stride
-    return paths.withColumnRenamed("length", "hops")
+    # ``paths`` is complete up to ``depth`` edges. ``tails`` continues them: it has the paths from
+    # all nodes, up to ``tail_depth`` edges. The two are the same until the origins are narrowed.
+    paths = tails = checkpoint(direct.selectExpr("*", "1L AS length"))
+    depth = tail_depth = 1
+    while True:
+        # Any longer shortest path begins with a shortest path of exactly ``depth`` edges.
+        heads = paths.where(f"length = {depth}")
+        size = _measure(heads, tails, scope)
+        if origins is not None and paths is tails and not 0 < size.chained <= size.budget:
+            paths = skew_join(paths, origins, [*scope, "origin"], "left_semi")
+            if size.chained:
+                continue
+        if not size.chained:
+            return paths.withColumnRenamed("length", "hops")
+        stride = max(1, int(tail_depth * min(1, size.budget / size.chained)))
+        longer = _chain(heads, tails.where(f"length <= {stride}"), scope, size.tails)
+        extended = checkpoint(_best(paths.union(longer.where("origin != target")), scope, F.min))
+        depth += stride
+        if paths is tails:
+            tails, tail_depth = extended, depth
+        paths = extended
 
 
 def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -74,59 +73,60 @@ def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     is_open = "target IS NOT NULL"
     targets = "explode(array_union(coalesce(parents, array()), array(null))) AS target"
     walks = checkpoint(nodes.selectExpr(*scope, "node AS origin", targets, "weight AS length"))
-    size = _measure(walks, is_open, scope)
-    budget = _doubling_budget(size.paths)
-    strides, doubling, open_before = walks.where(is_open), True, None
-
-    # Once a step closes no further node, those still open have endless walks: they reach a cycle.
-    while size.chained and size.open_origins != open_before:
-        if doubling:
-            strides, doubling = walks.where(is_open), size.chained <= budget
-        if not doubling:
+    stride, open_before = None, None
+    while True:
+        heads = walks.where(is_open)
+        size = _measure(heads, walks, scope)
+        # Once a step closes no further node, those still open walk forever: they reach a cycle.
+        if not size.chained or size.head_origins == open_before:
+            break
+        if stride is None and size.chained > size.budget:
+            stride = heads
+        if stride is not None:
             # With a fixed stride it only matters that a node has an open walk, not where to.
             marked = walks.withColumn("target", F.expr(f"if({is_open}, origin, null)"))
-            walks = _longest(marked, scope)
-        longer = _chain(strides, walks, scope)
-        walks = checkpoint(_longest(walks.where("target IS NULL").unionByName(longer), scope))
-        open_before, size = size.open_origins, _measure(walks, is_open, scope)
+            heads, walks = stride, _best(marked, scope, F.max)
+        longer = _chain(heads, walks, scope, size.tails)
+        walks = checkpoint(_best(walks.where("target IS NULL").union(longer), scope, F.max))
+        open_before = size.head_origins
 
     endless = F.bool_or(F.expr(is_open)) if size.chained else F.lit(False)
     total = F.when(~endless, F.max(F.expr("if(target IS NULL, length, null)")))
     return walks.groupBy(*scope, F.col("origin").alias("node")).agg(total.alias("total"))
 
 
-def _doubling_budget(edges: int) -> int:
-    return max(DOUBLING_ROWS, DOUBLING_ROWS_PER_EDGE * edges)
+class _StepSize(NamedTuple):
+    tails: int
+    head_origins: int
+    chained: float
+
+    @property
+    def budget(self) -> int:
+        return max(MIN_STEP_ROWS, STEP_ROWS_PER_PATH * self.tails)
+
+
+def _measure(heads: DataFrame, tails: DataFrame, scope: Sequence[str]) -> _StepSize:
+    """Work out from the node degrees, without joining, how many rows :func:`_chain` would give."""
+    ends = tails.selectExpr(*scope, "origin AS node", "'tail' AS end").union(
+        heads.selectExpr(*scope, "stack(2, origin, 'origin', target, 'target')")
+    )
+    degrees = ends.groupBy(*scope, "node").agg(
+        *(F.expr(f"count_if(end = '{end}') AS {end}s") for end in ("tail", "origin", "target"))
+    )
+    totals = degrees.selectExpr("sum(tails)", "count_if(origins > 0)", "sum(double(targets) * tails)")
+    return _StepSize(*(total or 0 for total in totals.first()))
 
 
-def _chain(heads: DataFrame, tails: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _chain(heads: DataFrame, tails: DataFrame, scope: Sequence[str], tail_count: int) -> DataFrame:
     """Continue each path of ``heads`` with the paths of ``tails`` that start at its target."""
+    onward = tails.selectExpr(*scope, "origin AS via", "target", "length")
     joined = skew_join(
         heads.selectExpr(*scope, "origin", "target AS via", "length AS head_length"),
-        tails.selectExpr(*scope, "origin AS via", "target", "length"),
+        broadcast_if_small(onward, tail_count),
         [*scope, "via"],
     )
     return joined.selectExpr(*scope, "origin", "target", "head_length + length AS length")
 
 
-def _longest(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return walks.groupBy(*scope, "origin", "target").agg(F.max("length").alias("length"))
-
-
-def _measure(paths: DataFrame, is_open: str, scope: Sequence[str]) -> Row:
-    """Count the paths, the origins of open ones, and the rows that chaining those would give."""
-    ends = paths.selectExpr(
-        *scope,
-        f"stack(2, origin, 1, 0, {is_open}, target, 0, int({is_open}), false)"
-        " AS (node, leaving, arriving, has_open)",
-    ).where("leaving + arriving > 0")
-    degrees = ends.groupBy(*scope, "node").agg(
-        F.expr("sum(leaving) AS leaving"),
-        F.expr("sum(arriving) AS arriving"),
-        F.expr("bool_or(has_open) AS has_open"),
-    )
-    return degrees.selectExpr(
-        "coalesce(sum(leaving), 0) AS paths",
-        "count_if(has_open) AS open_origins",
-        "coalesce(sum(double(arriving) * leaving), 0) AS chained",
-    ).first()
+def _best(paths: DataFrame, scope: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
+    return paths.groupBy(*scope, "origin", "target").agg(pick("length").alias("length"))

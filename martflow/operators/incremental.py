@@ -108,8 +108,7 @@ def merge_late_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: i
     keys, version = list(rule.natural_keys), F.struct(*rule.sort_keys)
     winners = rule.winners(changes)
     if table.exists():
-        touched = table.read().join(changes.select(*keys).distinct(), keys, "left_semi")
-        stored = touched.select(*keys, version.alias("_stored"))
+        stored = table.read(touching=changes.select(*keys)).select(*keys, version.alias("_stored"))
         is_newer = F.isnull("_stored") | (version > F.col("_stored"))
         winners = winners.join(stored, keys, "left").where(is_newer).drop("_stored")
     table.upsert(winners, batch)

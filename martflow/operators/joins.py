@@ -5,8 +5,8 @@ shuffle and nothing downstream relies on the join's partitioning. The most commo
 this: a side that was just aggregated on the join key, or a ``groupBy`` or window on that key after
 the join. The hot key then silently lands in one task.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its size is under the session's
-threshold, and shuffles otherwise.
+A side is broadcast only if Spark finds it under the session's size threshold, or if its rows have
+been counted. Otherwise the join shuffles.
 """
 
 from __future__ import annotations
@@ -16,6 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow frame for broadcast if ``count``, its measured number of rows, allows it.
+
+    Adaptive execution also finds small sides, but only after it has begun to shuffle the large one.
+    """
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
 
 def skew_join(
     left: DataFrame,

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.payloads import rewrite_json
+from martflow.functions.payloads import read_json, rewrite_json
 from martflow.operators.joins import skew_join
 from martflow.operators.updates import update_from
 from martflow.plans.audit import values
@@ -16,7 +16,7 @@ from martflow.plans.audit.calls import calls_of, finished_builds, latest_calls,
 from martflow.plans.audit.records import LOG_COLUMNS, MODEL_KEY, RUN, newest_models, run_key
 from martflow.plans.audit.results import first_errors, status_counts
 from martflow.plans.audit.statements import resolve_metrics
-from martflow.plans.audit.timeline import STORED_STEP, Event, model_events
+from martflow.plans.audit.timeline import STORED_STEP, Event, Timeline
 from martflow.sources.catalog import ROW_COUNTERS
 
 
@@ -115,16 +115,17 @@ def fold_calls(calls: DataFrame, results: DataFrame, history: DataFrame) -> Data
 def completed_timelines(log: DataFrame, calls: DataFrame) -> DataFrame:
     """For each model that a call ends, its timeline with the completion added, event by event."""
     completion = Event("MODEL_COMPLETE", "ended_at", {"query_id": "end_query_id"})
-    events = rewrite_json(
-        "step_execution_obj", STORED_STEP, lambda step: completion.appended_to(model_events(step))
+    timeline = rewrite_json(
+        "step_execution_obj",
+        STORED_STEP,
+        lambda step: Timeline.of_model(step).followed_by(completion),
     )
-    finished = newest_models(log).join(_model_ends(calls), list(MODEL_KEY))
-    return finished.select(*MODEL_KEY, F.posexplode(events).alias("place", "event")).selectExpr(
-        *MODEL_KEY,
-        "place + 1L AS event_no",
-        "try_variant_get(event, '$.step_number', 'bigint') AS step_number",
-        "try_variant_get(event, '$.timestamp', 'string') AS event_timestamp",
-        "try_variant_get(event, '$.step_type', 'string') AS step_type",
-        "try_variant_get(event, '$.title', 'string') AS title",
-        "try_variant_get(event, '$.query_id', 'string') AS query_id",
+    fields = "step_number:bigint, timestamp:string, step_type:string, title:string, query_id:string"
+    return (
+        newest_models(log)
+        .join(_model_ends(calls), list(MODEL_KEY))
+        .select(*MODEL_KEY, timeline.alias("timeline"))
+        .select(*MODEL_KEY, F.posexplode(read_json("timeline", f"array<struct<{fields}>>")))
+        .selectExpr(*MODEL_KEY, "pos + 1L AS event_no", "col.*")
+        .withColumnRenamed("timestamp", "event_timestamp")
     )

@@ -189,7 +189,7 @@ def import_log_payloads(
 ) -> DataFrame:
     """Store the log with typed payloads, quarantine invalid ones, and count payloads by shape."""
     folder = output_folder(spark, output_dir)
-    decoded = payloads.decode(EXECUTION_LOG.read(spark, data_dir))
+    decoded = payloads.decode(EXECUTION_LOG.read_spread(spark, data_dir))
     typed = output_table(spark, folder, "typed_log").replace(decoded).read()
     output_table(spark, folder, "quarantined_payloads").replace(payloads.invalid_payloads(typed))
     return payloads.shape_counts(typed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.payloads import inspect_json, read_json
+from martflow.functions.payloads import inspect_json, json_put, read_json
 from martflow.plans.audit.records import (
     LOG_KEY,
     LOG_SCHEMA,
@@ -102,9 +102,17 @@ def encode(typed: DataFrame) -> DataFrame:
 
 
 def export_json_lines(log: DataFrame, path: str) -> None:
-    """Write the log to a new folder, one JSON document per line, with the payloads nested in it."""
-    nested = log.withColumns({name: read_json(name, "variant") for name in LOG_PAYLOADS})
-    nested.write.options(**_EXPORT_FORMAT).json(path)
+    """Write the log to a new folder, one JSON document per line, with the payloads nested in it.
+
+    Null columns and invalid payloads are left out.
+    """
+    # In valid JSON a line break can only be white space between tokens.
+    nested = {
+        name: F.when(inspect_json(name)["shape"] != "invalid", F.regexp_replace(name, r"[\r\n]", ""))
+        for name in LOG_PAYLOADS
+    }
+    columns = F.struct(*log.drop(*LOG_PAYLOADS).columns)
+    log.select(json_put(F.to_json(columns, _EXPORT_FORMAT), **nested)).write.text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from martflow.operators.joins import skew_join
 from martflow.operators.updates import add_missing_columns, update_where
 from martflow.plans.audit import hooks
+from martflow.plans.audit.calls import calls_of
 from martflow.plans.audit.records import (
     LOG_COLUMNS,
     LOG_KEY,
@@ -50,19 +51,18 @@ class AuditLog:
 
     def complete_models(self, calls: DataFrame, history: DataFrame) -> DataFrame:
         """Model-end hook."""
-        update = hooks.completions(calls, history)
-        return self._upsert(update.updated_rows(newest_models(self.read())))
+        models = newest_models(self._runs_with(calls, "model_end"))
+        return self._upsert(hooks.completions(calls, history).updated_rows(models))
 
     def fail_models(self, calls: DataFrame, results: DataFrame) -> DataFrame:
         """Run-end hook, for the models that failed."""
-        update = hooks.failures(calls, results)
-        return self._upsert(update.updated_rows(newest_models(self.read())))
+        models = newest_models(self._runs_with(calls, "run_end"))
+        return self._upsert(hooks.failures(calls, results).updated_rows(models))
 
     def close_jobs(self, calls: DataFrame, results: DataFrame) -> DataFrame:
         """Run-end hook, for the job itself, whose row count becomes the sum over its models."""
-        log = self.read()
-        closed = hooks.closures(calls, results).updated_rows(newest_jobs(log))
-        ended = skew_join(log, hooks.run_ends(calls).select(run_key()), [RUN], "left_semi")
+        ended = self._runs_with(calls, "run_end")
+        closed = hooks.closures(calls, results).updated_rows(newest_jobs(ended))
         return self._upsert(hooks.row_totals(newest_models(ended)).apply(closed))
 
     def apply_calls(self, calls: DataFrame, results: DataFrame, history: DataFrame) -> None:
@@ -72,12 +72,16 @@ class AuditLog:
         self.fail_models(calls, results)
         self.close_jobs(calls, results)
 
+    def _runs_with(self, calls: DataFrame, hook: str) -> DataFrame:
+        return self.table.read(touching=calls_of(calls, hook).select(run_key()))
+
     def _append(self, opened: DataFrame) -> DataFrame:
         if self.table.exists():
             # A start is known if its key holds the row that it opened or a later one, because an
             # update drops the earlier rows of a key.
             opening = f"struct(insert_tmstp, {ROW_ID})"
-            stored = self.read().groupBy(*LOG_KEY).agg(F.expr(f"max({opening}) AS last_opening"))
+            same_runs = self.table.read(touching=opened.select(RUN))
+            stored = same_runs.groupBy(*LOG_KEY).agg(F.expr(f"max({opening}) AS last_opening"))
             is_known = F.expr(f"{opening} <= last_opening")
             opened = skew_join(
                 opened, stored, LOG_KEY, "left_anti", match_nulls=True, condition=is_known

@@ -1,6 +1,7 @@
 """The numbered events in a log row's ``step_execution_obj``.
 
-Stored events are carried as variants, so that fields unknown to this library survive an update.
+A new event is added to the text of the stored ones, so that they stay as their writer left them,
+fields unknown to this library included.
 """
 
 from __future__ import annotations
@@ -10,13 +11,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martflow.functions.payloads import json_object, read_json, record
+from martflow.functions.payloads import (
+    json_append,
+    json_array,
+    json_object,
+    json_put,
+    read_json,
+    record,
+)
 from martflow.functions.times import millis_text
 from martflow.plans.audit.records import STARTED
 
-STORED_STEP = (
-    "struct<query_id_start:string, query_id_end:string, execution_timeline:array<variant>>"
-)
+STORED_STEP = """struct<query_id_start:string, query_id_end:string,
+    execution_timeline:array<struct<step_type:string, timestamp:string>>>"""
 
 # Level and title of each event type. Model events have the model's name added to the title.
 _EVENT_TYPES = {
@@ -36,55 +43,70 @@ class Event:
     at: str
     details: dict[str, Column | str] = field(default_factory=dict)
 
-    def numbered(self, step_number: Column) -> Column:
-        """The event as a variant."""
+    def to_json(self, step_number: Column) -> Column:
+        """The event as JSON text."""
         level, title = map(F.lit, _EVENT_TYPES[self.step_type])
         if self.step_type.startswith("MODEL"):
             title = F.concat(title, "model_name")
-        return F.parse_json(
-            json_object(
-                step_number=step_number,
-                timestamp=millis_text(F.col(self.at)),
-                level=level,
-                step_type=F.lit(self.step_type),
-                title=title,
-                **self.details,
-            )
+        return json_object(
+            step_number=step_number,
+            timestamp=millis_text(F.col(self.at)),
+            level=level,
+            step_type=F.lit(self.step_type),
+            title=title,
+            **self.details,
         )
 
-    def as_timeline(self) -> Column:
-        """A new timeline that holds just this event."""
-        return F.array(self.numbered(F.lit(1)))
+    def alone(self) -> Column:
+        """JSON text of a new timeline that holds just this event."""
+        return json_array(self.to_json(F.lit(1)))
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The events of a row whose payload, read as ``STORED_STEP``, is ``step``.
+
+    If they are missing, empty or malformed, the timeline is taken to hold just ``start``.
+    """
+
+    step: Column
+    start: Event
 
-    def appended_to(self, events: Column) -> Column:
-        """``events`` followed by this one, numbered one above their count."""
-        return F.concat(events, F.array(self.numbered(F.size(events) + 1)))
+    @classmethod
+    def of_model(cls, step: Column) -> Timeline:
+        """The timeline of a MODEL row."""
+        details = {"query_id": step["query_id_start"], "content": record(model="model_name")}
+        return cls(step, Event("MODEL_START", STARTED, details))
 
-    def recorded_in(self, events: Column) -> Column:
-        """Like :meth:`appended_to`, unless an event of this type and time is there already."""
-        stamp = F.struct(F.lit(self.step_type), millis_text(F.col(self.at)))
-        stamp_type = "struct<step_type:string, timestamp:string>"
-        is_there = F.exists(events, lambda event: F.try_variant_get(event, "$", stamp_type) == stamp)
-        return F.when(is_there, events).otherwise(self.appended_to(events))
+    @classmethod
+    def of_job(cls, step: Column) -> Timeline:
+        """The timeline of a JOB row."""
+        return cls(step, Event("JOB_START", STARTED))
 
+    def followed_by(self, event: Event) -> Column:
+        """JSON text of the events and then ``event``, which is numbered one above their count."""
+        count = F.array_size(self.step["execution_timeline"])
+        so_far = F.when(count > 0, _stored_text()).otherwise(self.start.alone())
+        return json_append(so_far, event.to_json(F.greatest(count, F.lit(1)) + 1))
 
-def model_events(step: Column) -> Column:
-    """A MODEL row's events. A missing or malformed timeline is rebuilt from the row's start."""
-    details = {"query_id": step["query_id_start"], "content": record(model="model_name")}
-    return _stored_or(step, Event("MODEL_START", STARTED, details))
+    def including(self, event: Event) -> Column:
+        """Like :meth:`followed_by`, unless an event of that type and time is there already."""
+        stamp = record(step_type=F.lit(event.step_type), timestamp=millis_text(F.col(event.at)))
+        is_there = F.array_contains(self.step["execution_timeline"], stamp)
+        return F.when(is_there, _stored_text()).otherwise(self.followed_by(event))
 
 
-def job_events(step: Column) -> Column:
-    """A JOB row's events. A missing or malformed timeline is rebuilt from the row's start."""
-    return _stored_or(step, Event("JOB_START", STARTED))
+def _stored_text() -> Column:
+    return read_json("step_execution_obj", "string", "execution_timeline")
 
 
-def _stored_or(step: Column, start: Event) -> Column:
-    stored = step["execution_timeline"]
-    return F.when(F.size(stored) > 0, stored).otherwise(start.as_timeline())
+def step_payload(current_step: str, events: Column, **fields: Column | str) -> Column:
+    """The text of a ``step_execution_obj`` whose timeline is the JSON text ``events``."""
+    text = json_object(current_step=F.lit(current_step), **fields)
+    return json_put(text, execution_timeline=events)
 
 
 def each_event(fields: str) -> Column:
-    """Unfolds a log row's timeline into ``place``, from 0, and ``event``, with the DDL ``fields``."""
+    """Unfolds a row's timeline into ``place``, from 0, and ``event``, with the DDL ``fields``."""
     events = read_json("step_execution_obj", f"array<struct<{fields}>>", "execution_timeline")
     return F.posexplode(events).alias("place", "event")

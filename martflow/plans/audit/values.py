@@ -27,7 +27,7 @@ from martflow.plans.audit.records import (
     run_key,
 )
 from martflow.plans.audit.results import job_status, logged_message
-from martflow.plans.audit.timeline import STORED_STEP, Event, job_events, model_events
+from martflow.plans.audit.timeline import STORED_STEP, Event, Timeline, step_payload
 from martflow.sources.catalog import ROW_COUNTERS
 
 Values = Mapping[str, Column]
@@ -94,6 +94,7 @@ def job_started() -> Values:
     content = record(
         invocation_id="run_id", project="project_name", target="run_settings.target_name"
     )
+    event = Event("JOB_START", "called_at", {"content": content})
     return _opened(
         record_type=F.lit("JOB"),
         execution_type_name=F.lit(JOB_EXECUTION_TYPE),
@@ -112,10 +113,7 @@ def job_started() -> Values:
             warehouse="run_settings.warehouse",
             threads="run_settings.threads",
         ),
-        step_execution_obj=json_object(
-            current_step=F.lit("JOB_STARTED"),
-            execution_timeline=Event("JOB_START", "called_at", {"content": content}).as_timeline(),
-        ),
+        step_execution_obj=step_payload("JOB_STARTED", event.alone()),
     )
 
 
@@ -129,7 +127,8 @@ def model_started() -> Values:
     }
     target = {"database": "target_database", "schema": "target_schema", "table": "target_table"}
     full_name = F.expr("concat(target_database, '.', target_schema, '.', target_table)")
-    details = {"query_id": "query_id", "content": record(model="model_name", **load, **target)}
+    content = record(model="model_name", **load, **target)
+    event = Event("MODEL_START", "called_at", {"query_id": "query_id", "content": content})
     return _opened(
         record_type=F.lit("MODEL"),
         model_name=F.col("model_name"),
@@ -137,11 +136,8 @@ def model_started() -> Values:
         source_obj=F.to_json(F.map_from_entries(source_entries("depends_on"))),
         destination_obj=json_object(**target, **load, full_name=full_name),
         process_config_obj=json_object(model_name="model_name", **load),
-        step_execution_obj=json_object(
-            model_name="model_name",
-            current_step=F.lit("MODEL_STARTED"),
-            query_id_start="query_id",
-            execution_timeline=Event("MODEL_START", "called_at", details).as_timeline(),
+        step_execution_obj=step_payload(
+            "MODEL_STARTED", event.alone(), model_name="model_name", query_id_start="query_id"
         ),
         **dict.fromkeys(ROW_COUNTERS, F.expr("0L")),
     )
@@ -166,12 +162,12 @@ def model_completed() -> Values:
     event = Event("MODEL_COMPLETE", "ended_at", details)
 
     def completed(step: Column) -> Column:
-        return json_object(
+        return step_payload(
+            "MODEL_COMPLETED",
+            Timeline.of_model(step).including(event),
             model_name="model_name",
-            current_step=F.lit("MODEL_COMPLETED"),
             query_id_start=step["query_id_start"],
             query_id_end="end_query_id",
-            execution_timeline=event.recorded_in(model_events(step)),
         )
 
     return _ended(
@@ -190,13 +186,13 @@ def model_failed() -> Values:
     event = Event("MODEL_FAILED", "ended_at", {"error_message": message, "content": content})
 
     def with_failure(step: Column) -> Column:
-        return json_object(
+        return step_payload(
+            "MODEL_FAILED",
+            Timeline.of_model(step).including(event),
             model_name="model_name",
-            current_step=F.lit("MODEL_FAILED"),
             query_id_start=step["query_id_start"],
             query_id_end=step["query_id_end"],
             status=failed,
-            execution_timeline=event.recorded_in(model_events(step)),
         )
 
     return _ended(
@@ -215,9 +211,9 @@ def job_closed() -> Values:
     event = Event("JOB_COMPLETE", "ended_at", {"content": record(status=status)})
 
     def closed(step: Column) -> Column:
-        return json_object(
-            current_step=F.lit("JOB_COMPLETED"),
-            execution_timeline=event.recorded_in(job_events(step)),
+        return step_payload(
+            "JOB_COMPLETED",
+            Timeline.of_job(step).including(event),
             job_status=status,
             total_models="total_count",
             successful_models="success_count",

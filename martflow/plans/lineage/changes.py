@@ -12,8 +12,13 @@ from martflow.operators.ordered import scan_in_order
 from martflow.plans.audit.calls import CALL_ORDER, calls_of, latest_calls
 
 _WORD = r"[\p{L}\p{Nd}_]"
-# The name is captured in a lookahead, so that its last part can itself be the next keyword.
-_TABLE_READ = rf"(?i)(?<!{_WORD})(?:from|join)\s++(?=({_WORD}++\.{_WORD}++\.{_WORD}++))"
+_TABLE_READ = (
+    r"(?i)(?=[fj])(?:from|join)"
+    # The keyword is a whole word. A letter before it may take two UTF-16 units.
+    rf"(?<!{_WORD}{{1,2}}....)\s++"
+    # The name is only looked at, so that its last part can itself be the next keyword.
+    rf"(?=({_WORD}++\.{_WORD}++\.{_WORD}++))"
+)
 
 
 def parent_changes(calls: DataFrame) -> DataFrame:

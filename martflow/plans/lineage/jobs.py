@@ -45,5 +45,5 @@ def row_count_drift(spark: SparkSession, data_dir: str, factor: int = 2) -> Data
 
 def undeclared_table_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables that models read by a hard-coded name, which recorded lineage misses."""
-    calls, history = HOOK_CALLS.read(spark, data_dir), QUERY_HISTORY.read(spark, data_dir)
+    calls, history = HOOK_CALLS.read(spark, data_dir), QUERY_HISTORY.read_spread(spark, data_dir)
     return changes.undeclared_tables(calls, history)

@@ -17,10 +17,14 @@ from martflow.sources.catalog import (
 )
 
 
-def _log(
+def _log(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    return narrow_to(EXECUTION_LOG.read(spark, data_dir), run_id)
+
+
+def _log_to_parse(
     spark: SparkSession, data_dir: str, run_id: str | None = None, model: str | None = None
 ) -> DataFrame:
-    return narrow_to(EXECUTION_LOG.read(spark, data_dir), run_id, model)
+    return narrow_to(EXECUTION_LOG.read_spread(spark, data_dir), run_id, model)
 
 
 def job_records(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -45,7 +49,7 @@ def job_with_models(spark: SparkSession, data_dir: str, run_id: str | None = Non
 
 def job_timeline(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Merge each run's job and model events into one timeline."""
-    return runs.job_timeline(_log(spark, data_dir, run_id))
+    return runs.job_timeline(_log_to_parse(spark, data_dir, run_id))
 
 
 def job_error_rollup(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -74,28 +78,28 @@ def model_sources(
     spark: SparkSession, data_dir: str, run_id: str | None = None, model: str | None = None
 ) -> DataFrame:
     """List the direct parents of every logged model, or of one."""
-    return runs.model_sources(_log(spark, data_dir, run_id, model))
+    return runs.model_sources(_log_to_parse(spark, data_dir, run_id, model))
 
 
 def model_timeline(
     spark: SparkSession, data_dir: str, run_id: str | None = None, model: str | None = None
 ) -> DataFrame:
     """List the timeline events of every logged model, or of one."""
-    return runs.model_timeline(_log(spark, data_dir, run_id, model))
+    return runs.model_timeline(_log_to_parse(spark, data_dir, run_id, model))
 
 
 def dependency_type_counts(
     spark: SparkSession, data_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Count each run's dependencies by type."""
-    return runs.dependency_type_counts(_log(spark, data_dir, run_id))
+    return runs.dependency_type_counts(_log_to_parse(spark, data_dir, run_id))
 
 
 def seed_and_snapshot_dependents(
     spark: SparkSession, data_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Find the models that read a seed or a snapshot directly."""
-    return runs.dependents_of_type(_log(spark, data_dir, run_id), "seed", "snapshot")
+    return runs.dependents_of_type(_log_to_parse(spark, data_dir, run_id), "seed", "snapshot")
 
 
 def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def legacy_model_details(
     spark: SparkSession, data_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """Unfold the models of legacy records into typed rows."""
-    return legacy.model_details(_log(spark, data_dir, run_id))
+    return legacy.model_details(_log_to_parse(spark, data_dir, run_id))
 
 
 def legacy_job_summary(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -124,35 +128,35 @@ def legacy_failed_models(
     spark: SparkSession, data_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """List the failed models inside legacy records."""
-    return legacy.failed_models(_log(spark, data_dir, run_id))
+    return legacy.failed_models(_log_to_parse(spark, data_dir, run_id))
 
 
 def legacy_model_sources(
     spark: SparkSession, data_dir: str, run_id: str | None = None, model: str = "dim_customers"
 ) -> DataFrame:
     """Look up one model's sources in every legacy record."""
-    return legacy.model_sources(_log(spark, data_dir, run_id), model)
+    return legacy.model_sources(_log_to_parse(spark, data_dir, run_id), model)
 
 
 def legacy_source_counts(
     spark: SparkSession, data_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """List and count each model's source keys in legacy records."""
-    return legacy.source_counts(_log(spark, data_dir, run_id))
+    return legacy.source_counts(_log_to_parse(spark, data_dir, run_id))
 
 
 def legacy_distinct_sources(
     spark: SparkSession, data_dir: str, run_id: str | None = None
 ) -> DataFrame:
     """List the distinct sources that each legacy run used."""
-    return legacy.distinct_sources(_log(spark, data_dir, run_id))
+    return legacy.distinct_sources(_log_to_parse(spark, data_dir, run_id))
 
 
 def legacy_source_dependents(
     spark: SparkSession, data_dir: str, run_id: str | None = None, pattern: str = "%customers%"
 ) -> DataFrame:
     """Find the models in legacy records with a direct parent whose name matches ``pattern``."""
-    return legacy.source_dependents(_log(spark, data_dir, run_id), pattern)
+    return legacy.source_dependents(_log_to_parse(spark, data_dir, run_id), pattern)
 
 
 def recent_queries(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:

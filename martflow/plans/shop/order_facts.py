@@ -45,9 +45,10 @@ class OrderFacts:
                 f"if(new._etl_loaded_at IS NULL, old.{name}, new.{name}) AS {name}"
                 for name in ORDER_VERSIONS.sort_keys
             )
+            touched = orders.select("order_id").union(payments.select("order_id"))
             changes = (
                 changes.alias("new")
-                .join(self.table.read().alias("old"), "order_id", "left")
+                .join(self.table.read(touching=touched).alias("old"), "order_id", "left")
                 .selectExpr(
                     "order_id",
                     *version,

@@ -11,6 +11,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources.files import total_bytes
+
+_SPLIT_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class FreshnessRule:
@@ -56,6 +60,18 @@ class Source:
         """Scan the table against its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like :meth:`read`, for work that is heavy per row, such as parsing its texts.
+
+        A table smaller than one scan split may be a single row group, which one core would have to
+        work through alone. Only such a table is repartitioned.
+        """
+        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        paths = rows.inputFiles()
+        if len(paths) < cores and total_bytes(spark, paths) < _SPLIT_BYTES:
+            return rows.repartition(cores)
+        return rows
+
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 32 << 30) -> DataFrame:
         """Stream the table's files as they appear, about ``batch_bytes`` per micro-batch."""
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.rows import literal_rows
 from martflow.operators.updates import add_missing_columns
 from martflow.session import output_folder
+from martflow.sources.files import glob
 
 MAX_PENDING_UPSERTS = 16
 
@@ -80,33 +82,44 @@ class Table:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned frame."""
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned frame.
+
+        ``touching`` holds some or all key columns and selects the rows that match it. For a batch
+        of moderate size that filter is broadcast, so the table is scanned but not shuffled.
+        """
         commits = self._live_commits()
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.location}")
-            return add_missing_columns(self.spark.range(0).select(), self.schema).limit(0)
+            return literal_rows(self.spark, [], self.schema)
         schema = self._schema_at(commits[-1])
-        rows = self._scan(commits, schema)
-        upserts = [commit for commit in commits if commit.mode == "upsert"]
-        if upserts:
-            changed = self._scan(upserts, schema).groupBy(*self.keys)
-            rows = skew_join(
-                rows.where(F.isnull(_DELETED)),
-                changed.agg(F.max("commit").alias("last_change")),
+        if touching is not None:
+            touching = broadcast_if_small(touching.distinct(), touching.count())
+
+        def scan(some: Sequence[_Commit]) -> DataFrame:
+            rows = self._scan(some, schema)
+            if touching is None:
+                return rows
+            return skew_join(rows, touching, touching.columns, "left_semi", match_nulls=True)
+
+        current = scan(commits)
+        if upserts := [commit for commit in commits if commit.mode == "upsert"]:
+            current = skew_join(
+                current.where(F.isnull(_DELETED)),
+                scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("last_change")),
                 self.keys,
                 "left_anti",
                 match_nulls=True,
                 condition=F.expr("commit < last_change"),
             )
-        return rows.select(*schema.names)
+        return current.drop("commit", _DELETED)
 
     def last_written(self) -> DataFrame:
         """The rows that the last write added or changed."""
         commit = self._live_commits()[-1]
-        schema = self._schema_at(commit)
-        return self._scan([commit], schema).where(F.isnull(_DELETED)).select(*schema.names)
+        written = self._scan([commit], self._schema_at(commit))
+        return written.where(F.isnull(_DELETED)).drop("commit", _DELETED)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
@@ -174,9 +187,7 @@ class Table:
         return finished[start:]
 
     def _list(self, pattern: str) -> list[_Commit]:
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{pattern}")
-        statuses = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob)
-        matches = (_COMMIT_PATH.search(status.getPath().toString()) for status in statuses or ())
+        matches = map(_COMMIT_PATH.search, glob(self.spark, f"{self.location}/{pattern}"))
         return sorted(
             _Commit(int(match[1]), match[2], None if match[3] == "none" else int(match[3]))
             for match in matches

@@ -40,8 +40,8 @@ def run_status(calls: DataFrame, results: DataFrame, location: str) -> Feed:
     def update(batch: DataFrame, _: int) -> None:
         times = _latest_times(_status_times(batch, errors))
         if table.exists():
-            touched = skew_join(table.read(), times, LOG_KEY, "left_semi", match_nulls=True)
-            times = _latest_times(union_all([times, touched]))
+            stored = table.read(touching=times.select(*LOG_KEY))
+            times = _latest_times(union_all([times, stored]))
         ended = F.coalesce("failed_at", "finished_at")
         status = """CASE WHEN failed_at IS NOT NULL THEN 'FAILED'
                          WHEN finished_at IS NOT NULL THEN 'SUCCESS'

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.incremental import MergeRule, merge_late_batch
 from martflow.operators.joins import skew_join
+from martflow.operators.rows import literal_rows
 from martflow.plans.shop import marts
 from martflow.session import checkpoint
 from martflow.sources.catalog import Source
@@ -57,7 +58,7 @@ def customer_dimension(orders: DataFrame, customers: DataFrame, location: str) -
     summaries = marts.customer_orders(orders)
     table = Table(spark, location, keys=["customer_id"])
     if not table.exists():
-        no_orders = spark.createDataFrame([], summaries.schema).limit(0)
+        no_orders = literal_rows(spark, [], summaries.schema)
         table.replace(marts.dim_customers(customers, no_orders))
 
     def update(changed: DataFrame, _: int) -> None:
