@@ -14,6 +14,13 @@ from martflow.functions.times import time_literal
 from martflow.operators.rows import latest_per_key
 from martflow.sources.tables import Table
 
+# Aggregates over a key's content in two states, ``old`` and ``new``, which is null if it is absent.
+_EFFECTS = (
+    "count_if(old IS NULL AND new IS NOT NULL) AS rows_inserted",
+    "count_if(old != new) AS rows_updated",
+    "count_if(old IS NOT NULL AND new IS NULL) AS rows_deleted",
+)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -23,6 +30,10 @@ class Batch:
     start: datetime | None
     end: datetime | None
 
+    def with_earlier(self) -> Batch:
+        """This batch together with everything loaded before it."""
+        return Batch(self.number, None, self.end)
+
     def holds(self, load_time: str) -> Column:
         """A filter on the column ``load_time`` that reaches the scan."""
         condition = F.lit(True)
@@ -74,11 +85,13 @@ class MergeRule:
         natural_keys: What identifies a row. Changes with a null key are ignored.
         sort_keys: Among the changes of one key, the one with the greatest of these wins.
         delete_when: A SQL condition; a winning change that satisfies it removes its row.
+        untracked: Columns, such as a load time, whose change alone does not count as an update.
     """
 
     natural_keys: Sequence[str]
     sort_keys: Sequence[str]
     delete_when: str | None = None
+    untracked: Sequence[str] = ()
 
     def winners(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The winning change of each key, separately for each value of the columns ``per``."""
@@ -89,6 +102,21 @@ class MergeRule:
         """Whether a change is a delete; never null."""
         return F.expr(f"({self.delete_when or 'false'}) IS TRUE")
 
+    def content(self, rows: DataFrame) -> Column:
+        """The columns of ``rows`` by which an update is recognized, as one struct."""
+        return F.struct(*(name for name in rows.columns if name not in self.untracked))
+
+
+def merge_new_rows(
+    table: Table, rows: DataFrame, cursor: str, rule: MergeRule, full_refresh: bool = False
+) -> None:
+    """Merge the changes past the stored ``cursor``, or rebuild the table from all of them."""
+    if full_refresh:
+        table.replace(rule.winners(rows).where(~rule.deletes()))
+    else:
+        changes = rows_past_cursor(table, rows, cursor)
+        table.upsert(rule.winners(changes), delete_when=rule.deletes())
+
 
 def merge_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: int) -> None:
     """Merge the next batch, whose changes are newer than all stored rows; skip a finished batch.
@@ -108,27 +136,32 @@ def merge_late_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: i
     keys, version = list(rule.natural_keys), F.struct(*rule.sort_keys)
     winners = rule.winners(changes)
     if table.exists():
-        stored = table.read(touching=changes.select(*keys)).select(*keys, version.alias("_stored"))
+        stored = table.read_for(changes.select(*keys)).select(*keys, version.alias("_stored"))
         is_newer = F.isnull("_stored") | (version > F.col("_stored"))
         winners = winners.join(stored, keys, "left").where(is_newer).drop("_stored")
     table.upsert(winners, batch)
 
 
-def change_counts(
-    changes: DataFrame,
-    rule: MergeRule,
-    tracked: Sequence[str],
-    batches: Sequence[Batch],
-    load_time: str,
+def change_counts(before: DataFrame, after: DataFrame, rule: MergeRule) -> DataFrame:
+    """One row with the sizes of two states of a table and the inserts, updates and deletes between."""
+    keys = list(rule.natural_keys)
+    old = before.select(*keys, rule.content(after).alias("old"))
+    new = after.select(*keys, rule.content(after).alias("new"))
+    return old.join(new, keys, "full").selectExpr(
+        "count(old) AS rows_before", *_EFFECTS, "count(new) AS rows_after"
+    )
+
+
+def change_counts_by_batch(
+    changes: DataFrame, rule: MergeRule, batches: Sequence[Batch], load_time: str
 ) -> DataFrame:
     """What merging each batch in turn does to a table that starts out empty; one row per batch.
 
-    An update counts only if one of the ``tracked`` columns changes. All batches are counted in one
-    pass, without building the states in between: each key is first reduced to one change per batch,
-    which is then compared with the key's change before.
+    All batches are counted in one pass, without building the states in between: each key is first
+    reduced to one change per batch, which is then compared with the key's change before.
     """
     keys = list(rule.natural_keys)
-    state = F.when(~rule.deletes(), F.struct(*tracked))
+    state = F.when(~rule.deletes(), rule.content(changes))
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     per_batch = changes.groupBy(*keys, batch_number(batches, load_time).alias("batch_no")).agg(
         F.count("*").alias("changes"),
@@ -138,12 +171,7 @@ def change_counts(
     effects = (
         per_batch.withColumn("old", old)
         .groupBy("batch_no")
-        .agg(
-            F.expr("sum(changes) AS changes"),
-            F.expr("count_if(old IS NULL AND new IS NOT NULL) AS inserted"),
-            F.expr("count_if(old != new) AS updated"),
-            F.expr("count_if(old IS NOT NULL AND new IS NULL) AS deleted"),
-        )
+        .agg(F.expr("sum(changes) AS changes"), *map(F.expr, _EFFECTS))
     )
 
     def summary(number: int) -> str:
@@ -153,11 +181,11 @@ def change_counts(
         return f"""struct(
             {number}L AS batch_no,
             {total("changes", "=")} AS source_rows,
-            {total("inserted - deleted", "<")} AS rows_before,
-            {total("inserted", "=")} AS rows_inserted,
-            {total("updated", "=")} AS rows_updated,
-            {total("deleted", "=")} AS rows_deleted,
-            {total("inserted - deleted", "<=")} AS rows_after)"""
+            {total("rows_inserted - rows_deleted", "<")} AS rows_before,
+            {total("rows_inserted", "=")} AS rows_inserted,
+            {total("rows_updated", "=")} AS rows_updated,
+            {total("rows_deleted", "=")} AS rows_deleted,
+            {total("rows_inserted - rows_deleted", "<=")} AS rows_after)"""
 
     summaries = ", ".join(summary(batch.number) for batch in batches)
     return effects.selectExpr(f"array({summaries}) AS batches").select(F.inline("batches"))

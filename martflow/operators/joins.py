@@ -55,11 +55,15 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: DataFrame | None = None
+) -> DataFrame:
     """A left join for cases in which one key may hold a large share of the *right* rows.
 
     The right side of an outer join cannot be split, so matches come from an inner join and the
-    unmatched left rows from an anti join against the distinct right keys.
+    unmatched left rows from an anti join against the distinct right keys. ``right_keys`` may give
+    a cheaper frame with the same keys as ``right``.
     """
-    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    matched_keys = (right if right_keys is None else right_keys).select(*keys).distinct()
+    unmatched = skew_join(left, matched_keys, keys, "left_anti")
     return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)

@@ -5,35 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import time_literal
+from martflow.operators.ordered import scan_in_order
 from martflow.sources.tables import Table
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def versions(
+def version_starts(
     extracts: DataFrame, keys: Sequence[str], tracked: Sequence[str], time: str
 ) -> DataFrame:
-    """Turn full extracts into rows of ``keys``, ``valid_from``, ``valid_to`` and ``tracked``.
+    """Turn full extracts into rows of ``keys``, ``valid_from`` and ``tracked``, one per version.
 
     A version starts whenever the tracked values differ from the key's extract before; null equals
-    null, and absence from an extract changes nothing. ``valid_to`` is exclusive and null on the open
-    version. If an extract lists a key twice its greatest values count. That is settled before the
-    window, which thus sees at most one row per key and extract.
+    null, and absence from an extract changes nothing. If an extract lists a key twice, its greatest
+    values count.
     """
-    in_time = Window.partitionBy(*keys).orderBy("valid_from")
-    return (
-        extracts.dropna(subset=list(keys))
-        .groupBy(*keys, F.col(time).alias("valid_from"))
-        .agg(F.max(F.struct(*tracked)).alias("_state"))
-        .withColumn("_before", F.lag("_state").over(in_time))
-        .where("_state IS DISTINCT FROM _before")
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .select(*keys, "valid_from", "valid_to", "_state.*")
+    keyed = extracts.dropna(subset=list(keys))
+    states = keyed.select(*keys, F.col(time).alias("valid_from"), F.struct(*tracked).alias("_state"))
+    settled = states.groupBy(*keys, "valid_from").agg(F.max("_state").alias("_state"))
+    compared = scan_in_order(
+        settled, keys, ["valid_from"], previous={"_before": F.col("_state")}, sized_by=keyed
     )
+    return compared.where("_state IS DISTINCT FROM _before").select(*keys, "valid_from", "_state.*")
+
+
+def versions(
+    extracts: DataFrame, keys: Sequence[str], tracked: Sequence[str], time: str
+) -> DataFrame:
+    """:func:`version_starts` with ``valid_to``, which is exclusive and null on the open version."""
+    return scan_in_order(
+        version_starts(extracts, keys, tracked, time),
+        keys,
+        [F.desc("valid_from")],
+        previous={"valid_to": F.col("valid_from")},
+        sized_by=extracts,
+    ).select(*keys, "valid_from", "valid_to", *tracked)
 
 
 def update_snapshot(
@@ -45,20 +55,14 @@ def update_snapshot(
     are written. The time of the newest extract is stored with that write as its batch number, so
     extracts up to it are ignored from then on.
     """
-    spark = extracts.sparkSession
-    history = versions(extracts, keys, tracked, time)
-    table = Table(spark, location, history.schema, keys=[*keys, "valid_from"])
-    applied = table.last_batch()
-    if applied is not None:
-        applied_until = time_literal(datetime.min + applied * _MICROSECOND)
-        extracts = extracts.where(F.col(time) > applied_until)
-        still_open = table.read().where("valid_to IS NULL").withColumnRenamed("valid_from", time)
-        columns = [*keys, *tracked, time]
-        continued = still_open.select(*columns).unionByName(extracts.select(*columns))
-        history = versions(continued, keys, tracked, time).where(
-            F.isnotnull("valid_to") | (F.col("valid_from") > applied_until)
-        )
-    newest = extracts.agg(F.max(time)).first()[0]
+    layout = extracts.selectExpr(*keys, f"{time} AS valid_from", f"{time} AS valid_to", *tracked)
+    table = Table(extracts.sparkSession, location, layout.schema, keys=[*keys, "valid_from"])
+    applied_until = time_literal(datetime.min + (table.last_batch() or 0) * _MICROSECOND)
+    unseen = extracts.where(F.col(time) > applied_until).select(*keys, time, *tracked)
+    newest = unseen.agg(F.max(time)).first()[0]
     if newest is not None:
-        table.upsert(history, batch=(newest - datetime.min) // _MICROSECOND)
+        still_open = table.read().where("valid_to IS NULL").drop("valid_to")
+        continued = versions(unseen.union(still_open), keys, tracked, time)
+        changed = continued.where(F.isnotnull("valid_to") | (F.col("valid_from") > applied_until))
+        table.upsert(changed, batch=(newest - datetime.min) // _MICROSECOND)
     return table.read()

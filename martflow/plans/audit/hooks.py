@@ -12,7 +12,7 @@ from martflow.functions.payloads import read_json, rewrite_json
 from martflow.operators.joins import skew_join
 from martflow.operators.updates import update_from
 from martflow.plans.audit import values
-from martflow.plans.audit.calls import calls_of, finished_builds, latest_calls, once_each
+from martflow.plans.audit.calls import calls_of, latest_calls, once_each
 from martflow.plans.audit.records import LOG_COLUMNS, MODEL_KEY, RUN, newest_models, run_key
 from martflow.plans.audit.results import first_errors, status_counts
 from martflow.plans.audit.statements import resolve_metrics
@@ -37,25 +37,30 @@ class LogUpdate:
         return update_from(rows, self.changes, self.keys, self.assignments, matched_only=True)
 
 
-def _rows_from(calls: DataFrame, row: values.Values) -> DataFrame:
-    return calls.withColumns(row).selectExpr(*LOG_COLUMNS)
+def _with_run_key(rows: DataFrame) -> DataFrame:
+    """Naming runs as the log does before any shuffle lets the joins reuse that shuffle."""
+    return rows.withColumn(RUN, run_key())
+
+
+def _rows_from(starts: DataFrame, row: values.Values) -> DataFrame:
+    return starts.withColumns(row).selectExpr(*LOG_COLUMNS)
 
 
 def open_jobs(calls: DataFrame) -> DataFrame:
     """A RUNNING job row for every run-start call."""
-    return _rows_from(once_each(calls_of(calls, "run_start")), values.job_started())
+    starts = once_each(calls_of(calls, "run_start"))
+    return _rows_from(_with_run_key(starts), values.job_started())
 
 
 def open_models(calls: DataFrame) -> DataFrame:
     """A RUNNING model row for every model-start call that names its model."""
     starts = once_each(calls_of(calls, "model_start", "model_name"))
-    return _rows_from(starts, values.model_started())
+    return _rows_from(_with_run_key(starts), values.model_started())
 
 
 def _model_ends(calls: DataFrame) -> DataFrame:
-    ends = latest_calls(calls, "model_end", ["run_id", "model_name"])
-    return ends.select(run_key(), "model_name", "called_at", "query_id", "model_rows").toDF(
-        *MODEL_KEY, "ended_at", "end_query_id", "model_rows"
+    return latest_calls(_with_run_key(calls), "model_end", MODEL_KEY).selectExpr(
+        *MODEL_KEY, "called_at AS ended_at", "query_id AS end_query_id", "model_rows"
     )
 
 
@@ -98,18 +103,17 @@ def fold_calls(calls: DataFrame, results: DataFrame, history: DataFrame) -> Data
     Only the latest call of each kind counts, so neither arrival order nor repeats matter. An end
     without a start gives no row, and neither does a skipped model.
     """
-    model_starts = latest_calls(calls, "model_start", ["run_id", "model_name"])
+    model_starts = latest_calls(_with_run_key(calls), "model_start", MODEL_KEY)
     models = _rows_from(model_starts, values.model_started())
     models = completions(calls, history).apply(models)
     models = failures(calls, results).apply(models)
 
     # The totals come from the calls, which spares them the joins that finish the model rows.
-    sizes = finished_builds(calls, "model_name").select(
-        run_key(), F.col("model_rows").alias("source_data_cnt")
-    )
-    jobs = _rows_from(latest_calls(calls, "run_start", ["run_id"]), values.job_started())
-    jobs = row_totals(sizes).apply(closures(calls, results).apply(jobs))
-    return jobs.unionByName(models)
+    built = _model_ends(calls).join(model_starts, list(MODEL_KEY), "left_semi")
+    totals = row_totals(built.withColumnRenamed("model_rows", "source_data_cnt"))
+    run_starts = latest_calls(_with_run_key(calls), "run_start", [RUN])
+    jobs = closures(calls, results).apply(_rows_from(run_starts, values.job_started()))
+    return totals.apply(jobs).unionByName(models)
 
 
 def completed_timelines(log: DataFrame, calls: DataFrame) -> DataFrame:

@@ -233,3 +233,8 @@ def normalize_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each run's results: counts, overall status, and lists of all and of failed models."""
     return results.summarize(RUN_RESULTS.read(spark, data_dir))
+
+
+def run_error_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every error result in order, including those of models that never got a log row."""
+    return results.error_list(RUN_RESULTS.read(spark, data_dir))

@@ -116,5 +116,13 @@ def export_json_lines(log: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back as a log."""
-    return spark.read.schema(LOG_SCHEMA).options(mode="FAILFAST", **_EXPORT_FORMAT).json(path)
+    """Read an export back as a log. A payload of JSON null stays distinct from a missing one."""
+    lines = spark.read.text(path).select(
+        F.from_json("value", LOG_SCHEMA, {"mode": "FAILFAST", **_EXPORT_FORMAT}).alias("row"),
+        F.json_object_keys("value").alias("present"),
+    )
+    texts = {
+        name: F.expr(f"if(array_contains(present, '{name}'), coalesce({name}, 'null'), null)")
+        for name in LOG_PAYLOADS
+    }
+    return lines.select("row.*", "present").withColumns(texts).drop("present")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.ordered import collect_in_order
+from martflow.operators.ordered import collect_in_order, number_within
 from martflow.operators.rows import first_per_key
 
 # What the log holds in place of a missing model name or message, and how much of a message.
@@ -30,16 +30,27 @@ def job_status(error_count: str) -> Column:
     return F.expr(f"if({error_count} > 0, 'FAILED', 'SUCCESS')")
 
 
+def _name() -> Column:
+    return F.coalesce("model_name", F.lit(UNKNOWN_MODEL)).alias("model_name")
+
+
+def _seconds() -> Column:
+    is_finite = "abs(execution_time) < double('Infinity')"
+    return F.expr(f"if({is_finite}, round(execution_time, 2), 0D) AS execution_seconds")
+
+
 def normalize(results: DataFrame) -> DataFrame:
     """Results with the log's statuses, default names and seconds to two decimals."""
-    is_finite = "abs(execution_time) < double('Infinity')"
-    return once_each(results).selectExpr(
-        "run_id",
-        "result_no",
-        f"coalesce(model_name, '{UNKNOWN_MODEL}') AS model_name",
-        "if(status = 'error', 'FAILED', coalesce(upper(status), 'UNKNOWN')) AS status",
-        f"if({is_finite}, round(execution_time, 2), 0D) AS execution_seconds",
-    )
+    status = F.expr("if(status = 'error', 'FAILED', coalesce(upper(status), 'UNKNOWN')) AS status")
+    return once_each(results).select("run_id", "result_no", _name(), status, _seconds())
+
+
+def error_list(results: DataFrame) -> DataFrame:
+    """Each run's errors, numbered in list order, with message and seconds as the log keeps them."""
+    errors = results.where("status = 'error'")
+    message = logged_message("message").alias("error_message")
+    listed = errors.select("run_id", "result_no", _name(), message, _seconds()).distinct()
+    return number_within(listed, ["run_id"], ["result_no"], "error_no", sized_by=errors)
 
 
 def _tallies() -> dict[str, Column]:
@@ -65,10 +76,9 @@ def first_errors(results: DataFrame) -> DataFrame:
 
 def summarize(results: DataFrame) -> DataFrame:
     """Per run: the status counts, the job's status, and all and failed models in list order."""
-    name = F.coalesce("model_name", F.lit(UNKNOWN_MODEL))
-    tallies = _tallies()
+    name, tallies = F.col("model_name"), _tallies()
     runs = collect_in_order(
-        results.select("run_id", "result_no", "model_name", "status").distinct(),
+        results.select("run_id", "result_no", _name(), "status").distinct(),
         ["run_id"],
         ["result_no"],
         lists={"all_models": name, "failed_models": F.when(F.col("status") == "error", name)},

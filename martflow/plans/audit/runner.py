@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.functions.times import utc_now
+from martflow.operators.incremental import change_counts
 from martflow.operators.rows import literal_rows, union_all
 from martflow.plans.audit import values
 from martflow.plans.audit.records import RUN, RUN_PREFIX, STATUS, newest_models
@@ -23,8 +24,9 @@ from martflow.sources.catalog import HOOK_CALLS, ROW_COUNTERS, Source
 logger = logging.getLogger(__name__)
 
 # A start call together with everything that the end hooks read.
-_CALL_AND_OUTCOME = f"""{HOOK_CALLS.schema}, ended_at timestamp_ntz, end_query_id string,
-    counters struct<{", ".join(f"{name}:bigint" for name in ROW_COUNTERS)}>, message string,
+_CALL_AND_OUTCOME = f"""{HOOK_CALLS.schema}, {RUN} string,
+    ended_at timestamp_ntz, end_query_id string, message string,
+    counters struct<{", ".join(f"{name}:bigint" for name in ROW_COUNTERS)}>,
     total_count bigint, success_count bigint, error_count bigint, skip_count bigint"""
 
 
@@ -56,7 +58,7 @@ def run_models(
             results[model.name] = "error"
             start = trail.open_model(model)
             try:
-                outcome = _measured_build(project, model, full_refresh)
+                outcome = _audited_build(project, model, full_refresh)
             except Exception as error:
                 logger.error("Model %s failed in run %s: %s", model.name, run_id, error)
                 trail.fail_model(start, str(error))
@@ -94,25 +96,40 @@ def _is_blocked(project: Project, model: Model, results: Mapping[str, str]) -> b
     )
 
 
-def _measured_build(project: Project, model: Model, full_refresh: bool) -> dict[str, object]:
-    """Build a model under a new statement id, which tags its Spark jobs, and count its rows.
-
-    Counting a stored model reads only Parquet footers. An ephemeral one is not computed at all.
-    """
+def _audited_build(project: Project, model: Model, full_refresh: bool) -> dict[str, object]:
+    """Build a model under a new statement id, which also tags its jobs in Spark's event log."""
     statement_id = str(uuid.uuid4())
     project.spark.addTag(statement_id)
     try:
-        built = project.build(model.name, full_refresh)
-        size = None if model.materialization == "ephemeral" else built.count()
-        written = size if model.is_stored else 0
-        if model.materialization == "incremental":
-            written = project.table(model.name).last_written().count()
+        size, counters = _build_and_count(project, model, full_refresh)
     finally:
         project.spark.removeTag(statement_id)
-    counters = {"rows_produced": written, "rows_inserted": written}
+    counters["rows_produced"] = sum(counters.values())
     return {"end_query_id": statement_id, "model_rows": size, "counters": counters}
 
 
+def _build_and_count(
+    project: Project, model: Model, full_refresh: bool
+) -> tuple[int | None, dict[str, int]]:
+    """The size of the built model, and the rows that the build inserted, updated and deleted.
+
+    Counting a table takes only its Parquet footers. An ephemeral model is not computed at all.
+    """
+    table = project.table(model.name)
+    is_continued = model.materialization == "incremental" and not full_refresh and table.exists()
+    before = table.read() if is_continued else None
+    after = project.build(model.name, full_refresh)
+    if model.materialization == "ephemeral":
+        return None, {}
+    if is_continued and model.merge:
+        counts = change_counts(before, after, model.merge).drop("rows_before").first().asDict()
+        return counts.pop("rows_after"), counts
+    size = after.count()
+    if not model.is_stored:
+        return size, {}
+    return size, {"rows_inserted": size - before.count() if is_continued else size}
+
+
 class _Trail:
     """Writes one run's log rows. Rows with no work between them share a write."""
 
@@ -122,12 +139,13 @@ class _Trail:
         self._schema = StructType.fromDDL(_CALL_AND_OUTCOME)
         self._run = {
             "run_id": run_id,
+            RUN: RUN_PREFIX + run_id,
             "project_name": project.name,
             "full_refresh": full_refresh,
             "target_database": project.spark.catalog.currentCatalog(),
             "target_schema": project.name,
         }
-        self._pending: list[DataFrame] = []
+        self._pending: dict[str | None, DataFrame] = {}
         self._clock = datetime.min
         self._last_statement = None
         self._total_rows = None
@@ -197,8 +215,8 @@ class _Trail:
         row = literal_rows(self._project.spark, [fields], self._schema)
         for step in steps:
             row = row.withColumns(step)
-        self._pending.append(row.to(self._log.table.schema))
+        self._pending[fields.get("model_name")] = row.to(self._log.table.schema)
 
     def _flush(self) -> None:
-        self._log.table.upsert(union_all(self._pending).coalesce(1))
+        self._log.table.upsert(union_all(self._pending.values()).coalesce(1))
         self._pending.clear()

@@ -73,14 +73,14 @@ class AuditLog:
         self.close_jobs(calls, results)
 
     def _runs_with(self, calls: DataFrame, hook: str) -> DataFrame:
-        return self.table.read(touching=calls_of(calls, hook).select(run_key()))
+        return self.table.read_for(calls_of(calls, hook).select(run_key()))
 
     def _append(self, opened: DataFrame) -> DataFrame:
         if self.table.exists():
             # A start is known if its key holds the row that it opened or a later one, because an
             # update drops the earlier rows of a key.
             opening = f"struct(insert_tmstp, {ROW_ID})"
-            same_runs = self.table.read(touching=opened.select(RUN))
+            same_runs = self.table.read_for(opened.select(RUN))
             stored = same_runs.groupBy(*LOG_KEY).agg(F.expr(f"max({opening}) AS last_opening"))
             is_known = F.expr(f"{opening} <= last_opening")
             opened = skew_join(

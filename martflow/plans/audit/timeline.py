@@ -87,7 +87,9 @@ class Timeline:
         """JSON text of the events and then ``event``, which is numbered one above their count."""
         count = F.array_size(self.step["execution_timeline"])
         so_far = F.when(count > 0, _stored_text()).otherwise(self.start.alone())
-        return json_append(so_far, event.to_json(F.greatest(count, F.lit(1)) + 1))
+        # Spelled the way the stored events are copied, the new one survives a rerun byte for byte.
+        added = F.get_json_object(event.to_json(F.greatest(count, F.lit(1)) + 1), "$")
+        return json_append(so_far, added)
 
     def including(self, event: Event) -> Column:
         """Like :meth:`followed_by`, unless an event of that type and time is there already."""
@@ -97,7 +99,7 @@ class Timeline:
 
 
 def _stored_text() -> Column:
-    return read_json("step_execution_obj", "string", "execution_timeline")
+    return F.get_json_object("step_execution_obj", "$.execution_timeline")
 
 
 def step_payload(current_step: str, events: Column, **fields: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """What each of the four hooks writes into a log row.
 
-The start hooks give whole rows from the columns of a call. The end hooks give assignments, which
-read the stored row and the columns named in their docstrings. The expressions depend on no data,
-so each set is built once per process.
+The start hooks give whole rows from the columns of a call and its ``process_step_id``. The end
+hooks give assignments, which read the stored row and the columns named in their docstrings. The
+expressions depend on no data, so each set is built once per process.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from martflow.plans.audit.records import (
     RUN,
     STARTED,
     STATUS,
-    run_key,
 )
 from martflow.plans.audit.results import job_status, logged_message
 from martflow.plans.audit.timeline import STORED_STEP, Event, Timeline, step_payload
@@ -60,7 +59,7 @@ def _opened(**values: Column) -> Values:
     called_at = F.col("called_at")
     row = {
         ROW_ID: swap_call_and_row_id("call_id"),
-        RUN: run_key(),
+        RUN: F.col(RUN),
         STATUS: F.lit("RUNNING"),
         "execution_completed_ind": F.lit("N"),
         STARTED: called_at,

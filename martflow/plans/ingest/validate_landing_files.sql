@@ -17,7 +17,7 @@ typed AS (
             FOR x IN f] AS is_date
     FROM lines
 ),
-judged AS (
+checked AS (
     SELECT file_path, line_no,
         len(f) = CASE dataset WHEN 'customers' THEN 3 WHEN 'orders' THEN 4 ELSE 6 END AS fits,
         is_integer[1] AND CASE dataset
@@ -32,5 +32,5 @@ SELECT file_path, dataset, count(line_no) AS data_lines,
     count(*) FILTER (fits AND NOT converts) AS bad_values,
     min(line_no) FILTER (NOT (fits AND converts)) AS first_bad_line,
     if(first_bad_line IS NULL, 'pass', 'fail') AS status
-FROM files LEFT JOIN judged USING (file_path)
+FROM files LEFT JOIN checked USING (file_path)
 GROUP BY file_path, dataset

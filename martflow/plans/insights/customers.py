@@ -26,15 +26,13 @@ def activity(orders: DataFrame) -> DataFrame:
             distinct_sketch("order_id").alias("orders"),
         )
     )
-    return (
-        months.withColumn("period", F.expr("explode(array(left(string(month), 7), 'all'))"))
-        .groupBy("period")
-        .agg(
-            F.sum("order_rows").alias("order_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_count"),
-        )
+    estimates = (
+        F.expr("coalesce(sum(order_rows), 0) AS order_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_count"),
     )
+    by_month = months.groupBy(F.expr("left(string(month), 7) AS period")).agg(*estimates)
+    return by_month.union(months.agg(F.lit("all"), *estimates))
 
 
 def segments(orders: DataFrame, as_of: date, count: int) -> DataFrame:

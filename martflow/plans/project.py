@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators.incremental import append_new_rows
+from martflow.operators.incremental import MergeRule, append_new_rows, merge_new_rows
 from martflow.session import output_folder
 from martflow.sources.catalog import Source
 from martflow.sources.tables import Table, cluster_by
@@ -24,8 +24,9 @@ class Model:
         select: Takes one DataFrame per parent and returns the model's rows.
         parents: Declared sources, and other models by name.
         materialization: A ``view`` is published in the session and stores no rows. A ``table`` is
-            rebuilt in full. An ``incremental`` table gets the rows past its ``cursor`` appended. An
-            ``ephemeral`` model is inlined into its readers and leaves nothing behind.
+            rebuilt in full. An ``incremental`` table takes in the rows past its ``cursor``: by the
+            rule ``merge``, or else by appending them. An ``ephemeral`` model is inlined into its
+            readers and leaves nothing behind.
         cluster_by: Columns by which a table is laid out for lookups.
     """
 
@@ -35,6 +36,7 @@ class Model:
     materialization: str = "view"
     cluster_by: Sequence[str] = ()
     cursor: str | None = None
+    merge: MergeRule | None = None
 
     def __post_init__(self) -> None:
         if self.materialization not in MATERIALIZATIONS:
@@ -82,7 +84,8 @@ class Project:
 
     def table(self, name: str) -> Table:
         """The stored table of a model."""
-        return Table(self.spark, f"{self.folder}/{name}")
+        rule = self.models[name].merge
+        return Table(self.spark, f"{self.folder}/{name}", keys=rule.natural_keys if rule else ())
 
     def select(self, name: str) -> DataFrame:
         """A model's rows as its definition gives them now."""
@@ -104,10 +107,12 @@ class Project:
             return rows
         if model.is_stored:
             table = self.table(name)
-            if model.materialization == "incremental":
-                append_new_rows(table, rows, model.cursor, full_refresh)
-            else:
+            if model.materialization == "table":
                 table.replace(cluster_by(rows, model.cluster_by) if model.cluster_by else rows)
+            elif model.merge:
+                merge_new_rows(table, rows, model.cursor, model.merge, full_refresh)
+            else:
+                append_new_rows(table, rows, model.cursor, full_refresh)
             rows = table.read()
         rows.createOrReplaceTempView(name)
         return self.spark.table(name)

@@ -10,54 +10,60 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import second_number, seconds_between, time_literal
 from martflow.operators.rows import union_all
-from martflow.sources.catalog import FreshnessRule, Source
+from martflow.sources.catalog import Source
 
 ReadSource = Callable[[Source], DataFrame]
 
 
 def freshness(read: ReadSource, sources: Sequence[Source], checked_at: datetime) -> DataFrame:
     """Age and status of the newest load of each source that has a rule. No load is an error."""
-    return union_all(
-        _age(read(source), source, checked_at) for source in sources if source.freshness
+    newest = union_all(
+        read(source).agg(*_rule(source), F.max(source.loaded_at).alias("max_loaded_at"))
+        for source in sources
+        if source.freshness
     )
+    age = seconds_between(F.col("max_loaded_at"), time_literal(checked_at))
+    return newest.select("source_table", "max_loaded_at", age.alias("age_seconds"), _status(age))
 
 
 def gaps(read: ReadSource, sources: Sequence[Source]) -> DataFrame:
-    """Every pause between two loads that exceeded the limits of the source's rule."""
-    return union_all(_gaps(read(source), source) for source in sources if source.freshness)
+    """Every pause between two loads that exceeded the limits of the source's rule.
 
-
-def _status(seconds: str, rule: FreshnessRule) -> Column:
+    No such pause fits inside a slot as long as the warning limit, so only a slot's first and last
+    load matter. That leaves a few rows per day for the window, however many loads there are.
+    """
+    slots = union_all(_slots(read(source), source) for source in sources if source.freshness)
+    load_before = F.lag("last_load").over(Window.partitionBy("source_table").orderBy("slot"))
+    seconds = seconds_between(F.col("gap_start"), F.col("gap_end"))
     return (
-        F.when(F.col(seconds) <= rule.warn_after.total_seconds(), "pass")
-        .when(F.col(seconds) <= rule.error_after.total_seconds(), "warn")
-        .otherwise("error")
+        slots.withColumns({"gap_start": load_before, "gap_end": F.col("first_load")})
+        .where(seconds > F.col("warn_after"))
+        .select("source_table", "gap_start", "gap_end", seconds.alias("gap_seconds"), _status(seconds))
     )
 
 
-def _age(rows: DataFrame, source: Source, checked_at: datetime) -> DataFrame:
-    newest = F.max(source.loaded_at)
-    return rows.agg(
+def _rule(source: Source) -> list[Column]:
+    return [
         F.lit(source.table).alias("source_table"),
-        newest.alias("max_loaded_at"),
-        seconds_between(newest, time_literal(checked_at)).alias("age_seconds"),
-    ).withColumn("status", _status("age_seconds", source.freshness))
+        F.lit(source.freshness.warn_after.total_seconds()).alias("warn_after"),
+        F.lit(source.freshness.error_after.total_seconds()).alias("error_after"),
+    ]
+
 
+def _status(seconds: Column) -> Column:
+    return (
+        F.when(seconds <= F.col("warn_after"), "pass")
+        .when(seconds <= F.col("error_after"), "warn")
+        .otherwise("error")
+        .alias("status")
+    )
 
-def _gaps(rows: DataFrame, source: Source) -> DataFrame:
-    """No gap fits inside a slot as long as the warning limit, so only a slot's ends matter.
 
-    That leaves a few rows per day for the window, however many distinct load times there are.
-    """
+def _slots(rows: DataFrame, source: Source) -> DataFrame:
     slot_seconds = max(1, int(source.freshness.warn_after.total_seconds()))
     slot = F.floor(second_number(F.col(source.loaded_at)) / slot_seconds)
-    slots = rows.groupBy(F.lit(source.table).alias("source_table"), slot.alias("slot")).agg(
-        F.min(source.loaded_at).alias("gap_end"), F.max(source.loaded_at).alias("last_load")
-    )
-    load_before = F.lag("last_load").over(Window.partitionBy("source_table").orderBy("slot"))
-    return (
-        slots.select("source_table", load_before.alias("gap_start"), "gap_end")
-        .withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
-        .withColumn("status", _status("gap_seconds", source.freshness))
-        .where("gap_start IS NOT NULL AND status != 'pass'")
+    return rows.groupBy(slot.alias("slot")).agg(
+        *_rule(source),
+        F.min(source.loaded_at).alias("first_load"),
+        F.max(source.loaded_at).alias("last_load"),
     )

@@ -80,7 +80,7 @@ def source_freshness(
     checked_at: datetime | None = FRESHNESS_CHECK_TIME,
     sources: Sequence[Source] = SHOP_SOURCES,
 ) -> DataFrame:
-    """Judge the age of each source's newest load at ``checked_at`` (``None``: now)."""
+    """Check the age of each source's newest load at ``checked_at`` (``None``: now)."""
     return freshness.freshness(
         lambda source: source.read(spark, data_dir), sources, checked_at or utc_now()
     )
@@ -112,3 +112,12 @@ def approx_column_profile(
     return union_all(
         monitoring.column_profile(source.read(spark, data_dir), source.table) for source in sources
     )
+
+
+def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each shop model would have if it were built now, storing nothing."""
+    project = shop_project(spark, data_dir)
+    return union_all(
+        project.ref(model).selectExpr(f"'{model}' AS model_name", "count(*) AS row_count")
+        for model in project.models
+    )

@@ -87,10 +87,15 @@ def _overlaps(statements: DataFrame, periods: DataFrame) -> DataFrame:
     """The ``micros`` that statements share with billed periods, in one row per clock hour.
 
     Cutting both sides at the hours turns the interval join into an equi-join on warehouse and hour,
-    which also spreads a busy warehouse over many tasks.
+    which also spreads a busy warehouse over many tasks. Statements are first clipped to the metered
+    time, so that one with a stray date does not turn into centuries of hours.
     """
+    metered = periods.selectExpr("array(min(billed_from), max(billed_to))").scalar()
+    clipped = statements.withColumns(
+        {"ran_from": F.greatest("ran_from", metered[0]), "ran_to": F.least("ran_to", metered[1])}
+    )
     pieces = skew_join(
-        _cut_at_hours(statements, "ran_from", "ran_to"),
+        _cut_at_hours(clipped, "ran_from", "ran_to"),
         _cut_at_hours(periods, "billed_from", "billed_to"),
         ["warehouse_name", "hour"],
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from martflow.defaults import QUARTER_CUTS
 from martflow.operators import incremental, snapshots
 from martflow.operators.incremental import Batch, MergeRule
 from martflow.plans.audit.jobs import log_in
-from martflow.plans.audit.records import narrow_to
+from martflow.plans.audit.records import RUN, STATUS, model_rows, narrow_to
 from martflow.plans.audit.runner import run_models
 from martflow.plans.audit.store import AuditLog
+from martflow.plans.project import Model
 from martflow.plans.reports.runs import run_trail
 from martflow.plans.shop import marts, staging
 from martflow.plans.shop.models import CUSTOMER_MART, shop_project
@@ -38,6 +40,10 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.payments(PAYMENTS.read(spark, data_dir))
 
 
+def _staged_until(run: Batch, raw_orders: DataFrame) -> DataFrame:
+    return staging.orders(raw_orders).where(run.with_earlier().holds(ORDERS.loaded_at))
+
+
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw customers under their business names as the view ``stg_customers``."""
     return shop_project(spark, data_dir).build("stg_customers")
@@ -53,6 +59,11 @@ def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_project(spark, data_dir).build("stg_payments")
 
 
+def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the orders per customer id, including the ids that the dimension does not know."""
+    return marts.customer_orders(_orders(spark, data_dir))
+
+
 def dim_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the customer dimension, laid out for lookups by customer."""
     return shop_project(spark, data_dir, output_dir).build("dim_customers")
@@ -84,6 +95,27 @@ def audited_model_run(
     return run_trail(narrow_to(log.read(), run_id))
 
 
+def audited_incremental_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[Batch] = QUARTERS,
+) -> DataFrame:
+    """Backfill the current orders in logged runs; return what each inserted, updated and deleted.
+
+    A run sees the changes loaded before its end and merges those past the table's newest.
+    """
+    folder = output_folder(spark, output_dir)
+    log, cursor = log_in(spark, folder), ORDERS.loaded_at
+    for run in runs:
+        visible = partial(_staged_until, run)
+        model = Model("merged_orders", visible, [ORDERS], "incremental", cursor=cursor, merge=ORDER_MERGE)
+        run_models(shop_project(spark, data_dir, folder, [model]), log, f"backfill_{run.number}")
+    return model_rows(narrow_to(log.read(), model="merged_orders")).select(
+        RUN, STATUS, "rows_inserted", "rows_updated", "rows_deleted", "source_data_cnt"
+    )
+
+
 def load_status_mapping(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -107,7 +139,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         _orders(spark, data_dir),
         staging.customers(CUSTOMERS.read(spark, data_dir)),
         STATUS_MAPPING.read(spark, data_dir),
-        snapshots.versions(TIER_EXTRACTS.read(spark, data_dir), **_TIER_SNAPSHOT),
+        snapshots.version_starts(TIER_EXTRACTS.read(spark, data_dir), **_TIER_SNAPSHOT),
     )
 
 
@@ -133,7 +165,7 @@ def incremental_append_payments(
         "payment_id", "order_id", "amount", "created_at", PAYMENTS.loaded_at
     )
     for run in runs[-1:] if full_refresh else runs:
-        visible = payments.where(replace(run, start=None).holds(PAYMENTS.loaded_at))
+        visible = payments.where(run.with_earlier().holds(PAYMENTS.loaded_at))
         stamped = visible.withColumn("run_no", F.lit(run.number).cast("bigint"))
         incremental.append_new_rows(table, stamped, PAYMENTS.loaded_at, full_refresh)
     return table.read()
@@ -162,9 +194,8 @@ def merge_change_counts(
     rule: MergeRule = ORDER_MERGE,
 ) -> DataFrame:
     """Count the orders that each batch of changes inserts, updates and deletes."""
-    tracked = ["customer_id", "order_date", "order_status"]
     orders = _orders(spark, data_dir)
-    return incremental.change_counts(orders, rule, tracked, batches, ORDERS.loaded_at)
+    return incremental.change_counts_by_batch(orders, rule, batches, ORDERS.loaded_at)
 
 
 def incremental_fct_orders(
@@ -190,7 +221,7 @@ def incremental_fct_orders(
         ]
 
     if full_refresh:
-        facts.rebuild(*rows_of(replace(batches[-1], start=None)), batches[-1].number)
+        facts.rebuild(*rows_of(batches[-1].with_earlier()), batches[-1].number)
     for batch in batches:
         facts.add_batch(*rows_of(batch), batch.number)
     return facts.read()

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from martflow.operators.incremental import MergeRule
 from martflow.operators.joins import fan_out_join, skew_join
 from martflow.operators.ordered import as_of_join
+from martflow.operators.rows import union_all
+from martflow.session import checkpoint
 
 # The later load of an order is the current one. The other columns only settle ties within a load.
 ORDER_VERSIONS = MergeRule(
     natural_keys=["order_id"],
     sort_keys=["_etl_loaded_at", "order_status", "customer_id", "order_date"],
+    untracked=["_etl_loaded_at"],
 )
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
 
@@ -56,23 +59,23 @@ def customer_metrics(facts: DataFrame) -> DataFrame:
 def enrich_orders(
     orders: DataFrame, customers: DataFrame, statuses: DataFrame, tier_history: DataFrame
 ) -> DataFrame:
-    """Orders with customer name and status label, once for each tier the customer has ever held.
+    """Orders with customer name and status label, once per tier version of their customer.
 
-    Names and tiers are combined first, so that the orders are joined by customer only once.
+    Names and tiers are combined first, so that the orders are joined by customer only once. Equal
+    versions travel as one row with a count and are multiplied out after the last shuffle.
     """
     keys = ["customer_id"]
     names = customers.selectExpr(*keys, "concat(first_name, ' ', last_name) AS customer_name")
-    tiers = tier_history.groupBy(*keys).agg(F.expr("collect_list(struct(tier)) AS versions"))
-    profiles = skew_join(names, tiers, keys, "left").unionByName(
-        tiers.join(names.select(*keys).distinct(), keys, "left_anti"), allowMissingColumns=True
-    )
+    tiers = checkpoint(tier_history.groupBy(*keys, "tier").agg(F.count("*").alias("versions")))
+    unnamed = skew_join(tiers, names.select(*keys).distinct(), keys, "left_anti")
+    profiles = union_all([skew_join(names, tiers, keys, "left"), unnamed])
+    known = names.select(*keys).union(tiers.select(*keys))
     labels = statuses.selectExpr("status_code AS order_status", "status_display_name")
-    enriched = skew_join(fan_out_join(orders, profiles, keys), labels, ["order_status"], "left")
-    return enriched.select(
-        *ORDER_COLUMNS,
-        "customer_name",
-        "status_display_name",
-        F.inline_outer("versions").alias("historical_tier"),
+    return (
+        skew_join(fan_out_join(orders, profiles, keys, known), labels, ["order_status"], "left")
+        .selectExpr("*", "explode(sequence(1, coalesce(versions, 1)))")
+        .selectExpr(*ORDER_COLUMNS, "customer_name", "status_display_name", "tier")
+        .withColumnRenamed("tier", "historical_tier")
     )
 
 

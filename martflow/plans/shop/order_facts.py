@@ -48,7 +48,7 @@ class OrderFacts:
             touched = orders.select("order_id").union(payments.select("order_id"))
             changes = (
                 changes.alias("new")
-                .join(self.table.read(touching=touched).alias("old"), "order_id", "left")
+                .join(self.table.read_for(touched).alias("old"), "order_id", "left")
                 .selectExpr(
                     "order_id",
                     *version,

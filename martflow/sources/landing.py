@@ -147,6 +147,6 @@ class RawTable:
                     WHEN reason IS NULL THEN 'accepted'
                     ELSE 'quarantined' END"""
         )
-        judged = split_fields(lines).withColumn("reason", rejection_reason(self.source))
-        self.table.append(judged.withColumns(columns))
+        checked = split_fields(lines).withColumn("reason", rejection_reason(self.source))
+        self.table.append(checked.withColumns(columns))
         return self

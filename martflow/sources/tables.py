@@ -9,14 +9,14 @@ or rewritten in place. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.joins import MAX_BROADCAST_ROWS, skew_join
 from martflow.operators.rows import literal_rows
 from martflow.operators.updates import add_missing_columns
 from martflow.session import output_folder
@@ -82,38 +82,22 @@ class Table:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, touching: DataFrame | None = None) -> DataFrame:
-        """The current rows. Later writes do not affect the returned frame.
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the returned frame."""
+        return self._current(lambda rows: rows)
 
-        ``touching`` holds some or all key columns and selects the rows that match it. For a batch
-        of moderate size that filter is broadcast, so the table is scanned but not shuffled.
-        """
-        commits = self._live_commits()
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.location}")
-            return literal_rows(self.spark, [], self.schema)
-        schema = self._schema_at(commits[-1])
-        if touching is not None:
-            touching = broadcast_if_small(touching.distinct(), touching.count())
-
-        def scan(some: Sequence[_Commit]) -> DataFrame:
-            rows = self._scan(some, schema)
-            if touching is None:
-                return rows
-            return skew_join(rows, touching, touching.columns, "left_semi", match_nulls=True)
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """At least the current rows that match ``keys``, which has some or all key columns.
 
-        current = scan(commits)
-        if upserts := [commit for commit in commits if commit.mode == "upsert"]:
-            current = skew_join(
-                current.where(F.isnull(_DELETED)),
-                scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("last_change")),
-                self.keys,
-                "left_anti",
-                match_nulls=True,
-                condition=F.expr("commit < last_change"),
-            )
-        return current.drop("commit", _DELETED)
+        This is the side to join with a batch. If the batch is small enough to broadcast, all other
+        rows are dropped during the scan, so that the table is not shuffled for a few changes.
+        """
+        if keys.count() > MAX_BROADCAST_ROWS:
+            return self.read()
+        wanted = F.broadcast(keys)
+        return self._current(
+            lambda rows: skew_join(rows, wanted, keys.columns, "left_semi", match_nulls=True)
+        )
 
     def last_written(self) -> DataFrame:
         """The rows that the last write added or changed."""
@@ -121,6 +105,10 @@ class Table:
         written = self._scan([commit], self._schema_at(commit))
         return written.where(F.isnull(_DELETED)).drop("commit", _DELETED)
 
+    def create(self) -> Table:
+        """Store the table without rows, with its declared columns, unless it exists."""
+        return self if self.exists() else self.replace(self.read())
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
         return self._write(self._conform(rows), "replace", batch)
@@ -152,12 +140,42 @@ class Table:
         """Rewrite the current rows as one version, so that reads have nothing to merge."""
         return self.replace(self.read())
 
+    def publish(self, name: str) -> None:
+        """Point the catalog view ``namespace.name`` at the current version, for SQL readers."""
+        if len(self.create()._live_commits()) > 1:
+            self.compact()
+        (commit,) = self._live_commits()
+        if namespace := name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS FROM parquet.`{self._path(commit)}`")
+
     def obsolete_folders(self) -> list[str]:
         """Folders older than the current version, which a retention job may remove."""
         live = self._live_commits()
         first = live[0].number if live else 0
         return [self._path(commit) for commit in self._list("commit=*") if commit.number < first]
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Every written row that no later upsert has changed the key of."""
+        commits = self._live_commits()
+        if not commits:
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.location}")
+            return literal_rows(self.spark, [], self.schema)
+        schema = self._schema_at(commits[-1])
+        rows = narrow(self._scan(commits, schema))
+        if upserts := [commit for commit in commits if commit.mode == "upsert"]:
+            changed = narrow(self._scan(upserts, schema)).groupBy(*self.keys)
+            rows = skew_join(
+                rows.where(F.isnull(_DELETED)),
+                changed.agg(F.max("commit").alias("last_change")),
+                self.keys,
+                "left_anti",
+                match_nulls=True,
+                condition=F.expr("commit < last_change"),
+            )
+        return rows.drop("commit", _DELETED)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             self._written_schema = rows.drop(_DELETED).schema

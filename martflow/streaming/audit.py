@@ -13,6 +13,7 @@ from martflow.operators.rows import union_all
 from martflow.plans.audit.calls import calls_of, once_each
 from martflow.plans.audit.hooks import run_ends
 from martflow.plans.audit.records import ENDED, LOG_KEY, RUN, STARTED, STATUS, run_key
+from martflow.session import checkpoint
 from martflow.sources.tables import Table
 from martflow.streaming.feed import Feed
 
@@ -40,7 +41,9 @@ def run_status(calls: DataFrame, results: DataFrame, location: str) -> Feed:
     def update(batch: DataFrame, _: int) -> None:
         times = _latest_times(_status_times(batch, errors))
         if table.exists():
-            stored = table.read(touching=times.select(*LOG_KEY))
+            times = checkpoint(times)
+            candidates = table.read_for(times.select(*LOG_KEY))
+            stored = skew_join(candidates, times, LOG_KEY, "left_semi", match_nulls=True)
             times = _latest_times(union_all([times, stored]))
         ended = F.coalesce("failed_at", "finished_at")
         status = """CASE WHEN failed_at IS NOT NULL THEN 'FAILED'
@@ -98,7 +101,7 @@ def stuck_models(calls: DataFrame, location: str, patience: timedelta) -> Feed:
         started = calls_of(batch, "model_start", "model_name").withColumns(
             {"started_at": F.col("called_at"), "deadline": F.col("called_at") + patience}
         )
-        changes = _judge_starts(started, open_starts.read(), spans.read())
+        changes = _changed_starts(started, open_starts.read(), spans.read())
         open_starts.upsert(changes, delete_when=F.col("closed"))
 
     def read() -> DataFrame:
@@ -107,7 +110,7 @@ def stuck_models(calls: DataFrame, location: str, patience: timedelta) -> Feed:
     return Feed(calls, location, update, read)
 
 
-def _judge_starts(started: DataFrame, still_open: DataFrame, spans: DataFrame) -> DataFrame:
+def _changed_starts(started: DataFrame, still_open: DataFrame, spans: DataFrame) -> DataFrame:
     """The starts whose stored state has to change, with ``closed`` and ``overdue``."""
     starts = (
         union_all([started, still_open])
@@ -118,13 +121,13 @@ def _judge_starts(started: DataFrame, still_open: DataFrame, spans: DataFrame) -
         first_ends = calls_of(spans, hook).groupBy(*keys).agg(F.min("first_call").alias(hook))
         starts = skew_join(starts, first_ends, keys, "left")
     clock = spans.agg(F.max("last_call")).scalar()
-    judged = starts.withColumns(
+    assessed = starts.withColumns(
         {
             "closed": F.expr("(least(model_end, run_end) <= deadline) IS TRUE"),
             "overdue": F.col("deadline") < clock,
         }
     )
-    return judged.where("stored_as IS DISTINCT FROM if(closed, null, overdue)")
+    return assessed.where("stored_as IS DISTINCT FROM if(closed, null, overdue)")
 
 
 def hourly_activity(calls: DataFrame, location: str) -> Feed:

@@ -11,10 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martflow.operators.rows import literal_rows
 from martflow.plans.specs import sql_spec
 from martflow.sources.catalog import Source
 
@@ -34,6 +35,13 @@ def add_file(data_dir: Path | str, source: Source, rows: Sequence[Mapping | tupl
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
+def frame(rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of the given rows in the active session."""
+    schema = StructType.fromDDL(ddl)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return literal_rows(SparkSession.active(), named, schema)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of tuples, for comparisons that ignore order but not repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -54,8 +62,9 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else str(path)
-            connection.read_parquet(files).create_view(path.stem)
+            if path.stem in sql:
+                files = f"{path}/*.parquet" if path.is_dir() else str(path)
+                connection.read_parquet(files).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
