@@ -113,7 +113,9 @@ def _measure(heads: DataFrame, tails: DataFrame, scope: Sequence[str]) -> _StepS
     degrees = ends.groupBy(*scope, "node").agg(
         *(F.expr(f"count_if(end = '{end}') AS {end}s") for end in ("tail", "origin", "target"))
     )
-    totals = degrees.selectExpr("sum(tails)", "count_if(origins > 0)", "sum(double(targets) * tails)")
+    totals = degrees.selectExpr(
+        "sum(tails)", "count_if(origins > 0)", "sum(double(targets) * tails)"
+    )
     return _StepSize(*(total or 0 for total in totals.first()))
 
 

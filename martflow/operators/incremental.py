@@ -143,7 +143,7 @@ def merge_late_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: i
 
 
 def change_counts(before: DataFrame, after: DataFrame, rule: MergeRule) -> DataFrame:
-    """One row with the sizes of two states of a table and the inserts, updates and deletes between."""
+    """One row: the sizes of two states of a table, and the changes between them."""
     keys = list(rule.natural_keys)
     old = before.select(*keys, rule.content(after).alias("old"))
     new = after.select(*keys, rule.content(after).alias("new"))

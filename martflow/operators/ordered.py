@@ -121,7 +121,8 @@ def as_of_join(
     Facts with a null key or time, or without such a state, get nulls. The sides are merged into one
     sequence per key, so no fact is paired with more than the one state it gets.
     """
-    dated = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*values).alias("_state"))
+    state = F.struct(*values).alias("_state")
+    dated = states.dropna(subset=[*keys, time]).select(*keys, time, state)
     merged = scan_in_order(
         facts.unionByName(dated, allowMissingColumns=True),
         keys,
@@ -175,7 +176,7 @@ def _scan_in_ranges(
     )
     summaries = ranges.groupBy(*keys, "_range").agg(
         *(F.sum(name).alias(name) for name in totals),
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in previous),
+        *(F.max_by(name, F.expr(f"nvl2({name}, _place, null)")).alias(name) for name in previous),
     )
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(

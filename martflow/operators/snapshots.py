@@ -25,7 +25,7 @@ def version_starts(
     values count.
     """
     keyed = extracts.dropna(subset=list(keys))
-    states = keyed.select(*keys, F.col(time).alias("valid_from"), F.struct(*tracked).alias("_state"))
+    states = keyed.withColumns({"valid_from": F.col(time), "_state": F.struct(*tracked)})
     settled = states.groupBy(*keys, "valid_from").agg(F.max("_state").alias("_state"))
     compared = scan_in_order(
         settled, keys, ["valid_from"], previous={"_before": F.col("_state")}, sized_by=keyed

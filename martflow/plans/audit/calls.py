@@ -36,7 +36,7 @@ def latest_calls(calls: DataFrame, hook: str, keys: Sequence[str], *required: st
 
 
 def finished_builds(calls: DataFrame, model_column: str) -> DataFrame:
-    """Each run's latest start of a model, with ``ended_at`` and ``model_rows`` of its latest end."""
+    """Each run's latest start of a model, with ``ended_at`` and ``model_rows`` of its end."""
     keys = ["run_id", model_column]
     starts = latest_calls(calls, "model_start", keys).drop("model_rows")
     ends = latest_calls(calls, "model_end", keys)

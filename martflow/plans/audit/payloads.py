@@ -57,7 +57,7 @@ PAYLOAD_TYPES = {
 def decode(log: DataFrame) -> DataFrame:
     """The log with typed payloads, so that later queries read single fields and parse nothing.
 
-    Legacy rows have their nested sources in ``sources_by_model``. The array ``payload_checks`` gives
+    Legacy rows have their nested sources in ``sources_by_model``. ``payload_checks`` lists
     each payload's shape, and the original text of those that are invalid.
     """
     legacy_sources = F.when(F.isnull("record_type"), read_json("source_obj", SOURCES_BY_MODEL))
@@ -108,7 +108,7 @@ def export_json_lines(log: DataFrame, path: str) -> None:
     """
     # In valid JSON a line break can only be white space between tokens.
     nested = {
-        name: F.when(inspect_json(name)["shape"] != "invalid", F.regexp_replace(name, r"[\r\n]", ""))
+        name: F.when(inspect_json(name)["shape"] != "invalid", F.regexp_replace(name, "\r|\n", ""))
         for name in LOG_PAYLOADS
     }
     columns = F.struct(*log.drop(*LOG_PAYLOADS).columns)

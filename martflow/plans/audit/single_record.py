@@ -56,7 +56,7 @@ def single_records(log: DataFrame, results: DataFrame) -> DataFrame:
         [F.asc_nulls_last(STARTED), "model_name"],
         lists={
             "models": element,
-            "sources": F.when(F.isnotnull(ROW_ID), F.struct("model_name", sources.alias("entries"))),
+            "sources": F.when(F.isnotnull(ROW_ID), F.struct("model_name", sources)),
         },
         totals={name.lower(): F.expr(f"int({STATUS} = '{name}')") for name in _COUNTED_STATUSES},
         sized_by=listed,

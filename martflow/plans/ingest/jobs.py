@@ -17,7 +17,14 @@ from martflow.plans.project import Project
 from martflow.plans.quality.suite import SHOP_TESTS, run_tests
 from martflow.plans.shop.models import CUSTOMER_MART, PROJECT_NAME, SHOP_MODELS
 from martflow.session import output_folder
-from martflow.sources.catalog import CUSTOMERS, LANDING_FILES, ORDERS, PAYMENTS, SHOP_SOURCES, Source
+from martflow.sources.catalog import (
+    CUSTOMERS,
+    LANDING_FILES,
+    ORDERS,
+    PAYMENTS,
+    SHOP_SOURCES,
+    Source,
+)
 from martflow.sources.landing import RawTable
 from martflow.sources.tables import output_table
 

@@ -21,7 +21,8 @@ _MASKS = (
     (r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<id>"),
     (rf"{_TOKEN_START}\d++(?:[.,:-]\d++)*+(?!{_WORD})", "<n>"),
     # Qualified names, and identifiers with an underscore.
-    (rf"{_TOKEN_START}(?:{_WORD}++(?:\.{_WORD}++)++|[\p{{L}}\p{{M}}\p{{N}}]*+_{_WORD}*+)", "<name>"),
+    (rf"{_TOKEN_START}{_WORD}++(?:\.{_WORD}++)++", "<name>"),
+    (rf"{_TOKEN_START}[\p{{L}}\p{{M}}\p{{N}}]*+_{_WORD}*+", "<name>"),
     # Digits within codes such as E4103.
     (r"\d++", "<n>"),
     (r"\s++", " "),

@@ -29,7 +29,8 @@ def parent_changes(calls: DataFrame) -> DataFrame:
     starts = calls_of(calls, "model_start", "node_id", "depends_on").select(
         "call_id", "run_id", "node_id", "called_at", "depends_on"
     )
-    paired = scan_in_order(starts, ["node_id"], CALL_ORDER, previous={"before": F.col("depends_on")})
+    previous = {"before": F.col("depends_on")}
+    paired = scan_in_order(starts, ["node_id"], CALL_ORDER, previous=previous)
     differences = """stack(2,
         'added', array_except(depends_on, before),
         'removed', array_except(before, depends_on)) AS (change_type, parents)"""
@@ -48,7 +49,7 @@ def parent_changes(calls: DataFrame) -> DataFrame:
 
 
 def row_count_drift(calls: DataFrame, factor: int = 2) -> DataFrame:
-    """The builds that grew or shrank by more than ``factor`` against the one before in a database."""
+    """Builds that grew or shrank by more than ``factor`` since the last in the same database."""
     builds = latest_calls(calls, "model_end", ["run_id", "node_id"], "model_rows").select(
         "run_id", "node_id", "target_database", "called_at", "model_rows", "call_id"
     )

@@ -57,7 +57,7 @@ def source_impact(calls: DataFrame) -> DataFrame:
 
 
 def build_levels(calls: DataFrame) -> DataFrame:
-    """Each model's depth in the current graph, from 1; null if a cycle keeps it from being built."""
+    """Each model's depth in the current graph, from 1; null if a cycle blocks its build."""
     models = current_models(calls)
     levels = longest_chains(models.selectExpr("node_id AS node", "parents", "1L AS weight"))
     return models.selectExpr("node_id", "bigint(size(parents)) AS parent_count").join(
@@ -85,7 +85,8 @@ def critical_paths(calls: DataFrame) -> DataFrame:
         builds.groupBy("run_id")
         .agg(F.count("*").alias("build_count"), F.sum("weight").alias("total_micros"))
         .join(longest, "run_id")
-        .selectExpr("* EXCEPT (chain)", "chain.total AS critical_micros", "chain.node AS last_node_id")
+        .selectExpr("*", "chain.total AS critical_micros", "chain.node AS last_node_id")
+        .drop("chain")
     )
 
 

@@ -38,7 +38,8 @@ def gaps(read: ReadSource, sources: Sequence[Source]) -> DataFrame:
     return (
         slots.withColumns({"gap_start": load_before, "gap_end": F.col("first_load")})
         .where(seconds > F.col("warn_after"))
-        .select("source_table", "gap_start", "gap_end", seconds.alias("gap_seconds"), _status(seconds))
+        .withColumn("gap_seconds", seconds)
+        .select("source_table", "gap_start", "gap_end", "gap_seconds", _status(seconds))
     )
 
 

@@ -46,11 +46,12 @@ def quality_by_load_day(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The order ids that only one of the two sources knows, from one aggregation over both."""
-    both = orders.selectExpr("order_id", "true AS is_order", "_etl_loaded_at AS loaded").unionByName(
+    ordered = orders.selectExpr("order_id", "true AS is_order", "_etl_loaded_at AS loaded")
+    both = ordered.unionByName(
         payments.selectExpr("order_id", "false AS is_order", "_batched_at AS loaded", "amount"),
         allowMissingColumns=True,
     )
-    finding = """CASE count_if(is_order) WHEN 0 THEN 'no_order' WHEN count(*) THEN 'no_payment' END"""
+    finding = "CASE count_if(is_order) WHEN 0 THEN 'no_order' WHEN count(*) THEN 'no_payment' END"
     return (
         both.where("order_id IS NOT NULL")
         .groupBy("order_id")

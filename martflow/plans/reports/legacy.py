@@ -112,7 +112,8 @@ def distinct_sources(log: DataFrame) -> DataFrame:
     source = ["source_type", "source_name", "node_id"]
     # A record's size says nothing about its run's sources, so hot runs are sought in the result.
     used = checkpoint(_source_entries(log).select(RUN, *source).distinct())
-    numbered = number_within(used, [RUN], [F.asc_nulls_last(name) for name in source], "run_position")
+    order = [F.asc_nulls_last(name) for name in source]
+    numbered = number_within(used, [RUN], order, "run_position")
     return numbered.select(RUN, "run_position", *source)
 
 

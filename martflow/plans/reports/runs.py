@@ -59,7 +59,7 @@ def run_outcomes(log: DataFrame) -> DataFrame:
 
 
 def job_records(log: DataFrame) -> DataFrame:
-    """All rows of each run by start time, numbered once with JOB rows first and once with them last."""
+    """Each run's rows by start time, numbered once with JOB rows first and once last."""
     rows = current_rows(log)
     sizes = rows.groupBy(RUN).agg(
         F.expr("count_if(record_type = 'JOB') AS jobs"),
@@ -207,7 +207,7 @@ def model_timeline(log: DataFrame) -> DataFrame:
 
 
 def job_timeline(log: DataFrame) -> DataFrame:
-    """Each run's job and model events in one sequence. At equal times the job's enclose the rest."""
+    """Each run's events in one sequence. At equal times the job's enclose the models'."""
     fields = "timestamp:string, level:string, step_type:string, title:string"
     events = (
         current_rows(log)
@@ -231,7 +231,8 @@ def run_progress(log: DataFrame) -> DataFrame:
             ROW_ID,
             f"""stack(2,
                 'started', {STARTED},
-                CASE {STATUS} WHEN 'SUCCESS' THEN 'completed' WHEN 'FAILED' THEN 'failed' END, {ENDED}
+                CASE {STATUS} WHEN 'SUCCESS' THEN 'completed' WHEN 'FAILED' THEN 'failed' END,
+                {ENDED}
             ) AS (event_type, event_time)""",
         )
         .dropna(subset=["event_type", "event_time"])
@@ -257,7 +258,7 @@ def run_progress(log: DataFrame) -> DataFrame:
 
 
 def rows_affected_rollup(log: DataFrame) -> DataFrame:
-    """The rows that each model's newest record inserted, updated and deleted, and its run's sums."""
+    """The rows inserted, updated and deleted per newest model record, with its run's sums."""
     effects = ("inserted", "updated", "deleted")
     models = newest_models(log).selectExpr(
         *MODEL_KEY, *(f"coalesce(rows_{effect}, 0) AS rows_{effect}" for effect in effects)
@@ -275,7 +276,8 @@ def job_error_rollup(log: DataFrame) -> DataFrame:
         F.coalesce(message, F.lit(UNKNOWN_ERROR)),
     )
     is_failed = f"{STATUS} = 'FAILED'"
-    errors = newest_models(log).where(is_failed).select(*MODEL_KEY, STARTED, ROW_ID, line.alias("line"))
+    failed = newest_models(log).where(is_failed)
+    errors = failed.select(*MODEL_KEY, STARTED, ROW_ID, line.alias("line"))
     runs = collect_in_order(
         errors,
         [RUN],

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT *, 1 + (_etl_loaded_at >= '2025-04-01')::BIGINT + (_etl_loaded_at >= '2025-07-01')::BIGINT
+    SELECT *,
+        1 + (_etl_loaded_at >= '2025-04-01')::BIGINT + (_etl_loaded_at >= '2025-07-01')::BIGINT
         + (_etl_loaded_at >= '2025-10-01')::BIGINT AS loaded_in
     FROM raw_orders
 ),

@@ -106,12 +106,12 @@ def audited_incremental_runs(
     A run sees the changes loaded before its end and merges those past the table's newest.
     """
     folder = output_folder(spark, output_dir)
-    log, cursor = log_in(spark, folder), ORDERS.loaded_at
+    log, name, cursor = log_in(spark, folder), "merged_orders", ORDERS.loaded_at
     for run in runs:
         visible = partial(_staged_until, run)
-        model = Model("merged_orders", visible, [ORDERS], "incremental", cursor=cursor, merge=ORDER_MERGE)
+        model = Model(name, visible, [ORDERS], "incremental", cursor=cursor, merge=ORDER_MERGE)
         run_models(shop_project(spark, data_dir, folder, [model]), log, f"backfill_{run.number}")
-    return model_rows(narrow_to(log.read(), model="merged_orders")).select(
+    return model_rows(narrow_to(log.read(), model=name)).select(
         RUN, STATUS, "rows_inserted", "rows_updated", "rows_deleted", "source_data_cnt"
     )
 
@@ -158,7 +158,7 @@ def incremental_append_payments(
 ) -> DataFrame:
     """Append the payments loaded after the table's newest, once for each of the ``runs``.
 
-    A run sees everything loaded before its end. ``full_refresh`` rebuilds the table in the last run.
+    A run sees everything loaded before its end. With ``full_refresh`` the last run rebuilds all.
     """
     table = output_table(spark, output_dir, "payments")
     payments = _payments(spark, data_dir).select(

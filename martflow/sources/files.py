@@ -9,9 +9,14 @@ from pyspark.sql import SparkSession
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, including those that Spark's readers hide."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    hadoop = spark._jvm.org.apache.hadoop
+    path = hadoop.fs.Path(pattern)
     statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in statuses or ()]
+    if not statuses:
+        return []
+    # Joined in the JVM, the paths take one call to fetch instead of several each.
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(statuses))
+    return hadoop.util.StringUtils.join("\n", paths).split("\n")
 
 
 def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:

@@ -184,6 +184,8 @@ class Table:
         return add_missing_columns(rows, schema).to(schema.toNullable())
 
     def _write(self, rows: DataFrame, mode: str, batch: int | None) -> Table:
+        if "commit" in rows.columns:
+            raise ValueError("The column name 'commit' is reserved for a table's folders")
         number = max((commit.number for commit in self._list("commit=*")), default=0) + 1
         commit = _Commit(number, mode, self.last_batch() if batch is None else batch)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -191,7 +193,8 @@ class Table:
         return self
 
     def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(_with_delete_flag(schema)).option("basePath", self.location)
+        stored = _with_delete_flag(schema).add("commit", "string")
+        reader = self.spark.read.schema(stored).option("basePath", self.location)
         rows = reader.parquet(*map(self._path, commits))
         return rows.withColumn("commit", F.expr(f"int(left(commit, {_NUMBER_WIDTH}))"))
 

@@ -46,12 +46,14 @@ def run_status(calls: DataFrame, results: DataFrame, location: str) -> Feed:
             stored = skew_join(candidates, times, LOG_KEY, "left_semi", match_nulls=True)
             times = _latest_times(union_all([times, stored]))
         ended = F.coalesce("failed_at", "finished_at")
-        status = """CASE WHEN failed_at IS NOT NULL THEN 'FAILED'
-                         WHEN finished_at IS NOT NULL THEN 'SUCCESS'
-                         ELSE 'RUNNING' END"""
+        status = (
+            F.when(F.isnotnull("failed_at"), "FAILED")
+            .when(F.isnotnull("finished_at"), "SUCCESS")
+            .otherwise("RUNNING")
+        )
         seconds = seconds_between(F.col(STARTED), ended)
         table.upsert(
-            times.withColumns({STATUS: F.expr(status), ENDED: ended, "processing_time_sec": seconds})
+            times.withColumns({STATUS: status, ENDED: ended, "processing_time_sec": seconds})
         )
 
     def read() -> DataFrame:

@@ -212,7 +212,12 @@ EXECUTION_LOG = [
     log_row("stored", "MODEL", "twice", "FAILED", 2, rows_inserted=99, source_obj=["a"]),
     log_row("stored", "MODEL", "cut_off", "RUNNING", 3, step_execution_obj='{"query_id_start":"q"'),
     log_row(
-        "stored", "MODEL", "foreign", "RUNNING", 3, step_execution_obj={"execution_timeline": EVENTS}
+        "stored",
+        "MODEL",
+        "foreign",
+        "RUNNING",
+        3,
+        step_execution_obj={"execution_timeline": EVENTS},
     ),
     log_row(
         "stored",
@@ -239,7 +244,7 @@ EXECUTION_LOG = [
         step_execution_obj={"models": NESTED_MODELS},
         destination_data_cnt_obj={"total_models": 4, "Success": 2},
     ),
-    log_row("legacy", None, None, "SUCCESS", 9, step_execution_obj={"models": {"status": "FAILED"}}),
+    log_row("legacy", None, None, "FAILED", 9, step_execution_obj={"models": {"status": "FAILED"}}),
 ]
 
 STATEMENT = (

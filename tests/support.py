@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -25,10 +25,10 @@ def at(seconds: float) -> datetime:
     return datetime(2025, 3, 9, 2) + timedelta(seconds=seconds)
 
 
-def add_file(data_dir: Path | str, source: Source, rows: Sequence[Mapping | tuple] | pa.Table) -> None:
+def add_file(data_dir: Path | str, source: Source, rows: Sequence | pa.Table) -> None:
     """Add a file to a source's folder. A row is a tuple of all columns or a mapping of some."""
     if not isinstance(rows, pa.Table):
-        named = [row if isinstance(row, Mapping) else dict(zip(source.columns, row)) for row in rows]
+        named = [dict(zip(source.columns, row)) if isinstance(row, tuple) else row for row in rows]
         rows = pa.Table.from_pylist(named, to_arrow_schema(StructType.fromDDL(source.schema)))
     folder = Path(source.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)

@@ -92,7 +92,7 @@ def test_an_error_result_fails_the_job_and_even_a_completed_model(built_log):
     assert steps(rows[None]) == [(1, "JOB_START", "Info"), (2, "JOB_COMPLETE", "Info")]
     assert rows[None]["error_message_obj"] == {"error_count": 1, "status": "FAILED"}
     settings = rows[None]["process_config_obj"]
-    assert (settings["invocation_id"], settings["full_refresh"], settings["threads"]) == ("one", True, 4)
+    assert settings.items() >= {"invocation_id": "one", "full_refresh": True, "threads": 4}.items()
 
 
 def test_updates_repair_broken_timelines_and_keep_foreign_events(spark, updated_dir):

@@ -28,7 +28,8 @@ def is_near(estimate, exact):
 def test_active_customers_are_close_to_exact_counts(spark, data_dir):
     exact = """SELECT coalesce(strftime(order_date, '%Y-%m'), 'all'), count(*),
             count(DISTINCT user_id), count(DISTINCT id)
-        FROM raw_orders WHERE order_date IS NOT NULL GROUP BY ROLLUP (strftime(order_date, '%Y-%m'))"""
+        FROM raw_orders WHERE order_date IS NOT NULL
+        GROUP BY ROLLUP (strftime(order_date, '%Y-%m'))"""
     estimates = sorted(jobs.approx_active_customers(spark, data_dir).collect())
     for got, wanted in zip(estimates, sorted(tuples(run_sql(exact, data_dir))), strict=True):
         assert got[:2] == wanted[:2] and all(map(is_near, got[2:], wanted[2:]))
@@ -59,7 +60,8 @@ def test_percentiles_lie_at_nearly_the_right_rank(spark, large_sample_dir):
 
 
 def scatter(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(members.var(axis=0).sum() * len(members) for members in clusters)
 
 
 def least_scatter_found(points, starts=8):
@@ -68,7 +70,7 @@ def least_scatter_found(points, starts=8):
         centres = random.choice(points, 5, replace=False)
         for _ in range(40):
             labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
         best = min(best, scatter(points, labels))
     return best
 
@@ -104,24 +106,28 @@ def test_few_customers_get_the_best_possible_segments(spark, tmp_path, days, tog
 
 def area_under_curve(scores, failed):
     failures = failed.sum()
-    return (scores.rank()[failed].sum() - failures * (failures + 1) / 2) / (failures * (~failed).sum())
+    pairs_in_order = scores.rank()[failed].sum() - failures * (failures + 1) / 2
+    return pairs_in_order / (failures * (~failed).sum())
 
 
 def test_risks_rank_held_out_failures_better_than_plain_rates(spark, large_sample_dir):
     inputs = (source.read(spark, large_sample_dir) for source in (HOOK_CALLS, RUN_RESULTS))
     attempts = builds.attempts(*inputs).toArrow().to_pandas()
     training = attempts[attempts.called_at < TRAINING_END]
-    scored = jobs.predict_model_failure(spark, large_sample_dir).toArrow().to_pandas().merge(attempts)
+    risks = jobs.predict_model_failure(spark, large_sample_dir)
+    scored = risks.toArrow().to_pandas().merge(attempts)
     assert len(scored) == len(attempts) - len(training)
 
-    rates = scored.node_id.map(training.groupby("node_id").failed.mean()).fillna(training.failed.mean())
+    by_node = training.groupby("node_id").failed.mean()
+    rates = scored.node_id.map(by_node).fillna(training.failed.mean())
     assert area_under_curve(scored.risk, scored.failed) > area_under_curve(rates, scored.failed)
     assert scored.risk.mean() == pytest.approx(scored.failed.mean(), rel=0.3)
 
 
 @pytest.mark.parametrize("training_end", [at(0), TRAINING_END], ids=["no history", "history"])
 def test_risks_ignore_the_outcomes_that_they_predict(spark, mixed_dir, training_end):
-    attempts = builds.attempts(HOOK_CALLS.read(spark, mixed_dir), RUN_RESULTS.read(spark, mixed_dir))
+    inputs = (source.read(spark, mixed_dir) for source in (HOOK_CALLS, RUN_RESULTS))
+    attempts = builds.attempts(*inputs)
     is_scored = F.col("called_at") >= time_literal(training_end)
     flipped = attempts.withColumn("failed", F.col("failed") != is_scored)
     risks = bag(builds.failure_risk(attempts, training_end).drop("failed"))

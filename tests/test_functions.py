@@ -7,20 +7,18 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martflow.functions import payloads, times
 from martflow.functions.money import cents_to_dollars
-from martflow.operators.rows import literal_rows
-from tests.support import at
+from tests.support import at, frame
 
 
 def evaluate(spark, *columns):
     return tuple(spark.range(1).select(*columns).first())
 
 
-def over_texts(spark, texts, column):
-    rows = literal_rows(spark, [{"text": text} for text in texts], StructType().add("text", "string"))
+def over_texts(texts, column):
+    rows = frame([(text,) for text in texts], "text string")
     return [row[0] for row in rows.select(column).collect()]
 
 
@@ -61,6 +59,7 @@ def test_cents_become_exact_dollars_or_null(spark):
 
 
 def test_shapes_follow_strict_json(spark):
+    # The broken texts are made up for the test.
     shapes = {
         None: "missing",
         " \n{ }\t": "object",
@@ -72,13 +71,13 @@ def test_shapes_follow_strict_json(spark):
         **dict.fromkeys(["{'a': 1}", "NaN", "01", '"a\nb"', "﻿{}"], "invalid"),
     }
     shape = payloads.inspect_json("text", "struct<a:bigint>")["shape"]
-    assert dict(zip(shapes, over_texts(spark, shapes, shape))) == shapes
+    assert dict(zip(shapes, over_texts(shapes, shape))) == shapes
 
 
 def test_a_misfit_value_is_null_without_harming_its_neighbours(spark):
     text = '{"items": [{"n": "x", "s": "kept"}, 3, {"N": 1}, {"n": "12"}]}'
     (items,) = over_texts(
-        spark, [text], payloads.read_json("text", "array<struct<n:bigint, s:string>>", "items")
+        [text], payloads.read_json("text", "array<struct<n:bigint, s:string>>", "items")
     )
     assert items == [(None, "kept"), None, (None, None), (12, None)]
 
@@ -95,6 +94,7 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abc"), inner),
     max_leaves=8,
 )
+# Made-up documents, some deliberately cut or extended.
 DAMAGED_JSON = st.builds(
     lambda value, keep, tail: json.dumps(value)[keep] + tail,
     JSON_VALUES,
@@ -114,4 +114,4 @@ def test_validity_agrees_with_a_standard_parser(spark, texts):
         return True
 
     shape = payloads.inspect_json("text", "struct<a:array<struct<b:bigint>>>")["shape"]
-    assert over_texts(spark, texts, shape != "invalid") == [is_valid(text) for text in texts]
+    assert over_texts(texts, shape != "invalid") == [is_valid(text) for text in texts]

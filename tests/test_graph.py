@@ -11,15 +11,15 @@ from tests.support import bag, frame
 
 def random_parents(seed, size=14):
     """Mostly short steps down, so that paths are long, and a few jumps up, which close cycles."""
-    choose = random.Random(seed)
+    choose, steps = random.Random(seed), [1, 2, 2, 3, 3, 4, 4, 5, -1]
     return {
-        node: [node - choose.choice([1, 2, 2, 3, 3, 4, 4, 5, -1]) for _ in range(choose.randrange(4))]
+        node: [node - choose.choice(steps) for _ in range(choose.randrange(4))]
         for node in range(size)
     }
 
 
 GRAPHS = {seed: random_parents(seed) for seed in range(12)} | {99: {0: [0], 1: [0], 2: []}}
-EDGES = [(g, node, parent) for g, nodes in GRAPHS.items() for node in nodes for parent in nodes[node]]
+EDGES = [(g, node, parent) for g in GRAPHS for node in GRAPHS[g] for parent in GRAPHS[g][node]]
 EDGE_SCHEMA = "graph int, origin int, target int"
 NODE_SCHEMA = "graph int, node int, parents array<int>, weight bigint"
 

@@ -98,7 +98,7 @@ def test_as_of_join_matches_a_search(either_plan):
 
 
 def test_a_group_of_identical_rows_is_numbered_by_several_tasks(spark, tiny_groups):
-    copies = spark.range(8000, numPartitions=8).selectExpr("int(id < 0) AS key", "int(id < 0) AS at")
+    copies = spark.range(8000, numPartitions=8).selectExpr("id < 0 AS key", "id < 0 AS at")
     numbered = ordered.number_within(copies, ["key"], ["at"], "number")
     placed = numbered.select("number", F.spark_partition_id()).collect()
     assert sorted(number for number, _ in placed) == list(range(1, 8001))

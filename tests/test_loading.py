@@ -43,7 +43,10 @@ def test_bad_lines_are_quarantined_with_place_and_reason(spark, odd_dir, tmp_pat
 
 def test_a_rerun_loads_only_new_files(spark, tmp_path):
     data, out = str(tmp_path), str(tmp_path / "out")
-    add_file(data, LANDING_FILES, [("a", "orders", at(0), "h\n1,,,"), ("b", "orders", at(0), "h\n?")])
+    add_file(data, LANDING_FILES, [])
+    assert jobs.load_orders_csv(spark, data, out).isEmpty()
+    early = [("a", "orders", at(0), "h\n1,,,"), ("b", "orders", at(0), "h\n?")]
+    add_file(data, LANDING_FILES, early)
     jobs.load_orders_csv(spark, data, out, loaded_at=at(1))
     add_file(data, LANDING_FILES, [("late", "orders", at(-9), "h\n1,,,")])
     loaded = jobs.load_orders_csv(spark, data, out, loaded_at=at(2))
@@ -82,6 +85,6 @@ def test_the_whole_job_resumes_after_a_stop_between_loads(spark, odd_dir, tmp_pa
     assert bag(spark.table("stg_payments").select("_batched_at")) == bag([(at(5),)] * 2)
     assert RawTable(spark, out, PAYMENTS).quarantine().count() == 1
     outcomes = output_table(spark, out, "data_test_outcomes").read()
-    assert bag(outcomes.groupBy("run_id", "status").count()) == bag([("r", "fail", 6), ("r", "pass", 1)])
+    assert bag(outcomes.select("run_id", "status")) == {("r", "fail"): 6, ("r", "pass"): 1}
     states = log_in(spark, out).read().groupBy("record_type", "execution_status_name").count()
     assert bag(states) == bag([("JOB", "SUCCESS", 1), ("MODEL", "SUCCESS", 4)])

@@ -21,9 +21,12 @@ def clean_dir(spark, tmp_path):
 
 
 def test_custom_and_broken_tests_run_beside_the_others(spark, clean_dir):
+    def undated(rows, _):
+        return rows.where("order_date IS NULL")
+
     tests = [
         suite.not_null("stg_orders", "no_such_column"),
-        suite.DataTest("stg_orders", "dated", "order_date", lambda rows, _: rows.where("order_date IS NULL")),
+        suite.DataTest("stg_orders", "dated", "order_date", undated),
         suite.unique("stg_orders", "order_id"),
     ]
     outcomes = jobs.data_test_suite(spark, clean_dir, tests)
@@ -50,7 +53,8 @@ def test_freshness_limits_are_inclusive_and_no_load_is_an_error(spark, clean_dir
 
 
 def test_gaps_follow_each_sources_own_rule(spark, tmp_path):
-    add_file(tmp_path, ORDERS, [{"_etl_loaded_at": at(second)} for second in (0, 60.9, 121, 125, 300)])
+    loads = [{"_etl_loaded_at": at(second)} for second in (0, 60.9, 121, 125, 300)]
+    add_file(tmp_path, ORDERS, loads)
     strict = replace(ORDERS, freshness=FreshnessRule(timedelta(minutes=1), timedelta(minutes=2)))
     gaps = jobs.freshness_gaps(spark, str(tmp_path), [strict, replace(PAYMENTS, freshness=None)])
     assert bag(gaps.drop("source_table")) == bag(

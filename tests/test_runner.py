@@ -33,7 +33,8 @@ def unchanged(rows):
 def test_the_nightly_run_logs_sizes_parents_and_ordered_times(spark, odd_dir, log):
     trail = audited_model_run(spark, odd_dir, log_location=log.table.location)
     customers, orders, payments = map(len, (odd_rows.CUSTOMERS, odd_rows.ORDERS, odd_rows.PAYMENTS))
-    assert bag(trail.select("model_name", "execution_type_name", "source_data_cnt", "parents")) == bag(
+    builds = trail.select("model_name", "execution_type_name", "source_data_cnt", "parents")
+    assert bag(builds) == bag(
         [
             (None, "DBT_JOB_RUN", 2 * customers + orders + payments, None),
             ("stg_customers", "VIEW_REFRESH", customers, "shop.customers"),
@@ -43,7 +44,8 @@ def test_the_nightly_run_logs_sizes_parents_and_ordered_times(spark, odd_dir, lo
         ]
     )
     rows = {row.model_name: row for row in trail.collect()}
-    assert {(row[0], row[STATUS], row[4]) for row in rows.values()} == {("JOB_nightly", "SUCCESS", "Y")}
+    states = trail.select("process_step_id", STATUS, "execution_completed_ind")
+    assert bag(states) == {("JOB_nightly", "SUCCESS", "Y"): 5}
     job, mart = rows.pop(None), rows["dim_customers"]
     assert all(job[STARTED] < row[STARTED] < row[ENDED] < job[ENDED] for row in rows.values())
     assert max(rows["stg_customers"][ENDED], rows["stg_orders"][ENDED]) < mart[STARTED]
@@ -105,7 +107,8 @@ def test_an_incremental_model_logs_only_its_new_rows(project_of, log):
 
 def test_a_run_without_models_leaves_one_successful_job_row(project_of, log):
     run_models(project_of(), log, "r")
-    assert bag(runs.run_outcomes(log.read())) == bag([("JOB_r", "JOB", None, "SUCCESS", None, None, 0, 0)])
+    (job,) = runs.run_outcomes(log.read()).collect()
+    assert job == ("JOB_r", "JOB", None, "SUCCESS", None, None, 0, 0)
 
 
 def test_mistakes_in_declarations_are_rejected(project_of, log):

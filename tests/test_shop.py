@@ -27,7 +27,12 @@ def test_the_dimension_keeps_every_customer_row(spark, odd_dir):
 
 def test_facts_take_the_latest_load_and_count_each_payment_row_once(spark, odd_dir):
     assert bag(jobs.fct_orders(spark, odd_dir).select("order_id", "order_status", "amount")) == bag(
-        [(-1, None, 3998), (-2, "\U0001f4e6", -1), (-3, "return pending", 0), (-4, "cancelled", 10**18)]
+        [
+            (-1, None, 3998),
+            (-2, "\U0001f4e6", -1),
+            (-3, "return pending", 0),
+            (-4, "cancelled", 10**18),
+        ]
     )
 
 
@@ -83,18 +88,21 @@ def test_a_merge_follows_the_given_keys_order_and_delete_flag(spark, tmp_path):
     rule = MergeRule(["shop", "item"], ["version"], delete_when="gone")
     table = Table(spark, str(tmp_path), keys=rule.natural_keys)
     batches = [
-        [(1, 1, 1, False), (1, 2, 1, False), (1, 2, 2, True), (None, 1, 1, False), (2, 1, 1, False)],
+        [(1, 1, 1, False), (1, 2, 1, False), (1, 2, 2, True), (None, 1, 1, False)],
+        [(2, 1, 1, False)],
         [(1, 1, 3, True), (1, 2, 3, None)],
     ]
     for number, changes in enumerate(batches):
-        merge_batch(table, frame(changes, "shop int, item int, version int, gone boolean"), rule, number)
+        batch = frame(changes, "shop int, item int, version int, gone boolean")
+        merge_batch(table, batch, rule, number)
     assert bag(table.read()) == bag([(1, 2, 3, None), (2, 1, 1, False)])
 
 
 def test_a_snapshot_built_in_steps_equals_one_built_at_once(spark, tmp_path):
     data, out, job = str(tmp_path), str(tmp_path / "out"), jobs.snapshot_customer_tiers
     for start, end in [(datetime.min, at(0)), (at(0), OCTOBER), (OCTOBER, datetime.max)]:
-        add_file(data, TIER_EXTRACTS, [row for row in odd_rows.TIER_EXTRACTS if start <= row[2] < end])
+        extracts = [row for row in odd_rows.TIER_EXTRACTS if start <= row[2] < end]
+        add_file(data, TIER_EXTRACTS, extracts)
         assert_matches_spec(job, job(spark, data, out), data)
     files = data_files(out)
     assert bag(job(spark, data, out)) == bag(
