@@ -15,8 +15,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     if not statuses:
         return []
     # Joined in the JVM, the paths take one call to fetch instead of several each.
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(statuses))
-    return hadoop.util.StringUtils.join("\n", paths).split("\n")
+    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(statuses))
+    return paths.mkString("\n").split("\n")
 
 
 def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
