@@ -17,11 +17,16 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def time_literal(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. A time with a zone is converted to UTC first."""
+def time_sql(moment: datetime) -> str:
+    """SQL for a ``timestamp_ntz`` literal. A time with a zone is converted to UTC first."""
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+    return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
+
+
+def time_literal(moment: datetime) -> Column:
+    """:func:`time_sql` as a column."""
+    return F.expr(time_sql(moment))
 
 
 def second_number(time: Column) -> Column:

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.times import time_literal
+from martflow.functions.times import time_sql
 from martflow.operators.rows import latest_per_key
 from martflow.sources.tables import Table
 
@@ -34,14 +34,11 @@ class Batch:
         """This batch together with everything loaded before it."""
         return Batch(self.number, None, self.end)
 
-    def holds(self, load_time: str) -> Column:
-        """A filter on the column ``load_time`` that reaches the scan."""
-        condition = F.lit(True)
-        if self.start:
-            condition &= F.col(load_time) >= time_literal(self.start)
-        if self.end:
-            condition &= F.col(load_time) < time_literal(self.end)
-        return condition
+    def holds(self, load_time: str) -> str:
+        """A SQL filter on the column ``load_time`` that reaches the scan."""
+        bounds = ((">=", self.start), ("<", self.end))
+        tests = [f"{load_time} {compare} {time_sql(time)}" for compare, time in bounds if time]
+        return " AND ".join(tests) or "true"
 
 
 def batches_cut_at(cuts: Sequence[datetime]) -> list[Batch]:
@@ -52,8 +49,8 @@ def batches_cut_at(cuts: Sequence[datetime]) -> list[Batch]:
 
 def batch_number(batches: Sequence[Batch], load_time: str) -> Column:
     """The number of the batch that holds a row."""
-    numbers = (F.when(batch.holds(load_time), batch.number) for batch in batches)
-    return F.coalesce(*numbers).cast("bigint")
+    cases = " ".join(f"WHEN {batch.holds(load_time)} THEN {batch.number}L" for batch in batches)
+    return F.expr(f"CASE {cases} END")
 
 
 def rows_past_cursor(table: Table, rows: DataFrame, cursor: str) -> DataFrame:
