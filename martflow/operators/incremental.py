@@ -60,7 +60,7 @@ def rows_past_cursor(table: Table, rows: DataFrame, cursor: str) -> DataFrame:
     """
     if not table.exists():
         return rows
-    newest = table.read().agg(F.max(cursor).cast("string")).first()[0]
+    newest = table.read_unmerged().agg(F.max(cursor).cast("string")).first()[0]
     if newest is None:
         return rows
     return rows.where(F.col(cursor) > F.lit(newest).cast(rows.schema[cursor].dataType))

@@ -43,13 +43,10 @@ def skew_join(
     splits hot keys of either side; left, semi and anti joins split those of ``left``.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    on = F.expr(
-        " AND ".join(
-            f"greatest(`{key}`, `{key}`) {equals} greatest(`{other}`, `{other}`)"
-            for key, other in renamed.items()
-        )
-    )
+    test = "greatest({0}, {0}) <=> greatest({1}, {1})"
+    if not match_nulls:
+        test = "greatest({0}, {0}) = greatest({1}, {1}) AND {0} IS NOT NULL AND {1} IS NOT NULL"
+    on = F.expr(" AND ".join(test.format(f"`{a}`", f"`{b}`") for a, b in renamed.items()))
     if condition is not None:
         on &= condition
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())

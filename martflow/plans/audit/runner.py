@@ -115,19 +115,16 @@ def _build_and_count(
 
     Counting a table takes only its Parquet footers. An ephemeral model is not computed at all.
     """
-    table = project.table(model.name)
-    is_continued = model.materialization == "incremental" and not full_refresh and table.exists()
-    before = table.read() if is_continued else None
-    after = project.build(model.name, full_refresh)
-    if model.materialization == "ephemeral":
-        return None, {}
-    if is_continued and model.merge:
-        counts = change_counts(before, after, model.merge).drop("rows_before").first().asDict()
-        return counts.pop("rows_after"), counts
-    size = after.count()
+    built = project.build(model.name, full_refresh)
     if not model.is_stored:
-        return size, {}
-    return size, {"rows_inserted": size - before.count() if is_continued else size}
+        return (built.count() if model.materialization == "view" else None), {}
+    size, table = built.count(), project.table(model.name)
+    if model.materialization == "table":
+        return size, {"rows_inserted": size}
+    if not model.merge:
+        return size, {"rows_inserted": table.last_written().count()}
+    changes = change_counts(table.last_displaced(), table.last_written(), model.merge)
+    return size, changes.drop("rows_before", "rows_after").first().asDict()
 
 
 class _Trail:

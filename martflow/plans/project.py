@@ -69,6 +69,7 @@ class Project:
         self.spark = spark
         self.name = name
         self.models: dict[str, Model] = {}
+        self._tables: dict[str, Table] = {}
         self._read_source = read_source
         self._output_dir = output_dir
         for model in models:
@@ -84,8 +85,11 @@ class Project:
 
     def table(self, name: str) -> Table:
         """The stored table of a model."""
-        rule = self.models[name].merge
-        return Table(self.spark, f"{self.folder}/{name}", keys=rule.natural_keys if rule else ())
+        if name not in self._tables:
+            rule = self.models[name].merge
+            keys = rule.natural_keys if rule else ()
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", keys=keys)
+        return self._tables[name]
 
     def select(self, name: str) -> DataFrame:
         """A model's rows as its definition gives them now."""

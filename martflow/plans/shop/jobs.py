@@ -119,9 +119,10 @@ def audited_incremental_runs(
 def load_status_mapping(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored status lookup with the content of a CSV file."""
+    """Replace the stored status lookup from a CSV file; models read ``seed_status_mapping``."""
     table = output_table(spark, output_dir, STATUS_MAPPING.table, STATUS_MAPPING.schema)
-    return load_seed(csv_path, table)
+    load_seed(csv_path, table).createOrReplaceTempView("seed_status_mapping")
+    return spark.table("seed_status_mapping")
 
 
 def snapshot_customer_tiers(

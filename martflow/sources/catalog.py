@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,7 @@ class Source:
         """
         rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
         paths = rows.inputFiles()
-        if len(paths) < cores and total_bytes(spark, paths) < _SPLIT_BYTES:
+        if len(paths) < cores and total_bytes(spark, map(unquote, paths)) < _SPLIT_BYTES:
             return rows.repartition(cores)
         return rows
 

@@ -19,8 +19,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return paths.mkString("\n").split("\n")
 
 
-def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The summed size of some files."""
-    paths = (spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)) for uri in uris)
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The summed size of some files or folders."""
     settings = spark._jsc.hadoopConfiguration()
-    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return sum(
+        path.getFileSystem(settings).getContentSummary(path).getLength()
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths)
+    )

@@ -9,20 +9,22 @@ or rewritten in place. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from martflow.operators.joins import MAX_BROADCAST_ROWS, skew_join
+from martflow.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, skew_join
 from martflow.operators.rows import literal_rows
 from martflow.operators.updates import add_missing_columns
 from martflow.session import output_folder
-from martflow.sources.files import glob
+from martflow.sources.files import glob, total_bytes
 
-MAX_PENDING_UPSERTS = 16
+# Compaction rewrites the whole table, so it waits until the upserts amount to a share of its size.
+COMPACTION_SHARE = 0.25
+UPSERTS_PER_SIZE_CHECK = 16
 
 _COMMIT_PATH = re.compile(r"commit=(\d+)-(replace|append|upsert)-(none|-?\d+)(/_SUCCESS)?$")
 _NUMBER_WIDTH = 9
@@ -34,11 +36,6 @@ class _Commit(NamedTuple):
     mode: str
     batch: int | None
 
-    @property
-    def folder(self) -> str:
-        batch = "none" if self.batch is None else self.batch
-        return f"commit={self.number:0{_NUMBER_WIDTH}d}-{self.mode}-{batch}"
-
 
 class Table:
     """A stored table at ``location``, on any file system that Spark can write to.
@@ -66,7 +63,7 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self._written_schema: StructType | None = None
+        self._schemas: dict[_Commit, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -84,7 +81,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
-        return self._current(lambda rows: rows)
+        return self._merge(self._live_commits())
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the current rows that match ``keys``, which has some or all key columns.
@@ -92,38 +89,44 @@ class Table:
         This is the side to join with a batch. If the batch is small enough to broadcast, all other
         rows are dropped during the scan, so that the table is not shuffled for a few changes.
         """
-        if keys.count() > MAX_BROADCAST_ROWS:
-            return self.read()
-        wanted = F.broadcast(keys)
-        return self._current(
-            lambda rows: skew_join(rows, wanted, keys.columns, "left_semi", match_nulls=True)
-        )
+        is_small = keys.count() <= MAX_BROADCAST_ROWS
+        return self._merge(self._live_commits(), F.broadcast(keys) if is_small else None)
+
+    def read_unmerged(self) -> DataFrame:
+        """A plain scan of the rows written since the last replace, outdated ones included."""
+        return self._scan(self._live_commits()).drop("commit", _DELETED)
 
     def last_written(self) -> DataFrame:
         """The rows that the last write added or changed."""
-        commit = self._live_commits()[-1]
-        written = self._scan([commit], self._schema_at(commit))
+        written = self._scan(self._live_commits()[-1:])
         return written.where(F.isnull(_DELETED)).drop("commit", _DELETED)
 
+    def last_displaced(self) -> DataFrame:
+        """The rows that the last write changed or deleted, if it was an upsert."""
+        *earlier, last = self._live_commits()
+        if last.mode != "upsert":
+            return self.last_written().limit(0)
+        keys = self._scan([last]).select(*self.keys)
+        return self._merge(earlier, broadcast_if_small(keys, keys.count()))
+
     def create(self) -> Table:
         """Store the table without rows, with its declared columns, unless it exists."""
         return self if self.exists() else self.replace(self.read())
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
-        return self._write(self._conform(rows), "replace", batch)
+        return self._write(rows, "replace", batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Add ``rows``, creating the table if it is missing."""
-        return self._write(self._conform(rows), "append", batch)
+        return self._write(rows, "append", batch)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, delete_when: Column | None = None
     ) -> Table:
-        """Let ``rows`` take the place of all stored rows with their keys.
+        """Let ``rows`` take the place of all stored rows with their keys, writing only ``rows``.
 
-        Rows that satisfy ``delete_when`` only remove their key. Just the changes are written; they
-        are folded into a new full version after every ``MAX_PENDING_UPSERTS`` upserts.
+        Those that satisfy ``delete_when`` just remove their key.
         """
         if not self.keys:
             raise ValueError(f"The table at {self.location} needs keys to be upserted")
@@ -132,9 +135,9 @@ class Table:
         commits = self._live_commits()
         if not commits:
             return self.replace(rows.where(F.isnull(_DELETED)).drop(_DELETED), batch)
-        if sum(commit.mode == "upsert" for commit in commits) >= MAX_PENDING_UPSERTS:
+        if self._is_worth_compacting(commits):
             self.compact()
-        return self._write(self._conform(rows), "upsert", batch)
+        return self._write(rows, "upsert", batch)
 
     def compact(self) -> Table:
         """Rewrite the current rows as one version, so that reads have nothing to merge."""
@@ -155,52 +158,63 @@ class Table:
         first = live[0].number if live else 0
         return [self._path(commit) for commit in self._list("commit=*") if commit.number < first]
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Every written row that no later upsert has changed the key of."""
-        commits = self._live_commits()
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.location}")
-            return literal_rows(self.spark, [], self.schema)
-        schema = self._schema_at(commits[-1])
-        rows = narrow(self._scan(commits, schema))
-        if upserts := [commit for commit in commits if commit.mode == "upsert"]:
-            changed = narrow(self._scan(upserts, schema)).groupBy(*self.keys)
-            rows = skew_join(
-                rows.where(F.isnull(_DELETED)),
-                changed.agg(F.max("commit").alias("last_change")),
-                self.keys,
-                "left_anti",
-                match_nulls=True,
-                condition=F.expr("commit < last_change"),
-            )
-        return rows.drop("commit", _DELETED)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            self._written_schema = rows.drop(_DELETED).schema
-            return rows
-        schema = _with_delete_flag(self.schema) if _DELETED in rows.columns else self.schema
-        return add_missing_columns(rows, schema).to(schema.toNullable())
-
     def _write(self, rows: DataFrame, mode: str, batch: int | None) -> Table:
+        if self.schema is not None:
+            schema = _with_delete_flag(self.schema) if mode == "upsert" else self.schema
+            rows = add_missing_columns(rows, schema).to(schema.toNullable())
         if "commit" in rows.columns:
             raise ValueError("The column name 'commit' is reserved for a table's folders")
         number = max((commit.number for commit in self._list("commit=*")), default=0) + 1
         commit = _Commit(number, mode, self.last_batch() if batch is None else batch)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(commit), partitionBy=self.partition_by or None)
+        self._schemas = {commit: self.schema or rows.drop(_DELETED).schema}
         return self
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        stored = _with_delete_flag(schema).add("commit", "string")
-        reader = self.spark.read.schema(stored).option("basePath", self.location)
-        rows = reader.parquet(*map(self._path, commits))
+    def _merge(self, commits: Sequence[_Commit], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of ``commits`` whose key no later upsert has changed, if they are ``wanted``."""
+
+        def scan(some: Sequence[_Commit]) -> DataFrame:
+            rows = self._scan(some)
+            if wanted is None:
+                return rows
+            return skew_join(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
+
+        current = scan(commits)
+        if upserts := [commit for commit in commits if commit.mode == "upsert"]:
+            current = skew_join(
+                current.where(F.isnull(_DELETED)),
+                scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("last_change")),
+                self.keys,
+                "left_anti",
+                match_nulls=True,
+                condition=F.expr("commit < last_change"),
+            )
+        return current.drop("commit", _DELETED)
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows of ``commits`` with their delete flag and the number of their ``commit``."""
+        schema = _with_delete_flag(self.schema or self._written_schema(commits))
+        if not commits:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema.add("commit", "string"))
+        rows = reader.option("basePath", self.location).parquet(*map(self._path, commits))
         return rows.withColumn("commit", F.expr(f"int(left(commit, {_NUMBER_WIDTH}))"))
 
-    def _schema_at(self, commit: _Commit) -> StructType:
-        known = self.schema or self._written_schema
-        return known or self.spark.read.parquet(self._path(commit)).drop(_DELETED).schema
+    def _written_schema(self, commits: Sequence[_Commit]) -> StructType:
+        if not commits:
+            raise FileNotFoundError(f"No table has been written to {self.location}")
+        last = commits[-1]
+        if last not in self._schemas:
+            self._schemas[last] = self.spark.read.parquet(self._path(last)).drop(_DELETED).schema
+        return self._schemas[last]
+
+    def _is_worth_compacting(self, commits: Sequence[_Commit]) -> bool:
+        upserts = [self._path(commit) for commit in commits if commit.mode == "upsert"]
+        if not upserts or len(upserts) % UPSERTS_PER_SIZE_CHECK:
+            return False
+        whole = total_bytes(self.spark, map(self._path, commits))
+        return total_bytes(self.spark, upserts) >= COMPACTION_SHARE * whole
 
     def _live_commits(self) -> list[_Commit]:
         finished = self._list("commit=*/_SUCCESS")
@@ -216,11 +230,12 @@ class Table:
         )
 
     def _path(self, commit: _Commit) -> str:
-        return f"{self.location}/{commit.folder}"
+        batch = "none" if commit.batch is None else commit.batch
+        return f"{self.location}/commit={commit.number:0{_NUMBER_WIDTH}d}-{commit.mode}-{batch}"
 
 
 def _with_delete_flag(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(_DELETED, BooleanType())])
+    return StructType(list(schema.fields)).add(_DELETED, "boolean")
 
 
 def output_table(

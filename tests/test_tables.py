@@ -45,6 +45,7 @@ def test_upserts_and_appends_apply_in_order(table):
     changes = rows((1, "new"), (2, "delete"), (None, None), (9, "delete"))
     table.upsert(changes, delete_when=F.col("name") == "delete")
     assert bag(table.last_written()) == bag([(1, "new"), (None, None)])
+    assert bag(table.last_displaced().select("id")) == {(1,): 2, (2,): 1, (None,): 1}
     table.append(rows((2, "back")))
     assert bag(table.read()) == bag([(1, "new"), (2, "back"), (3, "kept"), (None, None)])
     wanted = rows((1, None), (None, None)).select("id")
@@ -70,7 +71,7 @@ def test_a_failed_write_changes_neither_rows_nor_batch_number(spark, table):
 
 
 def test_many_upserts_are_compacted_and_keep_the_batch_number(table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "UPSERTS_PER_SIZE_CHECK", 2)
     for batch in range(4):
         table.upsert(rows((0, str(batch)), (batch + 1, "x")), batch)
     assert len(table.obsolete_folders()) == 3
@@ -78,6 +79,12 @@ def test_many_upserts_are_compacted_and_keep_the_batch_number(table, monkeypatch
     assert table.last_batch() == 3
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_SIZE_CHECK", 1)
+    table.replace(spark.range(50_000)).upsert(rows((1, "a"))).upsert(rows((2, "b")))
+    assert table.obsolete_folders() == []
+
+
 def test_unset_and_added_columns_read_as_null(spark, table):
     table.append(spark.range(1))
     wider = Table(spark, table.location, f"{SCHEMA}, note string")
