@@ -6,8 +6,6 @@ rest of the document with it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def read_json(column: str, data_type: str, key: str | None = None) -> Column:
     return F.expr(f"{_parsed(column, data_type)}[0]")
 
 
-def inspect_json(column: str, data_type: str = "string") -> Column:
+def inspect_json(column: str, data_type: str = "struct<>") -> Column:
     """A struct of the text's ``shape`` and its ``value`` as :func:`read_json` reads it.
 
     The shapes are ``missing``, ``invalid``, ``json_null``, ``object``, ``array`` and ``scalar``.
@@ -58,11 +56,6 @@ def inspect_json(column: str, data_type: str = "string") -> Column:
     return F.expr(f"transform(array({_parsed(column, data_type)}), {described})[0]")
 
 
-def rewrite_json(column: str, data_type: str, rewrite: Callable[[Column], Column]) -> Column:
-    """Apply ``rewrite`` to the value read from ``column``, parsing once however it is used."""
-    return F.transform(F.array(read_json(column, data_type)), rewrite)[0]
-
-
 def record(**fields: Column | str) -> Column:
     """A struct with the given field names. A string value names a column."""
     pairs = ((F.lit(name), value) for name, value in fields.items())
@@ -74,22 +67,11 @@ def json_object(**fields: Column | str) -> Column:
     return F.to_json(record(**fields), {"ignoreNullFields": "true"})
 
 
-def json_array(item: Column) -> Column:
-    """JSON text of an array whose only element is the JSON text ``item``."""
-    return F.concat(F.lit("["), item, F.lit("]"))
-
-
-def json_append(array: Column, item: Column) -> Column:
-    """Add the JSON text ``item`` to the text of a non-empty array, without parsing either."""
-    return F.concat(_unclosed(array), F.lit(","), item, F.lit("]"))
+def json_put(column: str, **members: Column) -> Column:
+    """Add JSON texts under new keys to the non-empty object in ``column``, without parsing either.
 
-
-def json_put(text: Column, **members: Column) -> Column:
-    """Add JSON texts to the text of a non-empty object under new keys; nulls are left out."""
+    Null members are left out.
+    """
+    unclosed = F.expr(f"left({column}, length({column}) - 1)")
     added = (F.concat(F.lit(f'"{key}":'), value) for key, value in members.items())
-    return F.concat(F.concat_ws(",", _unclosed(text), *added), F.lit("}"))
-
-
-def _unclosed(text: Column) -> Column:
-    """``text`` without its closing bracket; the lambda keeps it from being evaluated twice."""
-    return F.transform(F.array(text), lambda whole: F.left(whole, F.length(whole) - 1))[0]
+    return F.concat(F.concat_ws(",", unclosed, *added), F.lit("}"))

@@ -55,7 +55,7 @@ def hour_start(time: Column) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(time))
 
 
-def millis_text(time: Column) -> Column:
-    """``time`` as ``yyyy-MM-dd HH:mm:ss.SSS``; further digits are cut off."""
-    text = time.cast("string")
-    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
+def millis_text(column: str) -> Column:
+    """The time in ``column`` as ``yyyy-MM-dd HH:mm:ss.SSS``; further digits are cut off."""
+    # The cast drops trailing zeros of the fraction, and the point too if nothing is left of it.
+    return F.expr(f"rpad(substring_index(concat(string({column}), '.'), '.', 2), 23, '0')")

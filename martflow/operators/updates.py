@@ -31,21 +31,12 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 
 def update_from(
-    target: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    values: Mapping[str, Column],
-    *,
-    matched_only: bool = False,
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Set ``values`` on the target rows that match a row of ``changes``, which has one per key.
 
-    The values may use columns of both sides. A null key matches nothing. The result has the columns
-    of ``target``; with ``matched_only`` it holds just the updated rows, ready for an upsert.
+    The values may use columns of both sides. A null key matches nothing.
     """
-    if matched_only:
-        updated = target.join(changes, list(keys)).withColumns(dict(values))
-    else:
-        joined = target.join(changes.withColumn("_matched", F.lit(True)), list(keys), "left")
-        updated = update_where(joined, F.col("_matched"), values)
-    return updated.select(*target.columns)
+    changes = changes.withColumn("_matched", F.lit(True))
+    updated = update_where(target.join(changes, list(keys), "left"), F.col("_matched"), values)
+    return updated.drop(*(name for name in changes.columns if name not in keys))

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.payloads import read_json, rewrite_json
+from martflow.functions.payloads import read_json
 from martflow.operators.joins import skew_join
 from martflow.operators.updates import update_from
 from martflow.plans.audit import values
 from martflow.plans.audit.calls import calls_of, latest_calls, once_each
-from martflow.plans.audit.records import LOG_COLUMNS, MODEL_KEY, RUN, newest_models, run_key
+from martflow.plans.audit.records import MODEL_KEY, RUN, newest_models, run_key
 from martflow.plans.audit.results import first_errors, status_counts
 from martflow.plans.audit.statements import resolve_metrics
-from martflow.plans.audit.timeline import STORED_STEP, Event, Timeline
+from martflow.plans.audit.timeline import Event, pack, unpack_jobs, unpack_models
 from martflow.sources.catalog import ROW_COUNTERS
 
 
@@ -27,14 +27,19 @@ class LogUpdate:
     changes: DataFrame
     keys: Sequence[str]
     assignments: values.Values
+    unpack: Callable[[DataFrame], DataFrame]
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """All ``rows``, the matched ones updated."""
+    def on_opened(self, rows: DataFrame) -> DataFrame:
+        """Update the matched ones among rows that have not been packed yet."""
         return update_from(rows, self.changes, self.keys, self.assignments)
 
-    def updated_rows(self, rows: DataFrame) -> DataFrame:
-        """Only the matched ``rows``, updated."""
-        return update_from(rows, self.changes, self.keys, self.assignments, matched_only=True)
+    def on_stored(self, rows: DataFrame) -> DataFrame:
+        """Only the matched ones among stored log rows, updated."""
+        matched = self.unpack(rows.join(self.changes, list(self.keys)))
+        # Unpacking respells some characters. Respelling now makes a rerun equal byte for byte.
+        respelled = F.get_json_object("step_execution_obj", "$")
+        updated = pack(matched.withColumns(self.assignments))
+        return updated.withColumn("step_execution_obj", respelled)
 
 
 def _with_run_key(rows: DataFrame) -> DataFrame:
@@ -42,25 +47,21 @@ def _with_run_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(RUN, run_key())
 
 
-def _rows_from(starts: DataFrame, row: values.Values) -> DataFrame:
-    return starts.withColumns(row).selectExpr(*LOG_COLUMNS)
-
-
 def open_jobs(calls: DataFrame) -> DataFrame:
     """A RUNNING job row for every run-start call."""
     starts = once_each(calls_of(calls, "run_start"))
-    return _rows_from(_with_run_key(starts), values.job_started())
+    return pack(_with_run_key(starts).withColumns(values.job_started()))
 
 
 def open_models(calls: DataFrame) -> DataFrame:
     """A RUNNING model row for every model-start call that names its model."""
     starts = once_each(calls_of(calls, "model_start", "model_name"))
-    return _rows_from(_with_run_key(starts), values.model_started())
+    return pack(_with_run_key(starts).withColumns(values.model_started()))
 
 
 def _model_ends(calls: DataFrame) -> DataFrame:
     return latest_calls(_with_run_key(calls), "model_end", MODEL_KEY).selectExpr(
-        *MODEL_KEY, "called_at AS ended_at", "query_id AS end_query_id", "model_rows"
+        *MODEL_KEY, "called_at AS ended_at", "query_id AS end_query_id", "model_rows AS built_rows"
     )
 
 
@@ -75,26 +76,26 @@ def completions(calls: DataFrame, history: DataFrame) -> LogUpdate:
         "query_id AS end_query_id", f"struct({', '.join(ROW_COUNTERS)}) AS counters"
     )
     changes = skew_join(_model_ends(calls), counters, ["end_query_id"], "left")
-    return LogUpdate(changes, MODEL_KEY, values.model_completed())
+    return LogUpdate(changes, MODEL_KEY, values.model_completed(), unpack_models)
 
 
 def failures(calls: DataFrame, results: DataFrame) -> LogUpdate:
     """A failed model never reaches its own end hook, so the end of its run marks it FAILED."""
     failed = skew_join(first_errors(results), run_ends(calls), ["run_id"])
     changes = failed.select(run_key(), "model_name", "ended_at", "message")
-    return LogUpdate(changes, MODEL_KEY, values.model_failed())
+    return LogUpdate(changes, MODEL_KEY, values.model_failed(), unpack_models)
 
 
 def closures(calls: DataFrame, results: DataFrame) -> LogUpdate:
     """Run-end calls close their job with its status and counts. No results means SUCCESS."""
     counted = run_ends(calls).join(status_counts(results), "run_id", "left").fillna(0)
-    return LogUpdate(counted.withColumn(RUN, run_key()), [RUN], values.job_closed())
+    return LogUpdate(_with_run_key(counted).drop("run_id"), [RUN], values.job_closed(), unpack_jobs)
 
 
-def row_totals(models: DataFrame) -> LogUpdate:
-    """A job's row count is the sum of ``source_data_cnt`` over its ``models``."""
+def with_row_totals(jobs: DataFrame, models: DataFrame) -> DataFrame:
+    """Set each job's ``source_data_cnt`` to the sum of that of its ``models``."""
     totals = models.groupBy(RUN).agg(F.sum("source_data_cnt").alias("total_rows"))
-    return LogUpdate(totals, [RUN], {"source_data_cnt": F.col("total_rows")})
+    return update_from(jobs, totals, [RUN], {"source_data_cnt": F.col("total_rows")})
 
 
 def fold_calls(calls: DataFrame, results: DataFrame, history: DataFrame) -> DataFrame:
@@ -104,31 +105,26 @@ def fold_calls(calls: DataFrame, results: DataFrame, history: DataFrame) -> Data
     without a start gives no row, and neither does a skipped model.
     """
     model_starts = latest_calls(_with_run_key(calls), "model_start", MODEL_KEY)
-    models = _rows_from(model_starts, values.model_started())
-    models = completions(calls, history).apply(models)
-    models = failures(calls, results).apply(models)
+    models = model_starts.withColumns(values.model_started())
+    models = completions(calls, history).on_opened(models)
+    models = failures(calls, results).on_opened(models)
 
+    run_starts = latest_calls(_with_run_key(calls), "run_start", [RUN])
+    jobs = closures(calls, results).on_opened(run_starts.withColumns(values.job_started()))
     # The totals come from the calls, which spares them the joins that finish the model rows.
     built = _model_ends(calls).join(model_starts, list(MODEL_KEY), "left_semi")
-    totals = row_totals(built.withColumnRenamed("model_rows", "source_data_cnt"))
-    run_starts = latest_calls(_with_run_key(calls), "run_start", [RUN])
-    jobs = closures(calls, results).apply(_rows_from(run_starts, values.job_started()))
-    return totals.apply(jobs).unionByName(models)
+    jobs = with_row_totals(jobs, built.withColumnRenamed("built_rows", "source_data_cnt"))
+    return pack(jobs).unionByName(pack(models))
 
 
 def completed_timelines(log: DataFrame, calls: DataFrame) -> DataFrame:
     """For each model that a call ends, its timeline with the completion added, event by event."""
     completion = Event("MODEL_COMPLETE", "ended_at", {"query_id": "end_query_id"})
-    timeline = rewrite_json(
-        "step_execution_obj",
-        STORED_STEP,
-        lambda step: Timeline.of_model(step).followed_by(completion),
-    )
     fields = "step_number:bigint, timestamp:string, step_type:string, title:string, query_id:string"
     return (
-        newest_models(log)
-        .join(_model_ends(calls), list(MODEL_KEY))
-        .select(*MODEL_KEY, timeline.alias("timeline"))
+        unpack_models(newest_models(log).join(_model_ends(calls), list(MODEL_KEY)))
+        .withColumns(completion.extends_timeline())
+        .selectExpr(*MODEL_KEY, "concat('[', events, ']') AS timeline")
         .select(*MODEL_KEY, F.posexplode(read_json("timeline", f"array<struct<{fields}>>")))
         .selectExpr(*MODEL_KEY, "pos + 1L AS event_no", "col.*")
         .withColumnRenamed("timestamp", "event_timestamp")

@@ -111,8 +111,8 @@ def export_json_lines(log: DataFrame, path: str) -> None:
         name: F.when(inspect_json(name)["shape"] != "invalid", F.regexp_replace(name, "\r|\n", ""))
         for name in LOG_PAYLOADS
     }
-    columns = F.struct(*log.drop(*LOG_PAYLOADS).columns)
-    log.select(json_put(F.to_json(columns, _EXPORT_FORMAT), **nested)).write.text(path)
+    plain = F.to_json(F.struct(*log.drop(*LOG_PAYLOADS).columns), _EXPORT_FORMAT)
+    log.withColumn("document", plain).select(json_put("document", **nested)).write.text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

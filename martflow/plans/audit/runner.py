@@ -18,6 +18,7 @@ from martflow.operators.rows import literal_rows, union_all
 from martflow.plans.audit import values
 from martflow.plans.audit.records import RUN, RUN_PREFIX, STATUS, newest_models
 from martflow.plans.audit.store import AuditLog
+from martflow.plans.audit.timeline import pack
 from martflow.plans.project import Model, Project
 from martflow.sources.catalog import HOOK_CALLS, ROW_COUNTERS, Source
 
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 # A start call together with everything that the end hooks read.
 _CALL_AND_OUTCOME = f"""{HOOK_CALLS.schema}, {RUN} string,
-    ended_at timestamp_ntz, end_query_id string, message string,
+    ended_at timestamp_ntz, end_query_id string, built_rows bigint, message string,
     counters struct<{", ".join(f"{name}:bigint" for name in ROW_COUNTERS)}>,
     total_count bigint, success_count bigint, error_count bigint, skip_count bigint"""
 
@@ -105,7 +106,7 @@ def _audited_build(project: Project, model: Model, full_refresh: bool) -> dict[s
     finally:
         project.spark.removeTag(statement_id)
     counters["rows_produced"] = sum(counters.values())
-    return {"end_query_id": statement_id, "model_rows": size, "counters": counters}
+    return {"end_query_id": statement_id, "built_rows": size, "counters": counters}
 
 
 def _build_and_count(
@@ -169,8 +170,8 @@ class _Trail:
 
     def complete_model(self, start: dict[str, object], outcome: dict[str, object]) -> None:
         self._last_statement = outcome["end_query_id"]
-        if outcome["model_rows"] is not None:
-            self._total_rows = (self._total_rows or 0) + outcome["model_rows"]
+        if outcome["built_rows"] is not None:
+            self._total_rows = (self._total_rows or 0) + outcome["built_rows"]
         ended = {**start, **outcome, "ended_at": self._now()}
         self._record(ended, values.model_started(), values.model_completed())
 
@@ -183,13 +184,13 @@ class _Trail:
         ended = {
             **self._job_start,
             "ended_at": self._now(),
-            "model_rows": self._total_rows,
+            "built_rows": self._total_rows,
             "total_count": len(results),
             "success_count": tally["success"],
             "error_count": tally["error"],
             "skip_count": tally["skipped"],
         }
-        closed = {**values.job_closed(), "source_data_cnt": F.col("model_rows")}
+        closed = {**values.job_closed(), "source_data_cnt": F.col("built_rows")}
         self._record(ended, values.job_started(), closed)
         self._flush()
 
@@ -212,7 +213,7 @@ class _Trail:
         row = literal_rows(self._project.spark, [fields], self._schema)
         for step in steps:
             row = row.withColumns(step)
-        self._pending[fields.get("model_name")] = row.to(self._log.table.schema)
+        self._pending[fields.get("model_name")] = pack(row)
 
     def _flush(self) -> None:
         self._log.table.upsert(union_all(self._pending.values()).coalesce(1))

@@ -52,18 +52,18 @@ class AuditLog:
     def complete_models(self, calls: DataFrame, history: DataFrame) -> DataFrame:
         """Model-end hook."""
         models = newest_models(self._runs_with(calls, "model_end"))
-        return self._upsert(hooks.completions(calls, history).updated_rows(models))
+        return self._upsert(hooks.completions(calls, history).on_stored(models))
 
     def fail_models(self, calls: DataFrame, results: DataFrame) -> DataFrame:
         """Run-end hook, for the models that failed."""
         models = newest_models(self._runs_with(calls, "run_end"))
-        return self._upsert(hooks.failures(calls, results).updated_rows(models))
+        return self._upsert(hooks.failures(calls, results).on_stored(models))
 
     def close_jobs(self, calls: DataFrame, results: DataFrame) -> DataFrame:
         """Run-end hook, for the job itself, whose row count becomes the sum over its models."""
         ended = self._runs_with(calls, "run_end")
-        closed = hooks.closures(calls, results).updated_rows(newest_jobs(ended))
-        return self._upsert(hooks.row_totals(newest_models(ended)).apply(closed))
+        closed = hooks.closures(calls, results).on_stored(newest_jobs(ended))
+        return self._upsert(hooks.with_row_totals(closed, newest_models(ended)))
 
     def apply_calls(self, calls: DataFrame, results: DataFrame, history: DataFrame) -> None:
         """Apply calls of all four hooks, in the order in which a run fires them."""

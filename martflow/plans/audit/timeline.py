@@ -1,28 +1,28 @@
 """The numbered events in a log row's ``step_execution_obj``.
 
-A new event is added to the text of the stored ones, so that they stay as their writer left them,
-fields unknown to this library included.
+While the hooks work on a row, that payload is spread over plain columns:
+
+- ``events``: the JSON texts of the events, joined by commas. New ones are added to this text, so
+  stored events keep whatever fields their writer gave them.
+- ``stamps``: each event's type and time, by which a repeated call is recognized.
+- ``query_id_start`` and ``query_id_end``.
+- ``step_fields``: JSON text of everything but the timeline, as set by the last hook.
+
+So a payload is parsed at most once and written once, however many hooks touch its row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.payloads import (
-    json_append,
-    json_array,
-    json_object,
-    json_put,
-    read_json,
-    record,
-)
+from martflow.functions.payloads import json_object, json_put, read_json, record
 from martflow.functions.times import millis_text
-from martflow.plans.audit.records import STARTED
+from martflow.plans.audit.records import LOG_COLUMNS, STARTED
 
-STORED_STEP = """struct<query_id_start:string, query_id_end:string,
+_STORED_STEP = """struct<query_id_start:string, query_id_end:string,
     execution_timeline:array<struct<step_type:string, timestamp:string>>>"""
 
 # Level and title of each event type. Model events have the model's name added to the title.
@@ -43,69 +43,80 @@ class Event:
     at: str
     details: dict[str, Column | str] = field(default_factory=dict)
 
-    def to_json(self, step_number: Column) -> Column:
-        """The event as JSON text."""
+    def begins_timeline(self) -> dict[str, Column]:
+        """``events`` and ``stamps`` of a timeline that holds just this event."""
+        return {"events": self._json(F.lit(1)), "stamps": F.array(self._stamp())}
+
+    def extends_timeline(self) -> dict[str, Column]:
+        """``events`` and ``stamps`` with this event added, numbered one above their count."""
+        return {
+            "events": F.concat_ws(",", "events", self._json(F.expr("size(stamps) + 1"))),
+            "stamps": F.array_append("stamps", self._stamp()),
+        }
+
+    def extends_timeline_once(self) -> dict[str, Column]:
+        """Like :meth:`extends_timeline`, unless an event of this type and time is there already."""
+        is_there = F.array_contains("stamps", self._stamp())
+        return {
+            name: F.when(is_there, F.col(name)).otherwise(extended)
+            for name, extended in self.extends_timeline().items()
+        }
+
+    def _stamp(self) -> Column:
+        return record(step_type=F.lit(self.step_type), timestamp=millis_text(self.at))
+
+    def _json(self, step_number: Column) -> Column:
         level, title = map(F.lit, _EVENT_TYPES[self.step_type])
         if self.step_type.startswith("MODEL"):
             title = F.concat(title, "model_name")
         return json_object(
             step_number=step_number,
-            timestamp=millis_text(F.col(self.at)),
+            timestamp=millis_text(self.at),
             level=level,
             step_type=F.lit(self.step_type),
             title=title,
             **self.details,
         )
 
-    def alone(self) -> Column:
-        """JSON text of a new timeline that holds just this event."""
-        return json_array(self.to_json(F.lit(1)))
-
-
-@dataclass(frozen=True)
-class Timeline:
-    """The events of a row whose payload, read as ``STORED_STEP``, is ``step``.
-
-    If they are missing, empty or malformed, the timeline is taken to hold just ``start``.
-    """
-
-    step: Column
-    start: Event
-
-    @classmethod
-    def of_model(cls, step: Column) -> Timeline:
-        """The timeline of a MODEL row."""
-        details = {"query_id": step["query_id_start"], "content": record(model="model_name")}
-        return cls(step, Event("MODEL_START", STARTED, details))
-
-    @classmethod
-    def of_job(cls, step: Column) -> Timeline:
-        """The timeline of a JOB row."""
-        return cls(step, Event("JOB_START", STARTED))
-
-    def followed_by(self, event: Event) -> Column:
-        """JSON text of the events and then ``event``, which is numbered one above their count."""
-        count = F.array_size(self.step["execution_timeline"])
-        so_far = F.when(count > 0, _stored_text()).otherwise(self.start.alone())
-        # Spelled the way the stored events are copied, the new one survives a rerun byte for byte.
-        added = F.get_json_object(event.to_json(F.greatest(count, F.lit(1)) + 1), "$")
-        return json_append(so_far, added)
-
-    def including(self, event: Event) -> Column:
-        """Like :meth:`followed_by`, unless an event of that type and time is there already."""
-        stamp = record(step_type=F.lit(event.step_type), timestamp=millis_text(F.col(event.at)))
-        is_there = F.array_contains(self.step["execution_timeline"], stamp)
-        return F.when(is_there, _stored_text()).otherwise(self.followed_by(event))
-
-
-def _stored_text() -> Column:
-    return F.get_json_object("step_execution_obj", "$.execution_timeline")
-
 
-def step_payload(current_step: str, events: Column, **fields: Column | str) -> Column:
-    """The text of a ``step_execution_obj`` whose timeline is the JSON text ``events``."""
-    text = json_object(current_step=F.lit(current_step), **fields)
-    return json_put(text, execution_timeline=events)
+def unpack_models(rows: DataFrame) -> DataFrame:
+    """Prepare stored MODEL rows for the hooks, which also need their ``destination_table``."""
+    details = {"query_id": "query_id_start", "content": record(model="model_name")}
+    unpacked = _unpack(rows, Event("MODEL_START", STARTED, details))
+    full_name = read_json("destination_obj", "string", "full_name")
+    return unpacked.withColumn("destination_table", full_name)
+
+
+def unpack_jobs(rows: DataFrame) -> DataFrame:
+    """Prepare stored JOB rows for the hooks."""
+    return _unpack(rows, Event("JOB_START", STARTED))
+
+
+def _unpack(rows: DataFrame, start: Event) -> DataFrame:
+    """A timeline that is missing, empty or malformed is replaced by one that holds ``start``."""
+    parsed = rows.withColumns(
+        {
+            "step": read_json("step_execution_obj", _STORED_STEP),
+            "array_text": F.get_json_object("step_execution_obj", "$.execution_timeline"),
+        }
+    ).select("*", "step.*")
+    stored = {
+        "events": F.expr("substr(array_text, 2, length(array_text) - 2)"),
+        "stamps": F.col("execution_timeline"),
+    }
+    has_events = F.expr("array_size(execution_timeline) > 0")
+    return parsed.withColumns(
+        {
+            name: F.when(has_events, stored[name]).otherwise(begun)
+            for name, begun in start.begins_timeline().items()
+        }
+    )
+
+
+def pack(rows: DataFrame) -> DataFrame:
+    """Turn rows that the hooks have worked on into log rows."""
+    payload = json_put("step_fields", execution_timeline=F.expr("concat('[', events, ']')"))
+    return rows.withColumn("step_execution_obj", payload).selectExpr(*LOG_COLUMNS)
 
 
 def each_event(fields: str) -> Column:

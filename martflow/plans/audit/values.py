@@ -1,19 +1,18 @@
-"""What each of the four hooks writes into a log row.
+"""What each of the four hooks writes into a log row, in the working form of ``timeline``.
 
 The start hooks give whole rows from the columns of a call and its ``process_step_id``. The end
-hooks give assignments, which read the stored row and the columns named in their docstrings. The
+hooks give assignments, which read the row and the columns named in their docstrings. The
 expressions depend on no data, so each set is built once per process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martflow.functions.payloads import json_object, read_json, record, rewrite_json
+from martflow.functions.payloads import json_object, record
 from martflow.functions.times import millis_text, seconds_between
 from martflow.plans.audit.calls import source_entries
 from martflow.plans.audit.records import (
@@ -26,10 +25,10 @@ from martflow.plans.audit.records import (
     STATUS,
 )
 from martflow.plans.audit.results import job_status, logged_message
-from martflow.plans.audit.timeline import STORED_STEP, Event, Timeline, step_payload
+from martflow.plans.audit.timeline import Event
 from martflow.sources.catalog import ROW_COUNTERS
 
-Values = Mapping[str, Column]
+Values = dict[str, Column]
 
 _CALL_ROW_BIT = 1 << 52
 
@@ -55,9 +54,10 @@ def execution_type(materialization: Column, full_refresh: Column) -> Column:
     )
 
 
-def _opened(**values: Column) -> Values:
+def _opened(event: Event, **values: Column) -> Values:
     called_at = F.col("called_at")
-    row = {
+    return {
+        **{name: F.expr(f"cast(null AS {data_type})") for name, data_type in LOG_COLUMNS.items()},
         ROW_ID: swap_call_and_row_id("call_id"),
         RUN: F.col(RUN),
         STATUS: F.lit("RUNNING"),
@@ -67,15 +67,12 @@ def _opened(**values: Column) -> Values:
         "insert_tmstp": called_at,
         "update_tmstp": called_at,
         "deleted_ind": F.lit("N"),
+        **event.begins_timeline(),
         **values,
     }
-    return {
-        name: row[name] if name in row else F.expr(f"cast(null AS {data_type})")
-        for name, data_type in LOG_COLUMNS.items()
-    }
 
 
-def _ended(status: Column, **values: Column) -> Values:
+def _ended(event: Event, status: Column, **values: Column) -> Values:
     ended_at = F.col("ended_at")
     return {
         STATUS: status,
@@ -83,18 +80,23 @@ def _ended(status: Column, **values: Column) -> Values:
         ENDED: ended_at,
         "update_tmstp": ended_at,
         "processing_time_sec": seconds_between(F.col(STARTED), ended_at),
+        **event.extends_timeline_once(),
         **values,
     }
 
 
+def _model_step(current_step: str, **fields: Column | str) -> Column:
+    return json_object(model_name="model_name", current_step=F.lit(current_step), **fields)
+
+
 @cache
 def job_started() -> Values:
     """A RUNNING job row with the run's settings."""
     content = record(
         invocation_id="run_id", project="project_name", target="run_settings.target_name"
     )
-    event = Event("JOB_START", "called_at", {"content": content})
     return _opened(
+        Event("JOB_START", "called_at", {"content": content}),
         record_type=F.lit("JOB"),
         execution_type_name=F.lit(JOB_EXECUTION_TYPE),
         source_obj=F.lit("null"),
@@ -104,7 +106,7 @@ def job_started() -> Values:
             project_name="project_name",
             target_name="run_settings.target_name",
             dbt_version="run_settings.dbt_version",
-            run_started_at=millis_text(F.col("called_at")),
+            run_started_at=millis_text("called_at"),
             which="run_settings.which",
             full_refresh=F.expr("full_refresh IS TRUE"),
             target_database="target_database",
@@ -112,7 +114,7 @@ def job_started() -> Values:
             warehouse="run_settings.warehouse",
             threads="run_settings.threads",
         ),
-        step_execution_obj=step_payload("JOB_STARTED", event.alone()),
+        step_fields=json_object(current_step=F.lit("JOB_STARTED")),
     )
 
 
@@ -127,52 +129,46 @@ def model_started() -> Values:
     target = {"database": "target_database", "schema": "target_schema", "table": "target_table"}
     full_name = F.expr("concat(target_database, '.', target_schema, '.', target_table)")
     content = record(model="model_name", **load, **target)
-    event = Event("MODEL_START", "called_at", {"query_id": "query_id", "content": content})
     return _opened(
+        Event("MODEL_START", "called_at", {"query_id": "query_id", "content": content}),
         record_type=F.lit("MODEL"),
         model_name=F.col("model_name"),
         execution_type_name=load["execution_type"],
         source_obj=F.to_json(F.map_from_entries(source_entries("depends_on"))),
         destination_obj=json_object(**target, **load, full_name=full_name),
+        destination_table=full_name,
         process_config_obj=json_object(model_name="model_name", **load),
-        step_execution_obj=step_payload(
-            "MODEL_STARTED", event.alone(), model_name="model_name", query_id_start="query_id"
-        ),
+        query_id_start=F.col("query_id"),
+        query_id_end=F.expr("string(null)"),
+        step_fields=_model_step("MODEL_STARTED", query_id_start="query_id"),
         **dict.fromkeys(ROW_COUNTERS, F.expr("0L")),
     )
 
 
 @cache
 def model_completed() -> Values:
-    """SUCCESS, from ``ended_at``, ``end_query_id``, ``model_rows`` and the struct ``counters``."""
+    """SUCCESS, from ``ended_at``, ``end_query_id``, ``built_rows`` and the struct ``counters``."""
     success = F.lit("SUCCESS")
     counters = {name: F.expr(f"coalesce(counters.{name}, 0)") for name in ROW_COUNTERS}
     details = {
         "query_id": "end_query_id",
-        "query_result": record(rows_in_destination="model_rows", execution_status=success),
-        "metrics": record(rows_total="model_rows", **counters),
+        "query_result": record(rows_in_destination="built_rows", execution_status=success),
+        "metrics": record(rows_total="built_rows", **counters),
         "content": record(
             model="model_name",
             status=success,
-            rows_processed="model_rows",
-            destination_table=read_json("destination_obj", "string", "full_name"),
+            rows_processed="built_rows",
+            destination_table="destination_table",
         ),
     }
-    event = Event("MODEL_COMPLETE", "ended_at", details)
-
-    def completed(step: Column) -> Column:
-        return step_payload(
-            "MODEL_COMPLETED",
-            Timeline.of_model(step).including(event),
-            model_name="model_name",
-            query_id_start=step["query_id_start"],
-            query_id_end="end_query_id",
-        )
-
     return _ended(
+        Event("MODEL_COMPLETE", "ended_at", details),
         success,
-        source_data_cnt=F.col("model_rows"),
-        step_execution_obj=rewrite_json("step_execution_obj", STORED_STEP, completed),
+        source_data_cnt=F.col("built_rows"),
+        query_id_end=F.col("end_query_id"),
+        step_fields=_model_step(
+            "MODEL_COMPLETED", query_id_start="query_id_start", query_id_end="end_query_id"
+        ),
         **counters,
     )
 
@@ -182,24 +178,14 @@ def model_failed() -> Values:
     """FAILED, from ``ended_at`` and the result's ``message``."""
     failed, message = F.lit("FAILED"), logged_message("message")
     content = record(model="model_name", status=failed, error=message)
-    event = Event("MODEL_FAILED", "ended_at", {"error_message": message, "content": content})
-
-    def with_failure(step: Column) -> Column:
-        return step_payload(
-            "MODEL_FAILED",
-            Timeline.of_model(step).including(event),
-            model_name="model_name",
-            query_id_start=step["query_id_start"],
-            query_id_end=step["query_id_end"],
-            status=failed,
-        )
-
+    statements = {"query_id_start": "query_id_start", "query_id_end": "query_id_end"}
     return _ended(
+        Event("MODEL_FAILED", "ended_at", {"error_message": message, "content": content}),
         failed,
         error_message_obj=json_object(
             error_type=F.lit("MODEL_EXECUTION_FAILED"), error_message=message, status=failed
         ),
-        step_execution_obj=rewrite_json("step_execution_obj", STORED_STEP, with_failure),
+        step_fields=_model_step("MODEL_FAILED", **statements, status=failed),
     )
 
 
@@ -207,23 +193,18 @@ def model_failed() -> Values:
 def job_closed() -> Values:
     """The job's outcome, from ``ended_at`` and the columns of ``results.status_counts``."""
     status = job_status("error_count")
-    event = Event("JOB_COMPLETE", "ended_at", {"content": record(status=status)})
-
-    def closed(step: Column) -> Column:
-        return step_payload(
-            "JOB_COMPLETED",
-            Timeline.of_job(step).including(event),
+    return _ended(
+        Event("JOB_COMPLETE", "ended_at", {"content": record(status=status)}),
+        status,
+        error_message_obj=F.when(
+            F.expr("error_count > 0"), json_object(error_count="error_count", status=status)
+        ),
+        step_fields=json_object(
+            current_step=F.lit("JOB_COMPLETED"),
             job_status=status,
             total_models="total_count",
             successful_models="success_count",
             failed_models="error_count",
             skipped_models="skip_count",
-        )
-
-    return _ended(
-        status,
-        error_message_obj=F.when(
-            F.expr("error_count > 0"), json_object(error_count="error_count", status=status)
         ),
-        step_execution_obj=rewrite_json("step_execution_obj", STORED_STEP, closed),
     )

@@ -33,14 +33,15 @@ def test_seconds_count_boundaries_while_micros_are_exact(spark):
 
 
 def test_times_in_a_daylight_saving_gap_stay_put(spark):
-    inside, before = times.time_literal(at(1800.9999)), times.time_literal(at(-1))
-    assert evaluate(
-        spark,
-        times.millis_text(inside),
-        times.millis_text(before),
-        times.hour_start(inside),
-        times.seconds_between(before, times.time_literal(at(7200))),
-    ) == ("2025-03-09 02:30:00.999", "2025-03-09 01:59:59.000", at(0), 7201)
+    columns = "a timestamp_ntz, b timestamp_ntz, c timestamp_ntz"
+    moments = frame([(at(1800.9999), at(-1), at(7200.5))], columns)
+    assert moments.select(*map(times.millis_text, "abc")).first() == (
+        "2025-03-09 02:30:00.999",
+        "2025-03-09 01:59:59.000",
+        "2025-03-09 04:00:00.500",
+    )
+    elapsed = times.seconds_between(moments.b, moments.c)
+    assert moments.select(times.hour_start(moments.a), elapsed).first() == (at(0), 7201)
 
 
 def test_a_zoned_time_becomes_utc(spark):
@@ -83,9 +84,9 @@ def test_a_misfit_value_is_null_without_harming_its_neighbours(spark):
 
 
 def test_json_can_be_extended_without_parsing(spark):
-    events = payloads.json_append(payloads.json_array(F.lit('"]"')), F.lit("null"))
     start = payloads.json_object(a=F.lit('é}"'), dropped=F.lit(None).cast("int"))
-    (text,) = evaluate(spark, payloads.json_put(start, events=events, absent=F.lit(None)))
+    extended = payloads.json_put("start", events=F.lit('["]", null]'), absent=F.lit(None))
+    (text,) = spark.range(1).withColumn("start", start).select(extended).first()
     assert json.loads(text) == {"a": 'é}"', "events": ["]", None]}
 
 
