@@ -23,6 +23,9 @@ from martflow.session import checkpoint
 STEP_ROWS_PER_PATH = 4
 MIN_STEP_ROWS = 1_000_000
 
+# Both sides of a step are about the same size, so a broadcast pays only while they are small.
+_MAX_BROADCAST_PATHS = 100_000
+
 
 def shortest_paths(
     edges: DataFrame, scope: Sequence[str] = (), origins: DataFrame | None = None
@@ -124,7 +127,7 @@ def _chain(heads: DataFrame, tails: DataFrame, scope: Sequence[str], tail_count:
     onward = tails.selectExpr(*scope, "origin AS via", "target", "length")
     joined = skew_join(
         heads.selectExpr(*scope, "origin", "target AS via", "length AS head_length"),
-        broadcast_if_small(onward, tail_count),
+        broadcast_if_small(onward, tail_count, _MAX_BROADCAST_PATHS),
         [*scope, "via"],
     )
     return joined.selectExpr(*scope, "origin", "target", "head_length + length AS length")

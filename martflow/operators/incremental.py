@@ -53,17 +53,17 @@ def batch_number(batches: Sequence[Batch], load_time: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def rows_past_cursor(table: Table, rows: DataFrame, cursor: str) -> DataFrame:
-    """The ``rows`` whose ``cursor`` exceeds the table's greatest; all if it is missing or empty.
+def _evaluated(rows: DataFrame, aggregate: Column) -> Column | None:
+    """An aggregate's value as a literal, by which another scan can skip files; ``None`` if null."""
+    result = rows.agg(aggregate.alias("value"))
+    text = result.selectExpr("string(value)").first()[0]
+    return None if text is None else F.lit(text).cast(result.schema["value"].dataType)
 
-    The greatest value becomes a literal, so that the scan of ``rows`` can skip older files.
-    """
-    if not table.exists():
-        return rows
-    newest = table.read_unmerged().agg(F.max(cursor).cast("string")).first()[0]
-    if newest is None:
-        return rows
-    return rows.where(F.col(cursor) > F.lit(newest).cast(rows.schema[cursor].dataType))
+
+def rows_past_cursor(table: Table, rows: DataFrame, cursor: str) -> DataFrame:
+    """The ``rows`` whose ``cursor`` exceeds the table's greatest; all if it is missing or empty."""
+    newest = _evaluated(table.read_unmerged(), F.max(cursor)) if table.exists() else None
+    return rows if newest is None else rows.where(F.col(cursor) > newest)
 
 
 def append_new_rows(table: Table, rows: DataFrame, cursor: str, full_refresh: bool = False) -> None:
@@ -125,17 +125,25 @@ def merge_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: int) -
 
 
 def merge_late_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: int) -> None:
-    """Merge a batch that may hold stale changes: only those that beat the stored row apply."""
+    """Merge a batch that may hold stale changes: only those that beat the stored row apply.
+
+    Only stored rows at least as new as the batch's oldest change can beat one. That filter on the
+    first sort key reaches the scan, so a batch reads back no further than it is late.
+    """
     if rule.delete_when:
         raise ValueError("Deletes need batches in order: a late change would revive a deleted row")
     if table.holds_batch(batch):
         return
-    keys, version = list(rule.natural_keys), F.struct(*rule.sort_keys)
     winners = rule.winners(changes)
     if table.exists():
-        stored = table.read_for(changes.select(*keys)).select(*keys, version.alias("_stored"))
-        is_newer = F.isnull("_stored") | (version > F.col("_stored"))
-        winners = winners.join(stored, keys, "left").where(is_newer).drop("_stored")
+        time, version = rule.sort_keys[0], F.struct(*rule.sort_keys)
+        oldest = _evaluated(changes, F.expr(f"if(count({time}) = count(*), min({time}), null)"))
+        rivals = table.read_unmerged()
+        if oldest is not None:
+            rivals = rivals.where(F.col(time) >= oldest)
+        stored = rivals.select(*rule.natural_keys, version.alias("_stored"))
+        is_stale = version <= F.col("_stored")
+        winners = skew_join(winners, stored, rule.natural_keys, "left_anti", condition=is_stale)
     table.upsert(winners, batch)
 
 

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow frame for broadcast if ``count``, its measured number of rows, allows it.
 
     Adaptive execution also finds small sides, but only after it has begun to shuffle the large one.
     """
-    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def skew_join(

@@ -1,9 +1,9 @@
 """Order-dependent work (numbering, running totals, looking back) for groups of any size.
 
-A window puts a whole group into one task. These operators first look for groups above
-``martflow.maxGroupRows``. Ordinary groups get an ordinary window. Hot groups are cut into ranges of
-their sort order; each range is processed on its own and then corrected by a small summary of the
-ranges before it. Both ways give the same rows.
+A window puts a whole group into one task. These operators first look for groups above the session
+setting ``spark.martflow.maxGroupRows``. Ordinary groups get an ordinary window. Hot groups are cut
+into ranges of their sort order; each range is processed on its own and then corrected by a small
+summary of the ranges before it. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from martflow.operators.joins import skew_join
 from martflow.operators.rows import literal_rows
 from martflow.session import checkpoint
 
-MAX_GROUP_ROWS = "martflow.maxGroupRows"
+MAX_GROUP_ROWS = "spark.martflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # Bounds what is broadcast. Any further group has under 0.01% of the rows and gets a plain window.

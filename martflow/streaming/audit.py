@@ -103,7 +103,10 @@ def stuck_models(calls: DataFrame, location: str, patience: timedelta) -> Feed:
         started = calls_of(batch, "model_start", "model_name").withColumns(
             {"started_at": F.col("called_at"), "deadline": F.col("called_at") + patience}
         )
-        changes = _changed_starts(started, open_starts.read(), spans.read())
+        # The open starts of other runs have been checked against their runs' ends before.
+        ends = spans.read_for(spans.last_written().select("run_id"))
+        clock = spans.read().agg(F.max("last_call")).scalar()
+        changes = _changed_starts(started, open_starts.read(), ends, clock)
         open_starts.upsert(changes, delete_when=F.col("closed"))
 
     def read() -> DataFrame:
@@ -112,7 +115,9 @@ def stuck_models(calls: DataFrame, location: str, patience: timedelta) -> Feed:
     return Feed(calls, location, update, read)
 
 
-def _changed_starts(started: DataFrame, still_open: DataFrame, spans: DataFrame) -> DataFrame:
+def _changed_starts(
+    started: DataFrame, still_open: DataFrame, spans: DataFrame, clock: Column
+) -> DataFrame:
     """The starts whose stored state has to change, with ``closed`` and ``overdue``."""
     starts = (
         union_all([started, still_open])
@@ -122,7 +127,6 @@ def _changed_starts(started: DataFrame, still_open: DataFrame, spans: DataFrame)
     for hook, keys in (("model_end", ["run_id", "model_name"]), ("run_end", ["run_id"])):
         first_ends = calls_of(spans, hook).groupBy(*keys).agg(F.min("first_call").alias(hook))
         starts = skew_join(starts, first_ends, keys, "left")
-    clock = spans.agg(F.max("last_call")).scalar()
     assessed = starts.withColumns(
         {
             "closed": F.expr("(least(model_end, run_end) <= deadline) IS TRUE"),
