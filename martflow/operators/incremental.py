@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import time_sql
 from martflow.operators.joins import skew_join
-from martflow.operators.rows import latest_per_key
+from martflow.operators.rows import latest_per_key, union_all
 from martflow.sources.tables import Table
 
 # Aggregates over a key's content in two states, ``old`` and ``new``, which is null if it is absent.
@@ -166,19 +166,16 @@ def change_counts_by_batch(
     All batches are counted in one pass, without building the states in between: each key is first
     reduced to one change per batch, which is then compared with the key's change before.
     """
-    keys = list(rule.natural_keys)
-    state = F.when(~rule.deletes(), rule.content(changes))
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    per_batch = changes.groupBy(*keys, batch_number(batches, load_time).alias("batch_no")).agg(
-        F.count("*").alias("changes"),
-        F.max_by(F.when(has_key, state), F.struct(*rule.sort_keys)).alias("new"),
-    )
-    old = F.lag("new").over(Window.partitionBy(*keys).orderBy("batch_no"))
+    numbered = changes.withColumn("batch_no", batch_number(batches, load_time))
+    in_turn = Window.partitionBy(*rule.natural_keys).orderBy("batch_no")
     effects = (
-        per_batch.withColumn("old", old)
+        rule.winners(numbered.where("batch_no IS NOT NULL"), per=["batch_no"])
+        .withColumn("new", F.when(~rule.deletes(), rule.content(changes)))
+        .withColumn("old", F.lag("new").over(in_turn))
         .groupBy("batch_no")
-        .agg(F.expr("sum(changes) AS changes"), *map(F.expr, _EFFECTS))
+        .agg(*map(F.expr, _EFFECTS))
     )
+    sizes = numbered.groupBy("batch_no").agg(F.count("*").alias("changes"))
 
     def summary(number: int) -> str:
         def total(value: str, comparison: str) -> str:
@@ -194,4 +191,5 @@ def change_counts_by_batch(
             {total("rows_inserted - rows_deleted", "<=")} AS rows_after)"""
 
     summaries = ", ".join(summary(batch.number) for batch in batches)
-    return effects.selectExpr(f"array({summaries}) AS batches").select(F.inline("batches"))
+    totals = union_all([effects, sizes]).selectExpr(f"array({summaries}) AS batches")
+    return totals.select(F.inline("batches"))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.skew import hot_groups
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -53,14 +55,15 @@ def skew_join(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:
     """A left join for cases in which one key may hold a large share of the *right* rows.
 
-    The right side of an outer join cannot be split, so matches come from an inner join and the
-    unmatched left rows from an anti join against the distinct right keys. ``right_keys`` may give
-    a cheaper frame with the same keys as ``right``.
+    The right side of an outer join cannot be split. So if it has a hot key, matches come from an
+    inner join and the unmatched left rows from an anti join against the distinct right keys.
+    ``sized_by`` may give a cheaper frame than ``right`` in which to look for hot keys.
     """
-    matched_keys = (right if right_keys is None else right_keys).select(*keys).distinct()
-    unmatched = skew_join(left, matched_keys, keys, "left_anti")
+    if hot_groups(right if sized_by is None else sized_by, keys) is None:
+        return skew_join(left, right, keys, "left")
+    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
     return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)

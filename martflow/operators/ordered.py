@@ -14,16 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import skew_join
-from martflow.operators.rows import literal_rows
+from martflow.operators.skew import hot_groups, max_group_rows
 from martflow.session import checkpoint
 
-MAX_GROUP_ROWS = "spark.martflow.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
-
-# Bounds what is broadcast. Any further group has under 0.01% of the rows and gets a plain window.
-_MAX_HOT_GROUPS = 10_000
-_SAMPLED_ROWS_PER_HOT_GROUP = 200
-
 Order = Sequence[Column | str]
 
 
@@ -45,11 +38,12 @@ def scan_in_order(
             table that ``rows`` derives from. It is sampled instead of ``rows`` to find hot groups.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
-    hot = _hot_groups(rows if sized_by is None else sized_by, keys)
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
     rows = rows.withColumns({**totals, **previous})
     scans = _scans(Window.partitionBy(*keys).orderBy(*order), list(totals), list(previous))
     if hot is None:
         return rows.withColumns(scans)
+    # There are at most ``MAX_HOT_GROUPS`` hot keys, however large the input is.
     ordinary, large = (
         skew_join(rows, F.broadcast(hot), keys, how, match_nulls=True)
         for how in ("left_anti", "left_semi")
@@ -101,7 +95,7 @@ def collect_in_order(
     tasks; the last step only chains the pieces into the one result row.
     """
     numbered = number_within(rows, keys, order, "_number", sized_by)
-    piece = F.expr(f"_number div {_max_group_rows(rows)}").alias("_piece")
+    piece = F.expr(f"_number div {max_group_rows(rows.sparkSession)}").alias("_piece")
     pieces = numbered.groupBy(*keys, piece).agg(
         *(_sorted_values("_number", value).alias(name) for name, value in lists.items()),
         *(F.sum(value).alias(name) for name, value in totals.items()),
@@ -132,20 +126,6 @@ def as_of_join(
     return merged.where("_state IS NULL").select(*facts.columns, "_match.*")
 
 
-def _max_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Keys of the groups that look too large for one task. The sample only chooses the plan."""
-    limit = _max_group_rows(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    found = [row.asDict() for row in hot.collect()]
-    return literal_rows(rows.sparkSession, found, hot.drop("count").schema) if found else None
-
-
 def _scans(window: WindowSpec, totals: Sequence[str], previous: Sequence[str]) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,6 @@ from martflow.operators.incremental import MergeRule
 from martflow.operators.joins import fan_out_join, skew_join
 from martflow.operators.ordered import as_of_join
 from martflow.operators.rows import union_all
-from martflow.session import checkpoint
 
 # The later load of an order is the current one. The other columns only settle ties within a load.
 ORDER_VERSIONS = MergeRule(
@@ -66,13 +65,13 @@ def enrich_orders(
     """
     keys = ["customer_id"]
     names = customers.selectExpr(*keys, "concat(first_name, ' ', last_name) AS customer_name")
-    tiers = checkpoint(tier_history.groupBy(*keys, "tier").agg(F.count("*").alias("versions")))
+    tiers = tier_history.groupBy(*keys, "tier").agg(F.count("*").alias("versions"))
     unnamed = skew_join(tiers, names.select(*keys).distinct(), keys, "left_anti")
     profiles = union_all([skew_join(names, tiers, keys, "left"), unnamed])
-    known = names.select(*keys).union(tiers.select(*keys))
+    with_profile = fan_out_join(orders, profiles, keys, sized_by=customers)
     labels = statuses.selectExpr("status_code AS order_status", "status_display_name")
     return (
-        skew_join(fan_out_join(orders, profiles, keys, known), labels, ["order_status"], "left")
+        skew_join(with_profile, labels, ["order_status"], "left")
         .selectExpr("*", "explode(sequence(1, coalesce(versions, 1)))")
         .selectExpr(*ORDER_COLUMNS, "customer_name", "status_display_name", "tier")
         .withColumnRenamed("tier", "historical_tier")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from martflow.operators.ordered import MAX_GROUP_ROWS
+from martflow.operators.skew import MAX_GROUP_ROWS
 from martflow.session import get_session
 from tests.odd_rows import ODD_ROWS
 from tests.support import add_file

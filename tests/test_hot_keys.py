@@ -126,7 +126,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, eager_skew_ha
     assert bag(split) == bag(plain)
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, eager_skew_handling):
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, eager_skew_handling, tiny_groups):
     left, right = frame([(0,), (1,), (4,), (None,)], "key bigint"), skewed(spark)
     joined = fan_out_join(left, right, ["key"])
     assert "skew=true" in executed_plan(joined)

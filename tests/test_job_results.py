@@ -8,12 +8,13 @@ from tests.support import assert_matches_spec
 
 JOBS = all_jobs()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-JOBS_WITH_ORDERED_GROUPS = (
+JOBS_THAT_SPLIT_GROUPS = (
     "snapshot_customer_tiers",
     "orders_with_tier_as_of",
     "build_single_record_log",
     "run_result_summary",
     "job_records",
+    "job_with_models",
     "job_timeline",
     "run_progress",
     "legacy_distinct_sources",
@@ -30,6 +31,6 @@ def test_job_returns_what_its_sql_states(spark, mixed_dir, name):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_ORDERED_GROUPS)
+@pytest.mark.parametrize("name", JOBS_THAT_SPLIT_GROUPS)
 def test_splitting_hot_groups_changes_no_result(spark, mixed_dir, tiny_groups, name):
     assert_matches_spec(JOBS[name], JOBS[name](spark, mixed_dir), mixed_dir)
