@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import time_sql
 from martflow.operators.joins import skew_join
-from martflow.operators.rows import latest_per_key, union_all
+from martflow.operators.rows import as_literal, latest_per_key, union_all
 from martflow.sources.tables import Table
 
 # Aggregates over a key's content in two states, ``old`` and ``new``, which is null if it is absent.
@@ -54,16 +54,9 @@ def batch_number(batches: Sequence[Batch], load_time: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def _evaluated(rows: DataFrame, aggregate: Column) -> Column | None:
-    """An aggregate's value as a literal, by which another scan can skip files; ``None`` if null."""
-    result = rows.agg(aggregate.alias("value"))
-    text = result.selectExpr("string(value)").first()[0]
-    return None if text is None else F.lit(text).cast(result.schema["value"].dataType)
-
-
 def rows_past_cursor(table: Table, rows: DataFrame, cursor: str) -> DataFrame:
     """The ``rows`` whose ``cursor`` exceeds the table's greatest; all if it is missing or empty."""
-    newest = _evaluated(table.read_unmerged(), F.max(cursor)) if table.exists() else None
+    newest = as_literal(table.read_unmerged(), F.max(cursor)) if table.exists() else None
     return rows if newest is None else rows.where(F.col(cursor) > newest)
 
 
@@ -138,7 +131,7 @@ def merge_late_batch(table: Table, changes: DataFrame, rule: MergeRule, batch: i
     winners = rule.winners(changes)
     if table.exists():
         time, version = rule.sort_keys[0], F.struct(*rule.sort_keys)
-        oldest = _evaluated(changes, F.expr(f"if(count({time}) = count(*), min({time}), null)"))
+        oldest = as_literal(changes, F.expr(f"if(count({time}) = count(*), min({time}), null)"))
         rivals = table.read_unmerged()
         if oldest is not None:
             rivals = rivals.where(F.col(time) >= oldest)

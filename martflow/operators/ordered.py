@@ -9,11 +9,13 @@ summary of the ranges before it. Both ways give the same rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import skew_join
+from martflow.operators.rows import sort_into_ranges
 from martflow.operators.skew import hot_groups, max_group_rows
 from martflow.session import checkpoint
 
@@ -39,17 +41,17 @@ def scan_in_order(
     """
     totals, previous = dict(totals or {}), dict(previous or {})
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
-    rows = rows.withColumns({**totals, **previous})
-    scans = _scans(Window.partitionBy(*keys).orderBy(*order), list(totals), list(previous))
+    rows, scan = rows.withColumns({**totals, **previous}), _Scan(list(totals), list(previous))
     if hot is None:
-        return rows.withColumns(scans)
+        return scan.by_window(rows, keys, order)
     # There are at most ``MAX_HOT_GROUPS`` hot keys, however large the input is.
     ordinary, large = (
-        skew_join(rows, F.broadcast(hot), keys, how, match_nulls=True)
+        skew_join(rows, F.broadcast(hot.keys), keys, how, match_nulls=True)
         for how in ("left_anti", "left_semi")
     )
-    return ordinary.withColumns(scans).unionByName(
-        _scan_in_ranges(large, keys, order, list(totals), list(previous))
+    ranges = _range_count(rows.sparkSession, hot.rows)
+    return scan.by_window(ordinary, keys, order).unionByName(
+        scan.by_ranges(large, keys, order, ranges)
     )
 
 
@@ -126,13 +128,55 @@ def as_of_join(
     return merged.where("_state IS NULL").select(*facts.columns, "_match.*")
 
 
-def _scans(window: WindowSpec, totals: Sequence[str], previous: Sequence[str]) -> dict[str, Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.sum(name).over(so_far) for name in totals},
-        **{name: F.last(name, ignorenulls=True).over(before) for name in previous},
-    }
+@dataclass(frozen=True)
+class _Scan:
+    """Replaces the columns ``totals`` by their running sums, and ``previous`` by earlier values."""
+
+    totals: Sequence[str]
+    previous: Sequence[str]
+
+    def by_window(self, rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns(self._over(window, sum_up_to=Window.currentRow))
+
+    def by_ranges(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, count: int
+    ) -> DataFrame:
+        ranges = _freeze_ranges(sort_into_ranges(rows, [*keys, *order], count))
+        range_key = [*keys, "_range"]
+        within = self.by_window(ranges.repartitionById(count, "_range"), range_key, ["_place"])
+        # Ranges are contiguous, so there are fewer of these rows than hot groups plus ranges.
+        carried = F.broadcast(self._carried_into(ranges, keys))
+        corrected = {
+            **{name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in self.totals},
+            **{name: F.coalesce(name, f"_carried.{name}") for name in self.previous},
+        }
+        joined = skew_join(within, carried, range_key, match_nulls=True)
+        return joined.withColumns(corrected).select(*rows.columns)
+
+    def _carried_into(self, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per group and range, the sums and last values of the group's earlier ranges."""
+        last_values = (f"max_by({n}, nvl2({n}, _place, null)) AS {n}" for n in self.previous)
+        summaries = ranges.groupBy(*keys, "_range").agg(
+            *(F.sum(name).alias(name) for name in self.totals), *map(F.expr, last_values)
+        )
+        earlier = self._over(Window.partitionBy(*keys).orderBy("_range"), sum_up_to=-1)
+        carried = F.struct(*self.totals, *self.previous).alias("_carried")
+        return summaries.withColumns(earlier).select(*keys, "_range", carried)
+
+    def _over(self, window: WindowSpec, sum_up_to: int) -> dict[str, Column]:
+        summed = window.rowsBetween(Window.unboundedPreceding, sum_up_to)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {
+            **{name: F.sum(name).over(summed) for name in self.totals},
+            **{name: F.last(name, ignorenulls=True).over(before) for name in self.previous},
+        }
+
+
+def _range_count(spark: SparkSession, rows: int) -> int:
+    """Ranges are sized by rows, not left to Spark's bytes, because copies compress to nothing."""
+    wanted = max(spark.sparkContext.defaultParallelism, rows // max_group_rows(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _freeze_ranges(sorted_rows: DataFrame) -> DataFrame:
@@ -141,47 +185,6 @@ def _freeze_ranges(sorted_rows: DataFrame) -> DataFrame:
     return checkpoint(sorted_rows.withColumns(places))
 
 
-def _scan_in_ranges(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    totals: Sequence[str],
-    previous: Sequence[str],
-) -> DataFrame:
-    # The input partition is the last range key, so that even equal rows can be told apart.
-    ranges = _freeze_ranges(
-        rows.withColumn("_input_partition", F.spark_partition_id())
-        .orderBy(*keys, *order, "_input_partition")
-        .drop("_input_partition")
-    )
-    summaries = ranges.groupBy(*keys, "_range").agg(
-        *(F.sum(name).alias(name) for name in totals),
-        *(F.max_by(name, F.expr(f"nvl2({name}, _place, null)")).alias(name) for name in previous),
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *keys,
-        "_range",
-        F.struct(
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals),
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
-        ).alias("_carried"),
-    )
-    within = Window.partitionBy(*keys, "_range").orderBy("_place")
-    # Ranges are contiguous, so there are fewer summaries than hot groups plus shuffle partitions.
-    joined = skew_join(
-        ranges.withColumns(_scans(within, totals, previous)),
-        F.broadcast(carried),
-        [*keys, "_range"],
-        match_nulls=True,
-    )
-    corrected = {
-        **{name: F.col(name) + F.col(f"_carried.{name}") for name in totals},
-        **{name: F.coalesce(name, f"_carried.{name}") for name in previous},
-    }
-    return joined.withColumns(corrected).select(*rows.columns)
-
-
 def _sorted_values(place: str, value: Column) -> Column:
     entry = F.when(value.isNotNull(), F.struct(place, value.alias("value")))
     return F.sort_array(F.collect_list(entry))["value"]

@@ -1,4 +1,4 @@
-"""Picking one row per key, stacking frames and making small ones."""
+"""Picking one row per key, sorting rows, stacking frames and making small ones."""
 
 from __future__ import annotations
 
@@ -29,6 +29,23 @@ def latest_per_key(
     return first_per_key(rows, keys, [F.desc_nulls_last(key) for key in sort_keys])
 
 
+def sort_into_ranges(
+    rows: DataFrame, order: Sequence[Column | str], count: int | None = None
+) -> DataFrame:
+    """Sort rows into ``count`` partitions of disjoint ranges, or as many as their size calls for.
+
+    Files written from them let a lookup skip all ranges but one. The input partition is the last
+    range key: it lets equal rows span several ranges, and stays the same if a lost task is rerun.
+    """
+    leading = [count] if count else []
+    return (
+        rows.withColumn("_input_partition", F.spark_partition_id())
+        .repartitionByRange(*leading, *order, "_input_partition")
+        .drop("_input_partition")
+        .sortWithinPartitions(*order)
+    )
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -39,3 +56,10 @@ def literal_rows(
 ) -> DataFrame:
     """A frame of a few given rows; missing fields are null. It needs no Python worker to read."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def as_literal(rows: DataFrame, aggregate: Column) -> Column | None:
+    """An aggregate's value as a literal, by which another scan can skip files; ``None`` if null."""
+    result = rows.agg(aggregate.alias("value"))
+    text = result.selectExpr("string(value)").first()[0]
+    return None if text is None else F.lit(text).cast(result.schema["value"].dataType)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,20 @@ MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
 
 
+class HotGroups(NamedTuple):
+    """The ``keys`` of at most ``MAX_HOT_GROUPS`` groups, and an estimate of their ``rows``."""
+
+    keys: DataFrame
+    rows: int
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group is hot, from the session's settings."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of up to ``MAX_HOT_GROUPS`` groups that look hot in a sample; ``None`` if none does.
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups that look hot in a sample of ``rows``; ``None`` if there is none.
 
     The answer only chooses between plans that give the same rows.
     """
@@ -34,4 +42,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     hot = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
     found = [row.asDict() for row in hot.collect()]
-    return literal_rows(spark, found, hot.drop("count").schema) if found else None
+    if not found:
+        return None
+    sampled = sum(group["count"] for group in found)
+    return HotGroups(literal_rows(spark, found, hot.drop("count").schema), int(sampled / fraction))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martflow.functions.payloads import read_json
 from martflow.functions.times import utc_now
+from martflow.operators.rows import sort_into_ranges
 from martflow.plans.audit import calls, hooks, payloads, results, single_record, statements, store
 from martflow.plans.audit.records import (
     ENDED,
@@ -29,7 +30,7 @@ from martflow.sources.catalog import (
     ROW_COUNTERS,
     RUN_RESULTS,
 )
-from martflow.sources.tables import cluster_by, output_table
+from martflow.sources.tables import output_table
 
 _OUTCOME = (ROW_ID, STATUS, "execution_completed_ind", ENDED)
 _RUN_STATE = (
@@ -171,7 +172,7 @@ def log_append_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_latest_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest log row per key, laid out for lookups by run, record type and model."""
-    compacted = cluster_by(store.compact(EXECUTION_LOG.read(spark, data_dir)), LOG_KEY)
+    compacted = sort_into_ranges(store.compact(EXECUTION_LOG.read(spark, data_dir)), LOG_KEY)
     stored = output_table(spark, output_dir, "compacted_log").replace(compacted).read()
     return stored.select(*LOG_KEY, ROW_ID, STATUS, "insert_tmstp", "update_tmstp", "key_rows")
 

@@ -9,9 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators.incremental import MergeRule, append_new_rows, merge_new_rows
+from martflow.operators.rows import sort_into_ranges
 from martflow.session import output_folder
 from martflow.sources.catalog import Source
-from martflow.sources.tables import Table, cluster_by
+from martflow.sources.tables import Table
 
 MATERIALIZATIONS = ("view", "table", "incremental", "ephemeral")
 
@@ -112,7 +113,8 @@ class Project:
         if model.is_stored:
             table = self.table(name)
             if model.materialization == "table":
-                table.replace(cluster_by(rows, model.cluster_by) if model.cluster_by else rows)
+                layout = model.cluster_by
+                table.replace(sort_into_ranges(rows, layout) if layout else rows)
             elif model.merge:
                 merge_new_rows(table, rows, model.cursor, model.merge, full_refresh)
             else:

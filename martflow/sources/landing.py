@@ -50,12 +50,11 @@ def _file_columns(source: Source) -> dict[str, str]:
     return {name: kind for name, kind in source.columns.items() if name != source.loaded_at}
 
 
-def _typed_field(place: int, data_type: str) -> str:
-    field = f"get(fields, {place})"
-    is_value = f"{field} != ''"
-    if data_type in _SPELLING:
-        is_value = f"{field} RLIKE r'{_SPELLING[data_type]}'"
-    return f"if({is_value}, try_cast({field} AS {data_type}), null)"
+def _converts(place: int, data_type: str) -> str:
+    field = f"fields[{place}]"
+    return f"""({field} = '' OR (
+        {field} RLIKE r'{_SPELLING.get(data_type, "")}'
+        AND try_cast({field} AS {data_type}) IS NOT NULL))"""
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def rejection_reason(source: Source) -> Column:
     columns = _file_columns(source)
     cases = [f"WHEN array_size(fields) != {len(columns)} THEN '{WRONG_WIDTH}'"]
     cases += [
-        f"WHEN fields[{place}] != '' AND {_typed_field(place, kind)} IS NULL THEN 'bad {name}'"
+        f"WHEN NOT {_converts(place, kind)} THEN 'bad {name}'"
         for place, (name, kind) in enumerate(columns.items())
         if kind != "string"
     ]
@@ -135,7 +134,7 @@ class RawTable:
 
     def _append(self, lines: DataFrame, loaded_at: Column | None) -> RawTable:
         columns = {
-            name: F.expr(f"if(reason IS NULL, {_typed_field(place, kind)}, null)")
+            name: F.expr(f"nullif(if(reason IS NULL, get(fields, {place}), ''), '')").try_cast(kind)
             for place, (name, kind) in enumerate(_file_columns(self.source).items())
         }
         if self.source.loaded_at:

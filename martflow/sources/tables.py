@@ -247,17 +247,3 @@ def output_table(
 ) -> Table:
     """The table ``name`` in ``output_dir``, or in a new shared folder if that is ``None``."""
     return Table(spark, f"{output_folder(spark, output_dir)}/{name}", schema, keys)
-
-
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows into sorted key ranges, so that Parquet statistics let a lookup skip files.
-
-    The input partition is the last range key: it lets a hot key span several files, and it stays
-    the same when a lost task is run again.
-    """
-    return (
-        rows.withColumn("_input_partition", F.spark_partition_id())
-        .repartitionByRange(*keys, "_input_partition")
-        .drop("_input_partition")
-        .sortWithinPartitions(*keys)
-    )

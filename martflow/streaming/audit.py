@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import hour_start, seconds_between
 from martflow.operators.joins import skew_join
-from martflow.operators.rows import union_all
-from martflow.plans.audit.calls import calls_of, once_each
+from martflow.operators.rows import as_literal, union_all
+from martflow.plans.audit.calls import calls_of
 from martflow.plans.audit.hooks import run_ends
 from martflow.plans.audit.records import ENDED, LOG_KEY, RUN, STARTED, STATUS, run_key
 from martflow.session import checkpoint
@@ -137,21 +137,37 @@ def _changed_starts(
 
 
 def hourly_activity(calls: DataFrame, location: str) -> Feed:
-    """Keep the runs, model starts, completions and rows built per project and clock hour."""
-    counted = calls.select("call_id", "project_name", "called_at", "hook", "model_rows")
-    hours = (
-        once_each(counted)
-        .groupBy("project_name", hour_start(F.col("called_at")).alias("hour_start"))
-        .agg(
+    """Keep the runs, model starts, completions and rows built per project and clock hour.
+
+    A call may come again at any later time, so every call is remembered in ``counted_calls``, and
+    the hours that a batch touches are counted afresh from there. Unlike a streaming
+    ``dropDuplicates`` that needs no ever-growing state, and it reduces copies before the shuffle.
+    """
+    spark, keys = calls.sparkSession, ["project_name", "hour_start"]
+    slim = calls.withColumn("hour_start", hour_start(F.col("called_at"))).select(
+        *keys, "call_id", "hook", "model_rows"
+    )
+
+    def count(some_calls: DataFrame) -> DataFrame:
+        return some_calls.groupBy(*keys).agg(
             F.expr("count_if(hook = 'run_start') AS runs_started"),
             F.expr("count_if(hook = 'model_start') AS models_started"),
             F.expr("count_if(hook = 'model_end') AS models_completed"),
             F.expr("coalesce(sum(if(hook = 'model_end', model_rows, null)), 0) AS rows_built"),
         )
-    )
-    table = Table(calls.sparkSession, location, hours.schema, keys=["project_name", "hour_start"])
 
-    def update(changed: DataFrame, _: int) -> None:
-        table.upsert(changed)
+    counted = Table(spark, f"{location}/counted_calls", slim.schema)
+    hours = Table(spark, f"{location}/hours", count(slim).schema, keys=keys)
 
-    return Feed(hours, location, update, table.read)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if not counted.holds_batch(batch_id):
+            counted.append(batch.distinct(), batch_id)
+        affected = counted.last_written()
+        if hours.exists():
+            touched = affected.select(*keys).distinct()
+            is_recent = F.col("hour_start") >= as_literal(affected, F.min("hour_start"))
+            recent = counted.read_for(touched).where(is_recent)
+            affected = skew_join(recent, touched, keys, "left_semi").distinct()
+        hours.upsert(count(affected))
+
+    return Feed(slim, location, update, hours.read)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow import session
+from martflow.operators.rows import sort_into_ranges
 from martflow.operators.updates import update_from, update_where
 from martflow.sources import tables
-from martflow.sources.tables import Table, cluster_by
+from martflow.sources.tables import Table
 from tests.support import bag, data_files, frame
 
 SCHEMA = "id bigint, name string"
@@ -99,7 +100,7 @@ def test_a_published_table_can_be_queried_by_name(spark, table):
 def test_clustering_gives_disjoint_sorted_files_and_splits_a_hot_key(spark, table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     skewed = spark.range(8000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, hash(id)) AS id")
-    table.replace(cluster_by(skewed, ["id"]))
+    table.replace(sort_into_ranges(skewed, ["id"]))
     files = sorted(pq.read_table(path)["id"].to_pylist() for path in data_files(table.location))
     in_file_order = [value for file in files for value in file]
     assert in_file_order == sorted(in_file_order)
