@@ -2,8 +2,8 @@
 
 Both searches join the paths found so far with themselves, which doubles the depth covered at each
 step. Before every such step they count the rows that the join would produce. Once hubs make that
-too many, they advance by a shorter stride instead. Either way the result is exact.
-Each step is checkpointed, which keeps plans short and limits what a lost executor costs.
+too many, they advance by a shorter stride instead. Either way the result is exact. Each step is
+checkpointed, which keeps plans short and limits what a lost executor costs.
 
 ``scope`` names columns that split the input into independent graphs, such as one per run.
 """
@@ -11,6 +11,7 @@ Each step is checkpointed, which keeps plans short and limits what a lost execut
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,27 +40,20 @@ def shortest_paths(
     A node is never its own target.
     """
     direct = edges.where("origin != target").select(*scope, "origin", "target").distinct()
-    # ``paths`` is complete up to ``depth`` edges. ``tails`` continues them: it has the paths from
-    # all nodes, up to ``tail_depth`` edges. The two are the same until the origins are narrowed.
-    paths = tails = checkpoint(direct.selectExpr("*", "1L AS length"))
-    depth = tail_depth = 1
-    while True:
-        # Any longer shortest path begins with a shortest path of exactly ``depth`` edges.
-        heads = paths.where(f"length = {depth}")
-        size = _measure(heads, tails, scope)
-        if origins is not None and paths is tails and not 0 < size.chained <= size.budget:
-            paths = skew_join(paths, origins, [*scope, "origin"], "left_semi")
-            if size.chained:
-                continue
-        if not size.chained:
-            return paths.withColumnRenamed("length", "hops")
+    search = _Search(checkpoint(direct.selectExpr("*", "1L AS length")), 1, scope)
+    size = search.measure(search.paths)
+    while 0 < size.chained <= size.budget:
+        search = search.extend(search.paths, search.depth, size)
+        size = search.measure(search.paths)
+
+    # From here on, the paths found from all nodes only serve to continue the wanted ones.
+    tails, tail_depth = search.paths, search.depth
+    if origins is not None:
+        search = replace(search, paths=skew_join(tails, origins, [*scope, "origin"], "left_semi"))
+    while size.chained and (size := search.measure(tails)).chained:
         stride = max(1, int(tail_depth * min(1, size.budget / size.chained)))
-        longer = _chain(heads, tails.where(f"length <= {stride}"), scope, size.tails)
-        extended = checkpoint(_best(paths.union(longer.where("origin != target")), scope, F.min))
-        depth += stride
-        if paths is tails:
-            tails, tail_depth = extended, depth
-        paths = extended
+        search = search.extend(tails, stride, size)
+    return search.paths.withColumnRenamed("length", "hops")
 
 
 def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -108,6 +102,28 @@ class _StepSize(NamedTuple):
         return max(MIN_STEP_ROWS, STEP_ROWS_PER_PATH * self.tails)
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Shortest ``paths``, complete up to ``depth`` edges."""
+
+    paths: DataFrame
+    depth: int
+    scope: Sequence[str]
+
+    def frontier(self) -> DataFrame:
+        """The paths of full depth; any longer shortest path begins with one of them."""
+        return self.paths.where(f"length = {self.depth}")
+
+    def measure(self, tails: DataFrame) -> _StepSize:
+        return _measure(self.frontier(), tails, self.scope)
+
+    def extend(self, tails: DataFrame, stride: int, size: _StepSize) -> _Search:
+        """Go ``stride`` edges further; ``tails`` has every node's paths of up to that length."""
+        longer = _chain(self.frontier(), tails.where(f"length <= {stride}"), self.scope, size.tails)
+        known = self.paths.union(longer.where("origin != target"))
+        return _Search(checkpoint(_best(known, self.scope, F.min)), self.depth + stride, self.scope)
+
+
 def _measure(heads: DataFrame, tails: DataFrame, scope: Sequence[str]) -> _StepSize:
     """Work out from the node degrees, without joining, how many rows :func:`_chain` would give."""
     ends = tails.selectExpr(*scope, "origin AS node", "'tail' AS end").union(

@@ -178,6 +178,12 @@ def compute_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_all(hours, [F.desc("start_time"), "warehouse_name"], "list_position")
 
 
+def model_statement_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each model's statement time into compilation and execution."""
+    history, calls = QUERY_HISTORY.read(spark, data_dir), HOOK_CALLS.read(spark, data_dir)
+    return usage.statement_times(history, calls)
+
+
 def model_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the billed credits to models, to other statements and to idle time."""
     inputs = (WAREHOUSE_METERING, QUERY_HISTORY, HOOK_CALLS)

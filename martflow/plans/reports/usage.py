@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.times import epoch_micros
+from martflow.functions.times import epoch_micros, micros_between
 from martflow.operators.joins import skew_join
 from martflow.plans.audit.calls import calls_of
 from martflow.plans.audit.statements import latest_attempts
@@ -28,6 +28,26 @@ def recent_statements(history: DataFrame, count: int) -> DataFrame:
     )
 
 
+def statement_times(history: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per model and warehouse, the seconds that its statements spent compiling and running.
+
+    A model that mostly compiles gains nothing from a larger warehouse.
+    """
+    elapsed = micros_between(F.col("start_time"), F.col("end_time"))
+    compiling = F.least(F.expr("coalesce(compilation_ms, 0) * 1000"), elapsed)
+    return (
+        _owned_statements(history, calls)
+        .where("node_id IS NOT NULL AND end_time > start_time")
+        .groupBy("node_id", "warehouse_name")
+        .agg(
+            F.count("*").alias("statements"),
+            (F.sum(compiling) / 1e6).alias("compile_seconds"),
+            (F.sum(elapsed - compiling) / 1e6).alias("execute_seconds"),
+            (F.sum(compiling) / F.sum(elapsed)).alias("compile_share"),
+        )
+    )
+
+
 def attribute_credits(metering: DataFrame, history: DataFrame, calls: DataFrame) -> DataFrame:
     """Share each billed period's credits among its statements, by the time each ran within it.
 
@@ -40,8 +60,18 @@ def attribute_credits(metering: DataFrame, history: DataFrame, calls: DataFrame)
         epoch_micros(F.col("end_time")).alias("billed_to"),
         F.expr("double(coalesce(credits_used, 0)) AS credits"),
     )
+    statements = (
+        _owned_statements(history, calls)
+        .where("end_time > start_time")
+        .select(
+            "warehouse_name",
+            "node_id",
+            epoch_micros(F.col("start_time")).alias("ran_from"),
+            epoch_micros(F.col("end_time")).alias("ran_to"),
+        )
+    )
     used = checkpoint(
-        _overlaps(_statements(history, calls), periods)
+        _overlaps(statements, periods)
         .groupBy(*_METER, "credits", "node_id")
         .agg(F.sum("micros").alias("micros"))
     )
@@ -63,24 +93,14 @@ def attribute_credits(metering: DataFrame, history: DataFrame, calls: DataFrame)
     )
 
 
-def _statements(history: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each statement's warehouse and interval, and the node whose model-end call names it last."""
+def _owned_statements(history: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per statement, with the ``node_id`` of the last model-end call that names it."""
     owners = (
         calls_of(calls, "model_end", "query_id", "node_id")
         .groupBy("query_id")
         .agg(F.max_by("node_id", "call_id").alias("node_id"))
     )
-    return (
-        latest_attempts(history)
-        .where("end_time > start_time")
-        .join(owners, "query_id", "left")
-        .select(
-            "warehouse_name",
-            "node_id",
-            epoch_micros(F.col("start_time")).alias("ran_from"),
-            epoch_micros(F.col("end_time")).alias("ran_to"),
-        )
-    )
+    return latest_attempts(history).join(owners, "query_id", "left")
 
 
 def _overlaps(statements: DataFrame, periods: DataFrame) -> DataFrame:

@@ -74,6 +74,11 @@ def fct_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return shop_project(spark, data_dir, output_dir).build("fct_orders")
 
 
+def settled_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum each order's payments by outcome, counting every payment once, in its latest state."""
+    return marts.settled_order_totals(_payments(spark, data_dir))
+
+
 def customer_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -134,6 +139,12 @@ def snapshot_customer_tiers(
     return snapshots.update_snapshot(location, extracts, **_TIER_SNAPSHOT)
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from which load to which each order had each status."""
+    orders = _orders(spark, data_dir)
+    return snapshots.versions(orders, ["order_id"], ["order_status"], ORDERS.loaded_at)
+
+
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add customer name, status label and every historical tier to the orders."""
     return marts.enrich_orders(

@@ -10,14 +10,27 @@ from martflow.operators.joins import fan_out_join, skew_join
 from martflow.operators.ordered import as_of_join
 from martflow.operators.rows import union_all
 
-# The later load of an order is the current one. The other columns only settle ties within a load.
+# The later load of an order or payment is the current one. The other columns only settle ties.
 ORDER_VERSIONS = MergeRule(
     natural_keys=["order_id"],
     sort_keys=["_etl_loaded_at", "order_status", "customer_id", "order_date"],
     untracked=["_etl_loaded_at"],
 )
+PAYMENT_VERSIONS = MergeRule(
+    natural_keys=["payment_id"],
+    sort_keys=[
+        "_batched_at",
+        "payment_status",
+        "amount",
+        "order_id",
+        "payment_method",
+        "created_at",
+    ],
+)
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
 
+_PAYMENT_TOTALS = {"success": "paid", "refund": "refunded", "pending": "pending", "fail": "failed"}
+
 
 def customer_orders(orders: DataFrame) -> DataFrame:
     """Per customer: first and latest order date, and the number of order rows that have an id."""
@@ -42,6 +55,19 @@ def order_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(F.sum("amount").alias("amount"))
 
 
+def settled_order_totals(payments: DataFrame) -> DataFrame:
+    """Per order, the cents paid, refunded, pending and failed, by each payment's latest state.
+
+    :func:`order_totals` sums every loaded row, so it counts a settled payment as pending too.
+    """
+    sums = (
+        F.expr(f"coalesce(sum(amount) FILTER (WHERE payment_status = '{status}'), 0) AS {name}")
+        for status, name in _PAYMENT_TOTALS.items()
+    )
+    totals = PAYMENT_VERSIONS.winners(payments).groupBy("order_id").agg(*sums)
+    return totals.withColumn("net_amount", F.expr("paid + refunded"))
+
+
 def fct_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The current version of each order with the cents paid for it, 0 if there are none."""
     current = ORDER_VERSIONS.winners(orders).select(*ORDER_COLUMNS)

@@ -8,11 +8,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.sources.files import total_bytes
+from martflow.sources.files import scan_bytes
 
 _SPLIT_BYTES = 128 << 20
 
@@ -67,10 +66,9 @@ class Source:
         A table smaller than one scan split may be a single row group, which one core would have to
         work through alone. Only such a table is repartitioned.
         """
-        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
-        paths = rows.inputFiles()
-        if len(paths) < cores and total_bytes(spark, map(unquote, paths)) < _SPLIT_BYTES:
-            return rows.repartition(cores)
+        rows = self.read(spark, data_dir)
+        if scan_bytes(rows) < _SPLIT_BYTES:
+            return rows.repartition(spark.sparkContext.defaultParallelism)
         return rows
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 32 << 30) -> DataFrame:

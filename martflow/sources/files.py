@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -26,3 +26,8 @@ def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
         path.getFileSystem(settings).getContentSummary(path).getLength()
         for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths)
     )
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, from the listing that Spark has already made."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())

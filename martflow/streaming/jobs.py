@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.plans.shop import staging
+from martflow.plans.shop import marts, staging
 from martflow.session import output_folder
 from martflow.sources.catalog import (
     CUSTOMERS,
@@ -37,7 +37,7 @@ def stream_merge_payments(
     """Keep a table of each payment's latest state."""
     changes = staging.payments(PAYMENTS.stream(spark, data_dir)).drop("amount_dollars")
     location = f"{output_folder(spark, output_dir)}/current_payments"
-    return shop.latest_versions(changes, location, shop.PAYMENT_VERSIONS).catch_up()
+    return shop.latest_versions(changes, location, marts.PAYMENT_VERSIONS).catch_up()
 
 
 def stream_dim_customers(

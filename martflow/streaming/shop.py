@@ -15,19 +15,6 @@ from martflow.sources.landing import RawTable
 from martflow.sources.tables import Table
 from martflow.streaming.feed import Feed
 
-# The later load of a payment is the current one. The other columns only settle ties within a load.
-PAYMENT_VERSIONS = MergeRule(
-    natural_keys=["payment_id"],
-    sort_keys=[
-        "_batched_at",
-        "payment_status",
-        "amount",
-        "order_id",
-        "payment_method",
-        "created_at",
-    ],
-)
-
 
 def landed_files(files: DataFrame, folder: str, source: Source) -> Feed:
     """Load the files of ``source`` as they arrive, stamped with their arrival time.
