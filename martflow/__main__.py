@@ -6,10 +6,12 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from martflow.functions.times import utc_now
 from martflow.plans.quality.suite import all_passed
 from martflow.session import checkpoint, get_session
 
@@ -51,13 +53,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("data_dir", help="the folder that holds the source tables")
     parser.add_argument("--output-dir", help="where the job keeps its tables")
     parser.add_argument("--run-id", help="the run to log or to report on")
+    parser.add_argument(
+        "--at",
+        type=datetime.fromisoformat,
+        default=utc_now(),
+        help="the time of a load or freshness check, in UTC (default: now)",
+    )
     parser.add_argument("--save", help="write the result to this new Parquet folder")
     options = parser.parse_args(arguments)
 
     job = jobs[options.job]
     given = {name: value for name in ("output_dir", "run_id") if (value := getattr(options, name))}
-    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters.keys()
+    if unknown := given.keys() - accepted:
         parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
+    given |= dict.fromkeys(accepted & {"loaded_at", "checked_at"}, options.at)
 
     result, exit_code = job(get_session(), options.data_dir, **given), 0
     if options.job == "data_test_suite":

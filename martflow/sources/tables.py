@@ -150,7 +150,10 @@ class Table:
         (commit,) = self._live_commits()
         if namespace := name.rpartition(".")[0]:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS FROM parquet.`{self._path(commit)}`")
+        # The casts shed column metadata, with which Spark rejects a renamed aggregate in a view.
+        columns = ", ".join(f"`{col}`::{kind} AS `{col}`" for col, kind in self.read().dtypes)
+        query = f"SELECT {columns} FROM parquet.`{self._path(commit)}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def obsolete_folders(self) -> list[str]:
         """Folders older than the current version, which a retention job may remove."""

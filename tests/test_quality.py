@@ -42,6 +42,13 @@ def test_the_exit_code_is_the_overall_verdict(spark, clean_dir, odd_dir, monkeyp
     assert command_line.main(["data_test_suite", odd_dir]) == 1
 
 
+def test_the_command_line_passes_on_the_check_time(spark, clean_dir, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda: spark)
+    report = f"{clean_dir}/report"
+    command_line.main(["source_freshness", clean_dir, "--at", str(at(60)), "--save", report])
+    assert bag(spark.read.parquet(report).select("age_seconds")) == bag([(60,), (None,)])
+
+
 @pytest.mark.parametrize(
     ("age", "status"),
     [(-5, "pass"), (21600, "pass"), (21601, "warn"), (43200, "warn"), (43201, "error")],

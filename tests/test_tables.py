@@ -95,6 +95,9 @@ def test_unset_and_added_columns_read_as_null(spark, table):
 def test_a_published_table_can_be_queried_by_name(spark, table):
     table.replace(rows((1, "a"))).upsert(rows((1, "b"))).publish("analytics.names")
     assert bag(spark.sql("SELECT * FROM analytics.names")) == bag([(1, "b")])
+    renamed_aggregate = table.read().agg({"id": "sum"}).toDF("total")
+    Table(spark, f"{table.location}_total").replace(renamed_aggregate).publish("analytics.names")
+    assert bag(spark.sql("SELECT total FROM analytics.names")) == bag([(1,)])
 
 
 def test_clustering_gives_disjoint_sorted_files_and_splits_a_hot_key(spark, table, configure):
