@@ -96,14 +96,14 @@ def collect_in_order(
     Null values are left out of the arrays. A hot group is sorted and packed in pieces by many
     tasks; the last step only chains the pieces into the one result row.
     """
-    numbered = number_within(rows, keys, order, "_number", sized_by)
+    numbered = number_within(rows.withColumns(dict(lists)), keys, order, "_number", sized_by)
     piece = F.expr(f"_number div {max_group_rows(rows.sparkSession)}").alias("_piece")
     pieces = numbered.groupBy(*keys, piece).agg(
-        *(_sorted_values("_number", value).alias(name) for name, value in lists.items()),
+        *(_sorted_values(name, "_number").alias(name) for name in lists),
         *(F.sum(value).alias(name) for name, value in totals.items()),
     )
     return pieces.groupBy(*keys).agg(
-        *(F.flatten(_sorted_values("_piece", F.col(name))).alias(name) for name in lists),
+        *(F.flatten(_sorted_values(name, "_piece")).alias(name) for name in lists),
         *(F.sum(name).alias(name) for name in totals),
     )
 
@@ -185,6 +185,7 @@ def _freeze_ranges(sorted_rows: DataFrame) -> DataFrame:
     return checkpoint(sorted_rows.withColumns(places))
 
 
-def _sorted_values(place: str, value: Column) -> Column:
-    entry = F.when(value.isNotNull(), F.struct(place, value.alias("value")))
-    return F.sort_array(F.collect_list(entry))["value"]
+def _sorted_values(column: str, place: str) -> Column:
+    """Aggregate the non-null values of ``column``, of any type, in the order of ``place``."""
+    entries = f"collect_list(nvl2({column}, struct({place} AS place, {column} AS value), null))"
+    return F.expr(f"array_sort({entries}, (a, b) -> int(sign(a.place - b.place))).value")

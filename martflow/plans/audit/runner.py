@@ -4,32 +4,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martflow.functions.times import utc_now
 from martflow.operators.incremental import change_counts
-from martflow.operators.rows import literal_rows, union_all
-from martflow.plans.audit import values
 from martflow.plans.audit.records import RUN, RUN_PREFIX, STATUS, newest_models
 from martflow.plans.audit.store import AuditLog
-from martflow.plans.audit.timeline import pack
+from martflow.plans.audit.trail import Build, Trail
 from martflow.plans.project import Model, Project
-from martflow.sources.catalog import HOOK_CALLS, ROW_COUNTERS, Source
 
 logger = logging.getLogger(__name__)
 
-# A start call together with everything that the end hooks read.
-_CALL_AND_OUTCOME = f"""{HOOK_CALLS.schema}, {RUN} string,
-    ended_at timestamp_ntz, end_query_id string, built_rows bigint, message string,
-    counters struct<{", ".join(f"{name}:bigint" for name in ROW_COUNTERS)}>,
-    total_count bigint, success_count bigint, error_count bigint, skip_count bigint"""
-
 
 def run_models(
     project: Project,
@@ -47,7 +33,8 @@ def run_models(
     unknown = set(only or ()) - set(project.models)
     if unknown:
         raise ValueError(f"Project {project.name} has no models {sorted(unknown)}")
-    trail = _Trail(project, log, run_id, full_refresh)
+    trail = Trail(project, log, run_id, full_refresh)
+    trail.open_job()
     results: dict[str, str] = {}
     try:
         for model in project.models.values():
@@ -56,16 +43,17 @@ def run_models(
             if _is_blocked(project, model, results):
                 results[model.name] = "skipped"
                 continue
+            # Until the build is done it counts as an error, so that an interrupt fails the job.
             results[model.name] = "error"
-            start = trail.open_model(model)
+            trail.open_model(model)
             try:
-                outcome = _audited_build(project, model, full_refresh)
+                build = _audited_build(project, model, full_refresh)
             except Exception as error:
                 logger.error("Model %s failed in run %s: %s", model.name, run_id, error)
-                trail.fail_model(start, str(error))
+                trail.fail_model(model, str(error))
             else:
                 results[model.name] = "success"
-                trail.complete_model(start, outcome)
+                trail.complete_model(model, build)
     finally:
         trail.close_job(results)
     return results
@@ -97,7 +85,7 @@ def _is_blocked(project: Project, model: Model, results: Mapping[str, str]) -> b
     )
 
 
-def _audited_build(project: Project, model: Model, full_refresh: bool) -> dict[str, object]:
+def _audited_build(project: Project, model: Model, full_refresh: bool) -> Build:
     """Build a model under a new statement id, which also tags its jobs in Spark's event log."""
     statement_id = str(uuid.uuid4())
     project.spark.addTag(statement_id)
@@ -105,8 +93,7 @@ def _audited_build(project: Project, model: Model, full_refresh: bool) -> dict[s
         size, counters = _build_and_count(project, model, full_refresh)
     finally:
         project.spark.removeTag(statement_id)
-    counters["rows_produced"] = sum(counters.values())
-    return {"end_query_id": statement_id, "built_rows": size, "counters": counters}
+    return Build(statement_id, size, {**counters, "rows_produced": sum(counters.values())})
 
 
 def _build_and_count(
@@ -126,95 +113,3 @@ def _build_and_count(
         return size, {"rows_inserted": table.last_written().count()}
     changes = change_counts(table.last_displaced(), table.last_written(), model.merge)
     return size, changes.drop("rows_before", "rows_after").first().asDict()
-
-
-class _Trail:
-    """Writes one run's log rows. Rows with no work between them share a write."""
-
-    def __init__(self, project: Project, log: AuditLog, run_id: str, full_refresh: bool) -> None:
-        self._project = project
-        self._log = log
-        self._schema = StructType.fromDDL(_CALL_AND_OUTCOME)
-        self._run = {
-            "run_id": run_id,
-            RUN: RUN_PREFIX + run_id,
-            "project_name": project.name,
-            "full_refresh": full_refresh,
-            "target_database": project.spark.catalog.currentCatalog(),
-            "target_schema": project.name,
-        }
-        self._pending: dict[str | None, DataFrame] = {}
-        self._clock = datetime.min
-        self._last_statement = None
-        self._total_rows = None
-        settings = {
-            "target_name": project.folder,
-            "which": "run",
-            "warehouse": project.spark.conf.get("spark.app.id"),
-            "threads": 1,
-        }
-        self._job_start = self._call(run_settings=settings)
-        self._record(self._job_start, values.job_started())
-
-    def open_model(self, model: Model) -> dict[str, object]:
-        start = self._call(
-            model_name=model.name,
-            target_table=model.name,
-            materialization=model.materialization,
-            depends_on=[self._node_id(parent) for parent in model.parents],
-            query_id=self._last_statement,
-        )
-        self._record(start, values.model_started())
-        self._flush()
-        return start
-
-    def complete_model(self, start: dict[str, object], outcome: dict[str, object]) -> None:
-        self._last_statement = outcome["end_query_id"]
-        if outcome["built_rows"] is not None:
-            self._total_rows = (self._total_rows or 0) + outcome["built_rows"]
-        ended = {**start, **outcome, "ended_at": self._now()}
-        self._record(ended, values.model_started(), values.model_completed())
-
-    def fail_model(self, start: dict[str, object], message: str) -> None:
-        ended = {**start, "message": message, "ended_at": self._now()}
-        self._record(ended, values.model_started(), values.model_failed())
-
-    def close_job(self, results: Mapping[str, str]) -> None:
-        tally = Counter(results.values())
-        ended = {
-            **self._job_start,
-            "ended_at": self._now(),
-            "built_rows": self._total_rows,
-            "total_count": len(results),
-            "success_count": tally["success"],
-            "error_count": tally["error"],
-            "skip_count": tally["skipped"],
-        }
-        closed = {**values.job_closed(), "source_data_cnt": F.col("built_rows")}
-        self._record(ended, values.job_started(), closed)
-        self._flush()
-
-    def _now(self) -> datetime:
-        """The clock, made strictly rising so that the order of the rows is never in doubt."""
-        self._clock = max(utc_now(), self._clock + timedelta(microseconds=1))
-        return self._clock
-
-    def _call(self, **fields: object) -> dict[str, object]:
-        now = self._now()
-        call_id = (now - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-        return {**self._run, "call_id": call_id, "called_at": now, **fields}
-
-    def _node_id(self, parent: Source | str) -> str:
-        if isinstance(parent, Source):
-            return f"source.{self._project.name}.{parent.name}"
-        return f"model.{self._project.name}.{parent}"
-
-    def _record(self, fields: Mapping[str, object], *steps: values.Values) -> None:
-        row = literal_rows(self._project.spark, [fields], self._schema)
-        for step in steps:
-            row = row.withColumns(step)
-        self._pending[fields.get("model_name")] = pack(row)
-
-    def _flush(self) -> None:
-        self._log.table.upsert(union_all(self._pending.values()).coalesce(1))
-        self._pending.clear()

@@ -49,7 +49,7 @@ def single_records(log: DataFrame, results: DataFrame) -> DataFrame:
         duration_seconds="processing_time_sec",
         error=read_json("error_message_obj", "string", "error_message"),
     )
-    sources = F.coalesce(F.map_entries(read_json("source_obj", SOURCE_ENTRIES)), F.array())
+    sources = F.coalesce(read_json("source_obj", SOURCE_ENTRIES), F.create_map())
     nested = collect_in_order(
         models,
         [RUN],
@@ -76,9 +76,7 @@ def single_records(log: DataFrame, results: DataFrame) -> DataFrame:
         "execution_type_name",
         STARTED,
         ENDED,
-        """transform_values(
-            map_from_entries(sources), (model, entries) -> map_from_entries(entries)
-        ) AS sources_by_model""",
+        "map_from_entries(sources) AS sources_by_model",
         f"""struct(
             if({STATUS} = 'RUNNING', 'RUNNING', 'JOB_COMPLETED') AS current_step,
             struct(bigint(size(models)) AS total, success, failed AS error, running) AS summary,

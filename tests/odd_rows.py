@@ -229,6 +229,8 @@ EXECUTION_LOG = [
         destination_obj='{"table": "t"} trailing',
     ),
     log_row("stored", "MODEL", None, "FAILED", 4, execution_end_tmstp=at(3), error_message_obj=""),
+    log_row("same_key", "JOB", None, "SUCCESS", 4),
+    log_row("same_key", "MODEL", "a", "SUCCESS", 4, source_obj='{"source_1": {}, "source_1": {}}'),
     log_row("no_job", "MODEL", "a", "FAILED", 5, error_message_obj={"error_message": 'a\n"b"'}),
     log_row("no_models", "JOB", None, "SUCCESS", 6, source_obj=" 1 ", destination_obj="{'a': 1}"),
     log_row("blank_type", "", "a", "SUCCESS", 7),

@@ -161,6 +161,7 @@ def test_an_import_stores_typed_payloads_and_quarantines_invalid_ones(spark, odd
 def test_single_records_can_be_read_by_the_legacy_reports(spark, odd_dir, tmp_path):
     jobs.build_single_record_log(spark, odd_dir, str(tmp_path))
     records = payloads.encode(output_table(spark, str(tmp_path), "single_record_log").read())
+    records = narrow_to(records, "stored")
     assert bag(legacy.model_details(records).select("model_no", "model_name", "start_time")) == bag(
         [
             (1, "twice", at(1.9)),
