@@ -25,7 +25,11 @@ _EFFECTS = (
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows loaded from ``start`` up to but excluding ``end``; ``None`` leaves a side open."""
+    """The rows loaded from ``start`` up to but excluding ``end``; ``None`` leaves a side open.
+
+    A finished batch is never read again. So an open end suits a backfill, while a table that is to
+    be kept current needs closed batches with rising numbers, such as one per day.
+    """
 
     number: int
     start: datetime | None

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark remove its own checkpoints once nothing refers to them, as long streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams drop no late row, so their state grows with the keys and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,6 +7,9 @@ not used because it gives no line numbers and is more lenient about numbers and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from martflow.sources.tables import Table
 
 WRONG_WIDTH = "wrong field count"
 LINES_PER_BLOCK = 5_000
+FILES_PER_WRITE = 20_000
 
 # The spelling that a non-empty field must have before it is cast. There is no year 0000.
 _SPELLING = {
@@ -46,6 +50,18 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_lines(text: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """The lines of some files of a text scan. A large file is read by many tasks at once."""
+    listed = ", ".join(f'"{uri}"' for uri in uris)
+    lines = text.where(f"_metadata.file_path IN ({listed})").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place",
+        r"regexp_replace(value, r'\r\z', '') AS line",
+    )
+    return number_within(lines, ["file_path"], ["file_block_start", "place"], "line_no")
+
+
 def _file_columns(source: Source) -> dict[str, str]:
     return {name: kind for name, kind in source.columns.items() if name != source.loaded_at}
 
@@ -113,16 +129,16 @@ class RawTable:
         return self._append(split_files(self._not_loaded(files)), loaded_at)
 
     def load_path(self, path: str, loaded_at: Column | None = None) -> RawTable:
-        """Load the new files in a folder or glob. Large files are read in parallel blocks."""
-        text = self.table.spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "monotonically_increasing_id() AS place",
-            r"regexp_replace(value, r'\r\z', '') AS line",
-        )
-        order = ["file_block_start", "place"]
-        lines = number_within(self._not_loaded(text), ["file_path"], order, "line_no")
-        return self._append(lines, loaded_at)
+        """Load the new files in a folder or glob, with one write per ``FILES_PER_WRITE`` files.
+
+        Only the listing is compared with the receipts, so files loaded before are not opened.
+        """
+        spark = self.table.spark
+        listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+        text = spark.read.text(path, lineSep="\n")
+        for files in batched(self._not_loaded(listing).toLocalIterator(), FILES_PER_WRITE):
+            self._append(_numbered_lines(text, [file.file_path for file in files]), loaded_at)
+        return self
 
     def _part(self, outcome: str) -> DataFrame:
         return self.table.read().where(F.col("outcome") == outcome)

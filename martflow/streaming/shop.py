@@ -49,6 +49,7 @@ def customer_dimension(orders: DataFrame, customers: DataFrame, location: str) -
         table.replace(marts.dim_customers(customers, no_orders))
 
     def update(changed: DataFrame, _: int) -> None:
+        # The state is saved only as the batch is read, and a join may stop reading early.
         table.upsert(skew_join(customers, checkpoint(changed), ["customer_id"]))
 
     return Feed(summaries, location, update, table.read)

@@ -29,6 +29,7 @@ def test_job_returns_what_its_sql_states(spark, mixed_dir, name):
     assert_matches_spec(JOBS[name], result, mixed_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), "rows were left on executors"
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_GROUPS)

@@ -64,6 +64,17 @@ def test_files_on_disk_are_numbered_across_their_blocks(spark, tmp_path, configu
     assert table.quarantine().count() == 10
 
 
+def test_files_on_disk_are_loaded_once_whatever_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_WRITE", 2)
+    table, inbox = RawTable(spark, str(tmp_path), ORDERS), tmp_path / "inbox"
+    inbox.mkdir()
+    for names in (["it's.csv", 'a "b" [c].csv', "größe 100%.csv"], ["later.csv"]):
+        for name in names:
+            (inbox / name).write_text("header\n1,,,\n")
+        table.load_path(str(inbox))
+    assert accepted(table) == {(2, 1, None, None, None): 4}
+
+
 def test_a_seed_keeps_awkward_values_and_survives_a_bad_file(spark, tmp_path):
     path, out = tmp_path / "statuses.csv", str(tmp_path / "out")
     path.write_bytes(b'status_code,status_display_name\n a\\ ,"b,""c""\nd"\n"",\n')
