@@ -60,18 +60,11 @@ def run_outcomes(log: DataFrame) -> DataFrame:
 
 def job_records(log: DataFrame) -> DataFrame:
     """Each run's rows by start time, numbered once with JOB rows first and once last."""
-    rows = current_rows(log)
-    sizes = rows.groupBy(RUN).agg(
-        F.expr("count_if(record_type = 'JOB') AS jobs"),
-        F.expr("count_if(record_type = 'MODEL') AS models"),
-    )
-    listed = rows.selectExpr(ROW_ID, *LOG_KEY, *_BUILD)
-    numbered = number_within(listed, [RUN, "record_type"], [STARTED, ROW_ID], "place")
-    return skew_join(numbered, sizes, [RUN]).selectExpr(
-        *listed.columns,
-        "place + if(record_type = 'MODEL', jobs, 0) AS job_first_position",
-        "place + if(record_type = 'JOB', models, 0) AS models_first_position",
-    )
+    listed = numbered = current_rows(log).selectExpr(ROW_ID, *LOG_KEY, *_BUILD)
+    for name, direction in (("job_first_position", F.asc), ("models_first_position", F.desc)):
+        order = [direction("record_type"), STARTED, ROW_ID]
+        numbered = number_within(numbered, [RUN], order, name, sized_by=listed)
+    return numbered
 
 
 def job_models(log: DataFrame) -> DataFrame:

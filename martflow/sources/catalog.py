@@ -80,6 +80,7 @@ class Source:
         return reader.parquet(f"{data_dir}/{{{self.table}.parquet}}")
 
 
+# The row counters that statement history reports, and the log's columns of JSON text.
 ROW_COUNTERS = (
     "rows_produced",
     "rows_inserted",
@@ -95,6 +96,8 @@ LOG_PAYLOADS = (
     "step_execution_obj",
     "destination_data_cnt_obj",
 )
+
+# How old the newest load of a shop table may be.
 SHOP_FRESHNESS = FreshnessRule(warn_after=timedelta(hours=6), error_after=timedelta(hours=12))
 
 CUSTOMERS = Source(
