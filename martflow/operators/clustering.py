@@ -13,12 +13,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_CELLS = 20_000
-_STARTS = 20
-_MAX_STEPS = 30
-_SETTLED_SHIFT = 0.02
-# Scaled features are held as integers of this unit, whose sums do not depend on the row order.
-_UNIT = 1e-6
+_MAX_CELLS = 2_000
+_STARTS = 30
+_MAX_STEPS = 50
+# Refinement ends once no centre moves by more than this share of the clusters' radius.
+_SETTLED_SHIFT = 0.05
+# Features are held as integers, whose sums do not depend on the row order.
+_UNITS_PER_DEVIATION = 1_000_000
+# The widest is several deviations across, which leaves only a handful of occupied cells.
+_CELL_WIDTHS = tuple(3**power for power in range(16))
 
 
 def assign_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
@@ -27,42 +30,47 @@ def assign_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: s
     ``rows`` is read several times, so it should be cheap to compute or checkpointed.
     """
     count, *moments = rows.agg(
-        F.count("*"),
-        *(F.array(F.avg(f), F.stddev_pop(f), F.min(f), F.max(f)) for f in features),
+        F.count("*"), *(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)
     ).first()
     if not count:
         return rows.withColumn(name, F.lit(0))
+    scaled = {f"_axis_{i}": _standardized(features[i], *moments[i]) for i in range(len(features))}
+    points, axes = rows.withColumns(scaled), list(scaled)
 
-    axes = [f"_axis_{i}" for i in range(len(features))]
-    scaled, cell = {}, []
-    bins = int(_MAX_CELLS ** (1 / len(axes))) - 2
-    for axis, feature, (mean, spread, low, high) in zip(axes, features, moments):
-        step = _stable(spread) * _UNIT if high > low else float("inf")
-        scaled[axis] = ((feature - _stable(mean)) / step).cast("bigint")
-        width = 1 if count <= _MAX_CELLS else int((high - low) / step / bins) + 1
-        cell.append(F.floor(F.col(axis) / width))
-    points = rows.withColumns(scaled)
-
-    centres = _best_start(*_group_means(points, axes, cell), k)
+    cells, weights = _group_means(points, axes, _finest_grid(points, axes))
+    centres = _best_start(cells, weights, k)
+    tolerance = _SETTLED_SHIFT * np.sqrt(_scatter(cells, weights, centres) / count)
     for _ in range(_MAX_STEPS):
-        before, (centres, _) = centres, _group_means(points, axes, [_nearest(axes, centres)])
-        if centres.shape == before.shape and abs(centres - before).max() * _UNIT < _SETTLED_SHIFT:
+        before, (centres, _) = centres, _group_means(points, axes, _nearest(axes, centres))
+        if centres.shape == before.shape and abs(centres - before).max() <= tolerance:
             break
     return points.withColumn(name, _nearest(axes, centres)).drop(*axes)
 
 
-def _stable(moment: float) -> float:
-    """Drop the last digits, which vary with the order in which partial sums were merged."""
-    return float(f"{moment:.9g}")
+def _standardized(feature: Column, mean: float, deviation: float) -> Column:
+    # The last digits of the moments vary with the order in which partial sums were merged.
+    mean, deviation = (float(f"{moment:.9g}") for moment in (mean, deviation))
+    scale = _UNITS_PER_DEVIATION / deviation if deviation else 0.0
+    return ((feature - mean) * scale).cast("bigint")
+
+
+def _finest_grid(points: DataFrame, axes: Sequence[str]) -> Column:
+    """A point's cell in the finest grid that has no more than about ``_MAX_CELLS`` occupied."""
+    grids = [
+        F.expr(f"xxhash64({', '.join(f'{axis} div {width}' for axis in axes)})")
+        for width in _CELL_WIDTHS
+    ]
+    sizes = points.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(grid)) for grid in grids)).first()
+    return next((grid for grid, size in zip(grids, sizes) if size <= _MAX_CELLS), grids[-1])
 
 
 def _group_means(
-    points: DataFrame, axes: Sequence[str], groups: Sequence[Column]
+    points: DataFrame, axes: Sequence[str], group: Column
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the size of each group, in a fixed order."""
+    """The mean and the size of each group, in the order of the groups."""
     means = (F.sum(axis) / F.count("*") for axis in axes)
-    summary = points.groupBy(*groups).agg(*means, F.count("*")).collect()
-    table = np.array(sorted(row[len(groups) :] for row in summary))
+    summary = points.groupBy(group.alias("group")).agg(*means, F.count("*")).collect()
+    table = np.array([row[1:] for row in sorted(summary)])
     return table[:, :-1], table[:, -1]
 
 
@@ -79,13 +87,17 @@ def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((cells[:, [axis]] - centres[:, axis]) ** 2 for axis in range(cells.shape[1]))
 
 
+def _scatter(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
+    return weights @ _squared_distances(cells, centres).min(axis=1)
+
+
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """The best of several weighted k-means++ runs on the cells."""
     if len(cells) <= k:
         return cells
     random = np.random.default_rng(0)
     runs = (_weighted_kmeans(cells, weights, k, random) for _ in range(_STARTS))
-    return min(runs, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
+    return min(runs, key=lambda centres: _scatter(cells, weights, centres))
 
 
 def _weighted_kmeans(
@@ -100,6 +112,6 @@ def _weighted_kmeans(
         mass = np.bincount(nearest, weights, k)[:, None]
         sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in cells.T])
         before, centres = centres, np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-        if abs(centres - before).max() * _UNIT < _SETTLED_SHIFT / 4:
+        if np.array_equal(centres, before):
             break
     return centres

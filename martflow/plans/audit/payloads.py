@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.payloads import inspect_json, json_put, read_json
@@ -101,16 +101,22 @@ def encode(typed: DataFrame) -> DataFrame:
     return typed.withColumns(texts).drop("sources_by_model", "payload_checks")
 
 
+def embeddable(log: DataFrame) -> DataFrame:
+    """Prepare another writer's log for export: invalid payloads become null, others one line."""
+
+    def one_line(name: str) -> Column:
+        # In valid JSON a line break can only be white space between tokens.
+        return F.when(inspect_json(name)["shape"] != "invalid", F.regexp_replace(name, "\r|\n", ""))
+
+    return log.withColumns({name: one_line(name) for name in LOG_PAYLOADS})
+
+
 def export_json_lines(log: DataFrame, path: str) -> None:
-    """Write the log to a new folder, one JSON document per line, with the payloads nested in it.
+    """Write the log to a new folder, one JSON document per line, leaving out null columns.
 
-    Null columns and invalid payloads are left out.
+    The payloads are nested as they are, so they must come from the hooks or :func:`embeddable`.
     """
-    # In valid JSON a line break can only be white space between tokens.
-    nested = {
-        name: F.when(inspect_json(name)["shape"] != "invalid", F.regexp_replace(name, "\r|\n", ""))
-        for name in LOG_PAYLOADS
-    }
+    nested = {name: F.col(name) for name in LOG_PAYLOADS}
     plain = F.to_json(F.struct(*log.drop(*LOG_PAYLOADS).columns), _EXPORT_FORMAT)
     log.withColumn("document", plain).select(json_put("document", **nested)).write.text(path)
 

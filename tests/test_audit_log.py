@@ -32,6 +32,11 @@ def steps(row):
     return [(event["step_number"], event["step_type"], event["level"]) for event in events]
 
 
+def exported_documents(folder):
+    texts = (path.read_bytes() for path in folder.rglob("part-*"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 @pytest.fixture(scope="module")
 def built_log(spark, odd_dir, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("built"))
@@ -132,12 +137,20 @@ def test_opened_rows_leave_unset_columns_null_and_zero_the_counters(spark, tmp_p
 
 def test_an_export_is_plain_nested_json_and_reads_back_exactly(spark, odd_dir, built_log, tmp_path):
     assert bag(jobs.export_log_payloads(spark, odd_dir, str(tmp_path))) == bag(built_log)
-    lines = [line for path in tmp_path.rglob("part-*") for line in path.read_text().splitlines()]
-    documents = [json.loads(line) for line in lines]
+    documents = exported_documents(tmp_path)
     assert len(documents) == 6
     assert all(document["step_execution_obj"]["execution_timeline"] for document in documents)
 
 
+def test_a_foreign_log_is_exported_without_its_invalid_payloads(spark, mixed_dir, tmp_path):
+    log = EXECUTION_LOG.read(spark, mixed_dir)
+    payloads.export_json_lines(payloads.embeddable(log), str(tmp_path / "export"))
+    documents = exported_documents(tmp_path)
+    assert len(documents) == log.count()
+    (cut_off,) = (document for document in documents if document.get("model_name") == "cut_off")
+    assert "step_execution_obj" not in cut_off
+
+
 def test_an_import_stores_typed_payloads_and_quarantines_invalid_ones(spark, odd_dir, tmp_path):
     jobs.import_log_payloads(spark, odd_dir, str(tmp_path))
     typed = output_table(spark, str(tmp_path), "typed_log").read()

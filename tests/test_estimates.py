@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from martflow.defaults import TRAINING_END
 from martflow.functions.times import time_literal
+from martflow.operators.clustering import assign_clusters
 from martflow.plans.insights import builds, jobs
 from martflow.plans.quality.jobs import approx_column_profile
 from martflow.plans.reports.jobs import approx_model_time_percentiles
 from martflow.sources.catalog import HOOK_CALLS, ORDERS, RUN_RESULTS
-from tests.support import add_file, at, bag, run_sql, tuples
+from tests.support import add_file, at, bag, frame, run_sql, tuples
 
 
 @pytest.fixture(params=["odd_dir", "large_sample_dir"])
@@ -104,6 +105,15 @@ def test_few_customers_get_the_best_possible_segments(spark, tmp_path, days, tog
     assert sorted((set(ids) for _, ids in members), key=min) == together
 
 
+def test_clusters_are_found_inside_tight_blobs(spark):
+    random = np.random.default_rng(0)
+    blobs = np.vstack([random.normal(centre, 0.01, (1500, 2)) for centre in (0, 5)])
+    rows = frame(blobs.tolist(), "x double, y double").repartition(3)
+    table = np.array(assign_clusters(rows, [rows.x, rows.y, F.log(F.lit(3))], 5, "label").collect())
+    points = table[:, :2] / table[:, :2].std(axis=0)
+    assert scatter(points, table[:, 2]) <= 1.02 * least_scatter_found(points)
+
+
 def area_under_curve(scores, failed):
     failures = failed.sum()
     pairs_in_order = scores.rank()[failed].sum() - failures * (failures + 1) / 2
