@@ -50,7 +50,8 @@ def assign_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: s
 def _standardized(feature: Column, mean: float, deviation: float) -> Column:
     # The last digits of the moments vary with the order in which partial sums were merged.
     mean, deviation = (float(f"{moment:.9g}") for moment in (mean, deviation))
-    scale = _UNITS_PER_DEVIATION / deviation if deviation else 0.0
+    is_constant = deviation <= 1e-9 * abs(mean)
+    scale = 0.0 if is_constant else _UNITS_PER_DEVIATION / deviation
     return ((feature - mean) * scale).cast("bigint")
 
 
