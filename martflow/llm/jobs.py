@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.corpus import read_documents
+from martflow.llm.corpus import is_held_out, read_documents, read_labels
 from martflow.llm.exact_dedup import find_exact_copies
 from martflow.llm.expressions import hex64
+from martflow.llm.factorization import FactorizationMachine
+from martflow.llm.language import fit_language_model, identify_languages
 from martflow.llm.license_templates import KEY_PHRASES, TEMPLATES
 from martflow.llm.licenses import scan_licenses
 from martflow.llm.mixing import plan_mix
@@ -17,6 +19,7 @@ from martflow.llm.near_dedup import find_near_copies
 from martflow.llm.pieces import encode_pieces
 from martflow.llm.pii import DISCOVERED, SEED_KINDS, find_personal_data
 from martflow.llm.token_counts import count_tokens
+from martflow.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # The production settings, which the corpus pipeline shares.
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2.0}
@@ -32,6 +35,25 @@ def tokenizer_path(file_name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> FactorizationMachine:
+    """A model of ``docs`` fitted to the folder's labels, except those of the held-out fifth."""
+    return fit_toxicity_model(docs, read_labels(docs.sparkSession, data_dir).where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    docs = read_documents(spark, data_dir)
+    scores = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the documents that are not held out."""
+    docs = read_documents(spark, data_dir)
+    found = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of one and a half times the corpus.
 
