@@ -8,5 +8,5 @@ from importlib.resources import files
 
 def sql_spec(job: Callable) -> str | None:
     """The SQL that lies beside ``job`` under its name; ``None`` if SQL cannot state the result."""
-    spec = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    spec = files(job.__module__) / f"{job.__name__}.sql"
     return spec.read_text(encoding="utf-8") if spec.is_file() else None
