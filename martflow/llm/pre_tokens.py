@@ -99,19 +99,19 @@ class _SentencePieceSplitter:
     """A SentencePiece model, whose pre-tokens are the words with the spaces before them."""
 
     def __init__(self, content: bytes):
-        self._whole = SentencePieceProcessor(model_proto=content)
-        self.prefix = dummy_prefix(self._whole)
-        self._inner = SentencePieceProcessor(model_proto=content)
-        self._inner.override_normalizer_spec(add_dummy_prefix=False)
+        self._model = SentencePieceProcessor(model_proto=content)
+        self.prefix = dummy_prefix(self._model)
+        self._opening_pieces = self.count_whole("\n")
 
     def split(self, word: str) -> list[str]:
         return [word]
 
     def count_pieces(self, pre_token: str) -> int:
-        return len(self._inner.encode(pre_token))
+        # A line break takes the prefix that the model would otherwise put before the pre-token.
+        return self.count_whole(f"\n{pre_token}") - self._opening_pieces
 
     def count_whole(self, text: str) -> int:
-        return len(self._whole.encode(text))
+        return len(self._model.encode(text))
 
 
 Splitter = _JsonSplitter | _SentencePieceSplitter
