@@ -1,34 +1,91 @@
 """Strict reading and writing of JSON text columns.
 
-Keys are case-sensitive, and a value of the wrong shape becomes null on its own, without taking the
-rest of the document with it.
+Keys are case-sensitive, and of a repeated key the last one counts. A value of the wrong shape, or
+one that a conversion would change, becomes null on its own, without taking the rest with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit')"""
 
+# The keys of the envelope. No text can know them, so none can close it and open a copy.
+_SEAL = f"s{uuid.uuid4().hex[:12]}"
+
+# SQL that converts the text ``{0}`` of a JSON value to each supported type, or else gives null.
+_CONVERSIONS = {
+    "string": "{0}",
+    "bigint": """coalesce(try_cast({0} AS bigint), try_cast(
+        if(try_cast({0} AS decimal(38, 18)) % 1 = 0, try_cast({0} AS decimal(38, 18)), null)
+        AS bigint))""",
+    "double": "if({0} RLIKE '[0-9]$', try_cast({0} AS double), null)",
+    "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "timestamp_ntz": "if({0} LIKE '____-__-__%', try_cast({0} AS timestamp_ntz), null)",
+}
+
+
+def _as_texts(data_type: DataType) -> str:
+    """The DDL of ``data_type`` with strings for all its scalars, which any JSON value fits."""
+    match data_type:
+        case StructType():
+            return f"struct<{', '.join(f'`{f.name}`:{_as_texts(f.dataType)}' for f in data_type)}>"
+        case ArrayType():
+            return f"array<{_as_texts(data_type.elementType)}>"
+        case MapType():
+            return f"map<string, {_as_texts(data_type.valueType)}>"
+    return "string"
+
+
+def _converted(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL that turns ``value``, of the type :func:`_as_texts`, into ``data_type``."""
+    item = f"item{depth}"
+    match data_type:
+        case StructType():
+            kept = {field.name: f"{value}.`{field.name}`" for field in data_type}
+            fields = {f.name: _converted(kept[f.name], f.dataType, depth) for f in data_type}
+            members = ", ".join(f"'{name}', {field}" for name, field in fields.items())
+            return value if fields == kept else f"if({value} IS NULL, null, named_struct({members}))"
+        case ArrayType():
+            element = _converted(item, data_type.elementType, depth + 1)
+            return value if element == item else f"transform({value}, {item} -> {element})"
+        case MapType():
+            keys = f"map_keys({value})"
+            unique = f"""if(array_size(array_distinct({keys})) = array_size({keys}), {value},
+                map_from_entries(filter(map_entries({value}), ({item}, place) ->
+                    NOT array_contains(slice({keys}, place + 2, size({keys})), {item}.key))))"""
+            entry = _converted(item, data_type.valueType, depth + 1)
+            return unique if entry == item else f"transform_values({unique}, (_, {item}) -> {entry})"
+    return _CONVERSIONS[data_type.simpleString()].format(value)
+
 
 def _parsed(column: str, data_type: str) -> str:
     """SQL for an array that holds the one typed value of ``column``; null if it is not valid JSON.
 
     Spark's parsers stop after the first value and ignore what follows, so the text is parsed inside
     an envelope that only comes out intact around exactly one value. ``from_json`` reads a document
-    that fits the type, which nearly all do, in a third of the time that the variant functions need.
-    Those take over for the rest, because they alone can null a single misfit value.
+    of the expected nesting, which nearly all have, in a third of the time that the variant
+    functions need. Those take over for the rest, because they alone can null a single misfit value.
+    The session is set to let them accept repeated keys, as ``from_json`` does.
     """
-    text = f"""concat('{{"values":[', {column}, '],"intact":true}}')"""
-    envelope = f"struct<values:array<{data_type}>, intact:boolean, misfit:string>"
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wanted = DataType.fromDDL(data_type)
+    text = f"""concat('{{"{_SEAL}":{{"{_SEAL}0":', {column}, ',"{_SEAL}1":null}}}}')"""
+    envelope = f"struct<{_SEAL}:map<string, {_as_texts(wanted)}>, misfit:string>"
     quick = f"from_json({text}, '{envelope}', {_STRICT_JSON})"
     careful = f"try_variant_get(try_parse_json(doc.misfit), '$', '{envelope}')"
+    is_intact = f"map_keys(sealed) = array('{_SEAL}0', '{_SEAL}1')"
     return f"""transform(
-        transform(array({quick}), doc -> if(doc.misfit IS NULL, doc, {careful})),
-        doc -> if(doc.intact AND array_size(doc.values) = 1, doc.values, null))[0]"""
+        transform(array({quick}), doc -> if(doc.misfit IS NULL, doc, {careful}).{_SEAL}),
+        sealed -> transform(
+            if({is_intact}, slice(map_values(sealed), 1, 1), null),
+            texts -> {_converted("texts", wanted)}))[0]"""
 
 
 def read_json(column: str, data_type: str, key: str | None = None) -> Column:

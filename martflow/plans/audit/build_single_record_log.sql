@@ -17,7 +17,7 @@ models AS (
 listed AS (
     SELECT process_step_id, model_name AS name, execution_status_name AS status,
         execution_start_tmstp AS started,
-        len(json_keys(if(json_valid(source_obj), source_obj, NULL)::JSON)) AS entries
+        list_unique(json_keys(if(json_valid(source_obj), source_obj, NULL)::JSON)) AS entries
     FROM models
     UNION
     SELECT 'JOB_' || run_id, r.model_name, 'SKIPPED', NULL, 0
