@@ -1,31 +1,25 @@
 """Shortest and longest paths in directed graphs of any depth, cycles included, by repeated joins.
 
-Both searches join the paths found so far with themselves, which doubles the depth covered at each
-step. Before every such step they count the rows that the join would produce. Once hubs make that
-too many, they advance by a shorter stride instead. Either way the result is exact. Each step is
-checkpointed, which keeps plans short and limits what a lost executor costs.
+Neither search builds paths between all pairs of nodes. To get through deep graphs in few steps,
+both follow a single pointer per node, whose reach doubles at each step. Each step is checkpointed,
+which keeps plans short and limits what a lost executor costs.
 
 ``scope`` names columns that split the input into independent graphs, such as one per run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import broadcast_if_small, skew_join
-from martflow.session import checkpoint
-
-# A step may join this many rows per path that it has to rewrite anyway, and at least the minimum.
-STEP_ROWS_PER_PATH = 4
-MIN_STEP_ROWS = 1_000_000
+from martflow.operators.rows import union_all
+from martflow.session import checkpoint, checkpoint_counted
 
 # Both sides of a step are about the same size, so a broadcast pays only while they are small.
-_MAX_BROADCAST_PATHS = 100_000
+_MAX_BROADCAST_ROWS = 100_000
 
 
 def shortest_paths(
@@ -33,121 +27,113 @@ def shortest_paths(
 ) -> DataFrame:
     """Every ``target`` that can be reached from each ``origin``, with the fewest ``hops``.
 
+    A frontier grows from the origins, one edge per step. Besides, every node has one shortcut from
+    an ancestor, along which known paths leap ahead; a later step corrects them if it finds fewer
+    hops. What is stored never exceeds the edges and the pairs of the result.
+
     Args:
         edges: The columns of ``scope``, ``origin`` and ``target``.
-        origins: The columns of ``scope`` and ``origin``; only paths from these nodes are returned.
+        origins: The columns of ``scope`` and ``origin``; only paths from these nodes are searched.
 
     A node is never its own target.
     """
     direct = edges.where("origin != target").select(*scope, "origin", "target").distinct()
-    search = _Search(checkpoint(direct.selectExpr("*", "1L AS length")), 1, scope)
-    size = search.measure(search.paths)
-    while 0 < size.chained <= size.budget:
-        search = search.extend(search.paths, search.depth, size)
-        size = search.measure(search.paths)
-
-    # From here on, the paths found from all nodes only serve to continue the wanted ones.
-    tails, tail_depth = search.paths, search.depth
-    if origins is not None:
-        search = replace(search, paths=skew_join(tails, origins, [*scope, "origin"], "left_semi"))
-    while size.chained and (size := search.measure(tails)).chained:
-        stride = max(1, int(tail_depth * min(1, size.budget / size.chained)))
-        search = search.extend(tails, stride, size)
-    return search.paths.withColumnRenamed("length", "hops")
+    direct, edge_count = checkpoint_counted(direct.selectExpr("*", "1L AS hops"))
+    first = direct if origins is None else skew_join(direct, origins, [*scope, "origin"], "left_semi")
+    known, improved = first.selectExpr("*", "true AS is_new"), edge_count
+    shortcuts = direct.groupBy(*scope, "target", "hops").agg(F.min("origin").alias("origin"))
+    shortcut_count, reach = edge_count, 1
+
+    while improved:
+        offers = [_chain(known.where("is_new"), direct, edge_count, scope)]
+        reach *= 2
+        if shortcut_count and reach <= edge_count:
+            doubled = _chain(shortcuts, shortcuts, shortcut_count, scope)
+            shortcuts, shortcut_count = checkpoint_counted(doubled)
+            offers.append(_chain(known, shortcuts, shortcut_count, scope))
+        pairs = union_all([known.withColumn("before", F.col("hops")), *offers])
+        best = pairs.groupBy(*scope, "origin", "target").agg(
+            F.min("hops").alias("hops"), F.expr("min(hops) IS DISTINCT FROM min(before) AS is_new")
+        )
+        known, improved = checkpoint_counted(best, "is_new")
+    return known.select(*scope, "origin", "target", "hops")
 
 
 def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each ``node``, the greatest ``total`` weight of a chain of parents that ends with it.
 
+    Every node follows one of its parents. The chains that result are contracted to their totals,
+    and then each node switches to the parent with the greatest, until none gains by it. A node thus
+    holds one value throughout, and a graph of ``scope`` leaves the loop once it has settled.
+
     Args:
         nodes: One row per node: the columns of ``scope``, ``node``, a ``weight`` of at least 0 and
             the array ``parents``. Parents that are not nodes themselves are ignored.
 
     The total is null for a node that lies on a cycle or depends on one.
     """
-    # A row without a target is the node's best finished chain. A row with one is an open walk of
-    # the current depth, whose length does not yet include the target.
-    is_open = "target IS NOT NULL"
-    targets = "explode(array_union(coalesce(parents, array()), array(null))) AS target"
-    walks = checkpoint(nodes.selectExpr(*scope, "node AS origin", targets, "weight AS length"))
-    stride, open_before = None, None
+    nodes, count = checkpoint_counted(nodes.select(*scope, "node", "weight", "parents"))
+    listed = nodes.selectExpr(*scope, "node", "weight", "explode(array_distinct(parents)) AS parent")
+    # The first guess is each node on its own, which is also what a node without parents stays at.
+    alone = nodes.selectExpr(*scope, "node", "weight")
+    values = alone.selectExpr(*scope, "node", "struct(false AS endless, weight AS total, 1L AS steps) AS value")
+    settled = []
     while True:
-        heads = walks.where(is_open)
-        size = _measure(heads, walks, scope)
-        # Once a step closes no further node, those still open walk forever: they reach a cycle.
-        if not size.chained or size.head_origins == open_before:
-            break
-        if stride is None and size.chained > size.budget:
-            stride = heads
-        if stride is not None:
-            # With a fixed stride it only matters that a node has an open walk, not where to.
-            marked = walks.withColumn("target", F.expr(f"if({is_open}, origin, null)"))
-            heads, walks = stride, _best(marked, scope, F.max)
-        longer = _chain(heads, walks, scope, size.tails)
-        walks = checkpoint(_best(walks.where("target IS NULL").union(longer), scope, F.max))
-        open_before = size.head_origins
-
-    endless = F.bool_or(F.expr(is_open)) if size.chained else F.lit(False)
-    total = F.when(~endless, F.max(F.expr("if(target IS NULL, length, null)")))
-    return walks.groupBy(*scope, F.col("origin").alias("node")).agg(total.alias("total"))
-
-
-class _StepSize(NamedTuple):
-    tails: int
-    head_origins: int
-    chained: float
-
-    @property
-    def budget(self) -> int:
-        return max(MIN_STEP_ROWS, STEP_ROWS_PER_PATH * self.tails)
-
-
-@dataclass(frozen=True)
-class _Search:
-    """Shortest ``paths``, complete up to ``depth`` edges."""
-
-    paths: DataFrame
-    depth: int
-    scope: Sequence[str]
-
-    def frontier(self) -> DataFrame:
-        """The paths of full depth; any longer shortest path begins with one of them."""
-        return self.paths.where(f"length = {self.depth}")
-
-    def measure(self, tails: DataFrame) -> _StepSize:
-        return _measure(self.frontier(), tails, self.scope)
-
-    def extend(self, tails: DataFrame, stride: int, size: _StepSize) -> _Search:
-        """Go ``stride`` edges further; ``tails`` has every node's paths of up to that length."""
-        longer = _chain(self.frontier(), tails.where(f"length <= {stride}"), self.scope, size.tails)
-        known = self.paths.union(longer.where("origin != target"))
-        return _Search(checkpoint(_best(known, self.scope, F.min)), self.depth + stride, self.scope)
-
-
-def _measure(heads: DataFrame, tails: DataFrame, scope: Sequence[str]) -> _StepSize:
-    """Work out from the node degrees, without joining, how many rows :func:`_chain` would give."""
-    ends = tails.selectExpr(*scope, "origin AS node", "'tail' AS end").union(
-        heads.selectExpr(*scope, "stack(2, origin, 'origin', target, 'target')")
-    )
-    degrees = ends.groupBy(*scope, "node").agg(
-        *(F.expr(f"count_if(end = '{end}') AS {end}s") for end in ("tail", "origin", "target"))
-    )
-    totals = degrees.selectExpr(
-        "sum(tails)", "count_if(origins > 0)", "sum(double(targets) * tails)"
-    )
-    return _StepSize(*(total or 0 for total in totals.first()))
-
-
-def _chain(heads: DataFrame, tails: DataFrame, scope: Sequence[str], tail_count: int) -> DataFrame:
+        above = _small(values.selectExpr(*scope, "node AS parent", "value AS above"), count)
+        offers = union_all([skew_join(listed, above, [*scope, "parent"]), alone, values])
+        chosen = offers.groupBy(*scope, "node").agg(
+            F.max("weight").alias("weight"),
+            F.max("value").alias("value"),
+            F.expr("max(struct(above, parent)) AS best"),
+        )
+        gain = "struct(best.above.endless, best.above.total + weight, best.above.steps + 1) > value"
+        chosen = chosen.where("value IS NOT NULL").selectExpr(
+            "*", f"NOT value.endless AND {gain} AS gains"
+        )
+        chosen, gaining = checkpoint_counted(chosen, "gains")
+        if not gaining:
+            totals = union_all([*settled, chosen])
+            return totals.selectExpr(*scope, "node", "if(value.endless, null, value.total) AS total")
+        if scope:
+            unsettled = _small(chosen.where("gains").select(*scope).distinct(), gaining)
+            settled.append(checkpoint(skew_join(chosen, unsettled, scope, "left_anti")))
+            chosen = skew_join(chosen, unsettled, scope, "left_semi")
+        values = _contract(chosen.selectExpr(*scope, "node", "best.parent", "weight"), scope, count)
+
+
+def _contract(followers: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
+    """The ``value`` of the chain that each of at most ``count`` nodes starts by its one ``parent``.
+
+    A node that has reached the top of its chain is not written again. Once a step brings no
+    further node there, the others follow a cycle. Steps are counted beside the weights, so that
+    even a cycle without weight is a gain and gets found.
+    """
+    walking = followers.selectExpr(*scope, "node", "parent", "weight AS total", "1L AS steps")
+    arrived, left = [], None
+    while True:
+        ahead = union_all([*arrived, walking]).selectExpr(
+            *scope, "node AS parent", "struct(parent, total, steps) AS ahead"
+        )
+        arrived.append(walking.where("parent IS NULL"))
+        jumped = skew_join(walking, _small(ahead, count), [*scope, "parent"]).selectExpr(
+            *scope, "node", "ahead.parent", "total + ahead.total AS total", "steps + ahead.steps AS steps"
+        )
+        left_before, (walking, left) = left, checkpoint_counted(jumped, "parent IS NOT NULL")
+        if left in (0, left_before):
+            value = "struct(parent IS NOT NULL AS endless, total, steps) AS value"
+            return union_all([*arrived, walking]).selectExpr(*scope, "node", value)
+
+
+def _chain(heads: DataFrame, tails: DataFrame, tail_count: int, scope: Sequence[str]) -> DataFrame:
     """Continue each path of ``heads`` with the paths of ``tails`` that start at its target."""
-    onward = tails.selectExpr(*scope, "origin AS via", "target", "length")
     joined = skew_join(
-        heads.selectExpr(*scope, "origin", "target AS via", "length AS head_length"),
-        broadcast_if_small(onward, tail_count, _MAX_BROADCAST_PATHS),
+        heads.selectExpr(*scope, "origin", "target AS via", "hops AS head_hops"),
+        _small(tails.selectExpr(*scope, "origin AS via", "target", "hops"), tail_count),
         [*scope, "via"],
     )
-    return joined.selectExpr(*scope, "origin", "target", "head_length + length AS length")
+    longer = joined.selectExpr(*scope, "origin", "target", "head_hops + hops AS hops")
+    return longer.where("origin != target")
 
 
-def _best(paths: DataFrame, scope: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
-    return paths.groupBy(*scope, "origin", "target").agg(pick("length").alias("length"))
+def _small(rows: DataFrame, count: int) -> DataFrame:
+    return broadcast_if_small(rows, count, _MAX_BROADCAST_ROWS)

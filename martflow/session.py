@@ -62,3 +62,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`checkpoint`, with the number of rows that satisfy the SQL ``condition``."""
+    stored = checkpoint(rows)
+    return stored, stored.where(condition).count()

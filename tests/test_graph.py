@@ -1,4 +1,4 @@
-"""Path searches against brute force, with and without room to double their depth."""
+"""Path searches against brute force, and what they store on the way."""
 
 import random
 from functools import cache
@@ -24,11 +24,18 @@ EDGE_SCHEMA = "graph int, origin int, target int"
 NODE_SCHEMA = "graph int, node int, parents array<int>, weight bigint"
 
 
-@pytest.fixture(params=[None, 300, 1], ids=["doubling", "some doubling", "single steps"])
-def step_budget(request, spark, monkeypatch):
-    if request.param:
-        monkeypatch.setattr(graph, "MIN_STEP_ROWS", request.param)
-        monkeypatch.setattr(graph, "STEP_ROWS_PER_PATH", 0)
+@pytest.fixture
+def stored_sizes(spark, monkeypatch):
+    """The number of rows that each step of a search stores."""
+    sizes, store = [], graph.checkpoint_counted
+
+    def store_and_measure(*arguments):
+        stored, count = store(*arguments)
+        sizes.append(stored.count())
+        return stored, count
+
+    monkeypatch.setattr(graph, "checkpoint_counted", store_and_measure)
+    return sizes
 
 
 def breadth_first(parents, origin):
@@ -42,7 +49,7 @@ def breadth_first(parents, origin):
 
 
 @pytest.mark.parametrize("origins", [None, (3, 12, 13)], ids=["all", "some"])
-def test_shortest_paths(step_budget, origins):
+def test_shortest_paths(spark, origins):
     starts = [(g, node) for g, nodes in GRAPHS.items() for node in origins or nodes]
     paths = graph.shortest_paths(
         frame(EDGES, EDGE_SCHEMA), ["graph"], origins and frame(starts, "graph int, origin int")
@@ -51,7 +58,7 @@ def test_shortest_paths(step_budget, origins):
     assert bag(paths) == bag(expected)
 
 
-def test_longest_chains(step_budget):
+def test_longest_chains(spark):
     @cache
     def total(g, node, steps_left):
         if not steps_left:
@@ -64,9 +71,21 @@ def test_longest_chains(step_budget):
     assert bag(chains) == bag((g, node, total(g, node, 20)) for g, node, _, _ in nodes)
 
 
-def test_depth_has_no_limit(spark):
-    edges = frame([(0, node, node - 1) for node in range(150)], EDGE_SCHEMA)
-    paths = graph.shortest_paths(edges, origins=frame([(149,)], "origin int"))
-    assert bag(paths) == bag((149, 149 - hops, hops) for hops in range(1, 151))
-    nodes = frame([(0, node, [node - 1], 1) for node in range(150)], NODE_SCHEMA)
-    assert bag(graph.longest_chains(nodes)) == bag((node, node + 1) for node in range(150))
+def test_a_long_chain_takes_few_steps_and_stores_no_more_than_its_edges(stored_sizes):
+    edges = frame([(0, node, node + 1) for node in range(1500)], EDGE_SCHEMA)
+    paths = graph.shortest_paths(edges, origins=frame([(0,)], "origin int"))
+    assert bag(paths) == bag((0, hops, hops) for hops in range(1, 1501))
+    assert max(stored_sizes) <= 1500 and len(stored_sizes) < 30
+
+
+def test_a_shortcut_that_overestimates_is_corrected(spark):
+    parents = {node: [node + 1, node + 3] for node in range(20)}
+    edges = frame([(0, node, other) for node in parents for other in parents[node]], EDGE_SCHEMA)
+    paths = graph.shortest_paths(edges, origins=frame([(0,)], "origin int"))
+    assert bag(paths) == bag(breadth_first(parents, 0))
+
+
+def test_a_deep_and_dense_graph_takes_few_steps_with_one_row_per_node(stored_sizes):
+    nodes = frame([(0, n, [n - 1, n - 2, n - 3], 1) for n in range(1500)], NODE_SCHEMA)
+    assert bag(graph.longest_chains(nodes)) == bag((node, node + 1) for node in range(1500))
+    assert max(stored_sizes) <= 1500 and len(stored_sizes) < 30
