@@ -1,50 +1,58 @@
 """Repeatable k-means for a few numeric features.
 
 MLlib's k-means starts once, from centres that depend on the partitioning, so it can land in a poor
-optimum and need not repeat itself. Here Spark first condenses the rows into a grid of bounded size.
-Many starts are tried on those cells, and the best centres are then refined on all rows.
+optimum and need not repeat itself. Here several starts run side by side over all distinct feature
+vectors, with one aggregation per step for all of them. Only their centres are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_CELLS = 2_000
-_STARTS = 30
-_MAX_STEPS = 50
-# Refinement ends once no centre moves by more than this share of the clusters' radius.
-_SETTLED_SHIFT = 0.05
+from martflow.session import checkpoint
+
+logger = logging.getLogger(__name__)
+
+# A start has converged once a step lowers its summed squared distance by less than this share.
+_TOLERANCE = 1e-3
 # Features are held as integers, whose sums do not depend on the row order.
 _UNITS_PER_DEVIATION = 1_000_000
-# The widest is several deviations across, which leaves only a handful of occupied cells.
-_CELL_WIDTHS = tuple(3**power for power in range(16))
 
+# The centres of each start, by its number.
+_Starts = Mapping[int, Sequence[Sequence[float]]]
 
-def assign_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
+
+def assign_clusters(
+    rows: DataFrame,
+    features: Sequence[Column],
+    k: int,
+    name: str,
+    starts: int = 12,
+    max_steps: int = 100,
+) -> DataFrame:
     """Add the column ``name``: a cluster from 0 to ``k - 1`` on the standardized ``features``.
 
-    ``rows`` is read several times, so it should be cheap to compute or checkpointed.
+    The best of ``starts`` k-means++ runs wins. A warning is logged if some have not converged after
+    ``max_steps``. ``rows`` is read three times, so it should be cheap to compute or checkpointed.
     """
     count, *moments = rows.agg(
         F.count("*"), *(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)
     ).first()
     if not count:
         return rows.withColumn(name, F.lit(0))
-    scaled = {f"_axis_{i}": _standardized(features[i], *moments[i]) for i in range(len(features))}
-    points, axes = rows.withColumns(scaled), list(scaled)
-
-    cells, weights = _group_means(points, axes, _finest_grid(points, axes))
-    centres = _best_start(cells, weights, k)
-    tolerance = _SETTLED_SHIFT * np.sqrt(_scatter(cells, weights, centres) / count)
-    for _ in range(_MAX_STEPS):
-        before, (centres, _) = centres, _group_means(points, axes, _nearest(axes, centres))
-        if centres.shape == before.shape and abs(centres - before).max() <= tolerance:
-            break
-    return points.withColumn(name, _nearest(axes, centres)).drop(*axes)
+    scaled = (_standardized(feature, *moment) for feature, moment in zip(features, moments))
+    placed = rows.withColumn("_point", F.array(*scaled))
+    points = checkpoint(placed.groupBy("_point").agg(F.count("*").alias("weight")))
+    centres = _best_centres(points, _seed(points, k, starts, len(features)), max_steps)
+    measured = placed.withColumn("_centres", _literal(centres, "array<array<double>>"))
+    labelled = _with_distances(measured, k, len(features)).withColumn(name, F.col("_nearest"))
+    return labelled.select(*rows.columns, name)
 
 
 def _standardized(feature: Column, mean: float, deviation: float) -> Column:
@@ -55,64 +63,61 @@ def _standardized(feature: Column, mean: float, deviation: float) -> Column:
     return ((feature - mean) * scale).cast("bigint")
 
 
-def _finest_grid(points: DataFrame, axes: Sequence[str]) -> Column:
-    """A point's cell in the finest grid that has no more than about ``_MAX_CELLS`` occupied."""
-    grids = [
-        F.expr(f"xxhash64({', '.join(f'{axis} div {width}' for axis in axes)})")
-        for width in _CELL_WIDTHS
-    ]
-    sizes = points.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(grid)) for grid in grids)).first()
-    return next((grid for grid, size in zip(grids, sizes) if size <= _MAX_CELLS), grids[-1])
+def _seed(points: DataFrame, k: int, count: int, axes: int) -> _Starts:
+    """Draw each next centre with odds of weight times squared distance, by a race of hashes."""
+    starts = {start: [] for start in range(count)}
+    for turn in range(k):
+        measured = _with_distances(_per_start(points, starts), k, axes)
+        draw = f"(pmod(xxhash64(start, {turn}, _point), {1 << 52}) + 1) / {1 << 52}"
+        arrival = f"-ln({draw}) / (weight * coalesce(_distance, 1))"
+        racing = measured.where("_distance IS DISTINCT FROM 0").groupBy("start")
+        for start, centre in racing.agg(F.min_by("_point", F.expr(arrival))).collect():
+            starts[start].append(centre)
+    return starts
+
+
+def _best_centres(points: DataFrame, moving: _Starts, max_steps: int) -> Sequence[Sequence[float]]:
+    """Move the centres of all starts to their points' means until they settle; return the best."""
+    k, axes = len(moving[0]), len(moving[0][0])
+    means = ", ".join(f"sum(weight * _point[{axis}]) / sum(weight)" for axis in range(axes))
+    centres, scatter = dict(moving), dict.fromkeys(moving, float("inf"))
+    for _ in range(max_steps):
+        clusters = _with_distances(_per_start(points, moving), k, axes).groupBy("start", "_nearest")
+        summaries = clusters.agg(
+            F.expr(f"array({means})"), F.expr("sum(cast(weight * _distance AS decimal(38, 0)))")
+        )
+        moved, measured = defaultdict(list), defaultdict(int)
+        for start, _, mean, squares in sorted(summaries.collect()):
+            moved[start].append(mean)
+            measured[start] += int(squares)
+        moving = {s: moved[s] for s in moved if measured[s] < (1 - _TOLERANCE) * scatter[s]}
+        centres, scatter = centres | moved, scatter | measured
+        if not moving:
+            break
+    else:
+        logger.warning("%d k-means starts did not converge in %d steps", len(moving), max_steps)
+    return centres[min(scatter, key=scatter.get)]
 
 
-def _group_means(
-    points: DataFrame, axes: Sequence[str], group: Column
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the size of each group, in the order of the groups."""
-    means = (F.sum(axis) / F.count("*") for axis in axes)
-    summary = points.groupBy(group.alias("group")).agg(*means, F.count("*")).collect()
-    table = np.array([row[1:] for row in sorted(summary)])
-    return table[:, :-1], table[:, -1]
+def _per_start(points: DataFrame, starts: _Starts) -> DataFrame:
+    """Each point once for every ``start``, beside its ``_centres``."""
+    listed = [{"start": start, "_centres": centres} for start, centres in starts.items()]
+    entries = _literal(listed, "array<struct<start:int, _centres:array<array<double>>>>")
+    return points.select("*", F.inline(entries))
 
 
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    distances = (
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, centre))
-        for centre in centres.tolist()
+def _with_distances(points: DataFrame, k: int, axes: int) -> DataFrame:
+    """Add the ``_nearest`` of up to ``k`` centres, and the squared ``_distance`` to it."""
+    distances = ", ".join(
+        " + ".join(f"pow(_point[{axis}] - get(_centres, {i})[{axis}], 2)" for axis in range(axes))
+        for i in range(k)
+    )
+    return points.withColumn("_distances", F.expr(f"array({distances})")).selectExpr(
+        "*",
+        "array_min(_distances) AS _distance",
+        "int(array_position(_distances, array_min(_distances)) - 1) AS _nearest",
     )
-    listed = f"array({', '.join(distances)})"
-    return F.expr(f"int(array_position({listed}, array_min({listed})) - 1)")
-
-
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((cells[:, [axis]] - centres[:, axis]) ** 2 for axis in range(cells.shape[1]))
-
-
-def _scatter(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
-    return weights @ _squared_distances(cells, centres).min(axis=1)
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the cells."""
-    if len(cells) <= k:
-        return cells
-    random = np.random.default_rng(0)
-    runs = (_weighted_kmeans(cells, weights, k, random) for _ in range(_STARTS))
-    return min(runs, key=lambda centres: _scatter(cells, weights, centres))
 
 
-def _weighted_kmeans(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    centres, odds = cells[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = weights * _squared_distances(cells, centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        nearest = _squared_distances(cells, centres).argmin(axis=1)
-        mass = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in cells.T])
-        before, centres = centres, np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(centres, before):
-            break
-    return centres
+def _literal(value: object, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
