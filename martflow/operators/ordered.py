@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.operators.rows import sort_into_ranges
 from martflow.operators.skew import hot_groups, max_group_rows
 from martflow.session import checkpoint
@@ -44,14 +44,13 @@ def scan_in_order(
     rows, scan = rows.withColumns({**totals, **previous}), _Scan(list(totals), list(previous))
     if hot is None:
         return scan.by_window(rows, keys, order)
-    # There are at most ``MAX_HOT_GROUPS`` hot keys, however large the input is.
+    hot_keys = broadcast_if_small(hot.keys, hot.groups)
     ordinary, large = (
-        skew_join(rows, F.broadcast(hot.keys), keys, how, match_nulls=True)
-        for how in ("left_anti", "left_semi")
+        skew_join(rows, hot_keys, keys, how, match_nulls=True) for how in ("left_anti", "left_semi")
     )
     ranges = _range_count(rows.sparkSession, hot.rows)
     return scan.by_window(ordinary, keys, order).unionByName(
-        scan.by_ranges(large, keys, order, ranges)
+        scan.by_ranges(large, keys, order, hot.groups, ranges)
     )
 
 
@@ -140,13 +139,13 @@ class _Scan:
         return rows.withColumns(self._over(window, sum_up_to=Window.currentRow))
 
     def by_ranges(
-        self, rows: DataFrame, keys: Sequence[str], order: Order, count: int
+        self, rows: DataFrame, keys: Sequence[str], order: Order, groups: int, count: int
     ) -> DataFrame:
         ranges = _freeze_ranges(sort_into_ranges(rows, [*keys, *order], count))
         range_key = [*keys, "_range"]
         within = self.by_window(ranges.repartitionById(count, "_range"), range_key, ["_place"])
         # Ranges are contiguous, so there are fewer of these rows than hot groups plus ranges.
-        carried = F.broadcast(self._carried_into(ranges, keys))
+        carried = broadcast_if_small(self._carried_into(ranges, keys), groups + count)
         corrected = {
             **{name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in self.totals},
             **{name: F.coalesce(name, f"_carried.{name}") for name in self.previous},
@@ -175,8 +174,7 @@ class _Scan:
 
 def _range_count(spark: SparkSession, rows: int) -> int:
     """Ranges are sized by rows, not left to Spark's bytes, because copies compress to nothing."""
-    wanted = max(spark.sparkContext.defaultParallelism, rows // max_group_rows(spark))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, rows // max_group_rows(spark))
 
 
 def _freeze_ranges(sorted_rows: DataFrame) -> DataFrame:

@@ -6,23 +6,20 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martflow.operators.rows import literal_rows
+from martflow.session import checkpoint
 
 MAX_GROUP_ROWS = "spark.martflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# Any further group has under 0.01% of the rows, and is processed like the ordinary ones.
-MAX_HOT_GROUPS = 10_000
-
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
 
 
 class HotGroups(NamedTuple):
-    """The ``keys`` of at most ``MAX_HOT_GROUPS`` groups, and an estimate of their ``rows``."""
+    """The stored ``keys`` of so many ``groups``, and an estimate of their ``rows``."""
 
     keys: DataFrame
+    groups: int
     rows: int
 
 
@@ -40,9 +37,9 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     limit = max_group_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
-    found = [row.asDict() for row in hot.collect()]
-    if not found:
+    hot = sizes.where(f"count > {limit * fraction}")
+    if hot.isEmpty():
         return None
-    sampled = sum(group["count"] for group in found)
-    return HotGroups(literal_rows(spark, found, hot.drop("count").schema), int(sampled / fraction))
+    hot = checkpoint(hot)
+    groups, sampled = hot.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    return HotGroups(hot.drop("count"), groups, int(sampled / fraction))
