@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,22 +26,35 @@ class DataTest:
 
     ``violations`` takes the model's rows and a function that reads other models by name. Each row
     that it returns is one failure. Any such function makes a custom test.
+
+    ``from_counts`` may state the same number as a SQL aggregate over one row per ``value`` of the
+    column with its number of ``rows``. Such tests of one column share a single pass.
     """
 
     model: str
     name: str
     column: str
     violations: Callable[[DataFrame, Ref], DataFrame]
+    from_counts: str | None = None
 
 
 def not_null(model: str, column: str) -> DataTest:
     """Fails once per row without a value."""
-    return DataTest(model, "not_null", column, lambda rows, _: checks.null_rows(rows, column))
+
+    def violations(rows: DataFrame, _: Ref) -> DataFrame:
+        return checks.null_rows(rows, column)
+
+    nulls = "coalesce(sum(rows) FILTER (WHERE value IS NULL), 0)"
+    return DataTest(model, "not_null", column, violations, nulls)
 
 
 def unique(model: str, column: str) -> DataTest:
     """Fails once per value that is on several rows."""
-    return DataTest(model, "unique", column, lambda rows, _: checks.repeated_values(rows, column))
+
+    def violations(rows: DataFrame, _: Ref) -> DataFrame:
+        return checks.repeated_values(rows, column)
+
+    return DataTest(model, "unique", column, violations, "count(value) FILTER (WHERE rows > 1)")
 
 
 def accepted_values(model: str, column: str, values: Sequence[object]) -> DataTest:
@@ -87,7 +101,10 @@ def run_tests(ref: Ref, tests: Sequence[DataTest]) -> DataFrame:
     The tests form a single query, so they run side by side and each scans only the columns that it
     needs. A test that does not fit its model's columns gets ``error`` and does not stop the others.
     """
-    return union_all(_outcome(ref, test) for test in tests)
+    passes = defaultdict(list)
+    for place, test in enumerate(tests):
+        passes[(test.model, test.column) if test.from_counts else place].append(test)
+    return union_all(_outcomes(ref, together) for together in passes.values())
 
 
 def all_passed(outcomes: DataFrame) -> bool:
@@ -95,14 +112,23 @@ def all_passed(outcomes: DataFrame) -> bool:
     return outcomes.where("status != 'pass'").isEmpty()
 
 
-def _outcome(ref: Ref, test: DataTest) -> DataFrame:
-    rows = ref(test.model)
+def _outcomes(ref: Ref, tests: Sequence[DataTest]) -> DataFrame:
+    """The outcomes of one test, or of several that can share the counts of one column."""
+    first, rows = tests[0], ref(tests[0].model)
     try:
-        counted = test.violations(rows, ref).selectExpr("count(*) AS failures")
+        if len(tests) == 1:
+            counted = first.violations(rows, ref).selectExpr("array(count(*)) AS counts")
+        else:
+            values = rows.groupBy(first.column).count().toDF("value", "rows")
+            counted = values.selectExpr(f"array({', '.join(t.from_counts for t in tests)}) AS counts")
     except AnalysisException as error:
-        logger.error("Test %s of %s cannot run: %s", test.name, test.model, error)
-        counted = rows.sparkSession.sql("SELECT bigint(null) AS failures")
+        logger.error("A test of %s.%s cannot run: %s", first.model, first.column, error)
+        counted = rows.sparkSession.sql(f"SELECT array_repeat(bigint(null), {len(tests)}) AS counts")
     status = "CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END"
-    return counted.select(
-        F.lit(test.model), F.lit(test.name), F.lit(test.column), "failures", F.expr(status)
-    ).toDF("model_name", "test_name", "column_name", "failures", "status")
+    return counted.selectExpr("posexplode(counts) AS (place, failures)").select(
+        F.lit(first.model).alias("model_name"),
+        F.lit([test.name for test in tests])[F.col("place")].alias("test_name"),
+        F.lit(first.column).alias("column_name"),
+        "failures",
+        F.expr(status).alias("status"),
+    )

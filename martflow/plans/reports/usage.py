@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import epoch_micros, micros_between
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.plans.audit.calls import calls_of
 from martflow.plans.audit.statements import latest_attempts
 from martflow.session import checkpoint
@@ -16,9 +16,12 @@ _METER = ("warehouse_name", "billed_from")
 
 
 def recent_statements(history: DataFrame, count: int) -> DataFrame:
-    """The ``count`` newest statements, numbered. Each task passes on only its own newest."""
+    """The ``count`` newest statements, numbered. They are picked before any text is read."""
     shown = ("origin", "start_time", "end_time", "warehouse_name", "query_text", "compilation_ms")
-    newest = latest_attempts(history).orderBy(F.desc("start_time"), "query_id").limit(count)
+    starts = history.groupBy("query_id").agg(F.max("start_time").alias("start_time"))
+    picked = starts.orderBy(F.desc("start_time"), "query_id").limit(count)
+    rows = history.join(broadcast_if_small(picked, count), picked.columns, "left_semi")
+    newest = latest_attempts(rows)
     row = F.struct(-epoch_micros(F.col("start_time")), "query_id", *shown, "rows_produced")
     return (
         newest.agg(F.sort_array(F.collect_list(row)).alias("listed"))
