@@ -7,5 +7,9 @@ from datetime import datetime
 
 YEAR_END = datetime(2026, 1, 1)
 FRESHNESS_CHECK_TIME = datetime(2026, 1, 1, 4)
+ABANDONMENT_CHECK_TIME = datetime(2025, 8, 31)
 QUARTER_CUTS = (datetime(2025, 4, 1), datetime(2025, 7, 1), datetime(2025, 10, 1))
 TRAINING_END = datetime(2025, 11, 15)
+
+# Two runs by id, each with the load time before which it sees rows; ``None`` sees all.
+HALF_YEAR_RUNS = {"midyear": datetime(2025, 7, 1), "yearend": None}

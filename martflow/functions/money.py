@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 
-from pyspark.sql import Column
+def cents_to_dollars(cents: str, scale: int = 2) -> str:
+    """SQL for the SQL expression ``cents`` as ``decimal(16, scale)`` dollars, fit for use in views.
 
-
-def cents_to_dollars(cents: Column, scale: int = 2) -> Column:
-    """Cents as ``decimal(16, scale)`` dollars, halves away from zero; null if they do not fit."""
-    return (cents.cast("decimal(19,0)") * Decimal("0.01")).try_cast(f"decimal(16,{scale})")
+    Halves are rounded away from zero. An amount that does not fit gives null.
+    """
+    return f"try_cast(cast({cents} AS decimal(19, 0)) * 0.01BD AS decimal(16, {scale}))"

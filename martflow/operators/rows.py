@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MAX_LISTED_KEYS = 200
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row in ``order``; null is a key like any other.
@@ -63,3 +65,25 @@ def as_literal(rows: DataFrame, aggregate: Column) -> Column | None:
     result = rows.agg(aggregate.alias("value"))
     text = result.selectExpr("string(value)").first()[0]
     return None if text is None else F.lit(text).cast(result.schema["value"].dataType)
+
+
+def key_filter(keys: DataFrame) -> tuple[int, str]:
+    """The number of ``keys``, and a SQL filter of literals that their first column always passes.
+
+    It lists the values if they are few, and else gives their range. Another table's scan can skip
+    files by it, which it cannot do by a join.
+    """
+    name, data_type = keys.dtypes[0]
+
+    def literal(hex_text: str | None) -> str:
+        return "null" if hex_text is None else f"cast(string(x'{hex_text}') AS {data_type})"
+
+    values = keys.selectExpr(f"hex(string(`{name}`))").take(_MAX_LISTED_KEYS + 1)
+    if (count := len(values)) <= _MAX_LISTED_KEYS:
+        listed = ", ".join(sorted({literal(value) for (value,) in values})) or "null"
+        test = f"IN ({listed})"
+    else:
+        bounds = (f"hex(string({bound}(`{name}`)))" for bound in ("min", "max"))
+        count, low, high = keys.selectExpr("count(*)", *bounds).first()
+        test = f">= {literal(low)} AND `{name}` <= {literal(high)}"
+    return count, f"`{name}` IS NULL OR `{name}` {test}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import time_literal
 from martflow.operators.ordered import scan_in_order
+from martflow.operators.rows import literal_rows
 from martflow.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -53,16 +57,25 @@ def update_snapshot(
 
     Any number of new extracts is merged in one pass, and only the versions that they close or open
     are written. The time of the newest extract is stored with that write as its batch number, so
-    extracts up to it are ignored from then on.
+    extracts up to it are ignored from then on. A warning is logged if such rows have been added.
     """
     layout = extracts.selectExpr(*keys, f"{time} AS valid_from", f"{time} AS valid_to", *tracked)
     table = Table(extracts.sparkSession, location, layout.schema, keys=[*keys, "valid_from"])
     applied_until = time_literal(datetime.min + (table.last_batch() or 0) * _MICROSECOND)
     unseen = extracts.where(F.col(time) > applied_until).select(*keys, time, *tracked)
-    newest = unseen.agg(F.max(time)).first()[0]
+    was_seen = F.col(time) <= applied_until
+    newest, seen_rows, all_rows = extracts.agg(
+        F.max(F.when(~was_seen, F.col(time))), F.count_if(was_seen), F.count(time)
+    ).first()
+    tally = Table(extracts.sparkSession, f"{location}/_tally", "extract_rows bigint")
+    if tally.exists() and tally.last_batch() == table.last_batch():
+        if (late := seen_rows - tally.read().first()[0]) > 0:
+            logger.warning("%s ignores %d late rows of extracts merged before", location, late)
     if newest is not None:
         still_open = table.read().where("valid_to IS NULL").drop("valid_to")
         continued = versions(unseen.union(still_open), keys, tracked, time)
         changed = continued.where(F.isnotnull("valid_to") | (F.col("valid_from") > applied_until))
         table.upsert(changed, batch=(newest - datetime.min) // _MICROSECOND)
+        counted = literal_rows(table.spark, [{"extract_rows": all_rows}], tally.schema)
+        tally.replace(counted, table.last_batch())
     return table.read()

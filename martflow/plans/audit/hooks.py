@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.payloads import read_json
 from martflow.operators.joins import skew_join
-from martflow.operators.updates import update_from
+from martflow.operators.updates import update_from, update_where
 from martflow.plans.audit import values
-from martflow.plans.audit.calls import calls_of, latest_calls, once_each
+from martflow.plans.audit.calls import CALL_ORDER, calls_of, latest_calls, once_each
 from martflow.plans.audit.records import MODEL_KEY, RUN, newest_models, run_key
 from martflow.plans.audit.results import first_errors, status_counts
 from martflow.plans.audit.statements import resolve_metrics
@@ -29,10 +29,6 @@ class LogUpdate:
     assignments: values.Values
     unpack: Callable[[DataFrame], DataFrame]
 
-    def on_opened(self, rows: DataFrame) -> DataFrame:
-        """Update the matched ones among rows that have not been packed yet."""
-        return update_from(rows, self.changes, self.keys, self.assignments)
-
     def on_stored(self, rows: DataFrame) -> DataFrame:
         """Only the matched ones among stored log rows, updated."""
         matched = self.unpack(rows.join(self.changes, list(self.keys)))
@@ -72,11 +68,16 @@ def run_ends(calls: DataFrame) -> DataFrame:
 
 def completions(calls: DataFrame, history: DataFrame) -> LogUpdate:
     """Model-end calls end their model as SUCCESS. A statement without history has zero counters."""
+    changes = _with_counters(_model_ends(calls), history)
+    return LogUpdate(changes, MODEL_KEY, values.model_completed(), unpack_models)
+
+
+def _with_counters(models: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the row ``counters`` of the statement ``end_query_id``."""
     counters = resolve_metrics(history).selectExpr(
         "query_id AS end_query_id", f"struct({', '.join(ROW_COUNTERS)}) AS counters"
     )
-    changes = skew_join(_model_ends(calls), counters, ["end_query_id"], "left")
-    return LogUpdate(changes, MODEL_KEY, values.model_completed(), unpack_models)
+    return skew_join(models, counters, ["end_query_id"], "left")
 
 
 def failures(calls: DataFrame, results: DataFrame) -> LogUpdate:
@@ -104,17 +105,41 @@ def fold_calls(calls: DataFrame, results: DataFrame, history: DataFrame) -> Data
     Only the latest call of each kind counts, so neither arrival order nor repeats matter. An end
     without a start gives no row, and neither does a skipped model.
     """
-    model_starts = latest_calls(_with_run_key(calls), "model_start", MODEL_KEY)
-    models = model_starts.withColumns(values.model_started())
-    models = completions(calls, history).on_opened(models)
-    models = failures(calls, results).on_opened(models)
-
-    run_starts = latest_calls(_with_run_key(calls), "run_start", [RUN])
-    jobs = closures(calls, results).on_opened(run_starts.withColumns(values.job_started()))
-    # The totals come from the calls, which spares them the joins that finish the model rows.
-    built = _model_ends(calls).join(model_starts, list(MODEL_KEY), "left_semi")
-    jobs = with_row_totals(jobs, built.withColumnRenamed("built_rows", "source_data_cnt"))
-    return pack(jobs).unionByName(pack(models))
+    has_ended = F.isnotnull("ended_at")
+    builds = _starts_with_ends(calls, "model", MODEL_KEY)
+    failed = failures(calls, results).changes.withColumnRenamed("ended_at", "failed_at")
+    # All joins come first, so that no JSON text is shuffled.
+    models = _with_counters(builds.join(failed, list(MODEL_KEY), "left"), history)
+    models = models.withColumns(values.model_started())
+    models = update_where(models, has_ended, values.model_completed())
+    models = models.withColumn("ended_at", F.col("failed_at"))
+    models = update_where(models, has_ended, values.model_failed())
+
+    counts = _with_run_key(status_counts(results)).drop("run_id")
+    totals = builds.groupBy(RUN).agg(F.sum("built_rows").alias("total_rows"))
+    runs = _starts_with_ends(calls, "run", [RUN]).join(totals, RUN, "left")
+    runs = runs.join(counts, RUN, "left").fillna(0, counts.drop(RUN).columns)
+    jobs = runs.withColumns(values.job_started() | {"source_data_cnt": F.col("total_rows")})
+    return pack(update_where(jobs, has_ended, values.job_closed())).unionByName(pack(models))
+
+
+def _starts_with_ends(calls: DataFrame, subject: str, keys: Sequence[str]) -> DataFrame:
+    """The latest start of each run or model with what its latest end reports, in one pass."""
+    start, end = f"hook = '{subject}_start'", f"hook = '{subject}_end'"
+    ending = "called_at AS ended_at, query_id AS end_query_id, model_rows AS built_rows"
+
+    def latest(fields: str, hook_test: str) -> Column:
+        order = ", ".join(CALL_ORDER)
+        return F.expr(f"max_by(struct({fields}), if({hook_test}, struct({order}), null))")
+
+    own = _with_run_key(calls.where(f"{start} OR {end}")).dropna(subset=list(keys))
+    details = ", ".join(own.drop(*keys).columns)
+    paired = own.groupBy(*keys).agg(
+        latest(details, start).alias("start"),
+        latest(ending, end).alias("end"),
+        F.expr(f"bool_or({start}) AS has_started"),
+    )
+    return paired.where("has_started").select(*keys, "start.*", "end.*")
 
 
 def completed_timelines(log: DataFrame, calls: DataFrame) -> DataFrame:

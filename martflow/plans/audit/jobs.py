@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.defaults import ABANDONMENT_CHECK_TIME
 from martflow.functions.payloads import read_json
 from martflow.functions.times import utc_now
 from martflow.operators.rows import sort_into_ranges
@@ -51,11 +54,8 @@ def log_in(spark: SparkSession, output_dir: str | None) -> AuditLog:
 
 
 def _adopted_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> AuditLog:
-    """The log of the output folder, which on first use takes over the rows of the source log."""
-    log = log_in(spark, output_dir)
-    if not log.table.exists():
-        log.table.replace(EXECUTION_LOG.read(spark, data_dir))
-    return log
+    """The log of the output folder, once it has taken over the rows of the source log."""
+    return log_in(spark, output_dir).adopt(EXECUTION_LOG.read(spark, data_dir))
 
 
 def _hook_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -65,10 +65,12 @@ def _hook_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def build_execution_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the log from hook calls, results and statement history; return each row's state."""
-    log = log_in(spark, output_dir)
+    """Rebuild the log rows of all runs that have hook calls; return each row's state.
+
+    Runs that were logged in the same folder in another way stay as they are.
+    """
     folded = hooks.fold_calls(*_hook_inputs(spark, data_dir))
-    return log.table.replace(folded).read().select(*_RUN_STATE)
+    return log_in(spark, output_dir).table.upsert(folded).last_written().select(*_RUN_STATE)
 
 
 def apply_hook_calls(
@@ -164,6 +166,20 @@ def log_close_jobs(spark: SparkSession, data_dir: str, output_dir: str | None =
     ).select(RUN, *_OUTCOME, "processing_time_sec", "counts.*", "error_count")
 
 
+def close_abandoned_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    checked_at: datetime = ABANDONMENT_CHECK_TIME,
+    idle_limit: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """Fail the stored rows that killed runs left RUNNING; return them with the reason."""
+    log = _adopted_log(spark, data_dir, output_dir)
+    closed = log.close_abandoned(HOOK_CALLS.read(spark, data_dir), checked_at, idle_limit)
+    times = (STARTED, ENDED, "update_tmstp", "processing_time_sec")
+    return closed.select(ROW_ID, *LOG_KEY, STATUS, "execution_completed_ind", *times, "error_message")
+
+
 def log_append_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each finished model's timeline with its completion added, repaired where malformed."""
     log, hook_calls = EXECUTION_LOG.read(spark, data_dir), HOOK_CALLS.read(spark, data_dir)

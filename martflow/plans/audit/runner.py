@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.incremental import change_counts
@@ -16,6 +17,9 @@ from martflow.plans.project import Model, Project
 
 logger = logging.getLogger(__name__)
 
+# Materializes the named model, in full if asked to, and returns its rows.
+Builder = Callable[[str, bool], DataFrame]
+
 
 def run_models(
     project: Project,
@@ -23,20 +27,35 @@ def run_models(
     run_id: str,
     only: Collection[str] | None = None,
     full_refresh: bool = False,
+    *,
+    load: Callable[[], object] | None = None,
+    build: Builder | None = None,
 ) -> dict[str, str]:
     """Build the project's models, or those in ``only``, and return each one's result.
 
     A model that fails is logged as ``error`` and its descendants are ``skipped``; all others are
     still built. The job row is closed whatever happens. A run that is killed leaves RUNNING rows,
-    which show how far it got.
+    which show how far it got. The id of a finished run is refused, so that its record stays.
+
+    Args:
+        load: Fills the sources once the job row is stored. If it raises, the job fails.
+        build: Takes the place of the project's own way to build a model.
     """
     unknown = set(only or ()) - set(project.models)
     if unknown:
         raise ValueError(f"Project {project.name} has no models {sorted(unknown)}")
+    if log.has_finished(run_id):
+        raise ValueError(f"Run {run_id} has finished before; a new run needs a new id")
     trail = Trail(project, log, run_id, full_refresh)
     trail.open_job()
+    project.expire_inputs()
     results: dict[str, str] = {}
+    is_loaded = False
     try:
+        if load:
+            trail.write()
+            load()
+        is_loaded = True
         for model in project.models.values():
             if only is not None and model.name not in only:
                 continue
@@ -47,15 +66,15 @@ def run_models(
             results[model.name] = "error"
             trail.open_model(model)
             try:
-                build = _audited_build(project, model, full_refresh)
+                built = _audited_build(project, model, build or project.build, full_refresh)
             except Exception as error:
                 logger.error("Model %s failed in run %s: %s", model.name, run_id, error)
                 trail.fail_model(model, str(error))
             else:
                 results[model.name] = "success"
-                trail.complete_model(model, build)
+                trail.complete_model(model, built)
     finally:
-        trail.close_job(results)
+        trail.close_job(results, other_errors=0 if is_loaded else 1)
     return results
 
 
@@ -85,31 +104,26 @@ def _is_blocked(project: Project, model: Model, results: Mapping[str, str]) -> b
     )
 
 
-def _audited_build(project: Project, model: Model, full_refresh: bool) -> Build:
+def _audited_build(project: Project, model: Model, build: Builder, full_refresh: bool) -> Build:
     """Build a model under a new statement id, which also tags its jobs in Spark's event log."""
     statement_id = str(uuid.uuid4())
     project.spark.addTag(statement_id)
     try:
-        size, counters = _build_and_count(project, model, full_refresh)
+        size = build(model.name, full_refresh).count()
+        counters = _row_counters(project, model, size)
     finally:
         project.spark.removeTag(statement_id)
     return Build(statement_id, size, {**counters, "rows_produced": sum(counters.values())})
 
 
-def _build_and_count(
-    project: Project, model: Model, full_refresh: bool
-) -> tuple[int | None, dict[str, int]]:
-    """The size of the built model, and the rows that the build inserted, updated and deleted.
-
-    Counting a table takes only its Parquet footers. An ephemeral model is not computed at all.
-    """
-    built = project.build(model.name, full_refresh)
+def _row_counters(project: Project, model: Model, size: int) -> dict[str, int]:
+    """The rows that the last build of a model inserted, updated and deleted."""
     if not model.is_stored:
-        return (built.count() if model.materialization == "view" else None), {}
-    size, table = built.count(), project.table(model.name)
+        return {}
+    table = project.table(model.name)
     if model.materialization == "table":
-        return size, {"rows_inserted": size}
+        return {"rows_inserted": size}
     if not model.merge:
-        return size, {"rows_inserted": table.last_written().count()}
+        return {"rows_inserted": table.last_written().count()}
     changes = change_counts(table.last_displaced(), table.last_written(), model.merge)
-    return size, changes.drop("rows_before", "rows_after").first().asDict()
+    return changes.drop("rows_before", "rows_after").first().asDict()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.operators.joins import skew_join
+from martflow.operators.rows import sort_into_ranges
 from martflow.operators.updates import add_missing_columns, update_where
-from martflow.plans.audit import hooks
+from martflow.plans.audit import abandoned, hooks
 from martflow.plans.audit.calls import calls_of
 from martflow.plans.audit.records import (
     LOG_COLUMNS,
@@ -16,16 +19,24 @@ from martflow.plans.audit.records import (
     LOG_SCHEMA,
     ROW_ID,
     RUN,
+    RUN_PREFIX,
+    STATUS,
+    job_rows,
+    narrow_to,
     newest_jobs,
     newest_models,
     recency,
     run_key,
 )
+from martflow.session import checkpoint
 from martflow.sources.catalog import ROW_COUNTERS
 from martflow.sources.tables import Table
 
 _MIGRATED_COLUMNS = ("record_type", "model_name", "parent_step_id", *ROW_COUNTERS)
 
+# The batch number by which the table remembers that it has taken over an earlier log.
+_ADOPTED = 1
+
 
 class AuditLog:
     """The log table at ``location``.
@@ -36,11 +47,36 @@ class AuditLog:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = Table(spark, location, LOG_SCHEMA, keys=LOG_KEY)
+        # An update drops the earlier rows of its key, so applied start calls are listed apart.
+        self._starts = Table(spark, f"{location}/_starts", f"{RUN} string, {ROW_ID} bigint", [RUN])
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.table.read()
 
+    def has_adopted(self) -> bool:
+        """Whether :meth:`adopt` has taken over an earlier log."""
+        return self.table.holds_batch(_ADOPTED)
+
+    def adopt(self, earlier_log: DataFrame) -> AuditLog:
+        """Add the rows of an earlier log, unchanged and once, whatever has been logged here since."""
+        if not self.has_adopted():
+            self.table.append(sort_into_ranges(earlier_log, LOG_KEY), _ADOPTED)
+        return self
+
+    def has_finished(self, run_id: str) -> bool:
+        """Whether the log holds a closed job row of the run."""
+        return self.table.exists() and not narrow_to(self._closed_jobs(), run_id).isEmpty()
+
+    def unused_run_id(self, run_id: str) -> str:
+        """``run_id`` unless that run has finished; else the next of ``<run_id>_2``, ``_3``, ..."""
+        if not self.has_finished(run_id):
+            return run_id
+        stem = f"{RUN_PREFIX}{run_id}_"
+        repeats = self._closed_jobs().where(F.col(RUN).startswith(stem))
+        last = repeats.selectExpr(f"max(try_cast(substr({RUN}, {len(stem) + 1}) AS int))").first()[0]
+        return f"{run_id}_{max(last or 1, 1) + 1}"
+
     def open_jobs(self, calls: DataFrame) -> DataFrame:
         """Run-start hook."""
         return self._append(hooks.open_jobs(calls))
@@ -72,21 +108,37 @@ class AuditLog:
         self.fail_models(calls, results)
         self.close_jobs(calls, results)
 
+    def close_abandoned(
+        self, calls: DataFrame, checked_at: datetime, idle_limit: timedelta
+    ) -> DataFrame:
+        """Fail the rows that killed runs left RUNNING, and return those closed at ``checked_at``."""
+        running = self.read().where(F.col(STATUS) == "RUNNING")
+        suspects = checkpoint(self.table.read_for(running.select(RUN)))
+        closed = checkpoint(abandoned.closed_rows(suspects, calls, checked_at, idle_limit))
+        if not closed.isEmpty():
+            # An upsert replaces all rows of a key, so the older ones are written along.
+            same_key = skew_join(suspects, closed, LOG_KEY, "left_semi", match_nulls=True)
+            self.table.upsert(closed.unionByName(same_key.join(closed, ROW_ID, "left_anti")))
+        return abandoned.closed_at(self.read(), checked_at)
+
+    def _closed_jobs(self) -> DataFrame:
+        return job_rows(self.table.read_unmerged()).where(F.col(STATUS) != "RUNNING")
+
     def _runs_with(self, calls: DataFrame, hook: str) -> DataFrame:
         return self.table.read_for(calls_of(calls, hook).select(run_key()))
 
     def _append(self, opened: DataFrame) -> DataFrame:
-        if self.table.exists():
-            # A start is known if its key holds the row that it opened or a later one, because an
-            # update drops the earlier rows of a key.
-            opening = f"struct(insert_tmstp, {ROW_ID})"
-            same_runs = self.table.read_for(opened.select(RUN))
-            stored = same_runs.groupBy(*LOG_KEY).agg(F.expr(f"max({opening}) AS last_opening"))
-            is_known = F.expr(f"{opening} <= last_opening")
-            opened = skew_join(
-                opened, stored, LOG_KEY, "left_anti", match_nulls=True, condition=is_known
-            )
-        return self.table.append(opened).last_written()
+        """Add the opened rows whose calls have not been applied before, whatever their times."""
+        if not self.table.exists():
+            added = self.table.append(opened).last_written()
+            self._starts.append(added)
+            return added
+        runs, start = checkpoint(opened.select(RUN).distinct()), [RUN, ROW_ID]
+        unlisted = opened.join(self._starts.read_for(runs), start, "left_anti")
+        # A start may be in the log without being listed, as after a stop between the two writes.
+        added = self.table.append(unlisted.join(self.table.read_for(runs), start, "left_anti"))
+        self._starts.append(unlisted)
+        return added.last_written()
 
     def _upsert(self, updated: DataFrame) -> DataFrame:
         return self.table.upsert(updated).last_written()

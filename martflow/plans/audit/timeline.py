@@ -32,6 +32,7 @@ _EVENT_TYPES = {
     "MODEL_COMPLETE": ("Info", "Model Completed: "),
     "MODEL_FAILED": ("Error", "Model Failed: "),
     "JOB_COMPLETE": ("Info", "Job Completed"),
+    "JOB_FAILED": ("Error", "Job Failed"),
 }
 
 

@@ -19,16 +19,16 @@ from martflow.plans.audit.records import RUN, RUN_PREFIX
 from martflow.plans.audit.store import AuditLog
 from martflow.plans.audit.timeline import pack
 from martflow.plans.project import Model, Project
-from martflow.sources.catalog import HOOK_CALLS, ROW_COUNTERS, Source
+from martflow.sources.catalog import HOOK_CALLS, ROW_COUNTERS
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
 class Build(NamedTuple):
-    """What building a model did: its ``size`` if known, and those row counters that apply."""
+    """What building a model did: its ``size``, and those row counters that apply."""
 
     statement_id: str
-    size: int | None
+    size: int
     counters: Mapping[str, int]
 
 
@@ -74,10 +74,10 @@ class Trail:
             values.model_started(),
             target_table=model.name,
             materialization=model.materialization,
-            depends_on=[self._node_id(parent) for parent in model.parents],
+            depends_on=[self._project.node_id(parent) for parent in model.parents],
             query_id=self._builds[-1].statement_id if self._builds else None,
         )
-        self._write()
+        self.write()
 
     def complete_model(self, model: Model, build: Build) -> None:
         """Note the model as built."""
@@ -94,20 +94,25 @@ class Trail:
         """Note the model as FAILED."""
         self._end(model.name, values.model_failed(), message=F.lit(message))
 
-    def close_job(self, results: Mapping[str, str]) -> None:
-        """Store the job's outcome, given each model's result."""
+    def close_job(self, results: Mapping[str, str], other_errors: int = 0) -> None:
+        """Store the job's outcome, given each model's result and the errors outside any model."""
         tally = Counter(results.values())
-        sizes = [build.size for build in self._builds if build.size is not None]
+        sizes = [build.size for build in self._builds]
         self._end(
             None,
             values.job_closed(),
             source_data_cnt=F.lit(sum(sizes) if sizes else None).cast("bigint"),
             total_count=F.lit(len(results)),
             success_count=F.lit(tally["success"]),
-            error_count=F.lit(tally["error"]),
+            error_count=F.lit(tally["error"] + other_errors),
             skip_count=F.lit(tally["skipped"]),
         )
-        self._write()
+        self.write()
+
+    def write(self) -> None:
+        """Store the rows that have been noted since the last write."""
+        self._log.table.upsert(union_all(map(pack, self._unwritten.values())).coalesce(1))
+        self._unwritten.clear()
 
     def _open(self, name: str | None, row: values.Values, **call: object) -> None:
         now = self._now()
@@ -120,16 +125,7 @@ class Trail:
         ended = self._opened[name].withColumns({"ended_at": time_literal(self._now()), **outcome})
         self._unwritten[name] = ended.withColumns(assignments)
 
-    def _write(self) -> None:
-        self._log.table.upsert(union_all(map(pack, self._unwritten.values())).coalesce(1))
-        self._unwritten.clear()
-
     def _now(self) -> datetime:
         """The clock, made strictly rising so that the order of the rows is never in doubt."""
         self._clock = max(utc_now(), self._clock + _MICROSECOND)
         return self._clock
-
-    def _node_id(self, parent: Source | str) -> str:
-        if isinstance(parent, Source):
-            return f"source.{self._project.name}.{parent.name}"
-        return f"model.{self._project.name}.{parent}"

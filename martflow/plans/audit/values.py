@@ -30,6 +30,9 @@ from martflow.sources.catalog import ROW_COUNTERS
 
 Values = dict[str, Column]
 
+# The error type of rows that were closed because their run never ended.
+ABANDONED = "RUN_ABANDONED"
+
 _CALL_ROW_BIT = 1 << 52
 
 
@@ -72,7 +75,7 @@ def _opened(event: Event, **values: Column) -> Values:
     }
 
 
-def _ended(event: Event, status: Column, **values: Column) -> Values:
+def _ended(event: Event | None, status: Column, **values: Column) -> Values:
     ended_at = F.col("ended_at")
     return {
         STATUS: status,
@@ -80,7 +83,7 @@ def _ended(event: Event, status: Column, **values: Column) -> Values:
         ENDED: ended_at,
         "update_tmstp": ended_at,
         "processing_time_sec": seconds_between(F.col(STARTED), ended_at),
-        **event.extends_timeline_once(),
+        **(event.extends_timeline_once() if event else {}),
         **values,
     }
 
@@ -208,3 +211,22 @@ def job_closed() -> Values:
             skipped_models="skip_count",
         ),
     )
+
+
+@cache
+def abandoned(step_type: str | None) -> Values:
+    """FAILED, from ``ended_at``, ``checked_at`` and the reason in ``message``.
+
+    The timeline gets an event of ``step_type``; rows without a timeline take ``None``.
+    """
+    failed = F.lit("FAILED")
+    job_step = json_object(current_step=F.lit("JOB_FAILED"), job_status=failed)
+    return _ended(
+        Event(step_type, "ended_at", {"error_message": "message"}) if step_type else None,
+        failed,
+        update_tmstp=F.col("checked_at"),
+        error_message_obj=json_object(
+            error_type=F.lit(ABANDONED), error_message="message", status=failed
+        ),
+        step_fields=model_failed()["step_fields"] if step_type == "MODEL_FAILED" else job_step,
+    )

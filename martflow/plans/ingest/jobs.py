@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.defaults import YEAR_END
 from martflow.functions.times import time_literal, utc_now
-from martflow.plans.audit.jobs import log_in
-from martflow.plans.audit.runner import run_models
 from martflow.plans.ingest.validation import validate_files
-from martflow.plans.project import Project
+from martflow.plans.ingest.warehouse import Warehouse
 from martflow.plans.quality.suite import SHOP_TESTS, run_tests
-from martflow.plans.shop.models import CUSTOMER_MART, PROJECT_NAME, SHOP_MODELS
 from martflow.session import output_folder
 from martflow.sources.catalog import (
     CUSTOMERS,
@@ -36,9 +34,13 @@ def _load(
     source: Source,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
-    files = LANDING_FILES.read(spark, data_dir).where(F.col("dataset") == source.dataset)
     table = RawTable(spark, output_folder(spark, output_dir), source)
-    return table.load(files, time_literal(loaded_at or utc_now())).rows()
+    return _load_landed(table, data_dir, loaded_at or utc_now()).rows()
+
+
+def _load_landed(table: RawTable, data_dir: str, loaded_at: datetime) -> RawTable:
+    files = LANDING_FILES.read(table.table.spark, data_dir)
+    return table.load(files.where(F.col("dataset") == table.source.dataset), time_literal(loaded_at))
 
 
 def load_customers_csv(
@@ -85,17 +87,29 @@ def files_to_customer_mart(
     The output folder gets the three raw tables with their quarantines, ``dim_customers``,
     ``execution_log`` and ``data_test_outcomes``. Running the job again, after a stop or when more
     files have landed, loads only the files that are not in the raw tables yet. Failed data tests
-    are recorded; a failed model is logged and then raised.
+    are recorded; a failed load or model is logged and then raised.
     """
     folder = output_folder(spark, output_dir)
-    run_id, loaded_at = run_id or str(uuid.uuid4()), loaded_at or utc_now()
-    raw = {
-        source.name: _load(spark, data_dir, folder, source, loaded_at) for source in SHOP_SOURCES
-    }
-    project = Project(spark, PROJECT_NAME, SHOP_MODELS, lambda source: raw[source.name], folder)
-    results = run_models(project, log_in(spark, folder), run_id, only=CUSTOMER_MART)
-    if any(result != "success" for result in results.values()):
-        raise RuntimeError(f"Run {run_id} did not build the mart: {results}")
-    outcomes = run_tests(project.ref, SHOP_TESTS).withColumn("run_id", F.lit(run_id))
+    warehouse, loaded_at = Warehouse(spark, folder), loaded_at or utc_now()
+    load = partial(_load_landed, data_dir=data_dir, loaded_at=loaded_at)
+    run_id = warehouse.run(run_id or str(uuid.uuid4()), load)
+    outcomes = run_tests(warehouse.project.ref, SHOP_TESTS).withColumn("run_id", F.lit(run_id))
     output_table(spark, folder, "data_test_outcomes").append(outcomes.coalesce(1))
-    return project.ref("dim_customers")
+    return warehouse.project.ref("dim_customers")
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str = "load",
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Load a folder of CSV files, rebuild the mart and publish all tables; return their names.
+
+    Here ``data_dir`` holds the files themselves, in the subfolders ``customers``, ``orders`` and
+    ``payments``.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    names = warehouse.load_folder(data_dir, run_id, loaded_at)
+    return spark.tvf.explode(F.lit(names)).toDF("object_name")

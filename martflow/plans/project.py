@@ -1,4 +1,4 @@
-"""Models, and the four ways to materialize them."""
+"""Models, the four ways to materialize them, and the seeds and snapshots that they read."""
 
 from __future__ import annotations
 
@@ -8,22 +8,53 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators.incremental import MergeRule, append_new_rows, merge_new_rows
+from martflow.operators.incremental import (
+    MergeRule,
+    append_new_rows,
+    merge_new_rows,
+    rows_past_cursor,
+)
 from martflow.operators.rows import sort_into_ranges
+from martflow.operators.snapshots import update_snapshot
 from martflow.session import output_folder
 from martflow.sources.catalog import Source
+from martflow.sources.seeds import load_seed
 from martflow.sources.tables import Table
 
 MATERIALIZATIONS = ("view", "table", "incremental", "ephemeral")
 
 
+@dataclass(frozen=True)
+class Seed:
+    """A lookup table that is replaced from a CSV file with the DDL ``schema``."""
+
+    name: str
+    csv_path: str
+    schema: str
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The type-2 history of the ``tracked`` columns in a source of full extracts."""
+
+    name: str
+    source: Source
+    keys: Sequence[str]
+    tracked: Sequence[str]
+    time: str
+
+
+# What a model can read. A string names another model.
+Node = Source | Seed | Snapshot | str
+
+
 @dataclass(frozen=True)
 class Model:
     """A named transformation.
 
     Attributes:
         select: Takes one DataFrame per parent and returns the model's rows.
-        parents: Declared sources, and other models by name.
+        parents: Declared sources, seeds and snapshots, and other models by name.
         materialization: A ``view`` is published in the session and stores no rows. A ``table`` is
             rebuilt in full. An ``incremental`` table takes in the rows past its ``cursor``: by the
             rule ``merge``, or else by appending them. An ``ephemeral`` model is inlined into its
@@ -33,7 +64,7 @@ class Model:
 
     name: str
     select: Callable[..., DataFrame]
-    parents: Sequence[Source | str]
+    parents: Sequence[Node]
     materialization: str = "view"
     cluster_by: Sequence[str] = ()
     cursor: str | None = None
@@ -71,6 +102,7 @@ class Project:
         self.name = name
         self.models: dict[str, Model] = {}
         self._tables: dict[str, Table] = {}
+        self._refreshed: dict[str, DataFrame] = {}
         self._read_source = read_source
         self._output_dir = output_dir
         for model in models:
@@ -97,17 +129,34 @@ class Project:
         model = self.models[name]
         return model.select(*map(self.ref, model.parents))
 
-    def ref(self, node: Source | str) -> DataFrame:
-        """Read a source or a model. A table that has not been built yet is computed inline."""
+    def node_id(self, node: Node) -> str:
+        """The name of a parent in the log: ``<kind>.<project>.<name>``."""
+        if isinstance(node, str):
+            return f"model.{self.name}.{node}"
+        return f"{type(node).__name__.lower()}.{self.name}.{node.name}"
+
+    def ref(self, node: Node) -> DataFrame:
+        """Read a parent. A table that has not been built yet is computed inline.
+
+        A seed or snapshot is brought up to date when it is first read after :meth:`expire_inputs`.
+        """
         if isinstance(node, Source):
             return self._read_source(node)
+        if isinstance(node, Seed | Snapshot):
+            if node.name not in self._refreshed:
+                self._refreshed[node.name] = self._update_input(node)
+            return self._refreshed[node.name]
         if self.models[node].is_stored and self.table(node).exists():
             return self.table(node).read()
         return self.select(node)
 
     def build(self, name: str, full_refresh: bool = False) -> DataFrame:
         """Materialize one model and return it. ``full_refresh`` rebuilds an incremental table."""
-        model, rows = self.models[name], self.select(name)
+        return self.materialize(name, self.select(name), full_refresh)
+
+    def materialize(self, name: str, rows: DataFrame, full_refresh: bool = False) -> DataFrame:
+        """Like :meth:`build`, with the model's ``rows`` already selected."""
+        model = self.models[name]
         if model.materialization == "ephemeral":
             return rows
         if model.is_stored:
@@ -122,3 +171,29 @@ class Project:
             rows = table.read()
         rows.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+    def refresh(self, name: str) -> DataFrame:
+        """Build a model after those of its ancestors whose stored tables it would read."""
+        needed = {name}
+        for model in reversed(self.models.values()):
+            if model.name in needed:
+                needed.update(parent for parent in model.parents if isinstance(parent, str))
+        for ancestor, model in self.models.items():
+            if ancestor in needed - {name} and model.is_stored and self.table(ancestor).exists():
+                self.build(ancestor)
+        return self.build(name)
+
+    def has_new_rows(self, name: str) -> bool:
+        """Whether building an incremental model would take in any row."""
+        cursor = self.models[name].cursor
+        return not rows_past_cursor(self.table(name), self.select(name), cursor).isEmpty()
+
+    def expire_inputs(self) -> None:
+        """Have every seed and snapshot updated again before a model reads it."""
+        self._refreshed.clear()
+
+    def _update_input(self, node: Seed | Snapshot) -> DataFrame:
+        location = f"{self.folder}/{node.name}"
+        if isinstance(node, Seed):
+            return load_seed(node.csv_path, Table(self.spark, location, node.schema))
+        return update_snapshot(location, self.ref(node.source), node.keys, node.tracked, node.time)

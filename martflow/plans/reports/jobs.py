@@ -1,11 +1,18 @@
-"""Report jobs. Those on the audit log cover every run, or only the one named by ``run_id``."""
+"""Report jobs. Those on the audit log cover every run, or only the one named by ``run_id``.
+
+Their folder may hold a delivered log, the log that the library's own runs write there, or both.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.ordered import number_all
+from martflow.operators.rows import union_all
+from martflow.plans.audit.jobs import log_in
 from martflow.plans.audit.records import narrow_to
 from martflow.plans.reports import legacy, runs, usage
 from martflow.sources.catalog import (
@@ -15,16 +22,27 @@ from martflow.sources.catalog import (
     STORAGE_USAGE,
     WAREHOUSE_METERING,
 )
+from martflow.sources.files import glob
 
 
-def _log(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    return narrow_to(EXECUTION_LOG.read(spark, data_dir), run_id)
+def _log(
+    spark: SparkSession,
+    data_dir: str,
+    run_id: str | None = None,
+    read_delivered: Callable[[SparkSession, str], DataFrame] = EXECUTION_LOG.read,
+) -> DataFrame:
+    own, parts = log_in(spark, data_dir), []
+    if own.table.exists():
+        parts.append(own.read())
+    if not parts or (not own.has_adopted() and glob(spark, EXECUTION_LOG.path(data_dir))):
+        parts.append(read_delivered(spark, data_dir))
+    return narrow_to(union_all(parts), run_id)
 
 
 def _log_to_parse(
     spark: SparkSession, data_dir: str, run_id: str | None = None, model: str | None = None
 ) -> DataFrame:
-    return narrow_to(EXECUTION_LOG.read_spread(spark, data_dir), run_id, model)
+    return narrow_to(_log(spark, data_dir, run_id, EXECUTION_LOG.read_spread), model=model)
 
 
 def job_records(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ Each covers all runs of the log that it is given; ``records.narrow_to`` selects
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,22 @@ def run_outcomes(log: DataFrame) -> DataFrame:
     )
 
 
+def run_overview(log: DataFrame) -> DataFrame:
+    """Per run of either layout: its records by state, rows built, parents and timeline events."""
+    is_model = F.col("record_type") == "MODEL"
+    parents = F.array_size(F.map_keys(read_json("source_obj", "map<string, string>")))
+    events = F.array_size(read_json("step_execution_obj", "array<struct<>>", "execution_timeline"))
+    return log.groupBy(RUN).agg(
+        F.count("*").alias("records"),
+        F.count_if(is_model).alias("model_records"),
+        F.count_if(F.col(STATUS) == "FAILED").alias("failed_records"),
+        F.count_if(F.col(STATUS) == "RUNNING").alias("running_records"),
+        F.sum(F.when(is_model, F.col("source_data_cnt"))).alias("total_rows"),
+        F.coalesce(F.sum(F.when(is_model, parents)), F.lit(0)).alias("dependencies"),
+        F.coalesce(F.sum(events), F.lit(0)).alias("timeline_events"),
+    )
+
+
 def job_records(log: DataFrame) -> DataFrame:
     """Each run's rows by start time, numbered once with JOB rows first and once last."""
     listed = numbered = current_rows(log).selectExpr(ROW_ID, *LOG_KEY, *_BUILD)
@@ -137,12 +155,15 @@ def failed_models(log: DataFrame) -> DataFrame:
     return number_all(failed, [F.desc(STARTED), ROW_ID], "list_position")
 
 
-def model_sources(log: DataFrame) -> DataFrame:
-    """The direct lineage of each model: one row per entry of its ``source_obj``."""
+def model_sources(log: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The direct lineage of each model: one row per entry of its ``source_obj``.
+
+    The log's columns named in ``carried`` follow the entry's.
+    """
     entries = F.explode(read_json("source_obj", SOURCE_ENTRIES))
     return (
         model_rows(log)
-        .select(ROW_ID, *MODEL_KEY, entries)
+        .select(ROW_ID, *MODEL_KEY, *carried, entries)
         .selectExpr(
             ROW_ID,
             *MODEL_KEY,
@@ -150,6 +171,7 @@ def model_sources(log: DataFrame) -> DataFrame:
             "value.type AS source_type",
             "value.name AS source_name",
             "value.node_id",
+            *carried,
         )
     )
 

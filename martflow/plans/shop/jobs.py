@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.defaults import QUARTER_CUTS
+from martflow.defaults import HALF_YEAR_RUNS, QUARTER_CUTS
 from martflow.operators import incremental, snapshots
 from martflow.operators.incremental import Batch, MergeRule
+from martflow.operators.progress import pending_steps
+from martflow.operators.rows import union_all
 from martflow.plans.audit.jobs import log_in
-from martflow.plans.audit.records import RUN, STATUS, model_rows, narrow_to
+from martflow.plans.audit.records import ROW_ID, RUN, STATUS, model_rows, narrow_to
 from martflow.plans.audit.runner import run_models
 from martflow.plans.audit.store import AuditLog
 from martflow.plans.project import Model
-from martflow.plans.reports.runs import run_trail
+from martflow.plans.quality.gates import OnFailure, release
+from martflow.plans.reports.runs import model_sources, run_overview, run_trail
 from martflow.plans.shop import marts, staging
-from martflow.plans.shop.models import CUSTOMER_MART, shop_project
+from martflow.plans.shop.models import CUSTOMER_MART, MART_GATES, enrichment_project, shop_project
 from martflow.plans.shop.order_facts import OrderFacts
 from martflow.session import output_folder
-from martflow.sources.catalog import CUSTOMERS, ORDERS, PAYMENTS, STATUS_MAPPING, TIER_EXTRACTS
+from martflow.sources.catalog import (
+    CUSTOMERS,
+    EXECUTION_LOG,
+    ORDERS,
+    PAYMENTS,
+    STATUS_MAPPING,
+    TIER_EXTRACTS,
+)
 from martflow.sources.seeds import load_seed
 from martflow.sources.tables import output_table
 
@@ -82,8 +93,8 @@ def settled_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored orders and spending per customer, from the stored facts if they exist."""
-    return shop_project(spark, data_dir, output_dir).build("customer_metrics")
+    """Refresh the stored orders and spending per customer, after the stored facts if any."""
+    return shop_project(spark, data_dir, output_dir).refresh("customer_metrics")
 
 
 def audited_model_run(
@@ -93,9 +104,13 @@ def audited_model_run(
     run_id: str = "nightly",
     log_location: str | None = None,
 ) -> DataFrame:
-    """Build the staging views and the customer mart as one logged run; return the run's log."""
+    """Build the staging views and the customer mart as one logged run; return the run's log.
+
+    If a run of that id has finished before, this one is logged as ``<run_id>_2``, and so on.
+    """
     project = shop_project(spark, data_dir, output_dir)
     log = AuditLog(spark, log_location) if log_location else log_in(spark, project.folder)
+    run_id = log.unused_run_id(run_id)
     run_models(project, log, run_id, only=CUSTOMER_MART)
     return run_trail(narrow_to(log.read(), run_id))
 
@@ -108,19 +123,105 @@ def audited_incremental_runs(
 ) -> DataFrame:
     """Backfill the current orders in logged runs; return what each inserted, updated and deleted.
 
-    A run sees the changes loaded before its end and merges those past the table's newest.
+    A run sees the changes loaded before its end and merges those past the table's newest. One
+    that has finished is left as it is, and followed by another only if it has new changes.
     """
     folder = output_folder(spark, output_dir)
     log, name, cursor = log_in(spark, folder), "merged_orders", ORDERS.loaded_at
     for run in runs:
         visible = partial(_staged_until, run)
         model = Model(name, visible, [ORDERS], "incremental", cursor=cursor, merge=ORDER_MERGE)
-        run_models(shop_project(spark, data_dir, folder, [model]), log, f"backfill_{run.number}")
+        project, first_id = shop_project(spark, data_dir, folder, [model]), f"backfill_{run.number}"
+        run_id = log.unused_run_id(first_id)
+        if run_id == first_id or project.has_new_rows(name):
+            run_models(project, log, run_id)
     return model_rows(narrow_to(log.read(), model=name)).select(
         RUN, STATUS, "rows_inserted", "rows_updated", "rows_deleted", "source_data_cnt"
     )
 
 
+def build_and_report_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_location: str | None = None,
+    runs: Mapping[str, datetime | None] = HALF_YEAR_RUNS,
+) -> DataFrame:
+    """Add builds of the customer mart to the existing log, and sum up every run that it holds.
+
+    Args:
+        runs: Each run's id and the load time before which it sees orders. Finished ones are skipped.
+    """
+    folder = output_folder(spark, output_dir)
+    log = AuditLog(spark, log_location) if log_location else log_in(spark, folder)
+    log.adopt(EXECUTION_LOG.read(spark, data_dir))
+    for run_id, loaded_before in runs.items():
+        if not log.has_finished(run_id):
+            project = shop_project(spark, data_dir, folder, loaded_before=loaded_before)
+            run_models(project, log, run_id, only=("stg_customers", "stg_orders", "dim_customers"))
+    return run_overview(log.read())
+
+
+def build_enriched_orders(
+    spark: SparkSession,
+    status_csv: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str = "enrichment",
+) -> DataFrame:
+    """Build ``enriched_orders`` in a logged run; return its models, once for each parent.
+
+    The run first reloads the status labels from ``status_csv`` and updates the tier snapshot.
+    """
+    project = enrichment_project(spark, data_dir, status_csv, output_dir)
+    log = log_in(spark, project.folder)
+    run_id = log.unused_run_id(run_id)
+    run_models(project, log, run_id)
+    outcome = ("execution_type_name", STATUS, "source_data_cnt")
+    return model_sources(narrow_to(log.read(), run_id), outcome).drop(ROW_ID, RUN)
+
+
+def release_marts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str = "release",
+    on_failure: OnFailure = "enforce",
+    loaded_before: datetime | None = None,
+) -> DataFrame:
+    """Rebuild the marts and publish those that pass their tests; return what became of each.
+
+    With ``on_failure="warn"``, a mart that fails its tests is published all the same.
+    """
+    project = shop_project(spark, data_dir, output_dir, loaded_before=loaded_before)
+    log = log_in(spark, project.folder)
+    models = (*CUSTOMER_MART, "fct_orders")
+    return release(project, log, log.unused_run_id(run_id), MART_GATES, on_failure, only=models)
+
+
+def publish_tested_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Release the marts as of midyear with tests that warn, and then in full with tests enforced."""
+    folder = output_folder(spark, output_dir)
+    stages = zip(HALF_YEAR_RUNS.items(), ("warn", "enforce"))
+    return union_all(
+        release_marts(spark, data_dir, folder, f"release_{name}", on_failure, loaded_before)
+        .selectExpr(
+            f"{run_no}L AS run_no",
+            "model_name",
+            "rows_before",
+            "rows_built",
+            "filter(tests, test -> test.test_name = 'not_null')[0].failures AS null_keys",
+            "filter(tests, test -> test.test_name = 'unique')[0].failures AS repeated_keys",
+            "outcome",
+            "rows_after",
+            "published_total",
+        )
+        for run_no, ((name, loaded_before), on_failure) in enumerate(stages, start=1)
+    )
+
+
 def load_status_mapping(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -149,7 +250,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add customer name, status label and every historical tier to the orders."""
     return marts.enrich_orders(
         _orders(spark, data_dir),
-        staging.customers(CUSTOMERS.read(spark, data_dir)),
+        marts.customer_names(staging.customers(CUSTOMERS.read(spark, data_dir))),
         STATUS_MAPPING.read(spark, data_dir),
         snapshots.version_starts(TIER_EXTRACTS.read(spark, data_dir), **_TIER_SNAPSHOT),
     )
@@ -190,12 +291,14 @@ def incremental_merge_orders(
     batches: Sequence[Batch] = QUARTERS,
     rule: MergeRule = ORDER_MERGE,
 ) -> DataFrame:
-    """Merge the unfinished batches of order changes into the table of current orders."""
+    """Merge the order changes that are new since the last run into the current orders."""
     table = output_table(spark, output_dir, "current_orders", keys=rule.natural_keys)
-    orders = _orders(spark, data_dir)
-    for batch in batches:
-        changes = orders.where(batch.holds(ORDERS.loaded_at))
-        incremental.merge_batch(table, changes, rule, batch.number)
+    for step in pending_steps(table, {ORDERS.loaded_at: _orders(spark, data_dir)}, batches):
+        changes = step.rows[0].drop("batch_no")
+        if step.rebuilds:
+            table.replace(rule.winners(changes).where(~rule.deletes()), step.number)
+        else:
+            incremental.merge_batch(table, changes, rule, step.number)
     return table.read()
 
 
@@ -217,23 +320,13 @@ def incremental_fct_orders(
     batches: Sequence[Batch] = QUARTERS,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Add the unfinished batches of orders and payments to the stored order facts."""
+    """Add the orders and payments that are new since the last run to the stored order facts."""
     facts = OrderFacts(spark, f"{output_folder(spark, output_dir)}/order_facts")
     inputs = {
         ORDERS.loaded_at: _orders(spark, data_dir),
         PAYMENTS.loaded_at: _payments(spark, data_dir),
     }
-
-    def rows_of(batch: Batch) -> list[DataFrame]:
-        return [
-            rows.where(batch.holds(time)).withColumn(
-                "batch_no", incremental.batch_number(batches, time)
-            )
-            for time, rows in inputs.items()
-        ]
-
-    if full_refresh:
-        facts.rebuild(*rows_of(batches[-1].with_earlier()), batches[-1].number)
-    for batch in batches:
-        facts.add_batch(*rows_of(batch), batch.number)
+    for step in pending_steps(facts.table, inputs, batches, full_refresh):
+        write = facts.rebuild if step.rebuilds else facts.add_batch
+        write(*step.rows, step.number)
     return facts.read()

@@ -9,6 +9,7 @@ from martflow.operators.incremental import MergeRule
 from martflow.operators.joins import fan_out_join, skew_join
 from martflow.operators.ordered import as_of_join
 from martflow.operators.rows import union_all
+from martflow.operators.skew import hot_groups
 
 # The later load of an order or payment is the current one. The other columns only settle ties.
 ORDER_VERSIONS = MergeRule(
@@ -45,8 +46,11 @@ def dim_customers(customers: DataFrame, order_summary: DataFrame) -> DataFrame:
     """Every customer row with its :func:`customer_orders`; no orders means null dates and 0.
 
     Orders are summarized before the join, so even the guest-checkout customer is a single row here.
+    The join reuses that shuffle, and a filter on the customer reaches both scans. Rows without an
+    id, of which there may be any number, go around it.
     """
-    joined = skew_join(customers, order_summary, ["customer_id"], "left")
+    known = customers.where("customer_id IS NOT NULL").join(order_summary, "customer_id", "left")
+    joined = union_all([known, customers.where("customer_id IS NULL")])
     return joined.fillna(0, ["number_of_orders"])
 
 
@@ -59,13 +63,19 @@ def settled_order_totals(payments: DataFrame) -> DataFrame:
     """Per order, the cents paid, refunded, pending and failed, by each payment's latest state.
 
     :func:`order_totals` sums every loaded row, so it counts a settled payment as pending too.
+    Statuses are read without regard to case and padding; any other, or none, counts as ``other``.
+    A row without a payment id cannot be matched with another, and counts as a payment of its own.
     """
+    listed = ", ".join(f"'{status}'" for status in _PAYMENT_TOTALS)
+    tests = {name: f"state = '{status}'" for status, name in _PAYMENT_TOTALS.items()}
+    tests["other"] = f"(state IN ({listed})) IS NOT TRUE"
     sums = (
-        F.expr(f"coalesce(sum(amount) FILTER (WHERE payment_status = '{status}'), 0) AS {name}")
-        for status, name in _PAYMENT_TOTALS.items()
+        F.expr(f"coalesce(sum(amount) FILTER (WHERE {test}), 0) AS {name}")
+        for name, test in tests.items()
     )
-    totals = PAYMENT_VERSIONS.winners(payments).groupBy("order_id").agg(*sums)
-    return totals.withColumn("net_amount", F.expr("paid + refunded"))
+    current = PAYMENT_VERSIONS.winners(payments).union(payments.where("payment_id IS NULL"))
+    totals = current.withColumn("state", F.lower(F.trim("payment_status"))).groupBy("order_id")
+    return totals.agg(*sums).withColumn("net_amount", F.expr("paid + refunded"))
 
 
 def fct_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -81,20 +91,26 @@ def customer_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
+def customer_names(customers: DataFrame) -> DataFrame:
+    """Each customer row's full name, which is null unless both parts are known."""
+    return customers.selectExpr("customer_id", "first_name || ' ' || last_name AS customer_name")
+
+
 def enrich_orders(
-    orders: DataFrame, customers: DataFrame, statuses: DataFrame, tier_history: DataFrame
+    orders: DataFrame, names: DataFrame, statuses: DataFrame, tier_history: DataFrame
 ) -> DataFrame:
     """Orders with customer name and status label, once per tier version of their customer.
 
     Names and tiers are combined first, so that the orders are joined by customer only once. Equal
     versions travel as one row with a count and are multiplied out after the last shuffle.
     """
-    keys = ["customer_id"]
-    names = customers.selectExpr(*keys, "concat(first_name, ' ', last_name) AS customer_name")
+    keys, names = ["customer_id"], names.where("customer_id IS NOT NULL")
     tiers = tier_history.groupBy(*keys, "tier").agg(F.count("*").alias("versions"))
-    unnamed = skew_join(tiers, names.select(*keys).distinct(), keys, "left_anti")
-    profiles = union_all([skew_join(names, tiers, keys, "left"), unnamed])
-    with_profile = fan_out_join(orders, profiles, keys, sized_by=customers)
+    if hot_groups(names, keys) is None:
+        with_profile = skew_join(orders, names.join(tiers, keys, "full"), keys, "left")
+    else:
+        # Spark cannot split a full outer join, so one id with very many names takes two joins.
+        with_profile = skew_join(fan_out_join(orders, names, keys), tiers, keys, "left")
     labels = statuses.selectExpr("status_code AS order_status", "status_display_name")
     return (
         skew_join(with_profile, labels, ["order_status"], "left")

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from martflow.plans.project import Model, Project
+from martflow.functions.times import time_sql
+from martflow.plans.project import Model, Project, Seed, Snapshot
+from martflow.plans.quality.gates import Gate
 from martflow.plans.shop import marts, staging
-from martflow.sources.catalog import CUSTOMERS, ORDERS, PAYMENTS
+from martflow.sources.catalog import (
+    CUSTOMERS,
+    ORDERS,
+    PAYMENTS,
+    STATUS_MAPPING,
+    TIER_EXTRACTS,
+    Source,
+)
 
 PROJECT_NAME = "shop"
 
@@ -29,14 +39,52 @@ SHOP_MODELS = (
 
 CUSTOMER_MART = ("stg_customers", "stg_orders", "stg_payments", "dim_customers")
 
+MART_GATES = (
+    Gate.on_key("dim_customers", "customer_id", control_total="number_of_orders"),
+    Gate.on_key("fct_orders", "order_id", control_total="amount"),
+)
+
+
+def shop_sources(
+    spark: SparkSession, data_dir: str, loaded_before: datetime | None = None
+) -> Callable[[Source], DataFrame]:
+    """A reader of the tables in ``data_dir``, which hides rows loaded from ``loaded_before`` on."""
+
+    def read(source: Source) -> DataFrame:
+        rows = source.read(spark, data_dir)
+        if loaded_before and source.loaded_at:
+            return rows.where(f"{source.loaded_at} < {time_sql(loaded_before)}")
+        return rows
+
+    return read
+
 
 def shop_project(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     models: Sequence[Model] = SHOP_MODELS,
+    loaded_before: datetime | None = None,
 ) -> Project:
     """The shop's models over the raw tables in ``data_dir``."""
-    return Project(
-        spark, PROJECT_NAME, models, lambda source: source.read(spark, data_dir), output_dir
+    read = shop_sources(spark, data_dir, loaded_before)
+    return Project(spark, PROJECT_NAME, models, read, output_dir)
+
+
+def enrichment_project(
+    spark: SparkSession, data_dir: str, status_csv: str, output_dir: str | None = None
+) -> Project:
+    """The models that give each order its customer's name, its status label and historical tiers."""
+    labels = Seed("order_status_mapping", status_csv, STATUS_MAPPING.schema)
+    tiers = Snapshot("customers_snapshot", TIER_EXTRACTS, ["customer_id"], ["tier"], "extracted_at")
+    models = (
+        Model("stg_customers", staging.customers, [CUSTOMERS]),
+        Model("customer_names", marts.customer_names, ["stg_customers"], "ephemeral"),
+        Model(
+            "enriched_orders",
+            lambda orders, *others: marts.enrich_orders(staging.orders(orders), *others),
+            [ORDERS, "customer_names", labels, tiers],
+            "table",
+        ),
     )
+    return Project(spark, "store", models, shop_sources(spark, data_dir), output_dir)

@@ -3,39 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martflow.functions.money import cents_to_dollars
 
 # The statuses that an order passes through.
 ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
 
-
-def customers(raw: DataFrame) -> DataFrame:
-    """One row per raw customer row."""
-    return raw.selectExpr("id AS customer_id", "first_name", "last_name")
-
-
-def orders(raw: DataFrame) -> DataFrame:
-    """One row per load of an order; an order comes again whenever it changes."""
-    return raw.selectExpr(
+# The select list of each staging model, by the dataset that it reads.
+SELECT_LISTS = {
+    "customers": ("id AS customer_id", "first_name", "last_name"),
+    "orders": (
         "id AS order_id",
         "user_id AS customer_id",
         "order_date",
         "status AS order_status",
         "_etl_loaded_at",
-    )
-
-
-def payments(raw: DataFrame) -> DataFrame:
-    """One row per load of a payment, with its amount in cents and in dollars."""
-    return raw.withColumn("amount_dollars", cents_to_dollars(F.col("amount"))).selectExpr(
+    ),
+    "payments": (
         "id AS payment_id",
         "orderid AS order_id",
         "paymentmethod AS payment_method",
         "status AS payment_status",
         "amount",
-        "amount_dollars",
+        f"{cents_to_dollars('amount')} AS amount_dollars",
         "created AS created_at",
         "_batched_at",
-    )
+    ),
+}
+
+
+def customers(raw: DataFrame) -> DataFrame:
+    """One row per raw customer row."""
+    return raw.selectExpr(*SELECT_LISTS["customers"])
+
+
+def orders(raw: DataFrame) -> DataFrame:
+    """One row per load of an order; an order comes again whenever it changes."""
+    return raw.selectExpr(*SELECT_LISTS["orders"])
+
+
+def payments(raw: DataFrame) -> DataFrame:
+    """One row per load of a payment, with its amount in cents and in dollars."""
+    return raw.selectExpr(*SELECT_LISTS["payments"])

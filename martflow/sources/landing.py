@@ -129,17 +129,22 @@ class RawTable:
         return self._append(split_files(self._not_loaded(files)), loaded_at)
 
     def load_path(self, path: str, loaded_at: Column | None = None) -> RawTable:
-        """Load the new files in a folder or glob, with one write per ``FILES_PER_WRITE`` files.
+        """Load the new files below a folder or glob, with one write per ``FILES_PER_WRITE``.
 
         Only the listing is compared with the receipts, so files loaded before are not opened.
         """
         spark = self.table.spark
-        listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-        text = spark.read.text(path, lineSep="\n")
-        for files in batched(self._not_loaded(listing).toLocalIterator(), FILES_PER_WRITE):
-            self._append(_numbered_lines(text, [file.file_path for file in files]), loaded_at)
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        listing = files.select("_metadata.file_path")
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        for some in batched(self._not_loaded(listing).toLocalIterator(), FILES_PER_WRITE):
+            self._append(_numbered_lines(text, [file.file_path for file in some]), loaded_at)
         return self
 
+    def publish(self, name: str) -> None:
+        """Point the catalog table ``name`` at the rows accepted so far."""
+        self.table.publish(name, "outcome=accepted", list(self.source.columns))
+
     def _part(self, outcome: str) -> DataFrame:
         return self.table.read().where(F.col("outcome") == outcome)
 

@@ -16,16 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martflow.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, skew_join
-from martflow.operators.rows import literal_rows
+from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.rows import key_filter, literal_rows, sort_into_ranges
 from martflow.operators.updates import add_missing_columns
 from martflow.session import output_folder
 from martflow.sources.files import glob, total_bytes
+from martflow.sources.names import publish_folders
 
-# Compaction rewrites the whole table, so it waits until the upserts amount to a share of its size.
+# Compaction rewrites the whole table, so it waits until the changes amount to a share of its size.
 COMPACTION_SHARE = 0.25
 UPSERTS_PER_SIZE_CHECK = 16
 
+# A lookup reads at least one page of each file that may hold its key.
+_KEYED_PAGE_ROWS = 4_000
+
+# A catalog stores a table's location as text of limited length.
+_MAX_PUBLISHED_COMMITS = 100
+
 _COMMIT_PATH = re.compile(r"commit=(\d+)-(replace|append|upsert)-(none|-?\d+)(/_SUCCESS)?$")
 _NUMBER_WIDTH = 9
 _DELETED = "_deleted"
@@ -46,7 +53,8 @@ class Table:
     Args:
         schema: The declared columns. Rows written without some of them get nulls, and so do old
             rows when a column is added. Without it, the table takes the schema of what is written.
-        keys: The columns by which :meth:`upsert` matches rows; null matches null.
+        keys: The columns by which :meth:`upsert` matches rows; null matches null. Files are sorted
+            by them, which lets :meth:`read_for` skip row groups and pages.
         partition_by: Columns that split each write into subfolders.
     """
 
@@ -84,13 +92,14 @@ class Table:
         return self._merge(self._live_commits())
 
     def read_for(self, keys: DataFrame) -> DataFrame:
-        """At least the current rows that match ``keys``, which has some or all key columns.
+        """The current rows that match ``keys``, which has some or all key columns.
 
-        This is the side to join with a batch. If the batch is small enough to broadcast, all other
-        rows are dropped during the scan, so that the table is not shuffled for a few changes.
+        The values of its first column reach the scan as literals. If the keys are few enough to
+        broadcast, the other rows that the scan returns are dropped before any shuffle.
         """
-        is_small = keys.count() <= MAX_BROADCAST_ROWS
-        return self._merge(self._live_commits(), F.broadcast(keys) if is_small else None)
+        wanted = keys.distinct()
+        count, may_match = key_filter(wanted)
+        return self._merge(self._live_commits(), broadcast_if_small(wanted, count), may_match)
 
     def read_unmerged(self) -> DataFrame:
         """A plain scan of the rows written since the last replace, outdated ones included."""
@@ -119,6 +128,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Add ``rows``, creating the table if it is missing."""
+        if self.keys and self._is_worth_compacting(self._live_commits()):
+            self.compact()
         return self._write(rows, "append", batch)
 
     def upsert(
@@ -140,20 +151,26 @@ class Table:
         return self._write(rows, "upsert", batch)
 
     def compact(self) -> Table:
-        """Rewrite the current rows as one version, so that reads have nothing to merge."""
-        return self.replace(self.read())
+        """Rewrite the current rows as one version, in files of disjoint key ranges."""
+        return self.replace(sort_into_ranges(self.read(), self.keys) if self.keys else self.read())
 
-    def publish(self, name: str) -> None:
-        """Point the catalog view ``namespace.name`` at the current version, for SQL readers."""
-        if len(self.create()._live_commits()) > 1:
-            self.compact()
-        (commit,) = self._live_commits()
-        if namespace := name.rpartition(".")[0]:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        # The casts shed column metadata, with which Spark rejects a renamed aggregate in a view.
-        columns = ", ".join(f"`{col}`::{kind} AS `{col}`" for col, kind in self.read().dtypes)
-        query = f"SELECT {columns} FROM parquet.`{self._path(commit)}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    def publish(self, name: str, partition: str = "", columns: Sequence[str] = ()) -> None:
+        """Point the external catalog table ``namespace.name`` at the current version.
+
+        Call it after each write that SQL readers should see. ``partition``, as ``column=value``,
+        and ``columns`` publish only a part of the table.
+        """
+        commits = self.create()._live_commits()
+        if len(commits) > _MAX_PUBLISHED_COMMITS or any(c.mode == "upsert" for c in commits):
+            commits = self.compact()._live_commits()
+        folders = [f"{self._path(commit)}/{partition}" for commit in commits]
+        # A partition without rows has no folder. The marker stands in, as readers skip it.
+        folders = [path for path in folders if glob(self.spark, path)]
+        folders = folders or [f"{self._path(commits[0])}/_SUCCESS"]
+        listed = ",".join(path.removeprefix(self.location).strip("/") for path in folders)
+        location = f"{self.location}/{{{listed}}}" if len(folders) > 1 else folders[0]
+        rows = self.read().select(*columns or "*")
+        publish_folders(self.spark, name, location, rows.dtypes)
 
     def obsolete_folders(self) -> list[str]:
         """Folders older than the current version, which a retention job may remove."""
@@ -167,20 +184,27 @@ class Table:
             rows = add_missing_columns(rows, schema).to(schema.toNullable())
         if "commit" in rows.columns:
             raise ValueError("The column name 'commit' is reserved for a table's folders")
+        if self.keys:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.keys)
         number = max((commit.number for commit in self._list("commit=*")), default=0) + 1
         commit = _Commit(number, mode, self.last_batch() if batch is None else batch)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.keys:
+            writer = writer.option("parquet.page.row.count.limit", _KEYED_PAGE_ROWS)
         writer.parquet(self._path(commit), partitionBy=self.partition_by or None)
         self._schemas = {commit: self.schema or rows.drop(_DELETED).schema}
         return self
 
-    def _merge(self, commits: Sequence[_Commit], wanted: DataFrame | None = None) -> DataFrame:
+    def _merge(
+        self, commits: Sequence[_Commit], wanted: DataFrame | None = None, may_match: str = "true"
+    ) -> DataFrame:
         """The rows of ``commits`` whose key no later upsert has changed, if they are ``wanted``."""
 
         def scan(some: Sequence[_Commit]) -> DataFrame:
             rows = self._scan(some)
             if wanted is None:
                 return rows
+            rows = rows.where(may_match)
             return skew_join(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
 
         current = scan(commits)
@@ -213,11 +237,11 @@ class Table:
         return self._schemas[last]
 
     def _is_worth_compacting(self, commits: Sequence[_Commit]) -> bool:
-        upserts = [self._path(commit) for commit in commits if commit.mode == "upsert"]
-        if not upserts or len(upserts) % UPSERTS_PER_SIZE_CHECK:
+        changes = [self._path(commit) for commit in commits[1:]]
+        if not changes or len(changes) % UPSERTS_PER_SIZE_CHECK:
             return False
         whole = total_bytes(self.spark, map(self._path, commits))
-        return total_bytes(self.spark, upserts) >= COMPACTION_SHARE * whole
+        return total_bytes(self.spark, changes) >= COMPACTION_SHARE * whole
 
     def _live_commits(self) -> list[_Commit]:
         finished = self._list("commit=*/_SUCCESS")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import hour_start, seconds_between
 from martflow.operators.joins import skew_join
-from martflow.operators.rows import as_literal, union_all
+from martflow.operators.rows import union_all
 from martflow.plans.audit.calls import calls_of
 from martflow.plans.audit.hooks import run_ends
 from martflow.plans.audit.records import ENDED, LOG_KEY, RUN, STARTED, STATUS, run_key
@@ -42,9 +42,7 @@ def run_status(calls: DataFrame, results: DataFrame, location: str) -> Feed:
         times = _latest_times(_status_times(batch, errors))
         if table.exists():
             times = checkpoint(times)
-            candidates = table.read_for(times.select(*LOG_KEY))
-            stored = skew_join(candidates, times, LOG_KEY, "left_semi", match_nulls=True)
-            times = _latest_times(union_all([times, stored]))
+            times = _latest_times(union_all([times, table.read_for(times.select(*LOG_KEY))]))
         ended = F.coalesce("failed_at", "finished_at")
         status = (
             F.when(F.isnotnull("failed_at"), "FAILED")
@@ -88,12 +86,14 @@ def stuck_models(calls: DataFrame, location: str, patience: timedelta) -> Feed:
     """Keep an alert for each model start that neither its model nor its run ended in time.
 
     Only ``called_at`` matters: the clock is the latest call seen, and an end that arrives days late
-    still withdraws the alert. Two tables hold the state: ``call_spans`` has the first and last time
-    of each kind of call, and ``open_starts`` the starts not closed in time so far.
+    still withdraws the alert. Three tables hold the state: ``call_spans`` has the first and last
+    time of each kind of call, ``open_starts`` the starts not closed in time so far, and ``clock``
+    one row. A batch reads only what concerns its runs, and the starts that are not overdue yet.
     """
     spark = calls.sparkSession
-    spans = Table(spark, f"{location}/call_spans", _CALL_SPAN_SCHEMA)
-    open_starts = Table(spark, f"{location}/open_starts", _OPEN_START_SCHEMA, keys=["call_id"])
+    spans = Table(spark, f"{location}/call_spans", _CALL_SPAN_SCHEMA, ["run_id"])
+    open_starts = Table(spark, f"{location}/open_starts", _OPEN_START_SCHEMA, ["run_id", "call_id"])
+    clock = Table(spark, f"{location}/clock", "last_call timestamp_ntz")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not spans.holds_batch(batch_id):
@@ -103,10 +103,12 @@ def stuck_models(calls: DataFrame, location: str, patience: timedelta) -> Feed:
         started = calls_of(batch, "model_start", "model_name").withColumns(
             {"started_at": F.col("called_at"), "deadline": F.col("called_at") + patience}
         )
+        times = spans.last_written().select("last_call").union(clock.read())
+        now = clock.replace(times.agg(F.max("last_call").alias("last_call"))).read().scalar()
         # The open starts of other runs have been checked against their runs' ends before.
-        ends = spans.read_for(spans.last_written().select("run_id"))
-        clock = spans.read().agg(F.max("last_call")).scalar()
-        changes = _changed_starts(started, open_starts.read(), ends, clock)
+        runs = spans.last_written().select("run_id")
+        watched = open_starts.read_for(runs).union(open_starts.read().where("NOT overdue"))
+        changes = _changed_starts(started, watched, spans.read_for(runs), now)
         open_starts.upsert(changes, delete_when=F.col("closed"))
 
     def read() -> DataFrame:
@@ -156,7 +158,7 @@ def hourly_activity(calls: DataFrame, location: str) -> Feed:
             F.expr("coalesce(sum(if(hook = 'model_end', model_rows, null)), 0) AS rows_built"),
         )
 
-    counted = Table(spark, f"{location}/counted_calls", slim.schema)
+    counted = Table(spark, f"{location}/counted_calls", slim.schema, ["hour_start", "project_name"])
     hours = Table(spark, f"{location}/hours", count(slim).schema, keys=keys)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -164,10 +166,7 @@ def hourly_activity(calls: DataFrame, location: str) -> Feed:
             counted.append(batch.distinct(), batch_id)
         affected = counted.last_written()
         if hours.exists():
-            touched = affected.select(*keys).distinct()
-            is_recent = F.col("hour_start") >= as_literal(affected, F.min("hour_start"))
-            recent = counted.read_for(touched).where(is_recent)
-            affected = skew_join(recent, touched, keys, "left_semi").distinct()
+            affected = counted.read_for(affected.select(*counted.keys)).distinct()
         hours.upsert(count(affected))
 
     return Feed(slim, location, update, hours.read)

@@ -1,6 +1,7 @@
 """What the hooks store beyond the columns that their jobs return, and the log's other forms."""
 
 import json
+from datetime import timedelta
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from martflow.plans.reports import legacy
 from martflow.sources.catalog import EXECUTION_LOG, HOOK_CALLS, LOG_PAYLOADS, ROW_COUNTERS
 from martflow.sources.tables import output_table
 from tests import odd_rows
-from tests.support import add_file, at, bag, executed_plan
+from tests.support import add_file, at, bag, data_files, executed_plan
 
 
 def by_model(log, run_id):
@@ -125,6 +126,59 @@ def test_applying_the_same_calls_again_changes_nothing(spark, odd_dir, updated_d
     assert bag(jobs.log_in(spark, updated_dir).read()) == once
 
 
+def test_the_hook_jobs_in_turn_equal_applying_all_calls(spark, odd_dir, updated_dir, tmp_path):
+    opening = (jobs.log_open_jobs, jobs.log_open_models)
+    for job in (*opening, jobs.log_complete_models, jobs.log_fail_models, jobs.log_close_jobs):
+        job(spark, odd_dir, str(tmp_path))
+    log = jobs.log_in(spark, str(tmp_path)).read()
+    assert bag(log) == bag(jobs.log_in(spark, updated_dir).read())
+    assert narrow_to(log, "legacy").count() > 0
+
+
+def test_a_late_start_is_added_once_even_if_it_is_the_earlier_one(spark, tmp_path):
+    for seconds in (10, 5):
+        add_file(tmp_path, HOOK_CALLS, 2 * [odd_rows.call("r", "run_start", seconds)])
+        assert jobs.log_open_jobs(spark, str(tmp_path), str(tmp_path)).count() == 1
+    assert jobs.log_open_jobs(spark, str(tmp_path), str(tmp_path)).isEmpty()
+    starts = reports.job_records(spark, str(tmp_path)).select("execution_start_tmstp")
+    assert bag(starts) == bag([(at(5),), (at(10),)])
+
+
+def test_abandoned_rows_are_closed_once_and_all_others_stay(spark, tmp_path):
+    row, call, folder = odd_rows.log_row, odd_rows.call, str(tmp_path)
+    timeline = {"execution_timeline": odd_rows.EVENTS}
+    stranded = [
+        row("killed", "JOB", None, "RUNNING", 0.9),
+        row("killed", "MODEL", "retried", "RUNNING", 2, step_execution_obj=timeline),
+        row("legacy", None, None, "RUNNING", 0, step_execution_obj={"models": []}),
+    ]
+    others = [
+        row("killed", "MODEL", "retried", "RUNNING", 1),
+        row("killed", "MODEL", "built", "RUNNING", 1),
+        row("ending", "JOB", None, "RUNNING", 0),
+        row("closed", "JOB", None, "SUCCESS", 0),
+        row("closed", "MODEL", "m", "RUNNING", 0),
+        row("at the limit", "JOB", None, "RUNNING", 40),
+    ]
+    add_file(folder, EXECUTION_LOG, stranded + others)
+    add_file(folder, HOOK_CALLS, [call("killed", "model_end", 7, "built"), call("ending", "run_end", 1)])
+
+    def close():
+        closed = jobs.close_abandoned_runs(spark, folder, folder, at(100), timedelta(seconds=60))
+        return bag(closed.select(ROW_ID, STATUS, "execution_end_tmstp", "processing_time_sec"))
+
+    ends = [(at(7), 7), (at(7), 5), (at(0), 0)]
+    assert close() == bag((old[ROW_ID], "FAILED", *end) for old, end in zip(stranded, ends))
+    before, after = EXECUTION_LOG.read(spark, folder), jobs.log_in(spark, folder).read()
+    kept = bag(before) & bag(after.select(*before.columns))
+    assert (kept.total(), after.count()) == (len(others), before.count())
+    rows = by_model(newest_rows(after), "killed")
+    assert steps(rows[None])[-1] == (2, "JOB_FAILED", "Error")
+    assert rows["retried"]["step_execution_obj"]["execution_timeline"][:-1] == odd_rows.EVENTS
+    files = data_files(folder)
+    assert close().total() == 3 and data_files(folder) == files
+
+
 def test_opened_rows_leave_unset_columns_null_and_zero_the_counters(spark, tmp_path):
     calls = [odd_rows.call("r", "run_start", 0), odd_rows.call("r", "model_start", 1, "m")]
     add_file(tmp_path, HOOK_CALLS, calls)

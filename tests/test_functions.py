@@ -52,10 +52,10 @@ def test_a_zoned_time_becomes_utc(spark):
 def test_cents_become_exact_dollars_or_null(spark):
     assert evaluate(
         spark,
-        cents_to_dollars(F.lit(1999)),
-        cents_to_dollars(F.lit(-1250), scale=0),
-        cents_to_dollars(F.lit(10**16 - 1)),
-        cents_to_dollars(F.lit(10**16)),
+        F.expr(cents_to_dollars("1999")),
+        F.expr(cents_to_dollars("-1250", scale=0)),
+        F.expr(cents_to_dollars(str(10**16 - 1))),
+        F.expr(cents_to_dollars(str(10**16))),
     ) == (Decimal("19.99"), Decimal(-13), Decimal("99999999999999.99"), None)
 
 
@@ -70,6 +70,11 @@ def test_shapes_follow_strict_json(spark):
         '"null"': "scalar",
         **dict.fromkeys(["", " ", "{", "{}{}", "{} x", "1,2", '1,"a":2', "{}]", "[1,]"], "invalid"),
         **dict.fromkeys(["{'a': 1}", "NaN", "01", '"a\nb"', "﻿{}"], "invalid"),
+        '{"a":4}],"x":[1': "invalid",
+        '{"a":4}},"x":{"y":1': "invalid",
+        '{"a":4},"x":null}} ': "invalid",
+        '{"k":1,"k":2,"a":"many"}': "object",
+        '[{"k":1,"k":2}]': "array",
     }
     shape = payloads.inspect_json("text", "struct<a:bigint>")["shape"]
     assert dict(zip(shapes, over_texts(shapes, shape))) == shapes
@@ -83,6 +88,23 @@ def test_a_misfit_value_is_null_without_harming_its_neighbours(spark):
     assert items == [(None, "kept"), None, (None, None), (12, None)]
 
 
+def test_the_last_of_repeated_keys_counts_with_or_without_a_misfit(spark):
+    texts = ['{"a": {"n": 1}, "b": null, "a": {"n": 2, "n": 3}}', '{"a": 1, "b": [], "a": {"n": 3}}']
+    entries = F.map_entries(payloads.read_json("text", "map<string, struct<n:bigint>>"))
+    assert [sorted(found) for found in over_texts(texts, entries)] == 2 * [[("a", (3,)), ("b", None)]]
+
+
+def test_a_value_that_a_conversion_would_change_is_null(spark):
+    cases = {
+        "bigint": {"2": 2, '"2"': 2, "2.0": 2, "1e3": 1000, "2.7": None, "true": None, "1e30": None},
+        "double": {"2": 2.0, '"2.5"': 2.5, "true": None, '"NaN"': None, "[1]": None},
+        "boolean": {"true": True, "false": False, "1": None, '"yes"': None},
+        "timestamp_ntz": {'"2025-03-09 02:00:01.250"': at(1.25), '"2025"': None, "2025": None},
+    }
+    for data_type, values in cases.items():
+        assert dict(zip(values, over_texts(values, payloads.read_json("text", data_type)))) == values
+
+
 def test_json_can_be_extended_without_parsing(spark):
     start = payloads.json_object(a=F.lit('é}"'), dropped=F.lit(None).cast("int"))
     extended = payloads.json_put("start", events=F.lit('["]", null]'), absent=F.lit(None))

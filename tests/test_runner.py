@@ -7,10 +7,12 @@ from martflow.plans.audit.records import ENDED, STARTED, STATUS, narrow_to
 from martflow.plans.audit.runner import restart, run_models
 from martflow.plans.project import Model, Project
 from martflow.plans.reports import runs
-from martflow.plans.shop.jobs import audited_model_run
-from martflow.sources.catalog import ORDERS
+from martflow.plans.reports.jobs import job_timeline
+from martflow.plans.shop import jobs
+from martflow.sources.catalog import CUSTOMERS, ORDERS, PAYMENTS, TIER_EXTRACTS
+from martflow.sources.tables import output_table
 from tests import odd_rows
-from tests.support import bag, data_files
+from tests.support import add_file, at, bag, data_files
 
 
 @pytest.fixture
@@ -30,8 +32,8 @@ def unchanged(rows):
     return rows
 
 
-def test_the_nightly_run_logs_sizes_parents_and_ordered_times(spark, odd_dir, log):
-    trail = audited_model_run(spark, odd_dir, log_location=log.table.location)
+def test_the_nightly_run_logs_sizes_parents_and_ordered_times(spark, odd_dir, log, tmp_path):
+    trail = jobs.audited_model_run(spark, odd_dir, log_location=log.table.location)
     customers, orders, payments = map(len, (odd_rows.CUSTOMERS, odd_rows.ORDERS, odd_rows.PAYMENTS))
     builds = trail.select("model_name", "execution_type_name", "source_data_cnt", "parents")
     assert bag(builds) == bag(
@@ -50,7 +52,7 @@ def test_the_nightly_run_logs_sizes_parents_and_ordered_times(spark, odd_dir, lo
     assert all(job[STARTED] < row[STARTED] < row[ENDED] < job[ENDED] for row in rows.values())
     assert max(rows["stg_customers"][ENDED], rows["stg_orders"][ENDED]) < mart[STARTED]
 
-    events = runs.job_timeline(log.read()).orderBy("event_no").collect()
+    events = job_timeline(spark, str(tmp_path), run_id="nightly").orderBy("event_no").collect()
     steps = ["JOB_START", *["MODEL_START", "MODEL_COMPLETE"] * 4, "JOB_COMPLETE"]
     assert [event.step_type for event in events] == steps
     completions = runs.model_timeline(log.read()).where("step_number = 2").collect()
@@ -111,6 +113,54 @@ def test_a_run_without_models_leaves_one_successful_job_row(project_of, log):
     assert job == ("JOB_r", "JOB", None, "SUCCESS", None, None, 0, 0)
 
 
+def test_a_finished_run_keeps_its_id(project_of, log):
+    for expected in ("r", "r_2", "r_3"):
+        assert log.unused_run_id("r") == expected
+        run_models(project_of(), log, expected)
+    with pytest.raises(ValueError, match="finished before"):
+        run_models(project_of(), log, "r")
+
+
+def test_repeating_a_backfill_keeps_its_counts_and_logs_only_new_changes(spark, tmp_path):
+    def counts():
+        logged = jobs.audited_incremental_runs(spark, str(tmp_path), str(tmp_path), jobs.QUARTERS[2:])
+        return bag(logged.select("process_step_id", "rows_inserted", "source_data_cnt"))
+
+    add_file(tmp_path, ORDERS, [(1, 1, None, "placed", at(0))])
+    first = counts()
+    assert first == bag([("JOB_backfill_3", 1, 1), ("JOB_backfill_4", 0, 1)])
+    add_file(tmp_path, ORDERS, [(2, 1, None, "placed", odd_rows.OCTOBER)])
+    assert counts() == first + bag([("JOB_backfill_4_2", 1, 2)])
+
+
+def test_a_later_run_refreshes_the_seed_and_the_snapshot_first(spark, tmp_path):
+    data, out, labels = str(tmp_path), str(tmp_path / "out"), tmp_path / "labels.csv"
+    add_file(data, CUSTOMERS, [(1, "A", "B")])
+    add_file(data, ORDERS, [(1, 1, None, "placed", at(0))])
+    for label, tier, seconds in [("Placed", "basic", 0), ("Ordered", "gold", 1)]:
+        labels.write_text(f"status_code,status_display_name\nplaced,{label}\n")
+        add_file(data, TIER_EXTRACTS, [(1, tier, at(seconds))])
+        parents = jobs.build_enriched_orders(spark, str(labels), data, out).collect()
+    enriched = output_table(spark, out, "enriched_orders").read().collect()
+    assert bag(row[4:] for row in enriched) == bag(("A B", "Ordered", t) for t in ("basic", "gold"))
+    assert {row.source_type for row in parents} == {"source", "ref", "seed", "snapshot"}
+    assert len(parents) == 6 and not spark.catalog.tableExists("customer_names")
+
+
+def test_a_mart_that_fails_its_tests_is_held_while_the_other_is_published(spark, tmp_path, log):
+    add_file(tmp_path, PAYMENTS, [])
+    for order_id in (1, 2):
+        add_file(tmp_path, CUSTOMERS, [(1, "A", "B")])
+        add_file(tmp_path, ORDERS, [(order_id, 1, None, "placed", at(0))])
+        decisions = jobs.release_marts(spark, str(tmp_path), str(tmp_path))
+    assert bag(decisions["model_name", "outcome", "rows_before", "rows_built", "rows_after"]) == bag(
+        [("dim_customers", "held", 1, 2, 1), ("fct_orders", "published", 1, 2, 2)]
+    )
+    assert output_table(spark, str(tmp_path), "dim_customers").read().first().number_of_orders == 1
+    failed = log.read().where(f"{STATUS} = 'FAILED'")["process_step_id", "model_name"]
+    assert bag(failed) == bag([("JOB_release_2", None), ("JOB_release_2", "dim_customers")])
+
+
 def test_mistakes_in_declarations_are_rejected(project_of, log):
     with pytest.raises(ValueError, match="after its parent"):
         project_of(Model("child", unchanged, ["missing"]))

@@ -6,6 +6,7 @@ import pytest
 
 from martflow.operators.incremental import MergeRule, merge_batch
 from martflow.plans.shop import jobs
+from martflow.plans.shop.models import shop_project
 from martflow.sources.catalog import CUSTOMERS, ORDERS, PAYMENTS, TIER_EXTRACTS
 from martflow.sources.tables import Table
 from tests import odd_rows
@@ -59,12 +60,53 @@ def test_a_restart_continues_with_the_first_unfinished_batch(spark, odd_dir, tmp
     assert_matches_spec(job, job(spark, odd_dir, str(tmp_path)), odd_dir)
     all_files = data_files(tmp_path)
     assert first_files.items() < all_files.items()
-    assert len({path.parent for path in all_files}) == 4
+    assert len(list(tmp_path.glob("*/commit=*"))) == 4
 
     job(spark, odd_dir, str(tmp_path), jobs.QUARTERS[-1:])
     assert data_files(tmp_path) == all_files
 
 
+@pytest.mark.parametrize("job", [jobs.incremental_merge_orders, jobs.incremental_fct_orders])
+def test_adding_rows_and_running_again_equals_one_run_over_all(spark, tmp_path, job):
+    data, out = str(tmp_path), tmp_path / "out"
+
+    def load_and_run(order_id, ordered_at, paid_at):
+        add_file(data, ORDERS, [(order_id, 1, DAY, "placed", ordered_at)])
+        add_file(data, PAYMENTS, [{"orderid": order_id, "amount": 5, "_batched_at": paid_at}])
+        assert_matches_spec(job, job(spark, data, str(out)), data)
+        return len(list(out.glob("*/commit=*-replace-*")))
+
+    assert load_and_run(1, datetime(2025, 12, 2), OCTOBER) == 1
+    # Each source continues from its own newest load, and only backdated rows force a rebuild.
+    assert load_and_run(1, datetime(2025, 12, 3), datetime(2025, 12, 1)) == 1
+    assert load_and_run(2, datetime(2025, 12, 3), APRIL) == 2
+
+
+def test_the_metrics_are_refreshed_from_fresh_facts(spark, tmp_path):
+    data, out = str(tmp_path), str(tmp_path / "out")
+    for order_id, amount in [(1, 5), (2, 7)]:
+        add_file(data, ORDERS, [(order_id, 1, DAY, "placed", at(0))])
+        add_file(data, PAYMENTS, [{"orderid": order_id, "amount": amount, "_batched_at": at(0)}])
+        if order_id == 1:
+            jobs.fct_orders(spark, data, out)
+    assert bag(jobs.customer_metrics(spark, data, out)) == bag([(1, 2, 12)])
+
+
+def test_every_settled_payment_is_in_exactly_one_column(spark, tmp_path):
+    payments = [(1, "pending", 1), (1, " SUCCESS ", 1), (2, None, 20), (3, "lost", 300)]
+    payments += [(None, "success", 4000), (None, "success", 4000), (4, "Refund", -50), (5, "fail", 6)]
+    rows = [(i, 9, None, state, cents, DAY, at(n)) for n, (i, state, cents) in enumerate(payments)]
+    add_file(tmp_path, PAYMENTS, rows)
+    (totals,) = jobs.settled_order_totals(spark, str(tmp_path)).collect()
+    assert totals == (9, 8001, -50, 0, 6, 320, 7951)
+    assert sum(totals[1:6]) == sum(cents for _, _, cents in payments[1:])
+
+
+def test_one_customer_of_the_dimension_filters_the_orders_at_the_scan(spark, sample_dir):
+    dimension = shop_project(spark, sample_dir).select("dim_customers")
+    assert "EqualTo(user_id,5)" in executed_plan(dimension.where("customer_id = 5"))
+
+
 def test_a_full_refresh_of_the_facts_picks_up_backdated_rows(spark, tmp_path):
     data, out, job = str(tmp_path), str(tmp_path / "out"), jobs.incremental_fct_orders
     add_file(data, ORDERS, odd_rows.ORDERS)
@@ -98,7 +140,7 @@ def test_a_merge_follows_the_given_keys_order_and_delete_flag(spark, tmp_path):
     assert bag(table.read()) == bag([(1, 2, 3, None), (2, 1, 1, False)])
 
 
-def test_a_snapshot_built_in_steps_equals_one_built_at_once(spark, tmp_path):
+def test_a_snapshot_built_in_steps_equals_one_built_at_once(spark, tmp_path, caplog):
     data, out, job = str(tmp_path), str(tmp_path / "out"), jobs.snapshot_customer_tiers
     for start, end in [(datetime.min, at(0)), (at(0), OCTOBER), (OCTOBER, datetime.max)]:
         extracts = [row for row in odd_rows.TIER_EXTRACTS if start <= row[2] < end]
@@ -115,3 +157,7 @@ def test_a_snapshot_built_in_steps_equals_one_built_at_once(spark, tmp_path):
         ]
     )
     assert data_files(out) == files
+    assert not caplog.text
+    add_file(data, TIER_EXTRACTS, [(-9, "gold", APRIL)])
+    job(spark, data, out)
+    assert "ignores 1 late rows" in caplog.text

@@ -53,10 +53,13 @@ def test_upserts_and_appends_apply_in_order(table):
     assert bag(table.read_for(wanted)) == bag([(1, "new"), (None, None)])
 
 
-def test_a_batch_too_large_to_broadcast_gets_the_whole_table(table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 1)
-    table.replace(rows((1, "a"), (2, "b"), (3, "c")))
-    assert table.read_for(rows((1, None), (2, None)).select("id")).count() == 3
+@pytest.mark.parametrize("count", [0, 3, 300, 600_000])
+def test_a_keyed_read_gives_just_the_matching_rows_for_any_number_of_keys(spark, table, count):
+    stored = [(None, "null"), *((i, "x") for i in range(-2, 700))]
+    table.replace(rows(*stored))
+    keys = spark.range(2 * count).selectExpr("nullif(id - id % 2, 0) AS id")
+    wanted = {None, *range(2, 2 * count, 2)} if count else set()
+    assert bag(table.read_for(keys)) == bag(row for row in stored if row[0] in wanted)
 
 
 def test_a_failed_write_changes_neither_rows_nor_batch_number(spark, table):
@@ -100,6 +103,13 @@ def test_a_published_table_can_be_queried_by_name(spark, table):
     assert bag(spark.sql("SELECT total FROM analytics.names")) == bag([(1,)])
 
 
+def test_publishing_never_drops_a_table_whose_files_the_catalog_owns(spark, table):
+    spark.range(3).write.saveAsTable("owned")
+    with pytest.raises(ValueError, match="not an external table"):
+        table.publish("owned")
+    assert spark.table("owned").count() == 3
+
+
 def test_clustering_gives_disjoint_sorted_files_and_splits_a_hot_key(spark, table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     skewed = spark.range(8000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, hash(id)) AS id")
