@@ -27,9 +27,9 @@ _JOB_PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``jobs`` modules that take a session and a data folder."""
-    modules = (import_module(f"martflow.{package}.jobs") for package in _JOB_PACKAGES)
+    modules = (import_module(f"martflow.{package}.jobs") for package in packages)
     return {
         name: member
         for module in modules
@@ -41,9 +41,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _JOB_PACKAGES) -> int:
     """Run a job and show or save its result. The exit code is 1 if the data tests fail."""
-    jobs = all_jobs()
+    jobs = all_jobs(packages)
     parser = argparse.ArgumentParser(
         prog="martflow",
         epilog="\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items()),
