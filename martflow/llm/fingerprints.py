@@ -86,7 +86,8 @@ def with_neighbours(prints: DataFrame, radius: int = 3, tile_size: int = 512) ->
     )
     around = F.expr("struct(sum(rows) - 1 AS n_near, min(first_id) AS first_near_id) AS _around")
     totals = classes.unionByName(found).groupBy("fingerprint").agg(around)
-    packed = prints.drop("n_near", "first_near_id").select("fingerprint", F.struct("*").alias("row"))
+    others = prints.drop("n_near", "first_near_id")
+    packed = others.select("fingerprint", F.struct("*").alias("row"))
     return skew_join(packed, totals, ["fingerprint"], "left").select("row.*", "_around.*")
 
 

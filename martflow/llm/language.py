@@ -69,7 +69,8 @@ def fit_language_model(
     labels = sample["lang"].combine_chunks().dictionary_encode()
     network = ByteGRU.initial(units, max(len(labels.dictionary), 1), random)
     if len(sample):
-        _train(network, sample["excerpt"].combine_chunks(), labels.indices.to_numpy(), steps, random)
+        texts = sample["excerpt"].combine_chunks()
+        _train(network, texts, labels.indices.to_numpy(), steps, random)
     return LanguageModel(tuple(labels.dictionary.to_pylist()), network)
 
 
@@ -87,7 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_label(batch["text"], model, spans)})
+            found = _label(batch["text"], model, spans)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
     columns = "doc_id long, lang_pred string, score double"
     if spans:

@@ -138,7 +138,7 @@ def _hits(docs: DataFrame, grams: DataFrame, lengths: Sequence[int]) -> DataFram
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """Keep the diagonals with no stronger one within ``max_edits``, each with all hits that near."""
+    """Keep the diagonals with no stronger one within ``max_edits``, with all hits that near."""
     # Measured in units of the template's tolerance, every neighbourhood has the same width.
     scaled = F.col("diagonal") / (F.col("max_edits") + 0.5)
     nearby = Window.partitionBy(*DOCUMENT_KEY, "template").orderBy(scaled).rangeBetween(-1, 1)

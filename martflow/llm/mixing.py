@@ -114,7 +114,8 @@ def _prefix_sums(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ranged = sort_into_ranges(rows, ["source", *order]).withColumn("part", F.spark_partition_id())
     ranged = checkpoint(ranged)
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy("source").orderBy("part")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.coalesce(F.sum("total").over(earlier).cast("decimal(30, 12)"), F.lit(0))
     totals = ranged.groupBy("source", "part").agg(F.sum("expected").alias("total"))
     starts = totals.select("source", "part", carried.alias("carried"))

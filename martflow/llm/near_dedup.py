@@ -124,7 +124,8 @@ def ball_links(fingerprints: DataFrame, max_distance: int, max_bucket_variants:
     bundles = homes.select("*", F.posexplode(shifts).alias("bundle", "shift")).selectExpr(
         "home ^ shift AS bucket", "fingerprint", "bundle"
     )
-    pairs = bundles.groupBy("bucket").applyInArrow(lambda rows: ball.collide(rows), "a long, b long")
+    buckets = bundles.groupBy("bucket")
+    pairs = buckets.applyInArrow(lambda rows: ball.collide(rows), "a long, b long")
     return pairs.where(bit_distance(F.col("a"), F.col("b")) <= max_distance).distinct()
 
 

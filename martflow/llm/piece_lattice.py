@@ -2,7 +2,7 @@
 
 A text's lattice falls apart wherever two neighbouring bytes occur in no piece. The forward pass is
 run once for each distinct segment between such places. Every occurrence of a segment then draws its
-own path backwards, with random numbers that depend only on its row's seed and its place in the text.
+own path backwards, with random numbers that depend only on its row's seed and its position.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ class Vocabulary:
             if not any(test(piece) for test in reserved)
         }
         surfaces = {int(piece): bytes([b]) for b, piece in enumerate(self.byte_pieces)}
-        surfaces |= self.text_pieces | {self.unknown: "�".encode()}
-        self.surfaces = pa.array([surfaces.get(i, b"") for i in range(len(model))], pa.large_binary())
+        surfaces |= self.text_pieces | {self.unknown: "\ufffd".encode()}
+        listed = [surfaces.get(piece, b"") for piece in range(len(model))]
+        self.surfaces = pa.array(listed, pa.large_binary())
 
         self.log_probabilities = np.array([model.get_score(i) for i in range(len(model))])
         if np.all(self.log_probabilities % 1 == 0):
@@ -73,8 +74,9 @@ class PieceSampler:
 
         pieces = vocabulary.text_pieces
         stems = {text[:n] for text in pieces.values() for n in range(len(text))}
-        nodes = {text: i for i, text in enumerate(sorted(stems) + sorted({*pieces.values()} - stems))}
-        # A trie in which 0, the root, also means "no child". Leaves are numbered last, without rows.
+        leaves = set(pieces.values()) - stems
+        nodes = {text: node for node, text in enumerate(sorted(stems) + sorted(leaves))}
+        # A trie in which 0, the root, also means "no child". Leaves come last and need no rows.
         self._children = np.zeros((len(stems), 256), np.min_scalar_type(len(nodes)))
         self._piece_at = np.full(len(nodes), -1, np.int32)
         self._piece_at[[nodes[text] for text in pieces.values()]] = list(pieces)
@@ -142,14 +144,15 @@ class PieceSampler:
         return lattice
 
     def _filter_forward(self, lattice: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte, the cumulative chances of its lattice slots, given that a piece ends there."""
+        """For each byte, the cumulative chances of its slots, given that a piece ends there."""
         log_total = np.zeros(lattice.shape[1])
         chances = np.empty(lattice.shape, np.float32)
         place, limit, depth = offsets[:-1], offsets[1:], 1
         while len(place):
             pieces = lattice.take(place, axis=1)
             lengths = self._lengths[pieces]
-            paths = self._log_weights[pieces] + np.where(lengths < depth, log_total[place - lengths], 0)
+            before = np.where(lengths < depth, log_total[place - lengths], 0)
+            paths = before + self._log_weights[pieces]
             best = paths.max(axis=0)
             mass = np.exp(paths - best).cumsum(axis=0)
             log_total[place], chances[:, place] = best + np.log(mass[-1]), mass / mass[-1]

@@ -62,7 +62,9 @@ def encode_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: in
 
     doc_id = F.col("doc_id").cast("long")
     seeded = docs.select(
-        doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), F.make_valid_utf8("text").alias("text")
+        doc_id,
+        F.xxhash64(F.lit(seed), doc_id).alias("seed"),
+        F.make_valid_utf8("text").alias("text"),
     )
     return seeded.mapInArrow(
         encode, "doc_id long, piece_ids array<int>, n_pieces long, lossless boolean"

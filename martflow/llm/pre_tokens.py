@@ -22,8 +22,8 @@ from martflow.llm.batches import cut_bytes, flat_bytes, list_lengths, offsets_of
 SPACE_MARK = "▁"
 
 # The bytes in which a white space character may end; a text is never cut after them.
-_ENDS_SPACE = np.zeros(256, bool)
-_ENDS_SPACE[[c.encode()[-1] for c in [SPACE_MARK, *filter(str.isspace, map(chr, range(0x3001)))]]] = True
+_SPACES = (SPACE_MARK, *filter(str.isspace, map(chr, range(0x3001))))
+_ENDS_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
 # A text on which a tokenizer that looks across words gives itself away.
 _PROBE = " It's one of the  3.14 things,\n\n  in the\tU.S. -- café 漢字 \r\nof the end "
@@ -152,5 +152,6 @@ def pre_token_frequencies(texts: pa.Array, splitter: Splitter) -> Frequencies:
 
     word = words.indices.to_numpy()
     codes = pre_tokens.indices.to_numpy()[ranges(offsets_of(sizes)[word], sizes[word])]
-    pairs, counts = np.unique(np.repeat(word_documents, sizes[word]) << 32 | codes, return_counts=True)
+    documents = np.repeat(word_documents, sizes[word])
+    pairs, counts = np.unique(documents << 32 | codes, return_counts=True)
     return Frequencies(pre_tokens.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)

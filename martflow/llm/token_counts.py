@@ -61,7 +61,8 @@ def count_tokens(
     # Stored as a table, the rows keep their numbers, and each reader below skips the other columns.
     folder = output_folder(docs.sparkSession, None)
     partial = _join_common(texts, tokenizer, common)
-    partial.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
+    numbered = partial.withColumn("row", F.monotonically_increasing_id())
+    numbered.write.parquet(folder, compression="zstd")
     documents = docs.sparkSession.read.parquet(folder)
 
     rare = documents.select("row", F.inline("rare"))
@@ -106,7 +107,7 @@ def _common_pre_tokens(sample: DataFrame, tokenizer: TokenizerFile, limit: int)
 
 
 def _join_common(texts: DataFrame, tokenizer: TokenizerFile, common: pa.Table) -> DataFrame:
-    """Per document, the tokens of its common pre-tokens and the frequencies of the ``rare`` ones."""
+    """Per document, the tokens of its common pre-tokens and the frequencies of ``rare`` ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

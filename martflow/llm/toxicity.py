@@ -54,7 +54,8 @@ def fit_toxicity_model(
     marked = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sample_per_class(marked, "toxic", max_documents, seed)
     texts = docs.select("doc_id", "text").join(broadcast_if_small(sample, max_documents), "doc_id")
-    hashed = texts.select("doc_id", text_key(), "toxic", hashed_terms(text_or_empty()).alias("terms"))
+    terms = hashed_terms(text_or_empty()).alias("terms")
+    hashed = texts.select("doc_id", text_key(), "toxic", terms)
     examples = first_per_key(hashed, ["doc_id"], ["text_key"]).toArrow().sort_by("doc_id")
     term_sets, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
     return fit_machine(term_sets, toxic, rank, max_terms, steps, seed)

@@ -30,7 +30,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r"),
     (4, "one"),
     (5, "ONE"),
-    (6, "Straße İSTANBUL ΟΔΟΣ é 漢字 \U0001f9e9 x \x00 ▁ <|endoftext|>"),
+    (6, "Straße İSTANBUL ΟΔΟΣ e\u0301 漢字 \U0001f9e9\u00a0x \x00 ▁ <|endoftext|>"),
     (7, "a repeated row"),
     (7, "a repeated row"),
     (8, "one id"),

@@ -30,8 +30,9 @@ def plain_places(text, templates):
 
 
 def test_exact_templates_are_found_at_every_place(spark):
-    templates = [*KEY_PHRASES, Template("own", "cc by cc by cc", True), Template("word", "by", True)]
-    parts = ["CC BY ", "cc-", "by.", "General Public\n", "license ", "all rights reserved", "é", " "]
+    own = [Template("periodic", "cc by cc by cc", exact=True), Template("word", "by", exact=True)]
+    templates = [*KEY_PHRASES, *own]
+    parts = ["CC BY ", "cc-", "by.", "General Public\n", "license ", "all rights reserved", *"é "]
     choose = random.Random(0)
     rows = [(100 + i, "".join(choose.choices(parts, k=i % 15))) for i in range(300)]
     rows += [*ODD_ROWS, *2 * [(None, "cc by")], (50, prose(1, 20_000) + " cc by")]

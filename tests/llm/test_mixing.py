@@ -48,7 +48,8 @@ def test_a_hot_source_is_sampled_systematically_across_ranges(spark, configure):
 
 
 def test_odd_rows_are_emitted_as_often_as_their_source_allows(spark):
-    rows = [(*row, None) for row in ODD_ROWS] + [(7, "a repeated row", "unweighted"), (0, "", "void")]
+    rows = [(*row, None) for row in ODD_ROWS]
+    rows += [(7, "a repeated row", "unweighted"), (0, "", "void")]
     docs = documents(rows, SOURCE)
     mixed = mix_sources(docs, {None: 1, "void": 9}, budget=100, max_epochs=2)
     assert bag(assert_unchanged_rows(mixed, docs)) == bag(2 * ODD_ROWS)

@@ -42,7 +42,7 @@ def near_groups(prints, radius):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.text("aBÉ  \t\n\x0b\x1c ", max_size=40))
+@given(st.text("aBÉ  \t\n\x0b\x1c\u00a0", max_size=40))
 def test_fingerprints_follow_their_definition(text):
     assert shingle_simhash(text.encode(), 4) == plain_simhash(text)
 

@@ -18,6 +18,8 @@ from martflow.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, frame
 
+CHARACTERS = st.sampled_from(" \n▁the") | st.characters(codec="utf-8")
+
 
 @pytest.fixture(scope="module")
 def model_path():
@@ -63,7 +65,7 @@ def test_draws_follow_the_distribution_over_all_segmentations(vocabulary, sample
 
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text(st.sampled_from(" \n▁the") | st.characters(codec="utf-8")), max_size=4))
+@given(texts=st.lists(st.text(CHARACTERS), max_size=4))
 def test_any_text_comes_back_from_both_decoders(vocabulary, sampler, library, texts):
     ids = sampler.sample(pa.array(texts, pa.string()), np.arange(len(texts)))
     assert vocabulary.decode(ids).cast(pa.large_string()).to_pylist() == texts
@@ -80,7 +82,8 @@ def test_a_draw_depends_on_neither_its_batch_nor_the_slicing(vocabulary, sampler
 
 def test_odd_rows_make_the_round_trip(spark, model_path):
     encoded = encode_pieces(documents(ODD_ROWS), model_path)
-    assert all(row.lossless and row.n_pieces == len(row.piece_ids or []) for row in encoded.collect())
+    for row in encoded.collect():
+        assert row.lossless and row.n_pieces == len(row.piece_ids or [])
     assert bag(decode_pieces(encoded, model_path)) == bag(ODD_ROWS)
     assert decode_pieces(encode_pieces(documents([]), model_path), model_path).collect() == []
 
@@ -100,4 +103,4 @@ def test_draws_vary_with_id_and_seed_but_not_with_partitioning(spark, model_path
 def test_foreign_ids_decode_to_defined_text(spark, model_path, library):
     lists = [[1, *library.encode("a b"), 2], [None, -1, 10**6], [library.piece_to_id("<0xFF>")]]
     decoded = decode_pieces(frame(enumerate(lists), "doc_id int, piece_ids array<int>"), model_path)
-    assert bag(decoded) == bag([(0, "a b"), (1, "�" * 3), (2, "�")])
+    assert bag(decoded) == bag([(0, "a b"), (1, "\ufffd" * 3), (2, "\ufffd")])

@@ -67,7 +67,8 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
     toxic = [row for row in rows if "zorp" in (row[1] or "").lower()]
     scores = score_toxicity(docs, model).collect()
     assert all(0 <= row.score <= 1 for row in scores)
-    assert bag((row.doc_id, row.predicted) for row in scores) == bag((r[0], r in toxic) for r in rows)
+    expected = [(row[0], row in toxic) for row in rows]
+    assert bag((row.doc_id, row.predicted) for row in scores) == bag(expected)
     assert bag(assert_unchanged_rows(drop_toxic(docs, model), docs)) == bag(rows) - bag(toxic)
 
 
