@@ -51,7 +51,8 @@ def _converted(value: str, data_type: DataType, depth: int = 0) -> str:
             kept = {field.name: f"{value}.`{field.name}`" for field in data_type}
             fields = {f.name: _converted(kept[f.name], f.dataType, depth) for f in data_type}
             members = ", ".join(f"'{name}', {field}" for name, field in fields.items())
-            return value if fields == kept else f"if({value} IS NULL, null, named_struct({members}))"
+            rebuilt = f"if({value} IS NULL, null, named_struct({members}))"
+            return value if fields == kept else rebuilt
         case ArrayType():
             element = _converted(item, data_type.elementType, depth + 1)
             return value if element == item else f"transform({value}, {item} -> {element})"
@@ -61,7 +62,8 @@ def _converted(value: str, data_type: DataType, depth: int = 0) -> str:
                 map_from_entries(filter(map_entries({value}), ({item}, place) ->
                     NOT array_contains(slice({keys}, place + 2, size({keys})), {item}.key))))"""
             entry = _converted(item, data_type.valueType, depth + 1)
-            return unique if entry == item else f"transform_values({unique}, (_, {item}) -> {entry})"
+            rebuilt = f"transform_values({unique}, (_, {item}) -> {entry})"
+            return unique if entry == item else rebuilt
     return _CONVERSIONS[data_type.simpleString()].format(value)
 
 

@@ -39,7 +39,9 @@ def shortest_paths(
     """
     direct = edges.where("origin != target").select(*scope, "origin", "target").distinct()
     direct, edge_count = checkpoint_counted(direct.selectExpr("*", "1L AS hops"))
-    first = direct if origins is None else skew_join(direct, origins, [*scope, "origin"], "left_semi")
+    first = direct
+    if origins is not None:
+        first = skew_join(direct, origins, [*scope, "origin"], "left_semi")
     known, improved = first.selectExpr("*", "true AS is_new"), edge_count
     shortcuts = direct.groupBy(*scope, "target", "hops").agg(F.min("origin").alias("origin"))
     shortcut_count, reach = edge_count, 1
@@ -73,10 +75,11 @@ def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     The total is null for a node that lies on a cycle or depends on one.
     """
     nodes, count = checkpoint_counted(nodes.select(*scope, "node", "weight", "parents"))
-    listed = nodes.selectExpr(*scope, "node", "weight", "explode(array_distinct(parents)) AS parent")
+    listed = nodes.select(*scope, "node", "weight", F.explode("parents").alias("parent"))
     # The first guess is each node on its own, which is also what a node without parents stays at.
     alone = nodes.selectExpr(*scope, "node", "weight")
-    values = alone.selectExpr(*scope, "node", "struct(false AS endless, weight AS total, 1L AS steps) AS value")
+    own_value = "struct(false AS endless, weight AS total, 1L AS steps) AS value"
+    values = alone.selectExpr(*scope, "node", own_value)
     settled = []
     while True:
         above = _small(values.selectExpr(*scope, "node AS parent", "value AS above"), count)
@@ -92,8 +95,8 @@ def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         )
         chosen, gaining = checkpoint_counted(chosen, "gains")
         if not gaining:
-            totals = union_all([*settled, chosen])
-            return totals.selectExpr(*scope, "node", "if(value.endless, null, value.total) AS total")
+            total = "if(value.endless, null, value.total) AS total"
+            return union_all([*settled, chosen]).selectExpr(*scope, "node", total)
         if scope:
             unsettled = _small(chosen.where("gains").select(*scope).distinct(), gaining)
             settled.append(checkpoint(skew_join(chosen, unsettled, scope, "left_anti")))
@@ -116,7 +119,11 @@ def _contract(followers: DataFrame, scope: Sequence[str], count: int) -> DataFra
         )
         arrived.append(walking.where("parent IS NULL"))
         jumped = skew_join(walking, _small(ahead, count), [*scope, "parent"]).selectExpr(
-            *scope, "node", "ahead.parent", "total + ahead.total AS total", "steps + ahead.steps AS steps"
+            *scope,
+            "node",
+            "ahead.parent",
+            "total + ahead.total AS total",
+            "steps + ahead.steps AS steps",
         )
         left_before, (walking, left) = left, checkpoint_counted(jumped, "parent IS NOT NULL")
         if left in (0, left_before):

@@ -88,7 +88,8 @@ def pending_steps(
             for time, rows in numbered.items()
         ]
         steps.append(Step(number, rows, full_refresh))
-        notes += ({"step": number, "load_time": time, **reached[time]._asdict()} for time in sources)
+        for time, mark in reached.items():
+            notes.append({"step": number, "load_time": time, **mark._asdict()})
         done = reached
     if steps:
         # A note counts only once the table holds its step, so it is safe to write them first.

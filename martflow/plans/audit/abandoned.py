@@ -61,8 +61,8 @@ def closed_rows(
 def closed_at(log: DataFrame, checked_at: datetime) -> DataFrame:
     """The rows that the check at ``checked_at`` closed, with the reason as ``error_message``."""
     error = read_json("error_message_obj", "struct<error_type:string, error_message:string>")
-    checked = log.where(F.col("update_tmstp") == time_literal(checked_at)).withColumn("error", error)
-    closed = checked.where(F.col("error.error_type") == values.ABANDONED)
+    checked = log.where(F.col("update_tmstp") == time_literal(checked_at))
+    closed = checked.withColumn("error", error).where(F.col("error.error_type") == values.ABANDONED)
     return closed.select(*log.columns, "error.error_message")
 
 

@@ -177,7 +177,8 @@ def close_abandoned_runs(
     log = _adopted_log(spark, data_dir, output_dir)
     closed = log.close_abandoned(HOOK_CALLS.read(spark, data_dir), checked_at, idle_limit)
     times = (STARTED, ENDED, "update_tmstp", "processing_time_sec")
-    return closed.select(ROW_ID, *LOG_KEY, STATUS, "execution_completed_ind", *times, "error_message")
+    state = (STATUS, "execution_completed_ind")
+    return closed.select(ROW_ID, *LOG_KEY, *state, *times, "error_message")
 
 
 def log_append_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

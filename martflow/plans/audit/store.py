@@ -59,7 +59,7 @@ class AuditLog:
         return self.table.holds_batch(_ADOPTED)
 
     def adopt(self, earlier_log: DataFrame) -> AuditLog:
-        """Add the rows of an earlier log, unchanged and once, whatever has been logged here since."""
+        """Add the rows of an earlier log, unchanged and once, whatever is logged here already."""
         if not self.has_adopted():
             self.table.append(sort_into_ranges(earlier_log, LOG_KEY), _ADOPTED)
         return self
@@ -74,7 +74,7 @@ class AuditLog:
             return run_id
         stem = f"{RUN_PREFIX}{run_id}_"
         repeats = self._closed_jobs().where(F.col(RUN).startswith(stem))
-        last = repeats.selectExpr(f"max(try_cast(substr({RUN}, {len(stem) + 1}) AS int))").first()[0]
+        (last,) = repeats.selectExpr(f"max(try_cast(substr({RUN}, {len(stem) + 1}) AS int))").head()
         return f"{run_id}_{max(last or 1, 1) + 1}"
 
     def open_jobs(self, calls: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class AuditLog:
     def close_abandoned(
         self, calls: DataFrame, checked_at: datetime, idle_limit: timedelta
     ) -> DataFrame:
-        """Fail the rows that killed runs left RUNNING, and return those closed at ``checked_at``."""
+        """Fail the rows that killed runs left RUNNING; return those closed at ``checked_at``."""
         running = self.read().where(F.col(STATUS) == "RUNNING")
         suspects = checkpoint(self.table.read_for(running.select(RUN)))
         closed = checkpoint(abandoned.closed_rows(suspects, calls, checked_at, idle_limit))

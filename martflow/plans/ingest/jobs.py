@@ -40,7 +40,8 @@ def _load(
 
 def _load_landed(table: RawTable, data_dir: str, loaded_at: datetime) -> RawTable:
     files = LANDING_FILES.read(table.table.spark, data_dir)
-    return table.load(files.where(F.col("dataset") == table.source.dataset), time_literal(loaded_at))
+    own = files.where(F.col("dataset") == table.source.dataset)
+    return table.load(own, time_literal(loaded_at))
 
 
 def load_customers_csv(

@@ -81,7 +81,9 @@ def _test_and_publish(project: Project, gate: Gate, on_failure: OnFailure) -> di
 
     def measure() -> tuple[int, int]:
         total = f"bigint(coalesce(sum({gate.control_total}), 0))"
-        return published.read().selectExpr("count(*)", total).first() if published.exists() else (0, 0)
+        if not published.exists():
+            return 0, 0
+        return published.read().selectExpr("count(*)", total).first()
 
     staged = Table(project.spark, f"{published.location}_candidate")
     candidate = staged.replace(project.select(gate.model)).read()

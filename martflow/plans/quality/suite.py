@@ -117,15 +117,15 @@ def _outcomes(ref: Ref, tests: Sequence[DataTest]) -> DataFrame:
     first, rows = tests[0], ref(tests[0].model)
     try:
         if len(tests) == 1:
-            counted = first.violations(rows, ref).selectExpr("array(count(*)) AS counts")
+            counted = first.violations(rows, ref).selectExpr("array(count(*))")
         else:
             values = rows.groupBy(first.column).count().toDF("value", "rows")
-            counted = values.selectExpr(f"array({', '.join(t.from_counts for t in tests)}) AS counts")
+            counted = values.select(F.array(*(F.expr(test.from_counts) for test in tests)))
     except AnalysisException as error:
         logger.error("A test of %s.%s cannot run: %s", first.model, first.column, error)
-        counted = rows.sparkSession.sql(f"SELECT array_repeat(bigint(null), {len(tests)}) AS counts")
+        counted = rows.sparkSession.sql(f"SELECT array_repeat(bigint(null), {len(tests)})")
     status = "CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END"
-    return counted.selectExpr("posexplode(counts) AS (place, failures)").select(
+    return counted.toDF("counts").selectExpr("posexplode(counts) AS (place, failures)").select(
         F.lit(first.model).alias("model_name"),
         F.lit([test.name for test in tests])[F.col("place")].alias("test_name"),
         F.lit(first.column).alias("column_name"),

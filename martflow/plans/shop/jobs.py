@@ -150,7 +150,8 @@ def build_and_report_runs(
     """Add builds of the customer mart to the existing log, and sum up every run that it holds.
 
     Args:
-        runs: Each run's id and the load time before which it sees orders. Finished ones are skipped.
+        runs: Each run's id and the load time before which it sees orders.
+            A run that has finished before is skipped.
     """
     folder = output_folder(spark, output_dir)
     log = AuditLog(spark, log_location) if log_location else log_in(spark, folder)
@@ -202,7 +203,7 @@ def release_marts(
 def publish_tested_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Release the marts as of midyear with tests that warn, and then in full with tests enforced."""
+    """Release the marts as of midyear with tests that warn, then in full with tests enforced."""
     folder = output_folder(spark, output_dir)
     stages = zip(HALF_YEAR_RUNS.items(), ("warn", "enforce"))
     return union_all(

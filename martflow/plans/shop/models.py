@@ -74,7 +74,7 @@ def shop_project(
 def enrichment_project(
     spark: SparkSession, data_dir: str, status_csv: str, output_dir: str | None = None
 ) -> Project:
-    """The models that give each order its customer's name, its status label and historical tiers."""
+    """The models that give each order its customer's name, status label and historical tiers."""
     labels = Seed("order_status_mapping", status_csv, STATUS_MAPPING.schema)
     tiers = Snapshot("customers_snapshot", TIER_EXTRACTS, ["customer_id"], ["tier"], "extracted_at")
     models = (

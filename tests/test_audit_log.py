@@ -161,7 +161,8 @@ def test_abandoned_rows_are_closed_once_and_all_others_stay(spark, tmp_path):
         row("at the limit", "JOB", None, "RUNNING", 40),
     ]
     add_file(folder, EXECUTION_LOG, stranded + others)
-    add_file(folder, HOOK_CALLS, [call("killed", "model_end", 7, "built"), call("ending", "run_end", 1)])
+    calls = [call("killed", "model_end", 7, "built"), call("ending", "run_end", 1)]
+    add_file(folder, HOOK_CALLS, calls)
 
     def close():
         closed = jobs.close_abandoned_runs(spark, folder, folder, at(100), timedelta(seconds=60))

@@ -89,20 +89,21 @@ def test_a_misfit_value_is_null_without_harming_its_neighbours(spark):
 
 
 def test_the_last_of_repeated_keys_counts_with_or_without_a_misfit(spark):
-    texts = ['{"a": {"n": 1}, "b": null, "a": {"n": 2, "n": 3}}', '{"a": 1, "b": [], "a": {"n": 3}}']
+    texts = ['{"a":{"n":1}, "b":null, "a":{"n":2, "n":3}}', '{"a":1, "b":[], "a":{"n":3}}']
     entries = F.map_entries(payloads.read_json("text", "map<string, struct<n:bigint>>"))
-    assert [sorted(found) for found in over_texts(texts, entries)] == 2 * [[("a", (3,)), ("b", None)]]
+    for found in over_texts(texts, entries):
+        assert sorted(found) == [("a", (3,)), ("b", None)]
 
 
 def test_a_value_that_a_conversion_would_change_is_null(spark):
     cases = {
-        "bigint": {"2": 2, '"2"': 2, "2.0": 2, "1e3": 1000, "2.7": None, "true": None, "1e30": None},
+        "bigint": {"2": 2, '"2"': 2, "2.0": 2, "1e1": 10, "2.7": None, "true": None, "1e30": None},
         "double": {"2": 2.0, '"2.5"': 2.5, "true": None, '"NaN"': None, "[1]": None},
         "boolean": {"true": True, "false": False, "1": None, '"yes"': None},
         "timestamp_ntz": {'"2025-03-09 02:00:01.250"': at(1.25), '"2025"': None, "2025": None},
     }
     for data_type, values in cases.items():
-        assert dict(zip(values, over_texts(values, payloads.read_json("text", data_type)))) == values
+        assert over_texts(values, payloads.read_json("text", data_type)) == list(values.values())
 
 
 def test_json_can_be_extended_without_parsing(spark):

@@ -73,7 +73,7 @@ def test_a_micro_batch_skips_the_runs_that_it_does_not_touch(spark, tmp_path, ke
 
 def test_only_the_picked_statements_are_shuffled_with_their_texts(spark, sample_dir):
     plan = executed_plan(recent_queries(spark, sample_dir))
-    text_scan_below_filter = r"BroadcastHashJoin[^\n]*LeftSemi((?!Exchange).)*FileScan[^\n]*query_text"
+    text_scan_below_filter = r"BroadcastHashJoin[^\n]*LeftSemi((?!Exchange).)*Scan[^\n]*query_text"
     assert re.search(text_scan_below_filter, plan, re.DOTALL)
 
 

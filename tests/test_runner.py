@@ -123,7 +123,8 @@ def test_a_finished_run_keeps_its_id(project_of, log):
 
 def test_repeating_a_backfill_keeps_its_counts_and_logs_only_new_changes(spark, tmp_path):
     def counts():
-        logged = jobs.audited_incremental_runs(spark, str(tmp_path), str(tmp_path), jobs.QUARTERS[2:])
+        folder = str(tmp_path)
+        logged = jobs.audited_incremental_runs(spark, folder, folder, jobs.QUARTERS[2:])
         return bag(logged.select("process_step_id", "rows_inserted", "source_data_cnt"))
 
     add_file(tmp_path, ORDERS, [(1, 1, None, "placed", at(0))])
@@ -153,7 +154,8 @@ def test_a_mart_that_fails_its_tests_is_held_while_the_other_is_published(spark,
         add_file(tmp_path, CUSTOMERS, [(1, "A", "B")])
         add_file(tmp_path, ORDERS, [(order_id, 1, None, "placed", at(0))])
         decisions = jobs.release_marts(spark, str(tmp_path), str(tmp_path))
-    assert bag(decisions["model_name", "outcome", "rows_before", "rows_built", "rows_after"]) == bag(
+    sizes = ("rows_before", "rows_built", "rows_after")
+    assert bag(decisions.select("model_name", "outcome", *sizes)) == bag(
         [("dim_customers", "held", 1, 2, 1), ("fct_orders", "published", 1, 2, 2)]
     )
     assert output_table(spark, str(tmp_path), "dim_customers").read().first().number_of_orders == 1

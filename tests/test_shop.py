@@ -94,7 +94,7 @@ def test_the_metrics_are_refreshed_from_fresh_facts(spark, tmp_path):
 
 def test_every_settled_payment_is_in_exactly_one_column(spark, tmp_path):
     payments = [(1, "pending", 1), (1, " SUCCESS ", 1), (2, None, 20), (3, "lost", 300)]
-    payments += [(None, "success", 4000), (None, "success", 4000), (4, "Refund", -50), (5, "fail", 6)]
+    payments += [*2 * [(None, "success", 4000)], (4, "Refund", -50), (5, "fail", 6)]
     rows = [(i, 9, None, state, cents, DAY, at(n)) for n, (i, state, cents) in enumerate(payments)]
     add_file(tmp_path, PAYMENTS, rows)
     (totals,) = jobs.settled_order_totals(spark, str(tmp_path)).collect()
