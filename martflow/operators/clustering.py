@@ -80,16 +80,17 @@ def _best_centres(points: DataFrame, moving: _Starts, max_steps: int) -> Sequenc
     """Move the centres of all starts to their points' means until they settle; return the best."""
     k, axes = len(moving[0]), len(moving[0][0])
     means = ", ".join(f"sum(weight * _point[{axis}]) / sum(weight)" for axis in range(axes))
+    squares = " + ".join(f"pow(_point[{axis}], 2)" for axis in range(axes))
+    (total,) = points.selectExpr(f"double(sum(cast(weight * ({squares}) AS decimal(38))))").head()
     centres, scatter = dict(moving), dict.fromkeys(moving, float("inf"))
     for _ in range(max_steps):
         clusters = _with_distances(_per_start(points, moving), k, axes).groupBy("start", "_nearest")
-        summaries = clusters.agg(
-            F.expr(f"array({means})"), F.expr("sum(cast(weight * _distance AS decimal(38, 0)))")
-        )
-        moved, measured = defaultdict(list), defaultdict(int)
-        for start, _, mean, squares in sorted(summaries.collect()):
+        summaries = clusters.agg(F.expr(f"array({means})"), F.sum("weight"))
+        # The scatter around the means is the total sum of squares less that of the means.
+        moved, measured = defaultdict(list), dict.fromkeys(moving, total)
+        for start, _, mean, size in sorted(summaries.collect()):
             moved[start].append(mean)
-            measured[start] += int(squares)
+            measured[start] = max(0.0, measured[start] - size * sum(x * x for x in mean))
         moving = {s: moved[s] for s in moved if measured[s] < (1 - _TOLERANCE) * scatter[s]}
         centres, scatter = centres | moved, scatter | measured
         if not moving:
