@@ -1,12 +1,17 @@
-"""Every job against the SQL that states its result, on sample rows mixed with odd ones."""
+"""Every job against its interface and its SQL, on sample rows mixed with odd ones."""
+
+import tomllib
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from martflow.__main__ import all_jobs
 from martflow.plans.specs import sql_spec
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, compare_with_sql, tuples
 
 JOBS = all_jobs()
+INTERFACES = tomllib.loads(Path(__file__).with_name("job_interfaces.toml").read_text())
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 JOBS_THAT_SPLIT_GROUPS = (
     "snapshot_customer_tiers",
@@ -23,10 +28,17 @@ JOBS_THAT_SPLIT_GROUPS = (
 )
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_spec(job)])
-def test_job_returns_what_its_sql_states(spark, mixed_dir, name):
+@pytest.mark.parametrize("name", [n for n, job in JOBS.items() if sql_spec(job) or n in INTERFACES])
+def test_job_keeps_its_interface_and_returns_what_its_sql_states(spark, mixed_dir, name):
     result = JOBS[name](spark, mixed_dir)
-    assert_matches_spec(JOBS[name], result, mixed_dir)
+    rows = result.toArrow()
+    if sql := sql_spec(JOBS[name]):
+        compare_with_sql(rows, sql, mixed_dir)
+    if interface := INTERFACES.get(name):
+        declared = StructType.fromDDL(interface["columns"])
+        assert result.schema.simpleString() == declared.simpleString()
+        if key := interface.get("key"):
+            assert len(set(tuples(rows.select(key)))) == len(rows)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), "rows were left on executors"
