@@ -24,9 +24,9 @@ _DOCUMENTS_PER_STEP = 256
 _LEARNING_RATE = 0.1
 _FACTOR_SCALE = 0.02
 # Penalties on squared weights and factors, against the summed loss of all documents.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 2.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 3.0
 # A weight's prior spread, and the log-likelihood ratio at which a term earns the widest.
-_MIN_LEEWAY, _MAX_LEEWAY, _CONVINCING = 0.02, 5.0, 12.0
+_MIN_LEEWAY, _MAX_LEEWAY, _CONVINCING = 0.05, 5.0, 12.0
 
 
 class FactorizationMachine(NamedTuple):
