@@ -32,10 +32,10 @@ _PRIOR_VALUES = 2
 
 
 class _Rule(NamedTuple):
-    """A regular expression, and its verdict on a match: a seed, a look-alike or (null) neither."""
+    """A regular expression, and whether a match is a seed, a look-alike (false) or else null."""
 
     pattern: str
-    verdict: Callable[[Column], Column]
+    check: Callable[[Column], Column]
 
 
 def _digits(value: Column) -> Column:
@@ -101,7 +101,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     known, count = _bootstrap(mentions, rounds, min_confidence)
     rated = skew_join(mentions, broadcast_if_small(known, count), ["value"], "left")
 
-    is_span = F.coalesce("verdict", F.isnotnull("kind") & F.isnotnull("confidence"))
+    is_span = F.coalesce("is_seed", F.isnotnull("kind") & F.isnotnull("confidence"))
     place = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     found = F.collect_list(F.when(is_span, F.struct("start", place, "kind", "end", "confidence")))
     fields = ("kind", "start", "end", "confidence")
@@ -170,7 +170,7 @@ def _patterns(before: Column, after: Column) -> Column:
 def _mentions(docs: DataFrame) -> DataFrame:
     """Seeds, look-alikes and candidates with their positions, and a row of null kind per document.
 
-    ``verdict`` is true for seeds and false for look-alikes. ``rows`` counts a document's repeats.
+    ``is_seed`` is true for seeds and false for look-alikes. ``rows`` counts a document's repeats.
     """
     text, kind, found = F.col("text"), F.col("kind"), F.col("found")
     scans = {name: rule.pattern for name, rule in _RULES.items()} | {DISCOVERED: _CANDIDATE}
@@ -179,7 +179,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     raw = docs.select("doc_id", text_key(), "text").select(
         *DOCUMENT_KEY, F.inline(F.concat(matches, F.array(F.lit(None))))
     )
-    verdicts = (F.when(kind == name, rule.verdict(found)) for name, rule in _RULES.items())
+    checks = (F.when(kind == name, rule.check(found)) for name, rule in _RULES.items())
     described = raw.select(
         *DOCUMENT_KEY,
         "kind",
@@ -187,7 +187,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "gap",
         F.length(found).alias("length"),
         F.nvl2(found, F.xxhash64(found), F.xxhash64(*DOCUMENT_KEY)).alias("value"),
-        F.coalesce(*verdicts).alias("verdict"),
+        F.coalesce(*checks).alias("is_seed"),
         F.when(kind.isNotNull(), _patterns(F.col("before"), F.col("after"))).alias("patterns"),
     )
     distinct = described.groupBy(*described.columns).agg(F.count("*").alias("rows"))
@@ -198,11 +198,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
         distinct.repartition(*DOCUMENT_KEY)
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
-        .where(kind.isNull() | F.isnotnull("verdict") | is_candidate)
+        .where(kind.isNull() | F.isnotnull("is_seed") | is_candidate)
     )
     # A seed hides the look-alikes that overlap it, and both hide candidates.
-    hidden = F.when(kind == DISCOVERED, _overlaps(F.isnotnull("verdict"))).when(
-        ~F.col("verdict"), _overlaps(F.col("verdict"))
+    hidden = F.when(kind == DISCOVERED, _overlaps(F.isnotnull("is_seed"))).when(
+        ~F.col("is_seed"), _overlaps(F.col("is_seed"))
     )
     visible = placed.withColumn("hidden", hidden).where("hidden IS NOT TRUE")
     return visible.drop("number", "gap", "length", "hidden")
@@ -218,18 +218,18 @@ def _overlaps(is_chosen: Column) -> Column:
 
 def _bootstrap(mentions: DataFrame, rounds: int, min_confidence: float) -> tuple[DataFrame, int]:
     """Each seed or discovered ``value`` with its ``confidence``, and how many there are."""
-    seeds = mentions.where("verdict").selectExpr("value", "1D AS confidence").distinct()
+    seeds = mentions.where("is_seed").selectExpr("value", "1D AS confidence").distinct()
     known = seeds = checkpoint(seeds)
     count = known.count()
-    links = mentions.select(F.explode("patterns").alias("pattern"), "value", "verdict")
-    graph = checkpoint(links.groupBy("pattern", "value").agg(F.max("verdict").alias("verdict")))
+    links = mentions.select(F.explode("patterns").alias("pattern"), "value", "is_seed")
+    graph = checkpoint(links.groupBy("pattern", "value").agg(F.max("is_seed").alias("is_seed")))
     # Summed as decimals, a score does not depend on the order of the rows.
     support = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
     score = (support / (F.count("*") + _PRIOR_VALUES)).alias("score")
     for _ in range(rounds):
         rated = skew_join(graph, broadcast_if_small(known, count), ["value"], "left")
         trusted = rated.groupBy("pattern").agg(score).where(F.col("score") >= min_confidence)
-        proposed = skew_join(graph.where("verdict IS NULL"), trusted, ["pattern"])
+        proposed = skew_join(graph.where("is_seed IS NULL"), trusted, ["pattern"])
         offers = seeds.union(proposed.select("value", "score"))
         known = checkpoint(offers.groupBy("value").agg(F.max("confidence").alias("confidence")))
         count, count_before = known.count(), count
