@@ -7,6 +7,8 @@ rows, further columns and empty tables are treated as the operator behind each s
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm import jobs
@@ -17,7 +19,7 @@ from martflow.llm.near_dedup import drop_near_copies
 from martflow.llm.pieces import encode_pieces
 from martflow.llm.toxicity import drop_toxic
 from martflow.session import output_folder
-from martflow.sources.tables import Table
+from martflow.sources.files import glob
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +64,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     folder, docs = output_folder(spark, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        table = Table(spark, f"{folder}/{name}")
-        if not table.exists():
-            table.replace(stage(spark, docs, sf_dir))
-        docs = spread(table.read())
-    return table.read()
+        # Every attempt gets a new subfolder, so that nothing half-written has to be removed.
+        finished = glob(spark, f"{folder}/{name}/*/_SUCCESS")
+        path = finished[0].removesuffix("_SUCCESS") if finished else f"{folder}/{name}/{uuid4()}"
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        stored = spark.read.parquet(path)
+        docs = spread(stored)
+    return stored
