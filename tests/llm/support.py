@@ -12,7 +12,7 @@ from tests.support import frame
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "text_key score size copies rows row fingerprint kept spans seed document kind count _place"
+    "text_key score size copies rows row fingerprint kept spans seed document kind commit _place"
 ).split()
 
 PYTHON_OPERATORS = ("Python", "Arrow", "Pandas")

@@ -3,7 +3,6 @@
 import corpus_pipeline
 from martflow.llm.jobs import PIECE_MODEL, tokenizer_path
 from martflow.llm.pieces import decode_pieces
-from martflow.sources.tables import Table
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, data_files, frame
 
@@ -24,7 +23,8 @@ def test_every_stage_takes_effect_and_a_finished_build_is_not_redone(spark, tmp_
 
     out = tmp_path / "out"
     encoded = corpus_pipeline.run(spark, str(tmp_path), str(out))
-    stages = {name: Table(spark, str(out / name)).read() for name, _ in corpus_pipeline.STAGES[:-1]}
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = {name: spark.read.parquet(str(next((out / name).iterdir()))) for name in names}
     ids = {name: {row.doc_id for row in stage.collect()} for name, stage in stages.items()}
     assert all(stage.dtypes == docs.dtypes for stage in stages.values())
     assert {row[0] for row in rows} - ids["toxicity"] == set(range(200, 240))

@@ -12,7 +12,8 @@ from tests.llm.support import ODD_ROWS, documents
 from tests.support import bag
 
 FRAGMENTS = [
-    *("the", "The", "it's", "'LL", "'", "123", "!?", "e\u0301", "\u0301", "İ", "ΟΣ", "漢字", "\U0001f9e9"),
+    *("the", "The", "it's", "'LL", "'", "123", "!?", "e\u0301", "\u0301"),
+    *("İ", "ΟΣ", "漢字", "\U0001f9e9"),
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|", "<s>", "▁", "\x00", "\x1c", "\x85"),
     *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u200b", "\u3000"),
 ]
