@@ -1,7 +1,7 @@
 """Cutting batches of texts into a tokenizer's pre-tokens, with the tokenizer's own rules.
 
 Texts are first cut where white space follows a word, which no supported tokenizer looks across.
-The tokenizer then sees each distinct word of a batch once, instead of every occurrence.
+The tokenizer then sees each distinct word about once per task, instead of every occurrence.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ SPACE_MARK = "▁"
 _SPACES = (SPACE_MARK, *filter(str.isspace, map(chr, range(0x3001))))
 _ENDS_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
+_REMEMBERED_BYTES = 8 << 20
+
 # A text on which a tokenizer that looks across words gives itself away.
 _PROBE = " It's one of the  3.14 things,\n\n  in the\tU.S. -- café 漢字 \r\nof the end "
 
@@ -42,7 +44,7 @@ class TokenizerFile(NamedTuple):
         if file.suffix not in (".json", ".model"):
             raise ValueError(f"{path} is neither a .json tokenizer nor a SentencePiece .model")
         splitter = file.open()
-        found = pre_token_frequencies(pa.array([_PROBE]), splitter)
+        found = FrequencyCounter(splitter).count(pa.array([_PROBE]))
         pieces = np.array([splitter.count_pieces(token) for token in found.pre_tokens.to_pylist()])
         if pieces[found.code] @ found.frequency != splitter.count_whole(_PROBE):
             raise ValueError(f"{path} does not tokenize each word on its own")
@@ -136,22 +138,39 @@ def with_prefix(texts: pa.Array, prefix: str) -> pa.Array:
     return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, prefix))
 
 
-def pre_token_frequencies(texts: pa.Array, splitter: Splitter) -> Frequencies:
-    """Count the pre-tokens of each text."""
-    data, offsets = flat_bytes(with_prefix(texts, splitter.prefix))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~_ENDS_SPACE[data[:-1]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = cut_bytes(data, cuts).dictionary_encode()
-    word_documents = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets)))
-
-    spelled = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    parts = pa.array(map(splitter.split, spelled), pa.list_(pa.string()))
-    pre_tokens, sizes = parts.flatten().dictionary_encode(), list_lengths(parts)
-
-    word = words.indices.to_numpy()
-    codes = pre_tokens.indices.to_numpy()[ranges(offsets_of(sizes)[word], sizes[word])]
-    documents = np.repeat(word_documents, sizes[word])
-    pairs, counts = np.unique(documents << 32 | codes, return_counts=True)
-    return Frequencies(pre_tokens.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+class FrequencyCounter:
+    """Counts pre-tokens batch after batch, remembering how a bounded number of words were cut."""
+
+    def __init__(self, splitter: Splitter):
+        self._splitter = splitter
+        self._words = pa.array([], pa.large_binary())
+        self._parts = pa.array([], pa.list_(pa.string()))
+
+    def count(self, texts: pa.Array) -> Frequencies:
+        """Count the pre-tokens of each text."""
+        data, offsets = flat_bytes(with_prefix(texts, self._splitter.prefix))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~_ENDS_SPACE[data[:-1]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        word_documents = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets)))
+
+        parts, word = self._split(words.dictionary), words.indices.to_numpy()
+        pre_tokens, sizes = parts.flatten().dictionary_encode(), list_lengths(parts)
+        codes = pre_tokens.indices.to_numpy()[ranges(offsets_of(sizes)[word], sizes[word])]
+        documents = np.repeat(word_documents, sizes[word])
+        pairs, counts = np.unique(documents << 32 | codes, return_counts=True)
+        return Frequencies(pre_tokens.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+
+    def _split(self, words: pa.Array) -> pa.Array:
+        """The list of pre-tokens of each of some distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unseen = np.flatnonzero(places < 0)
+        places[unseen] = len(self._words) + np.arange(len(unseen))
+        spelled = words.take(unseen).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        split = pa.array(map(self._splitter.split, spelled), self._parts.type)
+        parts = pa.concat_arrays([self._parts, split])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._parts = pa.concat_arrays([self._words, words.take(unseen)]), parts
+        return parts.take(places)

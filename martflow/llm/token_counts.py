@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import offsets_of, text_batches
 from martflow.llm.expressions import text_or_empty
-from martflow.llm.pre_tokens import TokenizerFile, pre_token_frequencies
+from martflow.llm.pre_tokens import FrequencyCounter, TokenizerFile
 from martflow.operators.joins import skew_join
 from martflow.session import output_folder
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 _MAX_COMMON_BYTES = 32
 
 
@@ -93,9 +93,9 @@ def _common_pre_tokens(sample: DataFrame, tokenizer: TokenizerFile, limit: int)
     """The ``limit`` short pre-tokens that most documents of ``sample`` have, with their pieces."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = tokenizer.open()
+        counter = FrequencyCounter(tokenizer.open())
         for batch in text_batches(batches, _BATCH_BYTES):
-            found = pre_token_frequencies(batch["text"], splitter)
+            found = counter.count(batch["text"])
             documents = np.bincount(found.code, minlength=len(found.pre_tokens))
             yield pa.record_batch({"pre_token": found.pre_tokens, "documents": documents})
 
@@ -111,9 +111,9 @@ def _join_common(texts: DataFrame, tokenizer: TokenizerFile, common: pa.Table) -
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = tokenizer.open()
+        counter = FrequencyCounter(tokenizer.open())
         for batch in text_batches(batches, _BATCH_BYTES):
-            found = pre_token_frequencies(batch["text"], splitter)
+            found = counter.count(batch["text"])
             match = pc.index_in(found.pre_tokens, shared.value["pre_token"])
             pieces = shared.value["pieces"].take(match).fill_null(-1).to_numpy()[found.code]
             tokens = np.bincount(found.document, found.frequency * pieces.clip(0), len(batch))
