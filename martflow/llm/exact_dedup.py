@@ -124,10 +124,11 @@ def _leaf_runs(entries: DataFrame, rank: Column, ranges: int) -> DataFrame:
 def _merge_round(runs: DataFrame, stride: int) -> DataFrame:
     """Send each run to the nearest holder at or below it that is a multiple of ``stride``."""
 
-    def best_of(copies: Column) -> Column:
+    def best_of(entries: Column, start: Column, end: Column) -> Column:
+        copies = F.transform(F.sequence(start, end - 1), lambda i: entries[i])
         size = F.aggregate(copies["group_size"], F.lit(0).cast("long"), lambda a, b: a + b)
         return F.struct(
-            copies[0]["content"].alias("content"),
+            entries[start]["content"].alias("content"),
             F.array_min(copies["rank"]).alias("rank"),
             size.alias("group_size"),
         )

@@ -43,10 +43,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def map_runs(
     ordered: Column,
-    reduce_run: Callable[[Column], Column],
+    reduce_run: Callable[[Column, Column, Column], Column],
     key: Callable[[Column], Column] = lambda item: item,
 ) -> Column:
-    """Apply ``reduce_run`` to each stretch of a sorted array whose items have an equal ``key``."""
+    """``reduce_run(items, start, end)`` for each stretch of a sorted array with an equal ``key``.
+
+    Stretches are given by their bounds, because ``slice`` inside a lambda copies the whole array.
+    """
 
     def over(items: Column) -> Column:
         def is_edge(i: Column) -> Column:
@@ -54,9 +57,8 @@ def map_runs(
 
         def between(edges: Column) -> Column:
             ends = F.slice(edges, 2, F.size(edges))
-            return F.transform(ends, lambda end, i: F.slice(items, edges[i] + 1, end - edges[i]))
+            return F.transform(ends, lambda end, i: reduce_run(items, edges[i], end))
 
-        runs = let(F.filter(F.sequence(F.lit(0), F.size(items)), is_edge), between)
-        return F.transform(runs, lambda run: reduce_run(run))
+        return let(F.filter(F.sequence(F.lit(0), F.size(items)), is_edge), between)
 
     return let(ordered, over)

@@ -109,10 +109,11 @@ def _term_frequencies(text: Column, term_words: int) -> Column:
             lambda word, i: F.xxhash64(word, *(F.get(words, i + n) for n in range(1, term_words))),
         )
 
-    ordered = F.sort_array(let(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), hashes))
-    return map_runs(
-        ordered, lambda run: F.struct(run[0].alias("hash"), F.size(run).alias("frequency"))
-    )
+    def term(ordered: Column, start: Column, end: Column) -> Column:
+        return F.struct(ordered[start].alias("hash"), (end - start).alias("frequency"))
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return map_runs(F.sort_array(let(words, hashes)), term)
 
 
 def _classes(prints: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def test_fingerprints_are_the_weighted_votes_of_the_terms(spark):
     assert_native(prints)
 
 
-def test_a_small_edit_moves_few_bits(spark):
-    rows = [(1, prose(1, 500)), (2, prose(1, 490)), (3, prose(2, 500))]
+def test_a_small_edit_of_a_very_long_text_moves_few_bits(spark):
+    rows = [(1, prose(1, 300_000)), (2, prose(1, 295_000)), (3, prose(2, 500))]
     prints = dict(simhash_fingerprints(documents(rows)).collect())
     assert distance(prints[1], prints[2]) < 8 and distance(prints[1], prints[3]) > 20
 
