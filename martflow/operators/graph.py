@@ -1,8 +1,8 @@
 """Shortest and longest paths in directed graphs of any depth, cycles included, by repeated joins.
 
 Neither search builds paths between all pairs of nodes. To get through deep graphs in few steps,
-both follow a single pointer per node, whose reach doubles at each step. Each step is checkpointed,
-which keeps plans short and limits what a lost executor costs.
+both follow a single pointer per node, whose reach multiplies at each step. Each step is
+checkpointed, which keeps plans short and limits what a lost executor costs.
 
 ``scope`` names columns that split the input into independent graphs, such as one per run.
 """
@@ -20,6 +20,7 @@ from martflow.session import checkpoint, checkpoint_counted
 
 # Both sides of a step are about the same size, so a broadcast pays only while they are small.
 _MAX_BROADCAST_ROWS = 100_000
+_JUMPS_PER_STEP = 3
 
 
 def shortest_paths(
@@ -115,16 +116,20 @@ def _contract(followers: DataFrame, scope: Sequence[str], count: int) -> DataFra
     arrived, left = [], None
     while True:
         ahead = union_all([*arrived, walking]).selectExpr(
-            *scope, "node AS parent", "struct(parent, total, steps) AS ahead"
+            *scope, "node AS via", "struct(parent, total, steps) AS ahead"
         )
         arrived.append(walking.where("parent IS NULL"))
-        jumped = skew_join(walking, _small(ahead, count), [*scope, "parent"]).selectExpr(
-            *scope,
-            "node",
-            "ahead.parent",
-            "total + ahead.total AS total",
-            "steps + ahead.steps AS steps",
-        )
+        jumped = walking.where("parent IS NOT NULL")
+        for _ in range(_JUMPS_PER_STEP):
+            # A node that arrives in between looks itself up, so that no join key is null.
+            looking = jumped.withColumn("via", F.coalesce("parent", "node"))
+            jumped = skew_join(looking, _small(ahead, count), [*scope, "via"]).selectExpr(
+                *scope,
+                "node",
+                "nvl2(parent, ahead.parent, null) AS parent",
+                "total + nvl2(parent, ahead.total, 0) AS total",
+                "steps + nvl2(parent, ahead.steps, 0) AS steps",
+            )
         left_before, (walking, left) = left, checkpoint_counted(jumped, "parent IS NOT NULL")
         if left in (0, left_before):
             value = "struct(parent IS NOT NULL AS endless, total, steps) AS value"

@@ -64,7 +64,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_step(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for the state of a loop that joins it with itself.
+
+    A plain checkpoint keeps its plan's size estimate, which every self-join squares. After some
+    twenty steps, multiplying those numbers takes minutes, so here the estimate is dropped.
+    """
+    spark, stored = rows.sparkSession, checkpoint(rows)._jdf
+    scan = stored.queryExecution().toRdd()
+    unsized = spark._jsparkSession.internalCreateDataFrame(scan, stored.schema(), False)
+    return DataFrame(unsized, spark)
+
+
 def checkpoint_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint`, with the number of rows that satisfy the SQL ``condition``."""
-    stored = checkpoint(rows)
+    """:func:`checkpoint_step`, with the number of rows that satisfy the SQL ``condition``."""
+    stored = checkpoint_step(rows)
     return stored, stored.where(condition).count()

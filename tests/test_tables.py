@@ -10,6 +10,7 @@ from martflow import session
 from martflow.operators.rows import sort_into_ranges
 from martflow.operators.updates import update_from, update_where
 from martflow.sources import tables
+from martflow.sources.files import scan_bytes
 from martflow.sources.tables import Table
 from tests.support import bag, data_files, frame
 
@@ -134,6 +135,14 @@ def test_unnamed_outputs_go_to_the_configured_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_the_size_estimate_of_a_loop_s_state_does_not_grow(spark):
+    state, estimates = spark.range(3), set()
+    for _ in range(3):
+        state = session.checkpoint_step(state.join(state, "id"))
+        estimates.add(scan_bytes(state))
+    assert len(estimates) == 1 and state.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
