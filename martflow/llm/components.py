@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import broadcast_if_small, skew_join
-from martflow.session import checkpoint
+from martflow.session import checkpoint, checkpoint_step
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = checkpoint(edges.distinct())
+        edges = checkpoint_step(edges.distinct())
         ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, reached)")
         nodes = checkpoint(
             ends.groupBy("node").agg(F.min("reached").alias("least"), F.count("*").alias("degree"))
