@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martflow.llm.batches import list_lengths, offsets_of, ranges
+from martflow.llm.batches import list_lengths, offsets_of, ranges, slices
 from martflow.llm.optimizer import Adam
 
 _LENGTH_OFFSET = 8
 _DOCUMENTS_PER_STEP = 256
+_TERMS_AT_ONCE = 1 << 19
 _LEARNING_RATE = 0.1
 _FACTOR_SCALE = 0.02
 # Penalties on squared weights and factors, against the summed loss of all documents.
@@ -39,7 +40,10 @@ class FactorizationMachine(NamedTuple):
 
     def predict(self, term_sets: pa.Array) -> np.ndarray:
         """The probability of label 1 for each list of distinct terms. Unknown terms are skipped."""
-        return self._forward(*_look_up(term_sets, self.terms)).probabilities
+        scores = np.empty(len(term_sets))
+        for part in slices(list_lengths(term_sets), _TERMS_AT_ONCE):
+            scores[part] = self._forward(*_look_up(term_sets[part], self.terms)).probabilities
+        return scores
 
     def _forward(self, columns: np.ndarray, lengths: np.ndarray) -> _Pass:
         factors = self.factors.take(columns, axis=1)
@@ -108,9 +112,15 @@ def fit_machine(
 
 def _look_up(term_sets: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``terms`` of all documents' known terms, and how many each document has."""
-    places = pc.index_in(term_sets.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
-    is_known = places >= 0
-    return places[is_known], _sum_by_document(is_known.astype(np.int32), list_lengths(term_sets))
+    lengths = list_lengths(term_sets)
+    columns, filled = np.empty(lengths.sum(), np.int32), 0
+    for part in slices(lengths, _TERMS_AT_ONCE):
+        places = pc.index_in(term_sets[part].flatten(), pa.array(terms)).fill_null(-1).to_numpy()
+        known = places[places >= 0]
+        lengths[part] = _sum_by_document((places >= 0).astype(np.int32), lengths[part])
+        columns[filled : filled + len(known)] = known
+        filled += len(known)
+    return columns[:filled], lengths
 
 
 def _sum_by_document(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -126,8 +136,9 @@ def _leeway(columns: np.ndarray, lengths: np.ndarray, labels: np.ndarray, size:
     Long documents have enough rare terms to be learned by heart. Holding back the terms whose
     counts chance explains leaves the work to the few that matter, and to the pairs.
     """
-    documents = np.bincount(columns, minlength=size)
-    positives = np.bincount(columns[np.repeat(labels > 0, lengths)], minlength=size)
+    documents, positives = np.zeros((2, size), np.int64)
+    np.add.at(documents, columns, 1)
+    np.add.at(positives, columns[np.repeat(labels > 0, lengths)], 1)
     expected = documents * (positives.sum() + 0.5) / (documents.sum() + 1)
     surprise = sum(
         seen * np.log(np.maximum(seen, 1) / wanted)

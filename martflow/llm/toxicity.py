@@ -7,12 +7,10 @@ Scoring is one pass over the texts without a shuffle.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.batches import list_lengths, slices
 from martflow.llm.corpus import sample_per_class, text_key
 from martflow.llm.expressions import text_or_empty
 from martflow.llm.factorization import FactorizationMachine, fit_machine
@@ -22,7 +20,6 @@ from martflow.operators.rows import first_per_key
 THRESHOLD = 0.5
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_TERMS_AT_ONCE = 1 << 20
 
 
 def hashed_terms(text: Column) -> Column:
@@ -58,6 +55,8 @@ def fit_toxicity_model(
     hashed = texts.select("doc_id", text_key(), "toxic", terms)
     examples = first_per_key(hashed, ["doc_id"], ["text_key"]).toArrow().sort_by("doc_id")
     term_sets, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
+    del examples
+    pa.default_memory_pool().release_unused()
     return fit_machine(term_sets, toxic, rank, max_terms, steps, seed)
 
 
@@ -82,9 +81,6 @@ def drop_toxic(
 def _score(model: FactorizationMachine) -> Column:
     @F.arrow_udf("double")
     def probability(term_sets: pa.Array) -> pa.Array:
-        scores = np.empty(len(term_sets))
-        for part in slices(list_lengths(term_sets), _TERMS_AT_ONCE):
-            scores[part] = model.predict(term_sets[part])
-        return pa.array(scores)
+        return pa.array(model.predict(term_sets))
 
     return probability(hashed_terms(text_or_empty()))
