@@ -1,9 +1,8 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-A text is read whole, in consecutive windows of equal width. The network labels every byte from
-both sides within its window, and a document's probabilities are the mean over its bytes. Windows
-of many documents run side by side, so a long text costs no more per byte than a short one, and no
-more memory. Labelling shuffles nothing.
+A text is read whole, in windows that overlap enough for every byte to be labelled with context
+from both sides. A document's probabilities are the mean over its bytes. Windows of many documents
+run side by side, so a long text costs no more per byte than a short one. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +24,9 @@ from martflow.llm.optimizer import Adam
 
 UNDETERMINED = "und"
 
-_WINDOW_BYTES = 128
+# A window labels so many bytes, and reads a margin on either side of them as context.
+_LABELLED_BYTES, _MARGIN_BYTES = 128, 16
+_WINDOW_BYTES = _LABELLED_BYTES + 2 * _MARGIN_BYTES
 _EXCERPT_BYTES = 2048
 _BATCH_BYTES = 8 << 20
 _WINDOWS_AT_ONCE = 1024
@@ -98,10 +99,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
     return texts.mapInArrow(label, columns)
 
 
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
-    """The bytes from each start, padded after the matching end, as ``[step, window]``."""
+def _windows(
+    data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, starts: np.ndarray, width: int
+) -> np.ndarray:
+    """The bytes from each start as ``[step, window]``, with padding outside the text of its row."""
     places = starts + np.arange(width)[:, None]
-    return np.where(places < ends, data.take(places, mode="clip"), np.int16(PADDING))
+    is_text = (places >= offsets[rows]) & (places < offsets[rows + 1])
+    return np.where(is_text, data.take(places, mode="clip"), np.int16(PADDING))
 
 
 def _train(
@@ -118,7 +122,7 @@ def _train(
         rows = firsts[classes] + random.integers(sizes[classes])
         first, end = offsets[rows], offsets[rows + 1]
         starts = random.integers(first, np.maximum(first, end - width), endpoint=True)
-        _, gradient = network.gradient(_windows(data, starts, end, width), classes)
+        _, gradient = network.gradient(_windows(data, offsets, rows, starts, width), classes)
         norm = max(1.0, sum(float(np.sum(part * part)) for part in gradient) ** 0.5)
         optimizer.step([part / norm for part in gradient], _LEARNING_RATE * (1 - step / steps))
 
@@ -127,16 +131,17 @@ def _label(texts: pa.Array, model: LanguageModel, spans: bool) -> dict[str, pa.A
     is_readable = pc.and_(pc.match_substring_regex(texts, r"\pL"), bool(model.languages))
     data, offsets = flat_bytes(pc.if_else(is_readable, texts, ""))
     lengths = np.diff(offsets)
-    counts = -(-lengths // _WINDOW_BYTES)
+    counts = -(-lengths // _LABELLED_BYTES)
     owners = np.repeat(np.arange(len(texts)), counts)
-    starts = offsets[owners] + _WINDOW_BYTES * ranges(np.zeros_like(counts), counts)
+    starts = offsets[owners] + _LABELLED_BYTES * ranges(np.zeros_like(counts), counts)
 
     totals = np.zeros((len(texts), len(model.network.bias)))
     byte_labels = np.zeros(len(data) if spans else 0, np.int16)
     for first in range(0, len(owners), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
-        windows = _windows(data, starts[part], offsets[owners[part] + 1], _WINDOW_BYTES)
-        probabilities, is_text = model.network.probabilities(windows), windows != PADDING
+        windows = _windows(data, offsets, owners[part], starts[part] - _MARGIN_BYTES, _WINDOW_BYTES)
+        probabilities = model.network.probabilities(windows)[_MARGIN_BYTES:-_MARGIN_BYTES]
+        is_text = windows[_MARGIN_BYTES:-_MARGIN_BYTES] != PADDING
         np.add.at(totals, owners[part], (probabilities * is_text[:, None]).sum(axis=0).T)
         if spans:
             found = probabilities.argmax(axis=1).T[is_text.T]
