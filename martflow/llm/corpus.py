@@ -15,6 +15,7 @@ from martflow.sources.files import scan_bytes
 # Ids may be null or repeated, so a document is identified by its id and a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_key")
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FOLDS = 5
 _DRAW_RANGE = 1 << 52
 
@@ -37,6 +38,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Return ``rows``, having limited the session's Arrow batches to 4 MiB unless it has a limit.
+
+    By default a batch of texts has up to 64 MiB, of which the executor and its Python worker each
+    hold several copies outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, 4 << 20)
+    return rows
+
+
 def text_key() -> Column:
     """The second column of ``DOCUMENT_KEY``; it is never null."""
     return F.xxhash64("text").alias("text_key")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import flat_bytes, ranges, text_batches
 from martflow.llm.byte_gru import PADDING, ByteGRU
-from martflow.llm.corpus import sample_per_class
+from martflow.llm.corpus import in_small_batches, sample_per_class
 from martflow.llm.expressions import text_or_empty
 from martflow.llm.optimizer import Adam
 
@@ -96,7 +96,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
     if spans:
         columns += ", spans array<struct<start: long, end: long, lang: string>>"
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(label, columns)
+    return in_small_batches(texts).mapInArrow(label, columns)
 
 
 def _windows(

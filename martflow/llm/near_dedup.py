@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.batches import ranges
 from martflow.llm.components import component_roots
-from martflow.llm.corpus import DOCUMENT_KEY, emit_copies, text_key
+from martflow.llm.corpus import DOCUMENT_KEY, emit_copies, in_small_batches, text_key
 from martflow.llm.expressions import bit_distance, text_or_empty
 from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.session import checkpoint
@@ -171,7 +171,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     text = text_or_empty().cast("binary").alias("text")
     keyed = docs.select(F.col("doc_id").cast("long"), text_key(), text)
-    return keyed.mapInArrow(fingerprint, "doc_id long, text_key long, fingerprint long")
+    columns = "doc_id long, text_key long, fingerprint long"
+    return in_small_batches(keyed).mapInArrow(fingerprint, columns)
 
 
 def _fold(value: Column, bits: int) -> Column:

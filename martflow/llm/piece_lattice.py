@@ -18,7 +18,7 @@ from martflow.llm.pre_tokens import SPACE_MARK, dummy_prefix, with_prefix
 # A longer segment, such as one letter repeated, gets a piece boundary after about so many bytes.
 MAX_SEGMENT_BYTES = 2048
 
-_LATTICE_BYTES = 2 << 20
+_LATTICE_BYTES = 600_000
 # The log weight of an empty slot. It is finite because no piece ends inside most characters.
 _IMPOSSIBLE = -1e30
 

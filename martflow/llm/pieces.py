@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.batches import list_lengths, slices, text_batches
+from martflow.llm.corpus import in_small_batches
 from martflow.llm.piece_lattice import PieceSampler, Vocabulary
 
-_BATCH_BYTES = 4 << 20
-_BATCH_PIECES = 2 << 20
+_BATCH_BYTES = 1 << 20
+_BATCH_PIECES = 1 << 20
 
 
 def encode_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: int = 0) -> DataFrame:
@@ -66,7 +67,7 @@ def encode_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: in
         F.xxhash64(F.lit(seed), doc_id).alias("seed"),
         F.make_valid_utf8("text").alias("text"),
     )
-    return seeded.mapInArrow(
+    return in_small_batches(seeded).mapInArrow(
         encode, "doc_id long, piece_ids array<int>, n_pieces long, lossless boolean"
     )
 
@@ -86,5 +87,5 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
 
     lists = encoded.select(F.col("doc_id").cast("long"), F.col("piece_ids").cast("array<int>"))
-    decoded = lists.mapInArrow(decode, "doc_id long, text binary")
+    decoded = in_small_batches(lists).mapInArrow(decode, "doc_id long, text binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))

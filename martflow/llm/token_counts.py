@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.batches import offsets_of, text_batches
+from martflow.llm.corpus import in_small_batches
 from martflow.llm.expressions import text_or_empty
 from martflow.llm.pre_tokens import FrequencyCounter, TokenizerFile
 from martflow.operators.joins import skew_join
@@ -50,7 +51,7 @@ def count_tokens(
     are ignored, and an empty table gives no rows.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col("doc_id").cast("long"),
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         F.make_valid_utf8(text_or_empty()).alias("text"),

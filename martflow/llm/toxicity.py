@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.corpus import sample_per_class, text_key
+from martflow.llm.corpus import in_small_batches, sample_per_class, text_key
 from martflow.llm.expressions import text_or_empty
 from martflow.llm.factorization import FactorizationMachine, fit_machine
 from martflow.operators.joins import broadcast_if_small
@@ -67,7 +67,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     words. Null ids and repeated rows are scored like others. Other columns are ignored, and an
     empty table gives no rows.
     """
-    scored = docs.select("doc_id", _score(model).alias("score"))
+    scored = in_small_batches(docs).select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -75,7 +75,7 @@ def drop_toxic(
     docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`score_toxicity` puts below ``threshold``."""
-    return docs.where(_score(model) < threshold)
+    return in_small_batches(docs).where(_score(model) < threshold)
 
 
 def _score(model: FactorizationMachine) -> Column:
