@@ -70,8 +70,9 @@ def _seed(points: DataFrame, k: int, count: int, axes: int) -> _Starts:
         measured = _with_distances(_per_start(points, starts), k, axes)
         draw = f"(pmod(xxhash64(start, {turn}, _point), {1 << 52}) + 1) / {1 << 52}"
         arrival = f"-ln({draw}) / (weight * coalesce(_distance, 1))"
-        racing = measured.where("_distance IS DISTINCT FROM 0").groupBy("start")
-        for start, centre in racing.agg(F.min_by("_point", F.expr(arrival))).collect():
+        racing = measured.where("_distance IS DISTINCT FROM 0").withColumn("at", F.expr(arrival))
+        winner = (F.min_by(F.col("_point")[axis], "at") for axis in range(axes))
+        for start, *centre in racing.groupBy("start").agg(*winner).collect():
             starts[start].append(centre)
     return starts
 
