@@ -1,10 +1,13 @@
-"""Folds and training samples."""
+"""Folds, training samples and acting on decisions."""
 
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from martflow.llm.corpus import is_held_out, sample_per_class
+from martflow.llm import corpus
+from martflow.llm.corpus import emit_copies, is_held_out, sample_per_class, text_key
+from tests.llm.support import ODD_ROWS, assert_unchanged_rows, documents
 from tests.support import bag, frame
 
 
@@ -21,3 +24,13 @@ def test_a_sample_is_bounded_keeps_rare_classes_and_ignores_partitioning(spark):
     assert bag(sample_per_class(rows.repartition(3), "c", 40, seed=1)) == bag(sample)
     with pytest.raises(ValueError, match="cannot hold"):
         sample_per_class(rows, "id", 40, seed=1)
+
+
+def test_decisions_too_many_to_broadcast_take_effect_by_a_shuffle(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(corpus, "broadcast_if_small", lambda rows, _: rows)
+    docs = documents(ODD_ROWS)
+    decisions = docs.select("doc_id", text_key(), F.expr("nvl(pmod(doc_id, 3), 2) AS wanted"))
+    emitted = assert_unchanged_rows(emit_copies(docs, decisions, F.sum("wanted")), docs)
+    times = [2 if doc_id is None else doc_id % 3 for doc_id, _ in ODD_ROWS]
+    assert bag(emitted) == bag(row for row, n in zip(ODD_ROWS, times) for _ in range(n))
