@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.operators.rows import first_per_key
+from martflow.operators.skew import max_group_rows
 from martflow.session import checkpoint
 from martflow.sources.files import scan_bytes
 
@@ -84,7 +85,20 @@ def sample_per_class(rows: DataFrame, label: str, max_rows: int, seed: int) -> D
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row as often as ``times`` says, which may be zero."""
+    """Each row as often as ``times`` says, which may be zero or a large part of the corpus.
+
+    A row's copies are cut into lots of at most ``spark.martflow.maxGroupRows``. The lots are dealt
+    over the partitions before they are spelled out, so no task has to hold or emit them all.
+    """
+    spark = rows.sparkSession
+    lot = max_group_rows(spark)
+    wanted = rows.withColumn("_times", times.cast("long")).where("_times > 0")
+    lots = wanted.withColumn("_done", F.expr(f"explode(sequence(0L, _times - 1, {lot}L))"))
+    dealt = lots.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _repeat_in_place(dealt, F.expr(f"least(_times - _done, {lot})")).drop("_times", "_done")
+
+
+def _repeat_in_place(rows: DataFrame, times: Column) -> DataFrame:
     copies = F.explode(F.array_repeat(F.lit(True), times.cast("int")))
     return rows.withColumn("_copy", copies).drop("_copy")
 
@@ -109,7 +123,8 @@ def emit_copies(
 
     packed = docs.select("doc_id", text_key(), *also_by, F.struct("*").alias("document"))
     marked = skew_join(packed, broadcast_if_small(changes, changed), keys, "left", match_nulls=True)
+    emitted = _repeat_in_place(marked.where("nvl(rows, 1) = 1"), F.coalesce("copies", F.lit(1)))
     if repeated:
         one_of_each = first_per_key(marked.where("rows > 1"), keys, [F.to_json("document")])
-        marked = marked.where("rows IS NULL OR rows = 1").unionByName(one_of_each)
-    return repeat_rows(marked, F.coalesce("copies", F.lit(1))).select("document.*")
+        emitted = emitted.unionByName(repeat_rows(one_of_each, F.col("copies")))
+    return emitted.select("document.*")

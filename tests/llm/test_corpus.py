@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.llm import corpus
-from martflow.llm.corpus import emit_copies, is_held_out, sample_per_class, text_key
+from martflow.llm.corpus import emit_copies, is_held_out, repeat_rows, sample_per_class, text_key
 from tests.llm.support import ODD_ROWS, assert_unchanged_rows, documents
 from tests.support import bag, frame
 
@@ -34,3 +34,22 @@ def test_decisions_too_many_to_broadcast_take_effect_by_a_shuffle(spark, configu
     emitted = assert_unchanged_rows(emit_copies(docs, decisions, F.sum("wanted")), docs)
     times = [2 if doc_id is None else doc_id % 3 for doc_id, _ in ODD_ROWS]
     assert bag(emitted) == bag(row for row, n in zip(ODD_ROWS, times) for _ in range(n))
+
+
+def rows_per_task(rows):
+    return bag(rows.select(F.spark_partition_id())).values()
+
+
+def test_the_copies_of_one_row_are_shared_between_tasks(spark, tiny_groups):
+    wanted = {"none": 0, "unknown": None, "one": 1, "a full lot": 5, "one more": 6, "hot": 403}
+    repeated = repeat_rows(frame(wanted.items(), "name string, times int"), F.col("times"))
+    assert bag(repeated) == {(name, times): times for name, times in wanted.items() if times}
+    assert max(rows_per_task(repeated)) < 100
+
+
+def test_a_document_that_fills_the_corpus_is_emitted_by_many_tasks(spark, tiny_groups):
+    rows = [(1, "single"), *200 * [(None, "again")]]
+    docs = documents(rows)
+    doubled = emit_copies(docs, docs.select("doc_id", text_key()), 2 * F.count("*"))
+    assert bag(assert_unchanged_rows(doubled, docs)) == bag(2 * rows)
+    assert max(rows_per_task(doubled)) < 100
