@@ -21,6 +21,9 @@ from martflow.session import checkpoint, checkpoint_counted
 # Both sides of a step are about the same size, so a broadcast pays only while they are small.
 _MAX_BROADCAST_ROWS = 100_000
 _JUMPS_PER_STEP = 3
+_HOPS_PER_STEP = 4
+# Most graphs are searched within so many steps, and never pay for shortcuts.
+_STEPS_WITHOUT_SHORTCUTS = 4
 
 
 def shortest_paths(
@@ -28,9 +31,9 @@ def shortest_paths(
 ) -> DataFrame:
     """Every ``target`` that can be reached from each ``origin``, with the fewest ``hops``.
 
-    A frontier grows from the origins, one edge per step. Besides, every node has one shortcut from
-    an ancestor, along which known paths leap ahead; a later step corrects them if it finds fewer
-    hops. What is stored never exceeds the edges and the pairs of the result.
+    A frontier grows from the origins by a few edges per step. In a deep graph, every node also gets
+    one shortcut from an ancestor, along which known paths leap ahead; a later step corrects them if
+    it finds fewer hops. What is stored never exceeds the edges and the pairs of the result.
 
     Args:
         edges: The columns of ``scope``, ``origin`` and ``target``.
@@ -38,28 +41,33 @@ def shortest_paths(
 
     A node is never its own target.
     """
-    direct = edges.where("origin != target").select(*scope, "origin", "target").distinct()
+    pair, fewest = [*scope, "origin", "target"], F.min("hops").alias("hops")
+    direct = edges.where("origin != target").select(*pair).distinct()
     direct, edge_count = checkpoint_counted(direct.selectExpr("*", "1L AS hops"))
     first = direct
     if origins is not None:
         first = skew_join(direct, origins, [*scope, "origin"], "left_semi")
     known, improved = first.selectExpr("*", "true AS is_new"), edge_count
     shortcuts = direct.groupBy(*scope, "target", "hops").agg(F.min("origin").alias("origin"))
-    shortcut_count, reach = edge_count, 1
+    shortcut_count, reach, step = edge_count, 1, 0
 
     while improved:
-        offers = [_chain(known.where("is_new"), direct, edge_count, scope)]
-        reach *= 2
-        if shortcut_count and reach <= edge_count:
+        step += 1
+        # ``followed`` holds the hops with which a pair's outgoing edges have been tried.
+        offers, frontier = [known.withColumn("followed", F.col("hops"))], known.where("is_new")
+        for _ in range(_HOPS_PER_STEP - 1):
+            frontier = _chain(frontier, direct, edge_count, scope).groupBy(*pair).agg(fewest)
+            offers.append(frontier.withColumn("followed", F.col("hops")))
+        offers.append(_chain(frontier, direct, edge_count, scope))
+        if step > _STEPS_WITHOUT_SHORTCUTS and shortcut_count and 2 * reach <= edge_count:
+            reach *= 2
             doubled = _chain(shortcuts, shortcuts, shortcut_count, scope)
             shortcuts, shortcut_count = checkpoint_counted(doubled)
             offers.append(_chain(known, shortcuts, shortcut_count, scope))
-        pairs = union_all([known.withColumn("before", F.col("hops")), *offers])
-        best = pairs.groupBy(*scope, "origin", "target").agg(
-            F.min("hops").alias("hops"), F.expr("min(hops) IS DISTINCT FROM min(before) AS is_new")
-        )
+        is_new = F.expr("min(hops) IS DISTINCT FROM min(followed) AS is_new")
+        best = union_all(offers).groupBy(*pair).agg(fewest, is_new)
         known, improved = checkpoint_counted(best, "is_new")
-    return known.select(*scope, "origin", "target", "hops")
+    return known.select(*pair, "hops")
 
 
 def longest_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
