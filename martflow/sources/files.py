@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LISTING_TASKS_PER_CORE = 4
+_OPEN_COST_BYTES = 128 << 10
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, including those that Spark's readers hide."""
@@ -31,3 +35,25 @@ def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain scan, from the listing that Spark has already made."""
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let each task list many folders and read many small files while the block runs.
+
+    By default Spark starts a task per folder and per 32 files, which takes far longer than reading
+    small files does. Settings that the session has chosen itself are left alone.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from martflow.functions.times import time_literal, utc_now
 from martflow.operators.joins import skew_join
 from martflow.operators.ordered import number_within
+from martflow.operators.skew import max_group_rows
 from martflow.sources.catalog import Source
+from martflow.sources.files import packing_small_files
 from martflow.sources.tables import Table
 
 WRONG_WIDTH = "wrong field count"
@@ -53,13 +55,17 @@ def split_files(files: DataFrame) -> DataFrame:
 def _numbered_lines(text: DataFrame, uris: Sequence[str]) -> DataFrame:
     """The lines of some files of a text scan. A large file is read by many tasks at once."""
     listed = ", ".join(f'"{uri}"' for uri in uris)
-    lines = text.where(f"_metadata.file_path IN ({listed})").selectExpr(
+    own = text.where(f"_metadata.file_path IN ({listed})")
+    lines = own.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS place",
         r"regexp_replace(value, r'\r\z', '') AS line",
     )
-    return number_within(lines, ["file_path"], ["file_block_start", "place"], "line_no")
+    # A file has no more lines than bytes, so small ones need not be opened to look for long ones.
+    large = own.where(f"_metadata.file_size > {max_group_rows(text.sparkSession)}")
+    order, sized_by = ["file_block_start", "place"], large.select("_metadata.file_path")
+    return number_within(lines, ["file_path"], order, "line_no", sized_by)
 
 
 def _file_columns(source: Source) -> dict[str, str]:
@@ -134,11 +140,12 @@ class RawTable:
         Only the listing is compared with the receipts, so files loaded before are not opened.
         """
         spark = self.table.spark
-        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        listing = files.select("_metadata.file_path")
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        for some in batched(self._not_loaded(listing).toLocalIterator(), FILES_PER_WRITE):
-            self._append(_numbered_lines(text, [file.file_path for file in some]), loaded_at)
+        with packing_small_files(spark):
+            files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+            listing = files.select("_metadata.file_path")
+            text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+            for some in batched(self._not_loaded(listing).toLocalIterator(), FILES_PER_WRITE):
+                self._append(_numbered_lines(text, [file.file_path for file in some]), loaded_at)
         return self
 
     def publish(self, name: str) -> None:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -58,6 +60,36 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Task(NamedTuple):
+    """What one task read from files and from shuffles, and what it sent to a shuffle."""
+
+    scanned_rows: int
+    received_rows: int
+    sent_bytes: int
+
+
+def tasks_of(action: Callable[[], object]) -> list[Task]:
+    """Call ``action`` and return the Spark tasks that it ran."""
+    context, tag = SparkSession.active().sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs, tasks = core.statusTracker().getJobIdsForTag(tag), []
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        listed = core.statusStore().taskList(stage, 0, 1_000_000).iterator()
+        while listed.hasNext():
+            if (metrics := listed.next().taskMetrics()).isDefined():
+                figures = metrics.get()
+                scanned = figures.inputMetrics().recordsRead()
+                received = figures.shuffleReadMetrics().recordsRead()
+                tasks.append(Task(scanned, received, figures.shuffleWriteMetrics().bytesWritten()))
+    return tasks
+
+
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

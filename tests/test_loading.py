@@ -12,7 +12,7 @@ from martflow.sources.catalog import LANDING_FILES, ORDERS, PAYMENTS, STATUS_MAP
 from martflow.sources.landing import RawTable
 from martflow.sources.tables import output_table
 from tests import odd_rows
-from tests.support import add_file, assert_matches_spec, at, bag
+from tests.support import add_file, assert_matches_spec, at, bag, tasks_of
 
 ACCEPTED = [
     (2, 1, -1, date(2025, 3, 9), '"placed'),
@@ -75,6 +75,20 @@ def test_files_on_disk_are_loaded_once_whatever_their_names(spark, tmp_path, mon
     assert accepted(table) == {(2, 1, None, None, None): 4}
 
 
+def test_many_small_files_share_tasks_and_are_read_once(spark, tmp_path):
+    table, inbox, files = RawTable(spark, str(tmp_path), ORDERS), tmp_path / "inbox", 2_000
+    for number in range(files):
+        (inbox / str(number)).mkdir(parents=True)
+        (inbox / str(number) / "orders.csv").write_text(f"header\n{number},,,\n")
+    settings = spark.conf.getAll
+    tasks = tasks_of(lambda: table.load_path(str(inbox)))
+    assert accepted(table) == bag((2, number, None, None, None) for number in range(files))
+    assert len(tasks) < files / 2
+    # Each file gives one row of the listing and its two lines.
+    assert sum(task.scanned_rows for task in tasks) == 3 * files
+    assert spark.conf.getAll == settings
+
+
 def test_a_seed_keeps_awkward_values_and_survives_a_bad_file(spark, tmp_path):
     path, out = tmp_path / "statuses.csv", str(tmp_path / "out")
     path.write_bytes(b'status_code,status_display_name\n a\\ ,"b,""c""\nd"\n"",\n')
