@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.skew import hot_groups
+from martflow.operators.skew import HotGroups, hot_groups
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -54,6 +54,14 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str], hot: HotGroups) -> list[DataFrame]:
+    """The rows outside the ``hot`` groups, and those inside."""
+    hot_keys = broadcast_if_small(hot.keys, hot.groups)
+    return [
+        skew_join(rows, hot_keys, keys, how, match_nulls=True) for how in ("left_anti", "left_semi")
+    ]
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:

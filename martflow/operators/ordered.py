@@ -4,6 +4,8 @@ A window puts a whole group into one task. These operators first look for groups
 setting ``spark.martflow.maxGroupRows``. Ordinary groups get an ordinary window. Hot groups are cut
 into ranges of their sort order; each range is processed on its own and then corrected by a small
 summary of the ranges before it. Both ways give the same rows.
+
+The ordinary groups are dealt over enough tasks for ``spark.martflow.maxTaskRows``.
 """
 
 from __future__ import annotations
@@ -14,14 +16,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join, split_hot
 from martflow.operators.rows import sort_into_ranges
-from martflow.operators.skew import hot_groups, max_group_rows
+from martflow.operators.skew import (
+    GroupSizes,
+    group_sizes,
+    max_group_rows,
+    max_task_rows,
+    task_count,
+)
 from martflow.session import checkpoint
 
 Order = Sequence[Column | str]
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes) -> list[DataFrame]:
+    """The rows of the ordinary groups and then, if there are any, those of the hot groups.
+
+    Ordinary rows that are too many for one task are shuffled by ``keys`` into tasks of bounded
+    size. Aggregates and windows over these keys then run in the same tasks.
+    """
+    spark = rows.sparkSession
+    ordinary, *large = [rows] if sizes.hot is None else split_hot(rows, keys, sizes.hot)
+    if sizes.rows > max_task_rows(spark):
+        ordinary = ordinary.repartition(task_count(spark, sizes.rows), *keys)
+    return [ordinary, *large]
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -29,7 +50,7 @@ def scan_in_order(
     *,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | GroupSizes | None = None,
 ) -> DataFrame:
     """Walk through each group in ``order`` and add columns that depend on the rows so far.
 
@@ -38,20 +59,18 @@ def scan_in_order(
         previous: New column to a value; it gets the last non-null one before the row.
         sized_by: A cheaper frame with the same keys and about the same group sizes, such as the
             table that ``rows`` derives from. It is sampled instead of ``rows`` to find hot groups.
+            Steps that share one sample pass its result instead.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
-    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    if not isinstance(sized_by, GroupSizes):
+        sized_by = group_sizes(rows if sized_by is None else sized_by, keys)
     rows, scan = rows.withColumns({**totals, **previous}), _Scan(list(totals), list(previous))
-    if hot is None:
-        return scan.by_window(rows, keys, order)
-    hot_keys = broadcast_if_small(hot.keys, hot.groups)
-    ordinary, large = (
-        skew_join(rows, hot_keys, keys, how, match_nulls=True) for how in ("left_anti", "left_semi")
-    )
+    ordinary, *large = split_by_size(rows, keys, sized_by)
+    scanned = scan.by_window(ordinary, keys, order)
+    if (hot := sized_by.hot) is None:
+        return scanned
     ranges = _range_count(rows.sparkSession, hot.rows)
-    return scan.by_window(ordinary, keys, order).unionByName(
-        scan.by_ranges(large, keys, order, hot.groups, ranges)
-    )
+    return scanned.unionByName(scan.by_ranges(large[0], keys, order, hot.groups, ranges))
 
 
 def number_within(

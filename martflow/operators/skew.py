@@ -1,16 +1,20 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and how many tasks the others need."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.session import checkpoint
 
 MAX_GROUP_ROWS = "spark.martflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
+MAX_TASK_ROWS = "spark.martflow.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 1_500_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
 
@@ -23,23 +27,52 @@ class HotGroups(NamedTuple):
     rows: int
 
 
+class GroupSizes(NamedTuple):
+    """An estimate of the ``rows`` of all groups, and the ``hot`` groups if there are any."""
+
+    rows: int
+    hot: HotGroups | None
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group is hot, from the session's settings."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """The groups that look hot in a sample of ``rows``; ``None`` if there is none.
+def max_task_rows(spark: SparkSession) -> int:
+    """How many rows one task should sort or group, from the session's settings."""
+    return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The partitions for a shuffle of ``rows``; never fewer than the session starts with.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take ten times that much in a sort.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(rows / max_task_rows(spark)))
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """What a sample of ``rows`` tells about the size of their groups.
 
     The answer only chooses between plans that give the same rows.
     """
-    spark = rows.sparkSession
-    limit = max_group_rows(spark)
+    limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = sizes.where(f"count > {limit * fraction}")
-    if hot.isEmpty():
-        return None
-    hot = checkpoint(hot)
-    groups, sampled = hot.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    return HotGroups(hot.drop("count"), groups, int(sampled / fraction))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
+    is_hot = f"_size > {limit * fraction}"
+    sampled, groups, sampled_hot = sizes.selectExpr(
+        "coalesce(sum(_size), 0)", f"count_if({is_hot})", f"sum(_size) FILTER (WHERE {is_hot})"
+    ).first()
+    hot = None
+    if groups:
+        hot_keys = checkpoint(sizes.where(is_hot).drop("_size"))
+        hot = HotGroups(hot_keys, groups, int(sampled_hot / fraction))
+    return GroupSizes(int(sampled / fraction), hot)
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups that look hot in a sample of ``rows``; ``None`` if there is none."""
+    return group_sizes(rows, keys).hot

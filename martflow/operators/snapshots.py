@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import time_literal
-from martflow.operators.ordered import scan_in_order
-from martflow.operators.rows import literal_rows
+from martflow.operators.ordered import scan_in_order, split_by_size
+from martflow.operators.rows import literal_rows, union_all
+from martflow.operators.skew import GroupSizes, group_sizes
 from martflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -28,28 +29,41 @@ def version_starts(
     null, and absence from an extract changes nothing. If an extract lists a key twice, its greatest
     values count.
     """
-    keyed = extracts.dropna(subset=list(keys))
-    states = keyed.withColumns({"valid_from": F.col(time), "_state": F.struct(*tracked)})
-    settled = states.groupBy(*keys, "valid_from").agg(F.max("_state").alias("_state"))
-    compared = scan_in_order(
-        settled, keys, ["valid_from"], previous={"_before": F.col("_state")}, sized_by=keyed
-    )
-    return compared.where("_state IS DISTINCT FROM _before").select(*keys, "valid_from", "_state.*")
+    return _sized_starts(extracts, keys, tracked, time)[0]
 
 
 def versions(
     extracts: DataFrame, keys: Sequence[str], tracked: Sequence[str], time: str
 ) -> DataFrame:
     """:func:`version_starts` with ``valid_to``, which is exclusive and null on the open version."""
+    starts, sizes = _sized_starts(extracts, keys, tracked, time)
     return scan_in_order(
-        version_starts(extracts, keys, tracked, time),
+        starts,
         keys,
         [F.desc("valid_from")],
         previous={"valid_to": F.col("valid_from")},
-        sized_by=extracts,
+        sized_by=sizes,
     ).select(*keys, "valid_from", "valid_to", *tracked)
 
 
+def _sized_starts(
+    extracts: DataFrame, keys: Sequence[str], tracked: Sequence[str], time: str
+) -> tuple[DataFrame, GroupSizes]:
+    """The version starts, and the group sizes by which further steps can share their shuffle."""
+    keyed = extracts.dropna(subset=list(keys))
+    sizes = group_sizes(keyed, keys)
+    states = keyed.withColumn("valid_from", F.col(time))
+    settled = union_all(
+        part.groupBy(*keys, "valid_from").agg(F.max(F.struct(*tracked)).alias("_state"))
+        for part in split_by_size(states, keys, sizes)
+    )
+    compared = scan_in_order(
+        settled, keys, ["valid_from"], previous={"_before": F.col("_state")}, sized_by=sizes
+    )
+    starts = compared.where("_state IS DISTINCT FROM _before")
+    return starts.select(*keys, "valid_from", "_state.*"), sizes
+
+
 def update_snapshot(
     location: str, extracts: DataFrame, keys: Sequence[str], tracked: Sequence[str], time: str
 ) -> DataFrame:
