@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.skew import HotGroups, hot_groups
+from martflow.operators.skew import HotGroups, group_sizes, hot_groups, task_count
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -62,6 +62,28 @@ def split_hot(rows: DataFrame, keys: Sequence[str], hot: HotGroups) -> list[Data
     ]
 
 
+def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``left`` rows whose ``keys`` are on no ``right`` row, found in tasks of bounded size.
+
+    Spark splits a hot key by its compressed bytes, which leaves millions of narrow rows to one
+    sort. So hot keys are looked up apart, and the other rows are dealt over tasks by their number.
+    """
+    known, count = right.select(*keys).distinct(), right.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return skew_join(left, F.broadcast(known), keys, "left_anti")
+    rows, hot = group_sizes(left, keys)
+    # The left side follows this partitioning. One of its own would be moved behind the anti join.
+    join_keys = (F.greatest(key, key) for key in keys)
+    dealt = known.repartition(task_count(left.sparkSession, rows + count), *join_keys).hint("merge")
+    if hot is None:
+        return skew_join(left, dealt, keys, "left_anti")
+    ordinary, large = split_hot(left, keys, hot)
+    known_hot = broadcast_if_small(split_hot(known, keys, hot)[1], hot.groups)
+    return skew_join(ordinary, dealt, keys, "left_anti").union(
+        skew_join(large, known_hot, keys, "left_anti")
+    )
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:

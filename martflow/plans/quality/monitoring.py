@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.sketches import distinct_sketch
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import anti_join, skew_join
+from martflow.operators.ordered import split_by_size
+from martflow.operators.rows import union_all
+from martflow.operators.skew import group_sizes
 from martflow.plans.audit.records import LOG_KEY, RUN, STATUS, current_rows
 from martflow.plans.shop.staging import ORDER_STATUSES
 
@@ -14,32 +17,31 @@ from martflow.plans.shop.staging import ORDER_STATUSES
 def quality_by_load_day(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day of loading: the order rows, how many violate each test, and how many came late."""
     orders = orders.withColumn("load_date", F.col("_etl_loaded_at").cast("date"))
-    known = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
-    days = (
-        skew_join(orders, known, ["customer_id"], "left")
-        .groupBy("load_date")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(order_id) AS with_id"),
-            F.count_if(~F.col("order_status").isin(*ORDER_STATUSES)).alias("bad_statuses"),
-            F.expr("count_if(customer_id IS NOT NULL AND is_known IS NULL) AS orphans"),
-            F.expr("count_if(datediff(load_date, order_date) > 1) AS late_rows"),
-        )
+    days = orders.groupBy("load_date").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(order_id) AS with_id"),
+        F.count_if(~F.col("order_status").isin(*ORDER_STATUSES)).alias("bad_statuses"),
+        F.expr("count_if(datediff(load_date, order_date) > 1) AS late_rows"),
     )
-    first_loads = (
-        orders.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.min("load_date").alias("load_date"))
+    orphans = (
+        anti_join(orders.where("customer_id IS NOT NULL"), customers, ["customer_id"])
         .groupBy("load_date")
-        .agg(F.count("*").alias("new_ids"))
+        .agg(F.count("*").alias("orphans"))
+    )
+    with_id = orders.where("order_id IS NOT NULL")
+    first_loads = union_all(
+        part.groupBy("order_id").agg(F.min("load_date").alias("load_date"))
+        for part in split_by_size(with_id, ["order_id"], group_sizes(with_id, ["order_id"]))
     )
-    return days.join(first_loads, "load_date", "left").selectExpr(
+    new_ids = first_loads.groupBy("load_date").agg(F.count("*").alias("new_ids"))
+    days = skew_join(days, orphans, ["load_date"], "left", match_nulls=True)
+    return days.join(new_ids, "load_date", "left").selectExpr(
         "load_date",
         "row_count",
         "row_count - with_id AS null_ids",
         "with_id - coalesce(new_ids, 0) AS repeated_ids",
         "bad_statuses",
-        "orphans",
+        "coalesce(orphans, 0) AS orphans",
         "late_rows",
     )
 

@@ -2,7 +2,9 @@
 
 import pytest
 
+from martflow.operators import joins
 from martflow.operators.skew import MAX_GROUP_ROWS
+from martflow.plans.quality.jobs import quality_by_load_day
 from martflow.plans.shop.jobs import order_status_history
 from martflow.sources.catalog import CUSTOMERS, ORDERS
 from tests.odd_rows import DAY
@@ -13,8 +15,9 @@ STATUSES = ("placed", "placed", "shipped", None, "lost")
 
 
 @pytest.fixture(params=["even", "skewed"])
-def shop_dir(request, spark, tmp_path, configure):
+def shop_dir(request, spark, tmp_path, configure, monkeypatch):
     """Orders for a dozen tasks or more, with repeated, null and unknown keys."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
     configure(
         {
             "spark.martflow.maxTaskRows": str(TASK_ROWS),
@@ -39,3 +42,7 @@ def largest_task(job, spark, data_dir):
 
 def test_a_history_is_built_in_tasks_of_bounded_size(spark, shop_dir):
     assert largest_task(order_status_history, spark, shop_dir) < 1.5 * TASK_ROWS
+
+
+def test_daily_quality_is_counted_in_tasks_of_bounded_size(spark, shop_dir):
+    assert largest_task(quality_by_load_day, spark, shop_dir) < 1.5 * TASK_ROWS
