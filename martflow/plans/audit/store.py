@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.operators.joins import skew_join
-from martflow.operators.rows import sort_into_ranges
+from martflow.operators.rows import sort_into_ranges, union_all
 from martflow.operators.updates import add_missing_columns, update_where
 from martflow.plans.audit import abandoned, hooks
 from martflow.plans.audit.calls import calls_of
@@ -17,6 +19,7 @@ from martflow.plans.audit.records import (
     LOG_COLUMNS,
     LOG_KEY,
     LOG_SCHEMA,
+    MODEL_KEY,
     ROW_ID,
     RUN,
     RUN_PREFIX,
@@ -28,6 +31,7 @@ from martflow.plans.audit.records import (
     recency,
     run_key,
 )
+from martflow.plans.audit.values import swap_call_and_row_id
 from martflow.session import checkpoint
 from martflow.sources.catalog import ROW_COUNTERS
 from martflow.sources.tables import Table
@@ -79,11 +83,11 @@ class AuditLog:
 
     def open_jobs(self, calls: DataFrame) -> DataFrame:
         """Run-start hook."""
-        return self._append(hooks.open_jobs(calls))
+        return self._append(calls, hooks.open_jobs)
 
     def open_models(self, calls: DataFrame) -> DataFrame:
         """Model-start hook."""
-        return self._append(hooks.open_models(calls))
+        return self._append(calls, hooks.open_models)
 
     def complete_models(self, calls: DataFrame, history: DataFrame) -> DataFrame:
         """Model-end hook."""
@@ -92,8 +96,10 @@ class AuditLog:
 
     def fail_models(self, calls: DataFrame, results: DataFrame) -> DataFrame:
         """Run-end hook, for the models that failed."""
-        models = newest_models(self._runs_with(calls, "run_end"))
-        return self._upsert(hooks.failures(calls, results).on_stored(models))
+        update = hooks.failures(calls, results)
+        failed = checkpoint(update.changes)
+        models = newest_models(self.table.read_for(failed.select(*MODEL_KEY)))
+        return self._upsert(replace(update, changes=failed).on_stored(models))
 
     def close_jobs(self, calls: DataFrame, results: DataFrame) -> DataFrame:
         """Run-end hook, for the job itself, whose row count becomes the sum over its models."""
@@ -103,7 +109,7 @@ class AuditLog:
 
     def apply_calls(self, calls: DataFrame, results: DataFrame, history: DataFrame) -> None:
         """Apply calls of all four hooks, in the order in which a run fires them."""
-        self._append(hooks.open_jobs(calls).unionByName(hooks.open_models(calls)))
+        self._append(calls, hooks.open_jobs, hooks.open_models)
         self.complete_models(calls, history)
         self.fail_models(calls, results)
         self.close_jobs(calls, results)
@@ -127,17 +133,30 @@ class AuditLog:
     def _runs_with(self, calls: DataFrame, hook: str) -> DataFrame:
         return self.table.read_for(calls_of(calls, hook).select(run_key()))
 
-    def _append(self, opened: DataFrame) -> DataFrame:
-        """Add the opened rows whose calls have not been applied before, whatever their times."""
+    def _append(self, calls: DataFrame, *openers: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the rows opened by calls that have not been applied before, whatever their times.
+
+        Only ids are compared. The payloads are built afterwards, so they are never shuffled.
+        """
+
+        def opened(some_calls: DataFrame) -> DataFrame:
+            return union_all(open_rows(some_calls) for open_rows in openers)
+
         if not self.table.exists():
-            added = self.table.append(opened).last_written()
+            added = self.table.append(opened(calls)).last_written()
             self._starts.append(added)
             return added
-        runs, start = checkpoint(opened.select(RUN).distinct()), [RUN, ROW_ID]
-        unlisted = opened.join(self._starts.read_for(runs), start, "left_anti")
+        start = [RUN, ROW_ID]
+        starts = checkpoint(opened(calls).select(*start))
+        listed, logged = (
+            table.read_for(starts.select(RUN)).select(*start)
+            for table in (self._starts, self.table)
+        )
         # A start may be in the log without being listed, as after a stop between the two writes.
-        added = self.table.append(unlisted.join(self.table.read_for(runs), start, "left_anti"))
-        self._starts.append(unlisted)
+        applied = starts.join(listed.union(logged), start, "left_semi")
+        applied_calls = applied.select(swap_call_and_row_id(ROW_ID).alias("call_id"))
+        added = self.table.append(opened(calls.join(applied_calls, "call_id", "left_anti")))
+        self._starts.append(starts.join(listed, start, "left_anti"))
         return added.last_written()
 
     def _upsert(self, updated: DataFrame) -> DataFrame:

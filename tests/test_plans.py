@@ -1,5 +1,6 @@
 """What the jobs read and shuffle, as told by their plans and by the rows that scans return."""
 
+import random
 import re
 
 import pytest
@@ -12,7 +13,7 @@ from martflow.sources.catalog import HOOK_CALLS, QUERY_HISTORY, RUN_RESULTS
 from martflow.sources.tables import Table
 from martflow.streaming.jobs import stream_execution_log, stream_stuck_models
 from tests.odd_rows import call
-from tests.support import add_file, executed_plan
+from tests.support import add_file, executed_plan, tasks_of
 
 HISTORY_RUNS = 40_000
 
@@ -60,6 +61,39 @@ def test_a_hook_for_one_run_skips_most_of_a_long_log(spark, tmp_path, keyed_read
     assert 0 < sum(map(scanned_rows, keyed_reads)) < HISTORY_RUNS / 5
 
 
+def test_failing_a_model_does_not_shuffle_the_rest_of_its_run(spark, tmp_path):
+    models, payload_bytes, folder = 200, 10_000, str(tmp_path)
+    # Made-up parent names that do not compress, so that shuffled payloads show in the bytes.
+    parents = (random.Random(i).randbytes(payload_bytes).hex() for i in range(models))
+    starts = [
+        call("r", "model_start", 0, f"m{i}", depends_on=[f"model.shop.{parent}"])
+        for i, parent in enumerate(parents)
+    ]
+    add_file(folder, HOOK_CALLS, [*starts, call("r", "run_end", 9)])
+    add_file(folder, RUN_RESULTS, [("r", 1, "m7", "error", "broken", 1.0)])
+    log, calls = log_in(spark, f"{folder}/out"), HOOK_CALLS.read(spark, folder)
+    log.open_models(calls)
+    tasks = tasks_of(lambda: log.fail_models(calls, RUN_RESULTS.read(spark, folder)))
+    failed = log.read().where("execution_status_name = 'FAILED'")
+    assert [row.model_name for row in failed.collect()] == ["m7"]
+    assert 0 < sum(task.sent_bytes for task in tasks) < models * payload_bytes / 10
+
+
+def test_starts_are_compared_with_the_log_before_their_payloads_are_built(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log, appended = log_in(spark, str(tmp_path / "out")), []
+    append = log.table.append
+    monkeypatch.setattr(log.table, "append", lambda rows: appended.append(rows) or append(rows))
+    for model in ("first", "second"):
+        add_file(tmp_path, HOOK_CALLS, [call("r", "model_start", 0, model)])
+        opened = log.open_models(HOOK_CALLS.read(spark, str(tmp_path)))
+        assert [row.model_name for row in opened.collect()] == [model]
+    after_shuffles, _, before = executed_plan(appended[-1]).partition("Exchange")
+    assert "source_obj" in after_shuffles and "source_obj" not in before
+
+
 @pytest.mark.parametrize("job", [stream_execution_log, stream_stuck_models])
 def test_a_micro_batch_skips_the_runs_that_it_does_not_touch(spark, tmp_path, keyed_reads, job):
     add_file(tmp_path, RUN_RESULTS, [])
