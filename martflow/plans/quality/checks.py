@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import anti_join
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -29,8 +29,8 @@ def unlisted_values(rows: DataFrame, column: str, accepted: Sequence[object]) ->
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame, field: str) -> DataFrame:
     """The rows whose ``column`` equals no ``field`` of ``parents``. Null passes."""
-    known = parents.select(F.col(field).alias(column)).distinct()
-    return skew_join(rows.where(F.isnotnull(column)), known, [column], "left_anti")
+    known = parents.select(F.col(field).alias(column))
+    return anti_join(rows.where(F.isnotnull(column)), known, [column])
 
 
 def negative_totals(rows: DataFrame, column: str, per: str) -> DataFrame:

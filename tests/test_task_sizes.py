@@ -4,7 +4,7 @@ import pytest
 
 from martflow.operators import joins
 from martflow.operators.skew import MAX_GROUP_ROWS
-from martflow.plans.quality.jobs import quality_by_load_day
+from martflow.plans.quality.jobs import check_relationships, quality_by_load_day
 from martflow.plans.shop.jobs import order_status_history
 from martflow.sources.catalog import CUSTOMERS, ORDERS
 from tests.odd_rows import DAY
@@ -46,3 +46,7 @@ def test_a_history_is_built_in_tasks_of_bounded_size(spark, shop_dir):
 
 def test_daily_quality_is_counted_in_tasks_of_bounded_size(spark, shop_dir):
     assert largest_task(quality_by_load_day, spark, shop_dir) < 1.5 * TASK_ROWS
+
+
+def test_orphans_are_found_in_tasks_of_bounded_size(spark, shop_dir):
+    assert largest_task(check_relationships, spark, shop_dir) < 1.5 * TASK_ROWS
