@@ -68,9 +68,12 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     Spark splits a hot key by its compressed bytes, which leaves millions of narrow rows to one
     sort. So hot keys are looked up apart, and the other rows are dealt over tasks by their number.
     """
-    known, count = right.select(*keys).distinct(), right.count()
+    known, count = right.select(*keys), right.count()
     if count <= MAX_BROADCAST_ROWS:
-        return skew_join(left, F.broadcast(known), keys, "left_anti")
+        return skew_join(left, F.broadcast(known.distinct()), keys, "left_anti")
+    # Repeats change no result, so only hot keys lose them. A distinct would size tasks by bytes.
+    if (repeated := hot_groups(known, keys)) is not None:
+        known = split_hot(known, keys, repeated)[0].union(repeated.keys)
     rows, hot = group_sizes(left, keys)
     # The left side follows this partitioning. One of its own would be moved behind the anti join.
     join_keys = (F.greatest(key, key) for key in keys)
@@ -78,7 +81,7 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     if hot is None:
         return skew_join(left, dealt, keys, "left_anti")
     ordinary, large = split_hot(left, keys, hot)
-    known_hot = broadcast_if_small(split_hot(known, keys, hot)[1], hot.groups)
+    known_hot = broadcast_if_small(split_hot(known, keys, hot)[1].distinct(), hot.groups)
     return skew_join(ordinary, dealt, keys, "left_anti").union(
         skew_join(large, known_hot, keys, "left_anti")
     )

@@ -50,3 +50,11 @@ def test_daily_quality_is_counted_in_tasks_of_bounded_size(spark, shop_dir):
 
 def test_orphans_are_found_in_tasks_of_bounded_size(spark, shop_dir):
     assert largest_task(check_relationships, spark, shop_dir) < 1.5 * TASK_ROWS
+
+
+@pytest.mark.parametrize("repeats", [0, 3_000])
+def test_many_customers_are_searched_in_tasks_of_bounded_size(spark, shop_dir, configure, repeats):
+    configure({MAX_GROUP_ROWS: "2000"})
+    keys = [*range(1_000, 9_000), *[1, 950, None] * repeats]
+    add_file(shop_dir, CUSTOMERS, [{"id": key} for key in keys])
+    assert largest_task(check_relationships, spark, shop_dir) < 1.5 * TASK_ROWS
