incremental_fct_orders: scan the sources once per batch

Symptom: A run of four batches read all orders and all payments 14 times.
Evidence: Each later batch derived its touched order ids from both sources three times and then read them again for its summary; 7.9 million source rows became 123.0 million rows read.
Fix: Checkpoint the batch's summary, which has one row per order, and look up the stored rows by its ids without another distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1092 -> 880 s, shuffle 5.45 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 2.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4567 -> 3777 s, shuffle 33.07 -> 27.78 GB, spill 1.96 -> 2.11 GB, read 30.82 -> 17.77 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 980 -> 895 s, shuffle 5.40 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.89 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.plans.shop.marts import ORDER_COLUMNS, ORDER_VERSIONS
+from martflow.session import checkpoint
 from martflow.sources.tables import Table
 
 _SCHEMA = """order_id bigint, customer_id bigint, order_date date, order_status string,
@@ -45,10 +46,12 @@ class OrderFacts:
                 f"if(new._etl_loaded_at IS NULL, old.{name}, new.{name}) AS {name}"
                 for name in ORDER_VERSIONS.sort_keys
             )
-            touched = orders.select("order_id").union(payments.select("order_id"))
+            # The lookup goes over its keys several times, and each time would scan both sources.
+            changes = checkpoint(changes)
+            stored = self.table.read_for(changes.select("order_id"), unique=True)
             changes = (
                 changes.alias("new")
-                .join(self.table.read_for(touched).alias("old"), "order_id", "left")
+                .join(stored.alias("old"), "order_id", "left")
                 .selectExpr(
                     "order_id",
                     *version,

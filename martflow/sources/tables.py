@@ -91,13 +91,14 @@ class Table:
         """The current rows. Later writes do not affect the returned frame."""
         return self._merge(self._live_commits())
 
-    def read_for(self, keys: DataFrame) -> DataFrame:
+    def read_for(self, keys: DataFrame, *, unique: bool = False) -> DataFrame:
         """The current rows that match ``keys``, which has some or all key columns.
 
         The values of its first column reach the scan as literals. If the keys are few enough to
-        broadcast, the other rows that the scan returns are dropped before any shuffle.
+        broadcast, the other rows that the scan returns are dropped before any shuffle. Keys that
+        are known to be ``unique`` skip the shuffles that remove repeats.
         """
-        wanted = keys.distinct()
+        wanted = keys if unique else keys.distinct()
         count, may_match = key_filter(wanted)
         return self._merge(self._live_commits(), broadcast_if_small(wanted, count), may_match)
 

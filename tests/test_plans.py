@@ -9,11 +9,12 @@ from martflow.plans.audit import hooks
 from martflow.plans.audit.jobs import log_in
 from martflow.plans.quality.jobs import data_test_suite
 from martflow.plans.reports.jobs import recent_queries
-from martflow.sources.catalog import HOOK_CALLS, QUERY_HISTORY, RUN_RESULTS
+from martflow.plans.shop.jobs import incremental_fct_orders
+from martflow.sources.catalog import HOOK_CALLS, ORDERS, PAYMENTS, QUERY_HISTORY, RUN_RESULTS
 from martflow.sources.tables import Table
 from martflow.streaming.jobs import stream_execution_log, stream_stuck_models
-from tests.odd_rows import call
-from tests.support import add_file, executed_plan, tasks_of
+from tests.odd_rows import APRIL, DAY, JULY, OCTOBER, call
+from tests.support import add_file, at, executed_plan, tasks_of
 
 HISTORY_RUNS = 40_000
 
@@ -105,6 +106,18 @@ def test_a_micro_batch_skips_the_runs_that_it_does_not_touch(spark, tmp_path, ke
     assert 0 < sum(map(scanned_rows, keyed_reads)) < 100
 
 
+def test_each_batch_of_the_facts_scans_its_sources_once(spark, tmp_path):
+    loads = [at(0), APRIL, JULY, OCTOBER]
+    orders = [(i % 5, 1, DAY, "placed", time) for time in loads for i in range(500)]
+    payments = [{"orderid": row[0], "amount": 1, "_batched_at": row[-1]} for row in orders]
+    add_file(tmp_path, ORDERS, orders)
+    add_file(tmp_path, PAYMENTS, payments)
+    tasks = tasks_of(lambda: incremental_fct_orders(spark, str(tmp_path)).collect())
+    scans = sum(task.scanned_rows for task in tasks) // (len(orders) + len(payments))
+    # One further scan finds the batches that have new rows.
+    assert scans == len(loads) + 1
+
+
 def test_only_the_picked_statements_are_shuffled_with_their_texts(spark, sample_dir):
     plan = executed_plan(recent_queries(spark, sample_dir))
     text_scan_below_filter = r"BroadcastHashJoin[^\n]*LeftSemi((?!Exchange).)*Scan[^\n]*query_text"

@@ -10,7 +10,7 @@ from martflow.plans.shop.models import shop_project
 from martflow.sources.catalog import CUSTOMERS, ORDERS, PAYMENTS, TIER_EXTRACTS
 from martflow.sources.tables import Table
 from tests import odd_rows
-from tests.odd_rows import APRIL, DAY, OCTOBER
+from tests.odd_rows import APRIL, DAY, JULY, OCTOBER
 from tests.support import add_file, assert_matches_spec, at, bag, data_files, executed_plan, frame
 
 
@@ -82,6 +82,18 @@ def test_adding_rows_and_running_again_equals_one_run_over_all(spark, tmp_path,
     assert load_and_run(2, datetime(2025, 12, 3), APRIL) == 2
 
 
+def test_the_facts_outlast_early_payments_repeats_and_a_batch_without_ids(spark, tmp_path):
+    orders = [(1, 7, DAY, "placed", at(0)), (None, 7, DAY, "placed", APRIL)]
+    orders += [*2 * [(2, None, None, None, JULY)], (3, 7, DAY, "", OCTOBER)]
+    payments = [(2, 5, at(0)), (None, 9, APRIL), (1, None, JULY), (4, 9, JULY)]
+    payments += 2 * [(2, 10, OCTOBER)]
+    add_file(tmp_path, ORDERS, orders)
+    add_file(tmp_path, PAYMENTS, [(0, i, None, None, cents, DAY, t) for i, cents, t in payments])
+    assert bag(jobs.incremental_fct_orders(spark, str(tmp_path))) == bag(
+        [(1, 7, DAY, "placed", 0, 3), (2, None, None, None, 25, 4), (3, 7, DAY, "", 0, 4)]
+    )
+
+
 def test_the_metrics_are_refreshed_from_fresh_facts(spark, tmp_path):
     data, out = str(tmp_path), str(tmp_path / "out")
     for order_id, amount in [(1, 5), (2, 7)]:
