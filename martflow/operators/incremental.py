merge_change_counts: shuffle the order changes once

Symptom: The job shuffled 130 MB to count the changes in 29 MB of orders.
Evidence: Picking each batch's winners shuffled by order and batch (61 MB), and comparing them with the batch before shuffled nearly the same rows again by order (69 MB).
Fix: Partition by order once for both steps. The pass that counts each batch's rows now also sizes the tasks and finds hot keys, which are still reduced before that shuffle.
Effect: at 1 GB of input CPU 278 -> 237 s, shuffle 1.50 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.43 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 436 -> 42 MB; at 6 GB of input CPU 862 -> 780 s, shuffle 9.36 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 4.32 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 289 -> 216 s, shuffle 1.48 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.42 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 436 -> 42 MB.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from martflow.functions.times import time_sql
 from martflow.operators.joins import skew_join
 from martflow.operators.rows import as_literal, latest_per_key, union_all
+from martflow.operators.skew import max_group_rows, task_count
+from martflow.session import checkpoint
 from martflow.sources.tables import Table
 
 # Aggregates over a key's content in two states, ``old`` and ``new``, which is null if it is absent.
@@ -22,6 +25,9 @@ _EFFECTS = (
     "count_if(old IS NOT NULL AND new IS NULL) AS rows_deleted",
 )
 
+# Changes are counted in so many buckets of keys, which shows hot keys without a shuffle by key.
+_KEY_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -157,18 +163,23 @@ def change_counts_by_batch(
     """What merging each batch in turn does to a table that starts out empty; one row per batch.
 
     All batches are counted in one pass, without building the states in between: each key is first
-    reduced to one change per batch, which is then compared with the key's change before.
+    reduced to one change per batch, which is then compared with the key's change before. Both
+    steps share one shuffle by key.
     """
-    numbered = changes.withColumn("batch_no", batch_number(batches, load_time))
+    batch_no = batch_number(batches, load_time)
+    batched = changes.where(batch_no.isNotNull())
+    groups = batched.groupBy(batch_no.alias("batch_no"), _key_bucket(rule).alias("bucket"))
+    sizes = checkpoint(groups.agg(F.count("*").alias("changes")))
+
+    numbered = _partition_by_key(batched, rule, batch_no, sizes).withColumn("batch_no", batch_no)
     in_turn = Window.partitionBy(*rule.natural_keys).orderBy("batch_no")
     effects = (
-        rule.winners(numbered.where("batch_no IS NOT NULL"), per=["batch_no"])
+        rule.winners(numbered, per=["batch_no"])
         .withColumn("new", F.when(~rule.deletes(), rule.content(changes)))
         .withColumn("old", F.lag("new").over(in_turn))
         .groupBy("batch_no")
         .agg(*map(F.expr, _EFFECTS))
     )
-    sizes = numbered.groupBy("batch_no").agg(F.count("*").alias("changes"))
 
     def summary(number: int) -> str:
         def total(value: str, comparison: str) -> str:
@@ -186,3 +197,28 @@ def change_counts_by_batch(
     summaries = ", ".join(summary(batch.number) for batch in batches)
     totals = union_all([effects, sizes]).selectExpr(f"array({summaries}) AS batches")
     return totals.select(F.inline("batches"))
+
+
+def _key_bucket(rule: MergeRule) -> Column:
+    return F.pmod(F.xxhash64(*rule.natural_keys), F.lit(_KEY_BUCKETS))
+
+
+def _partition_by_key(
+    changes: DataFrame, rule: MergeRule, batch_no: Column, sizes: DataFrame
+) -> DataFrame:
+    """Bring each key's changes together, in as many tasks as their counted ``sizes`` call for.
+
+    A bucket far above the usual size holds a hot key, which would overload its task. Its changes
+    are first reduced to their winners, of which an input task sends one per key and batch.
+    """
+    spark = changes.sparkSession
+    rows = dict(sizes.groupBy("bucket").sum("changes").collect())
+    usual = median(rows.get(bucket, 0) for bucket in range(_KEY_BUCKETS))
+    # By chance alone, buckets differ by a few times the square root of their size.
+    limit = usual + 4 * usual**0.5 + max_group_rows(spark)
+    if hot := [bucket for bucket, size in rows.items() if size > limit]:
+        is_hot = _key_bucket(rule).isin(hot)
+        winners = rule.winners(changes.where(is_hot).withColumn("_batch", batch_no), per=["_batch"])
+        changes = changes.where(~is_hot).unionByName(winners.drop("_batch"))
+    # A task sorts whole changes, the outdated ones too, so it gets half the usual rows at most.
+    return changes.repartition(task_count(spark, 2 * sum(rows.values())), *rule.natural_keys)

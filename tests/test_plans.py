@@ -9,7 +9,7 @@ from martflow.plans.audit import hooks
 from martflow.plans.audit.jobs import log_in
 from martflow.plans.quality.jobs import data_test_suite
 from martflow.plans.reports.jobs import recent_queries
-from martflow.plans.shop.jobs import incremental_fct_orders
+from martflow.plans.shop.jobs import incremental_fct_orders, merge_change_counts
 from martflow.sources.catalog import HOOK_CALLS, ORDERS, PAYMENTS, QUERY_HISTORY, RUN_RESULTS
 from martflow.sources.tables import Table
 from martflow.streaming.jobs import stream_execution_log, stream_stuck_models
@@ -118,6 +118,14 @@ def test_each_batch_of_the_facts_scans_its_sources_once(spark, tmp_path):
     assert scans == len(loads) + 1
 
 
+@pytest.mark.parametrize("hot_rows", [0, 5_000])
+def test_counted_changes_are_shuffled_once(spark, tmp_path, tiny_groups, hot_rows):
+    orders = [(i, 1, DAY, "placed", APRIL) for i in range(30_000)]
+    add_file(tmp_path, ORDERS, orders + hot_rows * orders[:1])
+    tasks = tasks_of(lambda: merge_change_counts(spark, str(tmp_path)).collect())
+    assert sum(task.received_rows for task in tasks) < 1.15 * len(orders)
+
+
 def test_only_the_picked_statements_are_shuffled_with_their_texts(spark, sample_dir):
     plan = executed_plan(recent_queries(spark, sample_dir))
     text_scan_below_filter = r"BroadcastHashJoin[^\n]*LeftSemi((?!Exchange).)*Scan[^\n]*query_text"

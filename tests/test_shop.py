@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from martflow.operators.incremental import MergeRule, merge_batch
+from martflow.operators.skew import MAX_GROUP_ROWS
 from martflow.plans.shop import jobs
 from martflow.plans.shop.models import shop_project
 from martflow.sources.catalog import CUSTOMERS, ORDERS, PAYMENTS, TIER_EXTRACTS
@@ -152,6 +153,29 @@ def test_a_merge_follows_the_given_keys_order_and_delete_flag(spark, tmp_path):
     assert bag(table.read()) == bag([(1, 2, 3, None), (2, 1, 1, False)])
 
 
+@pytest.mark.parametrize("group_rows", ["2", "100"])
+def test_change_counts_cover_nulls_repeats_and_returning_orders(
+    spark, tmp_path, configure, group_rows
+):
+    configure({MAX_GROUP_ROWS: group_rows})
+    data, job = str(tmp_path), jobs.merge_change_counts
+    add_file(data, ORDERS, [])
+    assert bag(job(spark, data)) == bag((number, 0, 0, 0, 0, 0, 0) for number in range(1, 5))
+
+    orders = [(1, 7, DAY, "placed", at(0)), (1, 7, DAY, "cancelled", at(1))]
+    orders += [(1, 7, DAY, "placed", JULY), (1, 7, DAY, "cancelled", OCTOBER)]
+    orders += [(2, None, None, None, at(0)), (2, None, None, None, JULY)]
+    orders += [*3 * [(3, 7, DAY, None, at(0))], (3, 7, DAY, "", OCTOBER)]
+    add_file(data, ORDERS, orders + 3 * [(None, 7, DAY, "placed", JULY)])
+    assert sorted(job(spark, data).collect()) == [
+        (1, 6, 0, 2, 0, 0, 2),
+        (2, 0, 2, 0, 0, 0, 2),
+        (3, 5, 2, 1, 0, 0, 3),
+        (4, 2, 3, 0, 1, 1, 2),
+    ]
+    assert job(spark, data, jobs.QUARTERS[2:3]).collect() == [(3, 5, 0, 2, 0, 0, 2)]
+
+
 def test_a_snapshot_built_in_steps_equals_one_built_at_once(spark, tmp_path, caplog):
     data, out, job = str(tmp_path), str(tmp_path / "out"), jobs.snapshot_customer_tiers
     for start, end in [(datetime.min, at(0)), (at(0), OCTOBER), (OCTOBER, datetime.max)]:

@@ -5,7 +5,7 @@ import pytest
 from martflow.operators import joins
 from martflow.operators.skew import MAX_GROUP_ROWS
 from martflow.plans.quality.jobs import check_relationships, quality_by_load_day
-from martflow.plans.shop.jobs import order_status_history
+from martflow.plans.shop.jobs import merge_change_counts, order_status_history
 from martflow.sources.catalog import CUSTOMERS, ORDERS
 from tests.odd_rows import DAY
 from tests.support import add_file, assert_matches_spec, at, tasks_of
@@ -44,6 +44,10 @@ def test_a_history_is_built_in_tasks_of_bounded_size(spark, shop_dir):
     assert largest_task(order_status_history, spark, shop_dir) < 1.5 * TASK_ROWS
 
 
+def test_changes_are_counted_in_tasks_of_bounded_size(spark, shop_dir):
+    assert largest_task(merge_change_counts, spark, shop_dir) < 1.5 * TASK_ROWS
+
+
 def test_daily_quality_is_counted_in_tasks_of_bounded_size(spark, shop_dir):
     assert largest_task(quality_by_load_day, spark, shop_dir) < 1.5 * TASK_ROWS
 
