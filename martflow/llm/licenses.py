@@ -1,12 +1,13 @@
 """Finding license wordings by diagonal voting, in DataFrame operations only.
 
-The hash of every run of ``k`` words is joined to the places where a template has the same hash. A
+The hash of a run of ``k`` words is joined to the places where a template has the same hash. A
 hit votes for its diagonal: its position in the text minus its position in the template. A copy
 puts all votes on one diagonal; inserted or dropped words move the rest to a neighbouring one. The
 strongest diagonal of each neighbourhood is merged with the others there, and the span that they
 cover is verified by its edit distance to the template, counted in words.
 
-Texts are read once, and only the hits are shuffled.
+Texts are read once, runs that begin with words foreign to the templates are dropped ahead of the
+join, and only the hits are shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +26,12 @@ from martflow.llm.expressions import ascii_lower, let, text_or_empty
 from martflow.llm.license_templates import TEMPLATES, Template
 from martflow.operators.joins import broadcast_if_small
 
-# In a lower-cased text, a word is a run of digits, a to z and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are separated by all of ASCII but its letters and digits. The characters are listed singly,
+# because Java finds those in one table, while it tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
+# A run is lower-cased, hashed and joined only if the templates know so many of its first words.
+_LEADING_WORDS = 2
 
 # Each distinct word of a template is written as one character, so that Spark's edit distance
 # between strings counts words.
@@ -59,7 +66,7 @@ def scan_licenses(
         raise ValueError("Give templates, a positive k and a min_similarity above 0 and up to 1")
     grams, wordings = _index(templates, k, min_similarity)
     lengths = sorted({wording["k"] for wording in wordings})
-    hits = _hits(docs, _lookup(docs, grams, _GRAM_TYPE), lengths)
+    hits = _hits(docs, grams, lengths)
 
     # The row that ends each document passes through as a diagonal of no template, whose votes
     # count the document's repeats.
@@ -83,7 +90,7 @@ def _index(
     """The rows of ``_GRAM_TYPE`` and those of ``_TEMPLATE_TYPE``."""
     grams, wordings = [], []
     for number, template in enumerate(templates):
-        words = re.findall(_WORD, template.text.encode().lower().decode())
+        words = re.findall(f"[^{_SEPARATORS}]+", template.text.encode().lower().decode())
         if not 0 < len(words) <= _MAX_TEMPLATE_WORDS:
             raise ValueError(f"Template {number} must have 1 to {_MAX_TEMPLATE_WORDS} words")
         symbols = {word: chr(_FIRST_SYMBOL + i) for i, word in enumerate(dict.fromkeys(words))}
@@ -115,9 +122,9 @@ def _lookup(docs: DataFrame, rows: list[dict], columns: str) -> DataFrame:
     return broadcast_if_small(docs.sparkSession.tvf.inline(listed), len(rows))
 
 
-def _hits(docs: DataFrame, grams: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _hits(docs: DataFrame, grams: list[dict], lengths: Sequence[int]) -> DataFrame:
     """Each word ``position`` paired with the template grams there, and a last row per document."""
-    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0)
+    words = F.array_remove(F.split(text_or_empty(), f"[{_SEPARATORS}]+"), "")
     split = docs.select("doc_id", text_key(), words.alias("words"))
     shifted = (F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(lengths[-1]))
     windows = split.select(
@@ -126,17 +133,31 @@ def _hits(docs: DataFrame, grams: DataFrame, lengths: Sequence[int]) -> DataFram
         F.concat(F.arrays_zip(*shifted), F.array(F.lit(None))).alias("windows"),
     ).select(*DOCUMENT_KEY, "n_words", F.posexplode_outer("windows").alias("position", "window"))
 
-    window = [F.col(f"window.w{i}") for i in range(lengths[-1])]
-    hashes = (F.when(F.col("length") == n, F.xxhash64(F.lit(n), *window[:n])) for n in lengths)
-    rolling = windows.withColumn("length", F.explode(F.lit(list(lengths))))
-    joined = rolling.withColumn("hash", F.coalesce(*hashes)).join(
-        grams.withColumn("hash", F.xxhash64(F.size("gram"), "gram")), "hash", "left"
+    window = [f"w{i}" for i in range(lengths[-1])]
+    known = (
+        _may_be_among(F.col("window")[window[i]], {row["gram"][i] for row in grams})
+        for i in range(min(lengths[0], _LEADING_WORDS))
     )
+    candidates = windows.where(F.isnull("window") | reduce(and_, known)).withColumns(
+        {name: ascii_lower(F.col("window")[name]) for name in window}
+    )
+
+    hashes = (F.when(F.col("length") == n, F.xxhash64(F.lit(n), *window[:n])) for n in lengths)
+    rolling = candidates.withColumn("length", F.explode(F.lit(list(lengths))))
+    index = _lookup(docs, grams, _GRAM_TYPE).withColumn("hash", F.xxhash64(F.size("gram"), "gram"))
+    joined = rolling.withColumn("hash", F.coalesce(*hashes)).join(index, "hash", "left")
     same_words = F.slice(F.array(*window), 1, F.col("length")) == F.col("gram")
     is_last_row = F.isnull("window") & (F.col("length") == lengths[0])
     return joined.where(F.when(F.isnull("template"), is_last_row).otherwise(same_words))
 
 
+def _may_be_among(word: Column, template_words: set[str]) -> Column:
+    """A quick test that each of ``template_words`` passes, whatever the case of its A to Z."""
+    # Spark's lower is several times faster, but gives the same only for words in ASCII.
+    lower = F.lower if all(map(str.isascii, template_words)) else ascii_lower
+    return lower(word).isin(sorted(template_words))
+
+
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
     """Keep the diagonals with no stronger one within ``max_edits``, with all hits that near."""
     # Measured in units of the template's tolerance, every neighbourhood has the same width.

@@ -9,7 +9,7 @@ from martflow.llm import jobs
 from martflow.llm.license_templates import KEY_PHRASES, Template
 from martflow.llm.licenses import scan_licenses
 from tests.llm.support import ODD_ROWS, assert_native, documents, prose
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 # A license text that is made up for the test.
 GRANT = prose(7, 40).split()
@@ -42,6 +42,24 @@ def test_exact_templates_are_found_at_every_place(spark):
     assert_native(result)
 
 
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_only_ascii_separates_words_and_only_its_case_is_ignored(spark, k):
+    # The wordings and texts are made up for the test.
+    templates = [Template("own", text, exact=True) for text in ("Émile keeps it", "zone 9")]
+    texts = [f"{chr(code)}ZONE{chr(code)}9{chr(code)}" for code in range(0x180)]
+    texts += ["ÉMILE KEEPS IT", "émile keeps it", "Émile \N{KELVIN SIGN}eeps it", "Émile keeps"]
+    rows = [*enumerate(texts, 100), *ODD_ROWS, *2 * [(None, "zone 9")]]
+    result = scan_licenses(documents(rows), templates, k)
+    found = [(i, size, tuple(span[:3] for span in spans)) for i, size, spans in result.collect()]
+    assert bag(found) == bag((i, *plain_places(text, templates)) for i, text in rows)
+
+
+def test_runs_of_foreign_words_are_dropped_before_the_join(spark):
+    plan = executed_plan(scan_licenses(documents([(1, prose(2, 50))]), KEY_PHRASES))
+    below_join = plan.rpartition("BroadcastHashJoin [hash")[2]
+    assert re.search(r"Filter .* IN \(all,cc,general\).* IN \(by,public,rights\)", below_join)
+
+
 def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     cases = {
         "copied": (GRANT, [(1, 41, 1.0)]),
